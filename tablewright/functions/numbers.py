@@ -54,6 +54,12 @@ def varies(value: ColumnLike) -> Column:
     return F.min(as_column(value)) < F.max(as_column(value))
 
 
+def mean_within_range(value: ColumnLike) -> Column:
+    """Aggregate: the mean, kept from drifting outside the values by rounding, so that of a constant is exact."""
+    value = as_column(value)
+    return F.greatest(F.least(F.avg(value), F.max(value)), F.min(value))
+
+
 def money_sum(amount: ColumnLike, times: ColumnLike | None = None) -> Column:
     """Aggregate: the sum of finite amounts, each optionally times a count; 0 if there are none.
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import PolynomialExpansion, SQLTransformer
+from pyspark.ml.feature import PolynomialExpansion, SQLTransformer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
@@ -20,11 +20,15 @@ from tablewright.operators.learning.examples import FEATURES, LABEL, TooFewRows,
 from tablewright.runtime import small_table
 
 WEIGHT = "weight"
+IMPORTANCES_SCHEMA = "importance_rank int, feature string, importance double"
 
+# Where MLlib cannot solve the normal equations directly it iterates on them, not on the rows, so it can
+# be left to run until nothing changes.
+_ONE_PASS_SETTINGS = {"solver": "normal", "standardization": False, "tol": 0.0, "maxIter": 10_000}
 _TREE_SETTINGS = {"seed": DEFAULT_SEED}
 # Remembering each row's node spares a forest from sending all its trees along with every pass.
 _FOREST_SETTINGS = {**_TREE_SETTINGS, "cacheNodeIds": True}
-_MODEL_OUTPUTS = ("prediction", "rawPrediction", "probability", "_terms")
+_MODEL_OUTPUTS = ("prediction", "rawPrediction", "probability", "_terms", "_varying")
 
 
 class Ridge(Estimator):
@@ -42,11 +46,15 @@ class Ridge(Estimator):
         if not n:
             raise TooFewRows("no rows to fit a linear model to")
         # MLlib penalises the mean error, and divides a squared penalty by the label's deviation.
-        linear = LinearRegression(regParam=self.alpha * label_spread / n, standardization=False, solver="normal")
+        linear = LinearRegression(regParam=self.alpha * label_spread / n, **_ONE_PASS_SETTINGS)
         if self.degree == 1:
             return linear.fit(dataset)
         terms = PolynomialExpansion(degree=self.degree, inputCol=FEATURES, outputCol="_terms")
-        return PipelineModel([terms, linear.setFeaturesCol("_terms").fit(terms.transform(dataset))])
+        # MLlib leaves a constant term unpenalised, such as the product of two indicators that exclude each
+        # other, and could then no longer solve the equations directly.
+        varying = VarianceThresholdSelector(featuresCol="_terms", outputCol="_varying").fit(terms.transform(dataset))
+        steps = [terms, varying] if varying.selectedFeatures else [terms]
+        return Pipeline(stages=[*steps, linear.setFeaturesCol(steps[-1].getOutputCol())]).fit(dataset)
 
 
 class Logistic(Estimator):
@@ -108,9 +116,7 @@ def with_score(rows: DataFrame, model: Transformer, name: str = "score") -> Data
 
 def lasso(alpha: float = 1.0) -> Estimator:
     """Minimises half the mean squared error plus ``alpha`` times the absolute weights."""
-    return LinearRegression(
-        regParam=alpha, elasticNetParam=1.0, standardization=False, solver="normal", tol=1e-12, maxIter=5000
-    )
+    return LinearRegression(regParam=alpha, elasticNetParam=1.0, **_ONE_PASS_SETTINGS)
 
 
 def gradient_linear(iterations: int = 200) -> Estimator:
@@ -157,4 +163,4 @@ def feature_importances(spark: SparkSession, model: Transformer, names: Sequence
     values = model.featureImportances if hasattr(model, "featureImportances") else model.coefficients
     pairs = sorted(zip(names, np.abs(values.toArray()).tolist(), strict=True), key=lambda pair: -pair[1])
     rows = [(rank, name, importance) for rank, (name, importance) in enumerate(pairs, start=1)]
-    return small_table(spark, rows, "importance_rank int, feature string, importance double")
+    return small_table(spark, rows, IMPORTANCES_SCHEMA)

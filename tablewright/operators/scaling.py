@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnLike, named
-from tablewright.functions.numbers import finite, or_zero, varies
+from tablewright.functions.numbers import finite, mean_within_range, or_zero, varies
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles, long_values
 
 METHODS = ("standard", "minmax", "robust")
@@ -34,7 +34,7 @@ def learn_scaling(df: DataFrame, features: Sequence[str], methods: Sequence[str]
     """The centre and spread of each feature's finite values under each method; a spread of 0 becomes 1."""
     values, value = long_values(df, features), F.col("value")
     measures = {
-        "mean": F.when(varies(value), F.avg(value)).otherwise(F.min(value)),
+        "mean": mean_within_range(value),
         "std": or_zero(F.when(varies(value), F.stddev_pop(value))),
         "low": F.min(value),
         "high": F.max(value),

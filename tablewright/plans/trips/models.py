@@ -20,6 +20,7 @@ from tablewright.operators.clustering.kmeans import NearestCentre, fit_kmeans
 from tablewright.operators.learning.depth_curve import tree_depth_curve
 from tablewright.operators.learning.ensembles import fit_boosted_early_stop
 from tablewright.operators.learning.estimators import (
+    IMPORTANCES_SCHEMA,
     Ridge,
     boosted_regressor,
     feature_importances,
@@ -30,6 +31,7 @@ from tablewright.operators.learning.estimators import (
 from tablewright.operators.learning.examples import (
     FEATURES,
     LABEL,
+    TooFewRows,
     empty_if_too_few_rows,
     held_out_part,
     lay_out,
@@ -134,6 +136,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return written["comparison"]
 
 
+@empty_if_too_few_rows(IMPORTANCES_SCHEMA)
 def train_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the boosted model on all possible trips, and return its feature importances.
 
@@ -165,7 +168,8 @@ def score_pending_trips(spark: SparkSession, data_dir: str, out_dir: str | None
 def trip_duration_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the boosted model, load it again, and predict every trip that awaits its duration."""
     outputs = Outputs.of(spark, out_dir, "trip_duration_submission")
-    train_duration_model(spark, data_dir, outputs.folder)
+    if train_duration_model(spark, data_dir, outputs.folder).isEmpty():
+        raise TooFewRows("there is no model to predict with")
     return score_pending_trips(spark, data_dir, outputs.folder, model_dir=outputs.path("model"))
 
 
