@@ -16,7 +16,9 @@ Job = Callable[..., DataFrame]
 
 def jobs_by_subject() -> dict[str, dict[str, Job]]:
     """The jobs that each subject's package exports."""
-    packages = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    packages = [
+        importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    ]
     return {
         package.__name__.rpartition(".")[2]: {name: getattr(package, name) for name in package.__all__}
         for package in [*packages, streaming]

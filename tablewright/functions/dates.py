@@ -78,7 +78,8 @@ def calendar_features(day: ColumnLike, prefix: str = "") -> dict[str, Column]:
 
 def calendar_multiplier(day: ColumnLike, rules: Sequence[CalendarRule]) -> Column:
     """The multiplier of the first ``(month, first day, last day, multiplier)`` rule that fits, else 1."""
-    month, day_of_month = F.month(as_column(day)), F.dayofmonth(as_column(day))
+    month = F.month(as_column(day))
+    day_of_month = F.dayofmonth(as_column(day))
     matches = [
         F.when((month == rule_month) & day_of_month.between(first, last), float(multiplier))
         for rule_month, first, last, multiplier in rules

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_column
 from tablewright.functions.geometry import dot_product, vector_norm, weighted_sum
+from tablewright.functions.numbers import ratio
 from tablewright.operators.matrices import moments_of, nonzero
 from tablewright.runtime import checkpoint
 
@@ -43,13 +44,8 @@ def cosine_map(df: DataFrame, key: str, vector: str, dimensions: int, names: Seq
     components follow exactly from two square matrices of the vectors' own dimension. Each axis is
     signed so that its largest coordinate is positive.
     """
-    length = F.col("_length")
-    units = (
-        df.select(key, vector, vector_norm(vector).alias("_length"))
-        .where(length > 0)
-        .select(key, F.transform(vector, lambda value: value.cast("double") / length).alias("unit"))
-    )
-    units = checkpoint(units)
+    unit = F.zip_with(vector, F.array_repeat(vector_norm(vector), dimensions), lambda x, length: ratio(x, length))
+    units = checkpoint(df.select(key, unit.alias("unit"))).where(F.col("unit")[0].isNotNull())
     moments = moments_of(units, [F.col("unit")[place] for place in range(dimensions)])
     strengths, axes = np.linalg.eigh(moments.scatter + moments.n * np.outer(moments.mean, moments.mean))
     root = axes * np.sqrt(strengths.clip(min=0))

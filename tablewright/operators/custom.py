@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import ColumnLike, as_column
 
@@ -42,10 +45,12 @@ def apply_to_series(
     A rule sees a whole series at once, so aggregate to one row per period first: the calendar then
     bounds what a task holds.
     """
+    schema = StructType([*df.schema, *StructType.fromDDL(f"`{name}` {result_type}")])
+    arrow_type = to_arrow_type(schema[name].dataType)
 
-    def run(series: pd.DataFrame) -> pd.DataFrame:
-        ordered = series.sort_values(order, ignore_index=True)
-        ordered[name] = rule(ordered)
-        return ordered
+    def run(series: pa.Table) -> pa.Table:
+        ordered = series.sort_by(order)
+        values = rule(ordered.to_pandas(date_as_object=False, use_threads=False))
+        return ordered.append_column(name, pa.array(values, arrow_type, from_pandas=True))
 
-    return df.groupBy(*keys).applyInPandas(run, f"{df.schema.toDDL()}, `{name}` {result_type}")
+    return df.groupBy(*keys).applyInArrow(run, schema)

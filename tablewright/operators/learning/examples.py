@@ -50,12 +50,14 @@ def require_rows(rows: DataFrame, fewest: int = 1) -> int:
     return count
 
 
-def lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def lay_out(rows: DataFrame, order: Sequence[str], fits_at_once: int = 1) -> DataFrame:
     """Checkpoint rows in evenly sized tasks and in a fixed order, ready for many passes.
 
     MLlib draws its samples by partition and position, so a fixed layout makes a seeded fit repeatable.
+    Fits that run side by side share the cores, and each does better with fewer, larger tasks.
     """
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    count = rows.count()
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
     tasks = max(min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), math.ceil(count / _MOST_ROWS_PER_TASK), 1)
     return checkpoint(rows.repartition(tasks, *order).sortWithinPartitions(*order))
 

@@ -64,6 +64,7 @@ class Preparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self, features: Sequence[Feature] = ()) -> None:
         super().__init__()
         self._set(learned=[asdict(feature) for feature in features])
+        self._vectors: dict[tuple[Feature, ...], Column] = {}
 
     @classmethod
     def plain(cls, columns: Sequence[str]) -> Preparation:
@@ -79,7 +80,10 @@ class Preparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return [feature.name for feature in self.features()]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(FEATURES, array_to_vector(F.array(*[entry.value() for entry in self.features()])))
+        features = tuple(self.features())
+        if features not in self._vectors:
+            self._vectors[features] = array_to_vector(F.array(*[feature.value() for feature in features]))
+        return dataset.withColumn(FEATURES, self._vectors[features])
 
 
 def fit_preparation(
@@ -116,7 +120,9 @@ def _quartiles(train: DataFrame, numeric: Sequence[str]) -> Quartiles:
     return {row.feature: tuple(row[1:]) for row in found}
 
 
-def _selected(train: DataFrame, features: list[Feature], keep_best: int | None, collinear_above: float) -> list[Feature]:
+def _selected(
+    train: DataFrame, features: list[Feature], keep_best: int | None, collinear_above: float
+) -> list[Feature]:
     columns = [*[feature.value() for feature in features], *([LABEL] if keep_best else [])]
     strength = np.abs(moments_of(train, columns).correlation).round(12)
     kept: list[int] = []

@@ -16,10 +16,11 @@ from tablewright.functions.numbers import DEFAULT_SEED, random_fraction
 from tablewright.operators.learning.estimators import with_score
 from tablewright.operators.learning.examples import LABEL, require_rows
 from tablewright.operators.metrics import binary_measures, regression_measures
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.splits import FOLDS
 from tablewright.runtime import checkpoint, in_parallel
 
-Measures = Callable[[], Mapping[str, Column]]
+Measures = Sequence[Column]
 
 
 @dataclass(frozen=True)
@@ -31,19 +32,19 @@ class Evaluation:
     train: Row | None
 
 
-def classifier_measures() -> Mapping[str, Column]:
+def classifier_measures() -> Measures:
     """The measures of a two-class model's predictions."""
-    return binary_measures(F.col(LABEL) == 1, F.col("prediction") == 1)
+    return named(binary_measures(F.col(LABEL) == 1, F.col("prediction") == 1))
 
 
-def regressor_measures() -> Mapping[str, Column]:
+def regressor_measures() -> Measures:
     """The measures of a regression model's predictions."""
-    return regression_measures(LABEL, "prediction")
+    return named(regression_measures(LABEL, "prediction"))
 
 
 def measure(model: Transformer, rows: DataFrame, measures: Measures) -> Row:
     """A model's measures on the given rows."""
-    return model.transform(rows).agg(*named(measures())).collect()[0]
+    return model.transform(rows).agg(*measures).collect()[0]
 
 
 def evaluate(
@@ -97,10 +98,12 @@ def learning_curve(
 ) -> dict[float, list[Evaluation]]:
     """Cross-validate with growing random fractions of the training folds, each inside the next."""
     draw = random_fraction(key, "learning curve", seed)
+    cuts = exact_quantiles(rows, draw, {f"cut_{place}": fraction for place, fraction in enumerate(fractions)}).first()
+    cut_of = dict(zip(fractions, cuts, strict=True))
 
     def run(fraction: float, fold: int) -> Evaluation:
         in_fold = F.col("fold") == fold
-        train = rows.where(~in_fold & (draw < fraction))
+        train = rows.where(~in_fold & (draw <= F.lit(cut_of[fraction])))
         return evaluate(estimator.copy(), train, rows.where(in_fold), measures, on_train=True)
 
     return _for_each_fold(rows, run, fractions, range(folds))

@@ -56,8 +56,10 @@ def residual_profile(df: DataFrame, actual: ColumnLike, predicted: ColumnLike, b
 
 def binary_measures(is_positive: Column, called_positive: Column) -> dict[str, Column]:
     """Aggregates by name: ``n``, the confusion counts, ``accuracy`` and the positive class's scores."""
-    tp, fp = F.count_if(is_positive & called_positive), F.count_if(~is_positive & called_positive)
-    fn, tn = F.count_if(is_positive & ~called_positive), F.count_if(~is_positive & ~called_positive)
+    tp = F.count_if(is_positive & called_positive)
+    fp = F.count_if(~is_positive & called_positive)
+    fn = F.count_if(is_positive & ~called_positive)
+    tn = F.count_if(~is_positive & ~called_positive)
     return {
         "n": tp + fp + fn + tn,
         "tp": tp,
@@ -87,8 +89,11 @@ def classification_report(confusion: DataFrame, labels: Sequence, by: Sequence[s
         return or_zero(F.sum(F.when(condition, F.col("n"))))
 
     def class_row(label: object) -> Column:
-        is_actual, is_predicted = F.col("actual") == label, F.col("predicted") == label
-        support, called, correct = count(is_actual), count(is_predicted), count(is_actual & is_predicted)
+        is_actual = F.col("actual") == label
+        is_predicted = F.col("predicted") == label
+        support = count(is_actual)
+        called = count(is_predicted)
+        correct = count(is_actual & is_predicted)
         scores = (ratio(correct, called), ratio(correct, support), ratio(2 * correct, support + called))
         return _report_row(str(label), (support, called, correct), scores)
 
@@ -130,7 +135,9 @@ def _curve_points(df: DataFrame, is_positive: Column, score: str) -> DataFrame:
         .agg(F.count_if(is_positive).alias("hits"), F.count("*").alias("calls"))
     )
     running = with_running_totals(steps, [F.desc("threshold")], ["hits", "calls"])
-    tp, called, positives = F.col("running_hits"), F.col("running_calls"), F.col("total_hits")
+    tp = F.col("running_hits")
+    called = F.col("running_calls")
+    positives = F.col("total_hits")
     precision_before = F.coalesce(ratio(tp - F.col("hits"), called - F.col("calls")), F.lit(1.0))
     return running.where(positives > 0).select(
         "threshold",

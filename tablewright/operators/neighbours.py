@@ -82,7 +82,8 @@ def neighbour_vote(label: str, value: object, by_distance: bool = False) -> Colu
 def _search_radii(sites: DataFrame, axes: Sequence[str], wanted: int) -> DataFrame:
     """The sites that lack members of their own, with a ``_radius`` within which ``wanted`` are certain."""
     ranges = column_ranges(sites, axes)
-    lowest, diameter = ranges.lowest, float(np.linalg.norm(ranges.highest - ranges.lowest)) or 1.0
+    lowest = ranges.lowest
+    diameter = float(np.linalg.norm(ranges.highest - ranges.lowest)) or 1.0
 
     def points_of(batch: pa.RecordBatch) -> np.ndarray:
         return np.column_stack([batch[axis].to_numpy() for axis in axes])
@@ -130,7 +131,8 @@ def _companion_radii(points: np.ndarray, sizes: np.ndarray, wanted: int) -> np.n
 def _sites_in_reach(sites: DataFrame, radii: DataFrame, axes: Sequence[str]) -> DataFrame:
     """For each site, one row for itself and for every site in its radius: ``_squared`` and ``_members``."""
     width = F.col("_width")
-    cells, theirs = [f"{axis}_cell" for axis in axes], [f"{axis}_other" for axis in axes]
+    cells = [f"{axis}_cell" for axis in axes]
+    theirs = [f"{axis}_other" for axis in axes]
     probes = radii.withColumn("_width", F.pow(2.0, F.floor(F.log2(F.col("_radius") * _ROUNDING_SLACK)) + 2))
     sites_per_width = dict(probes.groupBy("_width").count().collect())
     for axis, cell in zip(axes, cells, strict=True):

@@ -34,7 +34,10 @@ def shapiro_wilk(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> Da
     5,000 values, where its approximation does not hold.
     """
     values = df.select(*by, finite(value).alias("x")).where(F.col("x").isNotNull())
-    place, size, score, x = F.col("place"), F.col("size"), F.col("score"), F.col("x")
+    place = F.col("place")
+    size = F.col("size")
+    score = F.col("score")
+    x = F.col("x")
     ordered = with_position(values, ["x"], by, "place", "size")
     scored = ordered.withColumn("score", normal_quantile((place - 0.375) / (size + 0.25)))
 

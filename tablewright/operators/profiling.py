@@ -78,7 +78,8 @@ def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
     counts = df.where(as_column(column).isNotNull()).groupBy(*by, as_column(column)).agg(F.count("*").alias("n"))
     order = [F.desc("n"), as_column(column)]
     ranked = with_running_totals(counts.withColumn("place", F.lit(1)), order, ["n", "place"], by)
-    share, rank = ratio("n", "total_n").alias("share"), F.col("running_place").alias("rank")
+    share = ratio("n", "total_n").alias("share")
+    rank = F.col("running_place").alias("rank")
     return ranked.select(*by, as_column(column), "n", share, rank)
 
 
@@ -130,7 +131,8 @@ def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200, mar
 
     centre = (F.col("value") - F.col("start")) / F.col("step")
     reach = _KERNEL_REACH * F.col("bandwidth") / F.col("step")
-    first, last = F.greatest(F.floor(centre - reach), F.lit(0)), F.least(F.ceil(centre + reach), F.lit(points - 1))
+    first = F.greatest(F.floor(centre - reach), F.lit(0))
+    last = F.least(F.ceil(centre + reach), F.lit(points - 1))
     x = F.col("start") + F.col("grid_index") * F.col("step")
     z = (x - F.col("value")) / F.col("bandwidth")
     heights = (

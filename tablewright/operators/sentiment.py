@@ -70,7 +70,8 @@ def with_sentiment(df: DataFrame, text: ColumnLike, lexicon: Lexicon, prefix: st
         "_pos": weight(1),
         "_sum": F.aggregate(valences, F.lit(0.0), lambda total, valence: total + valence),
     }
-    whole, total = F.col("_neg") + F.col("_neu") + F.col("_pos"), F.col("_sum")
+    whole = F.col("_neg") + F.col("_neu") + F.col("_pos")
+    total = F.col("_sum")
     scores = {f"{prefix}{name}": or_zero(ratio(f"_{name}", whole)) for name in ("neg", "neu", "pos")}
     scores[f"{prefix}compound"] = F.round(total / F.sqrt(total * total + NORMALISATION), 4)
     return (

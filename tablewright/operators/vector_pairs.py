@@ -66,7 +66,8 @@ def _closest_and_farthest(left: np.ndarray, right: np.ndarray, counted: np.ndarr
     """Shortlist by matrix product, allowing for its rounding, and measure the shortlist directly."""
     near_left, near_right = left - left[0], right - left[0]
     lengths = (near_left**2).sum(axis=1)[:, None] + (near_right**2).sum(axis=1)
-    rough, slack = lengths - 2 * near_left @ near_right.T, lengths * _ROUNDING_SLACK
+    rough = lengths - 2 * near_left @ near_right.T
+    slack = lengths * _ROUNDING_SLACK
     at_least, at_most = rough - slack, rough + slack
     shortlist = (at_least <= at_most[counted].min()) | (at_most >= at_least[counted].max())
     rows, columns = np.nonzero(counted & shortlist)
@@ -75,13 +76,15 @@ def _closest_and_farthest(left: np.ndarray, right: np.ndarray, counted: np.ndarr
 
 def _search_tiles(vectors: DataFrame, search: TileSearch, block_rows: int | None) -> DataFrame:
     """Run a search over each unordered pair of rows exactly once: ``key_a``, ``key_b`` and ``value``."""
-    count, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    count = vectors.count()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
     block_rows = block_rows or min(max(count / math.sqrt(2 * cores), _FEWEST_BLOCK_ROWS), MOST_BLOCK_ROWS)
     blocks = max(math.ceil(count / block_rows), 1)
 
     def search_tile(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        keys, matrix = table["key"].to_numpy(), as_matrix(table["vector"].combine_chunks()).astype(float)
+        keys = table["key"].to_numpy()
+        matrix = as_matrix(table["vector"].combine_chunks()).astype(float)
         low, high = (np.flatnonzero(table["block"].to_numpy() == block.as_py()) for block in tile)
         right = matrix[high]
         for first in range(0, len(low), _STRIP_ROWS):

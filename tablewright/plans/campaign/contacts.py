@@ -19,7 +19,6 @@ from tablewright.operators.cleaning import Expectation, Fences, check_expectatio
 from tablewright.operators.custom import value_rule
 from tablewright.operators.encoding import indicator_columns, label_encode, learn_levels
 from tablewright.operators.splits import stratified_split
-from tablewright.runtime import small_table
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import read_table, table_path
 
@@ -140,7 +139,8 @@ def campaign_encoding(
     The levels are learned on the labelled rows. Writes ``encoded``, with a column per indicator, and
     ``levels``; pass that folder as ``levels_dir`` to give new data the same columns.
     """
-    contacts, categories = read_contacts(spark, data_dir), ["education", *NOMINAL_COLUMNS]
+    contacts = read_contacts(spark, data_dir)
+    categories = ["education", *NOMINAL_COLUMNS]
     levels = spark.read.parquet(levels_dir) if levels_dir else learn_levels(contacts.where(is_labelled()), categories)
     coded = label_encode(contacts, levels, {name: f"{name}_code" for name in categories})
     flags = {name: flag(F.col(column) == "yes") for column, name in FLAG_COLUMNS.items()}

@@ -57,7 +57,9 @@ def date_coverage(daily: DataFrame) -> DataFrame:
 
 def sales_intervals(daily: DataFrame, level: float = LEVEL) -> DataFrame:
     """Confidence intervals for each arm's conversion and daily order value, and for B's lead in conversion."""
-    values = [F.count("order_value").alias("days"), F.avg("order_value").alias("mean"), F.std("order_value").alias("std")]
+    values = [
+        F.count("order_value").alias("days"), F.avg("order_value").alias("mean"), F.std("order_value").alias("std")
+    ]
     arms = daily.groupBy(*ARM).agg(*summed_totals(), *values)
     both = _conversion_counts(daily).withColumn("arm", F.lit("B-A"))
     lead = proportion_difference_interval(*_CONVERSION_COUNTS, level)
@@ -77,13 +79,15 @@ def order_value_test(daily: DataFrame, alpha: float = ALPHA) -> DataFrame:
         lambda: mann_whitney(daily, "order_value", "arm", _EXPERIMENT, alternative="less"),
     )
     by_means = ttest_independent(daily, "order_value", "arm", _EXPERIMENT, alternative="less")
-    testable, normal = F.count("w_statistic") == 2, F.count_if(F.col("p_value") >= alpha) == 2
+    testable = F.count("w_statistic") == 2
+    normal = F.count_if(F.col("p_value") >= alpha) == 2
     choice = F.when(normal, "t").when(testable, "mann_whitney").alias("value_test")
     outcomes = [
         result.select("experiment", F.lit(name).alias("value_test"), F.col("p_value").alias("value_p"))
         for name, result in (("t", by_means), ("mann_whitney", by_ranks))
     ]
-    return normality.groupBy("experiment").agg(choice).join(outcomes[0].union(outcomes[1]), ["experiment", "value_test"])
+    chosen = normality.groupBy("experiment").agg(choice)
+    return chosen.join(reduce(DataFrame.unionByName, outcomes), ["experiment", "value_test"])
 
 
 def ab_readout(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, alpha: float = ALPHA) -> DataFrame:

@@ -51,7 +51,8 @@ def employer_city_breakdown(
 
     By default it is the employer with the most vacancies. Writes ``cities``.
     """
-    vacancies, employers = read_table(spark, data_dir, "vacancies"), read_table(spark, data_dir, "employers")
+    vacancies = read_table(spark, data_dir, "vacancies")
+    employers = read_table(spark, data_dir, "employers")
     outputs = Outputs.of(spark, out_dir, "employer_city_breakdown")
     cities = outputs.write("cities", listed_cities(read_table(spark, data_dir, "landing_files")))
     name = F.lit(largest_employer(vacancies, employers) if employer is None else employer).cast("string")

@@ -53,7 +53,8 @@ def vacancy_top_areas(spark: SparkSession, data_dir: str, *, count: int = 5) ->
     per_id = read_table(spark, data_dir, "vacancies").groupBy("area_id").count()
     per_name = per_id.join(read_table(spark, data_dir, "areas"), "area_id").groupBy("area_name")
     totals = per_name.agg(F.sum("count").alias("n_vacancies"))
-    return top_rows(totals, [F.desc("n_vacancies"), "area_name"], count, "area_rank").select("area_rank", *totals.columns)
+    ranked = top_rows(totals, [F.desc("n_vacancies"), "area_name"], count, "area_rank")
+    return ranked.select("area_rank", *totals.columns)
 
 
 def vacancy_schedule_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,8 @@ def data_role_demand(
 def data_role_skills(spark: SparkSession, data_dir: str, *, roles: KeywordRule = DATA_SCIENCE_TITLES) -> DataFrame:
     """Every skill that data-science roles ask for, whatever its case and spacing, ranked by its vacancies."""
     listed = F.array_remove(F.array_distinct(F.transform(split_at("key_skills", "\t"), normalize_text)), "")
-    asked = read_table(spark, data_dir, "vacancies").where(roles.matches("title")).select(F.explode(listed).alias("skill"))
+    adverts = read_table(spark, data_dir, "vacancies").where(roles.matches("title"))
+    asked = adverts.select(F.explode(listed).alias("skill"))
     return value_counts(asked, "skill").withColumnsRenamed({"n": "n_vacancies", "rank": "skill_rank"})
 
 

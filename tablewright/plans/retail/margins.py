@@ -92,7 +92,9 @@ def margin_by_season(sums: DataFrame) -> DataFrame:
         ranking = F.struct(sign * F.col("margin_percent"), "season_order")
         return F.min_by("season", F.when(F.col("margin_percent").isNotNull(), ranking))
 
-    year = seasons.agg(F.collect_list(F.struct("*")).alias("rows"), first_by(-1).alias("best"), first_by(1).alias("worst"))
+    year = seasons.agg(
+        F.collect_list(F.struct("*")).alias("rows"), first_by(-1).alias("best"), first_by(1).alias("worst")
+    )
     marks = {f"is_{end}": holds(F.col("season") == F.col(end)) for end in ("best", "worst")}
     return year.select(F.inline("rows"), "best", "worst").withColumns(marks).drop("best", "worst")
 

@@ -88,7 +88,9 @@ def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, data_dir: str, *, valences: Mapping[str, float] = VALENCES) -> DataFrame:
     """The sentiment of the negative and of the positive text of every review, by a word list."""
-    reviews = read_reviews(spark, data_dir).select("review_id", *[F.col(f"{side}_review").alias(side) for side in SIDES])
+    reviews = read_reviews(spark, data_dir).select(
+        "review_id", *[F.col(f"{side}_review").alias(side) for side in SIDES]
+    )
     texts = spread(reviews, "review_id").unpivot("review_id", list(SIDES), "side", "text")
     return with_sentiment(texts, "text", Lexicon(valences)).select("review_id", "side", *SCORES)
 

@@ -60,7 +60,8 @@ def review_score_model(
     split = F.when(F.col(LABEL).isNull(), "unlabelled").otherwise(random_holdout("review_id", 0.2, "valid"))
     examples = checkpoint(review_examples(read_reviews(spark, data_dir), valences).withColumn("split", split))
     examples = examples.withColumn("nationality", nationality_group(training_part(examples)))
-    train, valid = training_part(examples), examples.where(F.col("split") == "valid")
+    train = training_part(examples)
+    valid = examples.where(F.col("split") == "valid")
     recipes = {
         "full": (NUMERIC_FEATURES, ["hotel_country", "hotel_city", "nationality"], 0.75),
         "numeric_baseline": ([*SITE_FIGURES], [], None),
@@ -71,7 +72,7 @@ def review_score_model(
         preparation = fit_preparation(train, numeric, categorical, "robust", collinear_above=collinear_above)
         rows = lay_out(preparation.transform(train).select("review_id", FEATURES, LABEL), ["review_id"])
         forest = forest_regressor(100, max_depth=8, min_leaf=3).fit(rows)
-        errors = measure(forest, preparation.transform(valid), regressor_measures)
+        errors = measure(forest, preparation.transform(valid), regressor_measures())
         return preparation, forest, (name, errors.n, errors.mae, errors.mape)
 
     (preparation, forest, errors), (_, _, baseline_errors) = in_parallel(spark, fit, recipes)
@@ -119,6 +120,6 @@ def _predicted_from_other_hotels(examples: DataFrame) -> DataFrame:
     grouped = examples.withColumn("nationality", nationality_group(examples))
     prepared = fit_preparation(grouped, NUMERIC_FEATURES, ["nationality"]).transform(grouped)
     folded = join_lookup(prepared, assign_folds(hotels, "hotel", folds=folds), ["hotel"])
-    rows = lay_out(folded.select("review_id", *HOTEL, "fold", FEATURES, LABEL), ["review_id"])
+    rows = lay_out(folded.select("review_id", *HOTEL, "fold", FEATURES, LABEL), ["review_id"], folds)
     forest = forest_regressor(40, max_depth=8, min_leaf=3, featureSubsetStrategy="onethird")
     return predict_out_of_fold({"predicted": forest}, rows, folds, refit=False)[0]

@@ -27,7 +27,8 @@ def review_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``duplicates``, and the reviews without them as ``distinct_reviews``.
     """
-    reviews, outputs = read_reviews(spark, data_dir), Outputs.of(spark, out_dir, "review_duplicates")
+    reviews = read_reviews(spark, data_dir)
+    outputs = Outputs.of(spark, out_dir, "review_duplicates")
     compared = [name for name in reviews.columns if name not in ("review_id", "lat", "lng")]
     found = find_duplicates(reviews, "review_id", compared).withColumnRenamed("first_id", "first_review_id")
     duplicates = outputs.write("duplicates", found)

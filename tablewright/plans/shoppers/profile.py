@@ -59,7 +59,8 @@ def is_plausible(as_of_year: int = AS_OF_YEAR) -> Column:
 def with_derived_features(shoppers: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """The complete and plausible customers, with their age, tenure, spending and household."""
     complete = shoppers.where(is_complete(shoppers))
-    has_partner, children = F.col("marital_status").isin(*PARTNERED), F.col("kidhome") + F.col("teenhome")
+    has_partner = F.col("marital_status").isin(*PARTNERED)
+    children = F.col("kidhome") + F.col("teenhome")
     return complete.where(is_plausible(as_of_year)).withColumns(
         {
             "age": as_of_year - F.col("year_birth"),

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import fmean
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from tablewright.operators.learning.validation import (
 )
 from tablewright.operators.metrics import best_threshold, binary_measures
 from tablewright.operators.neighbours import nearest_neighbours, neighbour_vote
-from tablewright.operators.splits import stratified_split
+from tablewright.operators.splits import FOLDS, stratified_split
 from tablewright.plans.shoppers.profile import read_shoppers
 from tablewright.runtime import checkpoint, small_table
 from tablewright.sources.outputs import Outputs
@@ -57,7 +57,8 @@ def shopper_response_threshold(spark: SparkSession, data_dir: str, out_dir: str
 
     Writes ``predictions``, and as ``validation`` the scores at that threshold and at 0.5.
     """
-    outputs, responded = Outputs.of(spark, out_dir, "shopper_response_threshold"), F.col("response") == 1
+    outputs = Outputs.of(spark, out_dir, "shopper_response_threshold")
+    responded = F.col("response") == 1
     shoppers = _labelled(spark, data_dir).withColumn("dt_customer", F.unix_date("dt_customer"))
     rows = _examples(shoppers, text_columns(shoppers), valid_share=0.2)
     forest = forest_classifier(200, max_depth=7, min_leaf=5)
@@ -79,7 +80,7 @@ def shopper_response_threshold(spark: SparkSession, data_dir: str, out_dir: str
 def shopper_weighted_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a response tree with and without class weights, to see what they do for recall."""
     candidates = {"none": _response_tree(), "balanced": Balanced(_response_tree())}
-    results = cross_validate(candidates, _examples(_labelled(spark, data_dir)), classifier_measures, on_train=True)
+    results = cross_validate(candidates, _examples(_labelled(spark, data_dir)), classifier_measures(), on_train=True)
 
     def outcome(weighting: str, fold: int, evaluation: Evaluation) -> tuple:
         train, valid = evaluation.train, evaluation.valid
@@ -98,11 +99,12 @@ def shopper_learning_curve(
 ) -> DataFrame:
     """How the response tree's training and validation F1 change with the amount of training data."""
     rows = _examples(_labelled(spark, data_dir))
-    curve, n_rows = learning_curve(Balanced(_response_tree()), rows, "shopper_id", fractions, classifier_measures), rows.count()
-    points = [
-        (float(fraction), n_rows, *map(fmean, zip(*[(f.train.n, f.train.f1, f.valid.f1) for f in folds], strict=True)))
-        for fraction, folds in curve.items()
-    ]
+    curve = learning_curve(Balanced(_response_tree()), rows, "shopper_id", fractions, classifier_measures())
+    n_rows = rows.count()
+    points = []
+    for fraction, folds in curve.items():
+        means = np.mean([(fold.train.n, fold.train.f1, fold.valid.f1) for fold in folds], axis=0)
+        points.append((float(fraction), n_rows, *means.tolist()))
     return small_table(spark, points, LEARNING_CURVE_SCHEMA)
 
 
@@ -153,4 +155,4 @@ def _examples(shoppers: DataFrame, categorical: Sequence[str] = (), valid_share:
     split = checkpoint(stratified_split(shoppers, "shopper_id", "response", valid_share, "valid"))
     prepared = fit_preparation(training_part(split), numeric, categorical).transform(split)
     label = binary_label(F.col("response") == 1)
-    return lay_out(prepared.select("shopper_id", "response", "split", "fold", FEATURES, label), ["shopper_id"])
+    return lay_out(prepared.select("shopper_id", "response", "split", "fold", FEATURES, label), ["shopper_id"], FOLDS)

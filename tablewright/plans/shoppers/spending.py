@@ -70,13 +70,15 @@ def shopper_spend_model(spark: SparkSession, data_dir: str, out_dir: str | None
     checks = zip(chained_sigma_fences(usable, logs), logs, strict=True)
     trimmed = usable.where(all_of(~holds(fences.excludes(value)) for fences, value in checks))
     examples = trimmed.withColumns({LABEL: F.col("spent").cast("double"), "split": random_holdout("shopper_id", 0.2)})
+    examples = lay_out(examples, ["shopper_id"])
     preparation = fit_preparation(training_part(examples), numeric, ["education"], "minmax", fill="zero")
-    rows = checkpoint(preparation.transform(examples).select("shopper_id", "spent", "split", FEATURES, LABEL))
+    rows = preparation.transform(examples).select("shopper_id", "spent", "split", FEATURES, LABEL)
 
     candidates = {"polynomial_ridge": LogTarget(Ridge(alpha=0.01, degree=2)), "linear": Ridge(alpha=0.0)}
     models = in_parallel(spark, lambda estimator: estimator.fit(training_part(rows)), candidates.values())
     for name, model in zip(candidates, models, strict=True):
         rows = with_score(rows, model, name)
+    rows = checkpoint(rows.drop(FEATURES))
     both = rows.unpivot(["split", "spent"], list(candidates), "model", "predicted")
     written = Outputs.of(spark, out_dir, "shopper_spend_model").write_all(
         predictions=rows.select("shopper_id", "spent", "split", F.col("polynomial_ridge").alias("predicted_spent")),
@@ -131,7 +133,8 @@ def shopper_lasso_fit(spark: SparkSession, data_dir: str, *, alpha: float = 1.0)
     rows = Preparation.plain(list(terms)).transform(shoppers.select(*named(terms), LABEL))
     rows = checkpoint(rows.select(FEATURES, LABEL))
     model = lasso(alpha).fit(rows)
-    fit, errors = LinearFit.of(model), measure(model, rows, regressor_measures)
+    fit = LinearFit.of(model)
+    errors = measure(model, rows, regressor_measures())
     objective = errors.mse / 2 + alpha * float(np.abs(fit.weights).sum())
     return small_table(spark, [(*term, errors.n, objective) for term in fit.terms(list(terms))], LASSO_SCHEMA)
 
@@ -169,8 +172,9 @@ def _unit_scaled(rows: DataFrame) -> dict[str, Column]:
 
 def _wine_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = Preparation.plain(WINE_FEATURES).transform(_wine_rows(spark, data_dir))
-    split = prepared.select("shopper_id", WINE, FEATURES, LABEL, random_holdout("shopper_id", TEST_SHARE).alias("split"))
-    return lay_out(split.withColumn("fold", F.when(F.col("split") == "train", random_fold("shopper_id"))), ["shopper_id"])
+    split = random_holdout("shopper_id", TEST_SHARE)
+    parts = {"split": split, "fold": F.when(split == "train", random_fold("shopper_id"))}
+    return lay_out(prepared.select("shopper_id", WINE, FEATURES, LABEL, *named(parts)), ["shopper_id"])
 
 
 def _within_training_range(rows: DataFrame) -> Column:

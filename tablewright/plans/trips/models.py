@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import holds
@@ -96,9 +96,8 @@ def fit_duration_preparation(train: DataFrame) -> PipelineModel:
     located = train.where(all_finite(COORDINATES))
     centres = [] if located.isEmpty() else fit_kmeans(located, COORDINATES, [GEO_CLUSTERS])[GEO_CLUSTERS].centres
     clusters = NearestCentre(COORDINATES, centres, "geo_cluster")
-    preparation = fit_preparation(
-        clusters.transform(train), NUMERIC_FEATURES, CATEGORICAL_FEATURES, scaling="minmax", keep_best=KEPT_FEATURES
-    )
+    clustered = checkpoint(clusters.transform(train).select(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL))
+    preparation = fit_preparation(clustered, NUMERIC_FEATURES, CATEGORICAL_FEATURES, "minmax", KEPT_FEATURES)
     return PipelineModel([clusters, preparation])
 
 
@@ -119,12 +118,14 @@ def trip_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None
         "forest": forest_regressor(200, max_depth=12, min_leaf=10),
         "boosting": duration_boosting(),
     }
-    results = compare(candidates, training_part(rows), held_out_part(rows), regressor_measures, on_train=True)
+    results = compare(candidates, training_part(rows), held_out_part(rows), regressor_measures(), on_train=True)
     best = min(results, key=lambda name: results[name].valid.rmse or 0.0)
 
     def comparison_row(name: str) -> tuple:
-        model, train, valid = results[name].model, results[name].train, results[name].valid
-        in_seconds = median_absolute_error(model.transform(held_out_part(rows)), F.expm1(LABEL), F.expm1("prediction"))
+        model = results[name].model
+        train = results[name].train
+        valid = results[name].valid
+        in_seconds = median_absolute_error(model.transform(held_out_part(rows)), F.expm1(LABEL), _seconds())
         return name, train.n + valid.n, train.rmse, valid.rmse, in_seconds.first()[0], name == best
 
     outputs.save_model("model", PipelineModel([*preparation.stages, results[best].model]))
@@ -157,8 +158,7 @@ def score_pending_trips(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     outputs = Outputs.of(spark, out_dir, "score_pending_trips")
     pending = _with_model_inputs(read_routed_trips(spark, data_dir).where(F.col("trip_duration").isNull()), data_dir)
-    seconds = F.expm1(clamp(F.col("prediction"), 0.0, math.log1p(LONGEST_TRIP_SECONDS)))
-    scored = PipelineModel.load(model_dir).transform(pending).select("trip_id", seconds.alias("predicted_duration"))
+    scored = PipelineModel.load(model_dir).transform(pending).select("trip_id", _seconds().alias("predicted_duration"))
     predictions = outputs.write("predictions", scored)
     write_delimited(predictions, outputs.path("submission"))
     return predictions
@@ -210,11 +210,16 @@ def trip_gradient_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = checkpoint(complete.select(*features, log_duration().alias(LABEL)))
     rows = fit_preparation(trips, features, scaling="minmax", fill="zero").transform(trips)
     model = gradient_linear().fit(rows)
-    errors = measure(model, rows, regressor_measures)
+    errors = measure(model, rows, regressor_measures())
     terms = LinearFit.of(model).terms(features)
     return small_table(spark, [(*term, errors.n, errors.mse) for term in terms], LINEAR_FIT_SCHEMA)
 
 
+def _seconds() -> Column:
+    """A prediction as seconds, kept within the possible durations."""
+    return F.expm1(clamp(F.col("prediction"), 0.0, math.log1p(LONGEST_TRIP_SECONDS)))
+
+
 def _with_model_inputs(routed: DataFrame, data_dir: str) -> DataFrame:
     return with_weather(routed, read_hourly_weather(routed.sparkSession, data_dir)).withColumns(own_features())
 
@@ -237,5 +242,6 @@ def _basic_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _curve_table(rows: DataFrame, errors: dict[int, tuple[float, float | None]], schema: str) -> DataFrame:
     """Training and validation error per step, the first step with the lowest validation error marked."""
-    n_rows, best = rows.count(), min(errors, key=lambda step: errors[step][1] or 0.0)
+    n_rows = rows.count()
+    best = min(errors, key=lambda step: errors[step][1] or 0.0)
     return small_table(rows.sparkSession, [(step, n_rows, *errors[step], step == best) for step in errors], schema)

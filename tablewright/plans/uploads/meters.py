@@ -6,6 +6,7 @@ smallest path. That choice can be made in any order, so uploads can be merged as
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import parse_iso_date
 from tablewright.functions.numbers import or_zero
 from tablewright.functions.text import nullify, parse_decimal
+from tablewright.operators.joins import join_lookup
 from tablewright.operators.series import difference, interpolate_gaps
 from tablewright.plans.uploads.files import read_uploads
 from tablewright.runtime import checkpoint, in_parallel, small_table, spread
@@ -27,21 +29,19 @@ LOST_READING = -1
 READINGS_SCHEMA = """
     meter string, reading_date date, cum_power double, source_path string, n_versions bigint,
     arrived_at timestamp_ntz"""
-DEFAULT_BUCKETS = 16
 
 _UPLOAD_PATH = r"(?s)\Ameters/([^/]+)/.*\.(csv|zip)\z"
 _UPLOAD_KEY = ["file_path", "arrived_at"]
 
 
 def meter_uploads(files: DataFrame) -> DataFrame:
-    """The non-empty meter files of a files table or stream."""
+    """The meter files of a files table."""
     in_place = F.col("file_path").startswith("meters/") & F.col("file_path").rlike(_UPLOAD_PATH)
-    return files.where(in_place & (F.length("file_bytes") > 0))
+    return spread(files.where(in_place), "file_path")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per line after a header, or per damaged archive. Those without a ``problem`` are readings."""
-    uploads = spread(uploads, "file_path")
     is_archive = F.col("file_path").endswith(".zip")
     unpacked = archive_members(uploads.where(is_archive), ".csv")
     sheets = unpacked.unionByName(uploads.where(~is_archive), allowMissingColumns=True)
@@ -50,7 +50,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     lines = texts.select("*", F.posexplode_outer(F.split("text", r"\r?\n|\r\z")).alias("place", "line")).drop("text")
 
     def field(number: int) -> Column:
-        return F.split_part("line", "separator", F.lit(number))
+        leading = F.call_function("substring_index", F.col("line"), F.col("separator"), F.lit(number))
+        return F.call_function("substring_index", leading, F.col("separator"), F.lit(-1))
 
     problem = (
         F.when(F.col("damage").isNotNull(), F.col("damage"))
@@ -69,8 +70,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 def readings_in(parsed: DataFrame) -> DataFrame:
     """The good lines of :func:`parse_uploads`, each as one version of its meter and date."""
-    return parsed.where(F.col("problem").isNull()).select(
-        F.split_part("file_path", F.lit("/"), F.lit(2)).alias("meter"),
+    return parsed.dropna(subset=["reading_date", "cum_power"]).select(
+        F.substring_index(F.substring_index("file_path", "/", 2), "/", -1).alias("meter"),
         "reading_date",
         "cum_power",
         F.col("file_path").alias("source_path"),
@@ -91,20 +92,19 @@ def winning_readings(versions: DataFrame) -> DataFrame:
 class ReadingsTable:
     """The readings, keyed by meter and date, with the uploads they came from and the lines set aside.
 
-    Meters are hashed into ``buckets``, which must not change over the table's life. A merge writes
-    anew only the buckets that it touches, and a bucket is read from the latest commit that has it.
+    The readings are partitioned by month. A merge writes anew only the months that it touches, mostly
+    the latest, and each month is read from the last commit that has it.
     """
 
     log: CommitLog
-    buckets: int = DEFAULT_BUCKETS
 
-    def readings(self, only_buckets: set[int] | None = None) -> DataFrame:
-        """The current readings."""
+    def readings(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current readings, of all months or of those named like ``2024-01``."""
         spark, newest = self.log.spark, {}
         for commit in self.log.finished().values():
-            folders = [name for name in names_in(spark, commit.path("readings")) if name.startswith("bucket=")]
-            newest |= {int(name.removeprefix("bucket=")): commit.path(f"readings/{name}") for name in folders}
-        paths = [path for bucket, path in newest.items() if only_buckets is None or bucket in only_buckets]
+            folders = [name for name in names_in(spark, commit.path("readings")) if name.startswith("month=")]
+            newest |= {name.removeprefix("month="): commit.path(f"readings/{name}") for name in folders}
+        paths = [path for month, path in newest.items() if months is None or month in months]
         return spark.read.schema(READINGS_SCHEMA).parquet(*paths) if paths else small_table(spark, [], READINGS_SCHEMA)
 
     def quarantine(self) -> DataFrame:
@@ -114,22 +114,28 @@ class ReadingsTable:
 
     def merge(self, files: DataFrame) -> None:
         """Merge those meter uploads of a files table that have not been merged before, all or nothing."""
-        merged_before = self.log.read_all("uploads", "file_path string, arrived_at timestamp_ntz")
-        parsed = checkpoint(parse_uploads(meter_uploads(files).join(merged_before, _UPLOAD_KEY, "left_anti")))
+        parsed = checkpoint(parse_uploads(self._unseen(meter_uploads(files))))
         if parsed.isEmpty():
             return
-        bucket = F.pmod(F.xxhash64("meter"), self.buckets).alias("bucket")
+        month = F.substring_index(F.col("reading_date").cast("string"), "-", 2).alias("month")
         arrived = readings_in(parsed)
-        touched = {row.bucket for row in arrived.select(bucket).distinct().collect()}
-        merged = winning_readings(arrived.unionByName(self.readings(touched))).select("*", bucket)
+        touched = {row.month for row in arrived.select(month).distinct().collect()}
+        merged = winning_readings(arrived.unionByName(self.readings(touched))).select("*", month)
         tables = [
-            ("readings", merged.hint("rebalance", "bucket"), ["bucket"]),
+            ("readings", merged.hint("rebalance", "month"), ["month"]),
             ("quarantine", parsed.dropna(subset="problem").drop("reading_date", "cum_power"), []),
             ("uploads", parsed.select(*_UPLOAD_KEY).distinct(), []),
         ]
         with self.log.commit() as commit:
             in_parallel(self.log.spark, lambda table: commit.write(*table), tables)
 
+    def _unseen(self, uploads: DataFrame) -> DataFrame:
+        """Names are compared first, so that the contents of the files need not be shuffled."""
+        if self.log.latest() is None:
+            return uploads
+        new = uploads.select(*_UPLOAD_KEY).join(self.log.read_all("uploads"), _UPLOAD_KEY, "left_anti")
+        return join_lookup(uploads, new, _UPLOAD_KEY, "left_semi")
+
 
 def daily_output(readings: DataFrame) -> DataFrame:
     """Add the ``repaired`` counter, with lost readings interpolated, and its rise since the reading before."""
@@ -143,18 +149,13 @@ def daily_output(readings: DataFrame) -> DataFrame:
 
 
 def meter_file_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    raw_folder: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, raw_folder: bool = False
 ) -> DataFrame:
     """Merge new meter uploads into the readings table in the output folder, and return that table.
 
     Bad lines and damaged archives are quarantined. Running it again merges only what has arrived since.
     """
-    table = ReadingsTable(CommitLog(spark, Outputs.of(spark, out_dir, "meter_file_ingest").path("meters")), buckets)
+    table = ReadingsTable(CommitLog(spark, Outputs.of(spark, out_dir, "meter_file_ingest").path("meters")))
     table.merge(read_uploads(spark, data_dir, raw_folder))
     return table.readings().drop("arrived_at")
 
@@ -167,8 +168,9 @@ def meter_monthly_output(
     Writes ``daily`` and ``monthly``.
     """
     outputs = Outputs.of(spark, out_dir, "meter_monthly_output")
-    versions = readings_in(checkpoint(parse_uploads(meter_uploads(read_uploads(spark, data_dir, raw_folder)))))
-    daily = outputs.write("daily", daily_output(winning_readings(versions).select("meter", "reading_date", "cum_power")))
+    versions = readings_in(parse_uploads(meter_uploads(read_uploads(spark, data_dir, raw_folder))))
+    readings = winning_readings(versions).select("meter", "reading_date", "cum_power")
+    daily = outputs.write("daily", daily_output(readings))
     monthly = daily.groupBy("meter", F.trunc("reading_date", "month").alias("month_start")).agg(
         F.count("*").alias("n_readings"),
         F.count_if("is_repaired").alias("n_repaired"),

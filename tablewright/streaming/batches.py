@@ -1,34 +1,50 @@
-"""Running a stream batch by batch into a commit log, so that each batch takes effect exactly once."""
+"""Running streams so that each batch takes effect exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablewright.runtime import in_parallel
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
 
 FILES_PER_BATCH = 1000
 
-BatchHandler = Callable[[DataFrame, int], None]
 
+def run_streams(outputs: Outputs, every: str | None, **writers: DataStreamWriter) -> None:
+    """Run streams side by side, each remembering its progress under its name in the output folder.
 
-def run_stream(stream: DataFrame, handle: BatchHandler, outputs: Outputs, every: str | None = None) -> None:
-    """Hand each batch to ``handle``, remembering the stream's progress in the output folder.
-
-    It returns once all present files are read. With an interval such as ``"1 minute"`` it keeps watching.
+    It returns once all present files are read. With an interval such as ``"1 minute"`` it keeps
+    watching. If one stream fails, the others are stopped.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", outputs.path("progress"))
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    triggered.start().awaitTermination()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    queries = [
+        writer.option("checkpointLocation", outputs.path(f"progress/{name}")).trigger(**trigger).start()
+        for name, writer in writers.items()
+    ]
+
+    def wait_for(query: StreamingQuery) -> None:
+        try:
+            query.awaitTermination()
+        except BaseException:
+            for other in queries:
+                other.stop()
+            raise
+
+    in_parallel(outputs.spark, wait_for, queries)
 
 
-def once_per_batch(log: CommitLog, write: Callable[[DataFrame, Outputs], None]) -> BatchHandler:
-    """A handler that commits each batch under its own number, and skips one that is replayed after a stop."""
+def once_per_batch(log: CommitLog, write: Callable[[DataFrame, Outputs], None]) -> Callable[[DataFrame, int], None]:
+    """A batch handler that commits under the batch's number, and skips a batch that is replayed after a stop."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        if number not in log.finished():
+        if number in log:
+            # A stateful stream saves its state while a batch is read, so even a skipped one must be.
+            batch.write.format("noop").mode("append").save()
+        else:
             with log.commit(number) as commit:
                 write(batch, commit)
 

@@ -16,7 +16,7 @@ from tablewright.plans.experiments.visits import DAY, TOTALS, USER, assigned_vis
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.batches import FILES_PER_BATCH, once_per_batch, run_stream
+from tablewright.streaming.batches import FILES_PER_BATCH, once_per_batch, run_streams
 
 _DAY_TOTALS = "experiment string, arm string, visit_date date, visits bigint, purchases bigint, revenue double"
 DAILY_SCHEMA = f"{_DAY_TOTALS}, conversion double"
@@ -62,5 +62,5 @@ def ab_monitor_stream(
         commit.write("daily", days.withColumn("conversion", rates()["conversion"]))
 
     visits = assigned_visits(stream_table(spark, data_dir, "ab_visits", files_per_batch))
-    run_stream(visits, once_per_batch(log, update), outputs, every)
+    run_streams(outputs, every, daily=visits.writeStream.foreachBatch(once_per_batch(log, update)))
     return log.read_latest("daily", DAILY_SCHEMA)

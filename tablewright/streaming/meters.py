@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.uploads.meters import DEFAULT_BUCKETS, LOST_READING, ReadingsTable
+from tablewright.plans.uploads.meters import LOST_READING, ReadingsTable
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.batches import FILES_PER_BATCH, run_stream
+from tablewright.streaming.batches import FILES_PER_BATCH, run_streams
 
 
 def meter_status(readings: DataFrame) -> DataFrame:
@@ -31,14 +31,13 @@ def meter_upsert_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge meter uploads into the readings table as they arrive, and return each meter's status.
 
     No upload is too late, and the table remembers what it has merged, so a replayed batch changes nothing.
     """
     outputs = Outputs.of(spark, out_dir, "meter_upsert_stream")
-    table = ReadingsTable(CommitLog(spark, outputs.path("meters")), buckets)
+    table = ReadingsTable(CommitLog(spark, outputs.path("meters")))
     files = stream_table(spark, data_dir, "landing_files", files_per_batch)
-    run_stream(files, lambda batch, _: table.merge(batch), outputs, every)
+    run_streams(outputs, every, readings=files.writeStream.foreachBatch(lambda batch, _: table.merge(batch)))
     return meter_status(table.readings())

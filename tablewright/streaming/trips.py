@@ -10,25 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import hour_start
-from tablewright.functions.numbers import ratio
 from tablewright.plans.trips.features import NO_WEATHER_EVENT, has_possible_duration, read_hourly_weather
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.batches import FILES_PER_BATCH, once_per_batch, run_stream
+from tablewright.streaming.batches import FILES_PER_BATCH, once_per_batch, run_streams
 
 HOURLY_SCHEMA = """
-    hour_start timestamp_ntz, n_trips bigint, n_pending bigint, n_rejected bigint, seconds bigint,
+    hour_start timestamp_ntz, n_trips bigint, n_pending bigint, n_rejected bigint,
     mean_duration double, temperature double, weather_event string"""
 
 
 def hourly_counts(trips: DataFrame) -> DataFrame:
-    """Additive figures per pickup hour: all, pending and rejected trips, and the seconds of the rest."""
+    """Per pickup hour of a table or a stream: all, pending and rejected trips, and the mean duration of the rest."""
     return trips.groupBy(hour_start("pickup_datetime").alias("hour_start")).agg(
         F.count("*").alias("n_trips"),
         F.count_if(F.col("trip_duration").isNull()).alias("n_pending"),
         F.count_if(~has_possible_duration()).alias("n_rejected"),
-        F.sum(F.when(has_possible_duration(), F.col("trip_duration"))).alias("seconds"),
+        F.avg(F.when(has_possible_duration(), F.col("trip_duration"))).alias("mean_duration"),
     )
 
 
@@ -42,22 +41,22 @@ def trip_hourly_stream(
 ) -> DataFrame:
     """Count trips per pickup hour with that hour's weather as trip files arrive, and return the latest table.
 
-    Each batch commits ``hourly`` and its impossible trips, as ``quarantine``, under ``batches``. Run it
-    again on the same folder to go on where it stopped.
+    Each batch commits ``hourly`` under ``batches`` and adds its impossible trips to ``quarantine``. Run
+    it again on the same folder to go on where it stopped.
     """
     outputs = Outputs.of(spark, out_dir, "trip_hourly_stream")
     log = CommitLog(spark, outputs.path("batches"))
 
-    def update(trips: DataFrame, commit: Outputs) -> None:
-        arrived = hourly_counts(trips)
-        both = log.read_latest("hourly", HOURLY_SCHEMA).select(*arrived.columns).unionByName(arrived)
-        hours = both.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in arrived.columns[1:]])
-        timed = F.col("n_trips") - F.col("n_pending") - F.col("n_rejected")
+    def publish(hours: DataFrame, commit: Outputs) -> None:
         weather = read_hourly_weather(spark, data_dir).select("hour_start", "temperature", "weather_event")
-        hourly = hours.withColumn("mean_duration", ratio("seconds", timed)).join(weather, "hour_start", "left")
-        commit.write_all(
-            hourly=hourly.fillna({"weather_event": NO_WEATHER_EVENT}), quarantine=trips.where(~has_possible_duration())
-        )
-
-    run_stream(stream_table(spark, data_dir, "taxi_trips", files_per_batch), once_per_batch(log, update), outputs, every)
-    return log.read_latest("hourly", HOURLY_SCHEMA).drop("seconds")
+        commit.write("hourly", hours.join(weather, "hour_start", "left").fillna({"weather_event": NO_WEATHER_EVENT}))
+
+    trips = stream_table(spark, data_dir, "taxi_trips", files_per_batch)
+    rejected = trips.where(~has_possible_duration())
+    run_streams(
+        outputs,
+        every,
+        hourly=hourly_counts(trips).writeStream.outputMode("complete").foreachBatch(once_per_batch(log, publish)),
+        quarantine=rejected.writeStream.format("parquet").option("path", outputs.path("quarantine")),
+    )
+    return log.read_latest("hourly", HOURLY_SCHEMA)

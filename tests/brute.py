@@ -140,7 +140,8 @@ def silhouette_of_each(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def agglomerate(points: np.ndarray, clusters: int, linkage: str) -> list[list[int]]:
     """Row numbers per cluster, recomputing every distance between clusters from its definition at each step."""
-    apart, groups = distances(points, points), [[row] for row in range(len(points))]
+    apart = distances(points, points)
+    groups = [[row] for row in range(len(points))]
 
     def gap(a: list[int], b: list[int]) -> float:
         if linkage == "ward":

@@ -38,7 +38,9 @@ def test_stratified_folds(spark, data_dir, tmp_path):
 
 
 def test_cleaning_by_a_callers_rule_reports_its_fills_and_fences(spark, tmp_path):
-    rows = [{"contact_id": i, "balance": text, "job": "cook"} for i, text in enumerate(["a", "bb", "ccc", "d" * 99, None])]
+    rows = [
+        {"contact_id": i, "balance": text, "job": "cook"} for i, text in enumerate(["a", "bb", "ccc", "d" * 99, None])
+    ]
     data_dir = write_table(tmp_path, "bank_contacts", rows)
     campaign.campaign_cleaning(spark, data_dir, f"{tmp_path}/out", balance_rule=lambda text: text and float(len(text)))
     assert_rows(spark.read.parquet(f"{tmp_path}/out/report"), [(2.5, "cook", None, 0.5, 4.5, 1)])
@@ -52,7 +54,9 @@ def test_saved_levels_give_new_data_the_same_columns(spark, tmp_path):
         return write_table(tmp_path / name, "bank_contacts", rows)
 
     campaign.campaign_encoding(spark, contacts("old", ["Ant", "Cook", "admin.", "cook"]), f"{tmp_path}/first")
-    campaign.campaign_encoding(spark, contacts("new", ["cook", "pilot"]), f"{tmp_path}/next", levels_dir=f"{tmp_path}/first/levels")
+    campaign.campaign_encoding(
+        spark, contacts("new", ["cook", "pilot"]), f"{tmp_path}/next", levels_dir=f"{tmp_path}/first/levels"
+    )
     encoded = local(spark.read.parquet(f"{tmp_path}/next/encoded"), "contact_id").filter(like="job_")
     assert encoded.to_dict("list") == {"job_Cook": [0, 0], "job_admin.": [0, 0], "job_cook_3": [1, 0]}
 
@@ -61,18 +65,24 @@ def test_failed_expectations_are_logged_as_errors(spark, tmp_path, caplog):
     data_dir = write_table(tmp_path, "bank_contacts", [{"contact_id": 1, "age": 140, "deposit": "no"}])
     with caplog.at_level(logging.ERROR, "tablewright"):
         assert campaign.campaign_expectations(spark, data_dir).count() == 7
-    assert sorted(record.args[0] for record in caplog.records) == ["age_out_of_range", "married_share_of_yes", "yes_share"]
+    assert sorted(record.args[0] for record in caplog.records) == [
+        "age_out_of_range", "married_share_of_yes", "yes_share"
+    ]
 
 
 def test_logistic_fits_are_at_their_minimum(spark, data_dir):
     features = ["age", "duration", "campaign", "pdays", "previous"]
     rows = labelled(data_dir).dropna(subset=features)
-    x, y = brute.with_intercept(brute.unit_scaled(rows[features])), rows.opened.to_numpy()
+    x = brute.with_intercept(brute.unit_scaled(rows[features]))
+    y = rows.opened.to_numpy()
     found = local(campaign.campaign_logistic_fit(spark, data_dir), "penalty", "term")
     for penalty, (l1, l2) in {"none": (0, 0), "l1": (1, 0), "l2": (0, 1)}.items():
         fit = found.loc[penalty].loc[["intercept", *features]]
-        margin, weights = x @ fit.coefficient.to_numpy(), fit.coefficient.to_numpy()[1:]
-        objective = (np.logaddexp(0, margin) - y * margin).sum() + l1 * np.abs(weights).sum() + l2 * weights @ weights / 2
+        margin = x @ fit.coefficient.to_numpy()
+        weights = fit.coefficient.to_numpy()[1:]
+        objective = (
+            np.logaddexp(0, margin) - y * margin
+        ).sum() + l1 * np.abs(weights).sum() + l2 * weights @ weights / 2
         assert fit.objective.iloc[0] == pytest.approx(objective) and set(fit.n) == {len(rows)}
         slope = x.T @ (1 / (1 + np.exp(-margin)) - y) + [0, *(l1 * np.sign(weights) + l2 * weights)]
         assert (np.abs(slope) <= 0.01 + np.array([0, *(l1 * (weights == 0))])).all()
@@ -120,7 +130,9 @@ def test_adaptive_search_can_be_extended_and_explained(spark, sample_dir, tmp_pa
     assert found.best_so_far.equals(found.valid_f1.cummax()) and found.valid_f1.max() > 0.65
     assert found.index[found.is_best].tolist() == [found.valid_f1.idxmax()]
 
-    explained = local(campaign.search_parameter_importance(spark, sample_dir, trials_dir=f"{tmp_path}/trials"), "section")
+    explained = local(
+        campaign.search_parameter_importance(spark, sample_dir, trials_dir=f"{tmp_path}/trials"), "section"
+    )
     assert set(explained.loc["importance"].parameter) == {"n_trees", "max_depth", "min_leaf"}
     assert explained.loc["surface"].n_trials.sum() == 20
 

@@ -91,7 +91,9 @@ def test_dbscan_decides_between_dense_lines_a_hair_from_the_radius(spark, gap):
 
 def test_neighbours_across_scales_ties_and_copies(spark, as_if_large):
     chance = np.random.default_rng(10)
-    parts = [chance.integers(0, 12, (200, 2)), 1e-6 * chance.normal(size=(200, 2)), chance.standard_cauchy((200, 2)) ** 3]
+    parts = [
+        chance.integers(0, 12, (200, 2)), 1e-6 * chance.normal(size=(200, 2)), chance.standard_cauchy((200, 2)) ** 3
+    ]
     points = np.vstack([*parts, [[5, 5]] * 300])
     apart = brute.distances(points, points) + np.diag([np.inf] * len(points))
     found = nearest_neighbours(plane(spark, points), "id", PLANE, 4).select("id", "neighbours.id")
@@ -102,7 +104,9 @@ def test_unlabelled_rows_are_classified_by_labelled_ones(spark):
     rows = plane(spark, [[0, 0], [1, 0], [4, 0], [9, 0], [3, 0], [3, 0]])
     labelled = rows.withColumn("kind", F.get(F.lit(["a", "a", "b", "b"]), "id"))
     found = nearest_neighbours(labelled, "id", PLANE, 3, ["kind"], eligible=F.col("kind").isNotNull())
-    votes = found.where("kind is null").select(neighbour_vote("kind", "b"), neighbour_vote("kind", "b", by_distance=True))
+    votes = found.where("kind is null").select(
+        neighbour_vote("kind", "b"), neighbour_vote("kind", "b", by_distance=True)
+    )
     assert_rows(votes, [(1 / 3, 6 / 11)] * 2)
 
 
@@ -112,7 +116,9 @@ def test_hulls_of_a_point_a_line_and_a_square_wider_than_a_strip(spark):
         "line": [(2, 2), (0, 0), (1, 1)],
         "square": [(x, y) for x in range(-2, 3) for y in range(-2, 3)],
     }
-    rows = small_table(spark, [(name, float(x), float(y)) for name in shapes for x, y in shapes[name]], "g string, x double, y double")
+    rows = small_table(
+        spark, [(name, float(x), float(y)) for name in shapes for x, y in shapes[name]], "g string, x double, y double"
+    )
     corners = {"point": [(1, 1)], "line": [(0, 0), (2, 2)], "square": [(-2, -2), (2, -2), (2, 2), (-2, 2)]}
     expected = [(name, number, *corner) for name in corners for number, corner in enumerate(corners[name], start=1)]
     assert_rows(convex_hulls(rows, "x", "y", ["g"]), expected)

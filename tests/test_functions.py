@@ -22,7 +22,9 @@ def value_of(spark, expression):
 
 TEXT_CASES = {
     text.parse_money: {" 2 343,00 $ ": 2343.0, "-1,5": -1.5, "1,2,3": None, "1e3": None, "5\n": None, "9" * 400: None},
-    text.parse_leading_int: {"13 days": 13, "\t7": 7, "1234567890 days": None, "13days": None, "-1 day": None, "": None},
+    text.parse_leading_int: {
+        "13 days": 13, "\t7": 7, "1234567890 days": None, "13days": None, "-1 day": None, "": None
+    },
     text.parse_tags: {"[' a ', ' b, c ', ' ']": ["a", "b, c"], "[]": [], "": [], None: None},
     text.count_items: {"a\tb\t": 3, "": 1, None: None},
     text.strip_space: {"  a b\n": "a b", " \t": ""},
@@ -46,17 +48,23 @@ def test_addresses(spark):
         " Bland ": ("Bland", None),
         "": (None, None),
     }
-    assert applied(spark, lambda address: F.struct(*text.parse_address(address)), "string", cases) == list(cases.values())
+    assert applied(
+        spark, lambda address: F.struct(*text.parse_address(address)), "string", cases
+    ) == list(cases.values())
 
 
 def test_bins_include_their_upper_edge(spark):
     values = [None, 0.0, 0.1, 5.0, 10.0, 11.0]
-    assert applied(spark, lambda x: numbers.bin_labeled(x, [0, 5, 10], "ab"), "double", values) == [None, None, *"aab", None]
+    assert applied(
+        spark, lambda x: numbers.bin_labeled(x, [0, 5, 10], "ab"), "double", values
+    ) == [None, None, *"aab", None]
     assert applied(spark, lambda x: numbers.bin_ordinal(x, [0, 5, 10], True), "double", values) == [0, 0, 1, 1, 2, 3]
 
 
 def test_rounding_sees_a_tie_through_noise(spark):
-    ties = applied(spark, lambda x: numbers.round_half_even(columns.as_column(x)), "double", [0.125, 0.135, 12.345 + 2e-15])
+    ties = applied(
+        spark, lambda x: numbers.round_half_even(columns.as_column(x)), "double", [0.125, 0.135, 12.345 + 2e-15]
+    )
     assert ties == [0.12, 0.14, 12.34]
 
 
@@ -70,7 +78,9 @@ def test_lookup_falls_back_to_its_default(spark):
 
 def test_seasons_change_with_the_month(spark):
     days = [date(2024, month, 1) for month in (2, 3, 5, 6, 8, 9, 11, 12)]
-    assert applied(spark, dates.season_of, "date", days) == "winter spring spring summer summer autumn autumn winter".split()
+    assert applied(
+        spark, dates.season_of, "date", days
+    ) == "winter spring spring summer summer autumn autumn winter".split()
 
 
 def test_hour_start_ignores_daylight_saving(spark):

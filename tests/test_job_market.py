@@ -77,6 +77,8 @@ def test_database_load_is_an_exact_round_trip(spark, awkward_dir, tmp_path, part
     areas = {row["area_id"]: row["area_name"] for row in rows_of(awkward_dir, "areas")}
     stated = ["vacancy_id", "title", "key_skills", "salary_from", "salary_to"]
     vacancies = rows_of(awkward_dir, "vacancies")
-    expected = [(*map(row.get, stated), employers.get(row["employer_id"]), areas.get(row["area_id"])) for row in vacancies]
+    expected = [
+        (*map(row.get, stated), employers.get(row["employer_id"]), areas.get(row["area_id"])) for row in vacancies
+    ]
     assert_rows(job_market.load_job_market(spark, url, str(tmp_path), partitions=partitions), expected)
     assert_rows(read_table(spark, str(tmp_path), "vacancies"), [row.values() for row in vacancies])

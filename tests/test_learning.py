@@ -22,7 +22,10 @@ from tests.support import assert_rows, local
 @pytest.fixture(scope="module")
 def examples(spark):
     chance = np.random.default_rng(11)
-    rows = [(i, a, b, math.sin(3 * a) + b * b + 0.1 * noise) for i, (a, b, noise) in enumerate(chance.normal(size=(400, 3)).tolist())]
+    rows = [
+        (i, a, b, math.sin(3 * a) + b * b + 0.1 * noise)
+        for i, (a, b, noise) in enumerate(chance.normal(size=(400, 3)).tolist())
+    ]
     table = stratified_split(small_table(spark, rows, "id int, a double, b double, label double"), "id", None, 0.25)
     return lay_out(Preparation.plain(["a", "b"]).transform(table), ["id"])
 
@@ -33,8 +36,12 @@ def predictions(model, rows):
 
 def test_preparation_is_learned_on_training_rows_and_survives_saving(spark, tmp_path):
     schema = "`x.1` double, twin double, noise double, kind string, label double"
-    train = [(0.0, 1.0, 1.0, "a'b", 0.0), (2.0, 5.0, 0.0, "a'b", 1.0), (None, 5.0, 0.0, "c", 2.0), (8.0, 17.0, 1.0, "c", 3.0)]
-    preparation = fit_preparation(small_table(spark, train, schema), ["x.1", "twin", "noise"], ["kind"], "minmax", keep_best=2)
+    train = [
+        (0.0, 1.0, 1.0, "a'b", 0.0), (2.0, 5.0, 0.0, "a'b", 1.0), (None, 5.0, 0.0, "c", 2.0), (8.0, 17.0, 1.0, "c", 3.0)
+    ]
+    preparation = fit_preparation(
+        small_table(spark, train, schema), ["x.1", "twin", "noise"], ["kind"], "minmax", keep_best=2
+    )
     PipelineModel([preparation]).save(str(tmp_path / "model"))
 
     unseen = small_table(spark, [(16.0, 0.0, 0.0, "a'b", None), (math.nan, None, None, "new", None)], schema)
@@ -58,14 +65,20 @@ def test_log_target_predicts_on_the_original_scale(examples):
 
 def test_depth_curve_equals_fitting_each_depth(examples):
     trees = {depth: estimators.tree_regressor(depth) for depth in (1, 4, 9)}
-    fitted = compare(trees, training_part(examples), held_out_part(examples), regressor_measures, on_train=True)
-    expected = [(d, split, part.rmse) for d, fit in fitted.items() for split, part in (("train", fit.train), ("test", fit.valid))]
+    fitted = compare(trees, training_part(examples), held_out_part(examples), regressor_measures(), on_train=True)
+    expected = [
+        (d, split, part.rmse)
+        for d, fit in fitted.items()
+        for split, part in (("train", fit.train), ("test", fit.valid))
+    ]
     assert_rows(tree_depth_curve(examples, list(trees)), expected)
 
 
 def test_adaboost_follows_its_weight_rule_and_takes_the_weighted_median(examples):
-    model, label = fit_adaboost(examples, most_trees=4), local(examples.select("id", "label"), "id").label.to_numpy()
-    votes, weights = np.column_stack([predictions(tree, examples) for tree in model.trees]), np.ones(len(label))
+    model = fit_adaboost(examples, most_trees=4)
+    label = local(examples.select("id", "label"), "id").label.to_numpy()
+    votes = np.column_stack([predictions(tree, examples) for tree in model.trees])
+    weights = np.ones(len(label))
     for vote, say in zip(votes.T, model.weights, strict=True):
         leaf = vote == vote[0]
         assert vote[0] == pytest.approx(np.average(label[leaf], weights=weights[leaf]))
@@ -80,7 +93,9 @@ def test_out_of_fold_scores_never_saw_their_own_fold(examples):
     train = training_part(examples)
     scored, models = predict_out_of_fold({"mean": estimators.tree_regressor(0)}, train)
     rows = local(train.select("id", "fold", "label"))
-    assert_rows(scored.select("id", "mean"), [(key, rows.label[rows.fold != fold].mean()) for key, fold, _ in rows.values])
+    assert_rows(
+        scored.select("id", "mean"), [(key, rows.label[rows.fold != fold].mean()) for key, fold, _ in rows.values]
+    )
     assert np.allclose(predictions(models["mean"], train), rows.label.mean())
 
 
@@ -92,13 +107,16 @@ def test_a_stacked_model_predicts_the_same_after_saving(examples, tmp_path):
 
 
 def test_candidates_of_several_grids_and_of_a_draw():
-    assert search.grid_candidates({"a": [1, 2], "b": "x"}, {"c": [3]}) == [{"a": 1, "b": "x"}, {"a": 2, "b": "x"}, {"c": 3}]
+    assert search.grid_candidates({"a": [1, 2], "b": "x"}, {"c": [3]}) == [
+        {"a": 1, "b": "x"}, {"a": 2, "b": "x"}, {"c": 3}
+    ]
     drawn = search.random_candidates({"a": range(3), "b": "xy"}, 99)
     assert sorted(tuple(point.values()) for point in drawn) == [(a, b) for a in range(3) for b in "xy"]
 
 
 def test_adaptive_search_closes_in_and_resumes_as_if_unbroken(spark, tmp_path):
-    space, tried = {"x": range(200), "rate": np.geomspace(1e-3, 1, 31).tolist()}, []
+    space = {"x": range(200), "rate": np.geomspace(1e-3, 1, 31).tolist()}
+    tried = []
 
     def objective(point):
         tried.append(point)
@@ -115,6 +133,9 @@ def test_adaptive_search_closes_in_and_resumes_as_if_unbroken(spark, tmp_path):
 
 
 def test_parameter_importance_splits_the_variance(spark):
-    trials = [{**point, "score": 2.0 * point["a"] + point["b"]} for point in search.grid_candidates(dict.fromkeys("abc", (0, 1)))]
+    trials = [
+        {**point, "score": 2.0 * point["a"] + point["b"]}
+        for point in search.grid_candidates(dict.fromkeys("abc", (0, 1)))
+    ]
     importances = search.parameter_importance(search.trials_table(spark, trials), list("abc"), "score")
     assert_rows(importances, [("a", 0.8), ("b", 0.2), ("c", 0.0)])

@@ -8,7 +8,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewright.operators import cleaning, correlation, metrics, normality, quantiles, ranking, series, significance, splits
+from tablewright.operators import (
+    cleaning,
+    correlation,
+    metrics,
+    normality,
+    quantiles,
+    ranking,
+    series,
+    significance,
+    splits,
+)
 from tablewright.operators.joins import BROADCAST_SETTING, fits_broadcast, join_lookup, join_salted
 from tablewright.operators.profiling import histogram
 from tablewright.runtime import small_table
@@ -78,14 +88,20 @@ def test_lookback_in_chunks_equals_one_window(skewed, chunk_rows):
 
 
 def test_gaps_are_interpolated_but_not_the_ends(spark):
-    rows = small_table(spark, [("m", day, x) for day, x in enumerate([None, 1.0, None, None, 7.0, None])], "m string, d int, x double")
+    rows = small_table(
+        spark, [("m", day, x) for day, x in enumerate([None, 1.0, None, None, 7.0, None])], "m string, d int, x double"
+    )
     filled = series.interpolate_gaps(rows, ["m"], "d", "x", "filled").orderBy("d")
     assert [row.filled for row in filled.collect()] == [None, 1, 3, 5, 7, None]
 
 
 def test_ordered_split_and_folds_in_runs(skewed):
-    assert local(splits.ordered_split(skewed.where("id < 11"), ["id"], 0.2), "id").split.tolist() == ["train"] * 8 + ["test"] * 3
-    assert local(splits.assign_folds(skewed.where("id < 7"), "id", folds=3, seed=None), "id").fold.tolist() == [0, 0, 0, 1, 1, 2, 2]
+    assert local(
+        splits.ordered_split(skewed.where("id < 11"), ["id"], 0.2), "id"
+    ).split.tolist() == ["train"] * 8 + ["test"] * 3
+    assert local(
+        splits.assign_folds(skewed.where("id < 7"), "id", folds=3, seed=None), "id"
+    ).fold.tolist() == [0, 0, 0, 1, 1, 2, 2]
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
@@ -102,7 +118,9 @@ def test_a_constant_falls_in_the_first_bin(spark):
 
 def test_correlation_survives_offsets_outliers_and_constants(spark):
     rows = [(1e12 + i, float(i * i), 0.1, float(i < 5)) for i in range(5)] + [(1e30, None, 0.1, 0.0)]
-    pairs = local(correlation.correlation_pairs(small_table(spark, rows, "a double, b double, c double, d double"), list("abcd")))
+    pairs = local(
+        correlation.correlation_pairs(small_table(spark, rows, "a double, b double, c double, d double"), list("abcd"))
+    )
     assert pairs.dropna()[["column_a", "column_b", "n"]].values.tolist() == [["a", "d", 6], ["a", "b", 5]]
     assert pairs.r[1] == pytest.approx(np.corrcoef(range(5), np.arange(5) ** 2)[0, 1], rel=1e-12)
 
@@ -119,9 +137,10 @@ def test_shapiro_wilk_matches_the_published_example_and_explicit_weights(spark):
 
 def test_dagostino_matches_the_published_example(spark):
     # Cholesterol values from D'Agostino, Belanger and D'Agostino (1990), who give K² = 14.75.
-    values = """167 184 192 198 200 202 210 211 212 215 216 217 218 220 225 225 226 230 230 230 230 231 232 232 232 234 234
-        236 236 238 240 243 246 247 248 254 254 254 256 256 258 263 264 267 267 267 268 270 270 272 278 278 283 285
-        300 300 308 327 334 336 353 393""".split()
+    values = """
+        167 184 192 198 200 202 210 211 212 215 216 217 218 220 225 225 226 230 230 230 230
+        231 232 232 232 234 234 236 236 238 240 243 246 247 248 254 254 254 256 256 258 263
+        264 267 267 267 268 270 270 272 278 278 283 285 300 300 308 327 334 336 353 393""".split()
     found = local(normality.dagostino_k2(samples(spark, study=values, few=range(7)), "x", ["g"]), "g")
     assert found.loc["study"].tolist() == pytest.approx([62, 1.02, 4.58, 14.75, 0.0006], abs=0.006)
     assert math.isnan(found.k2_statistic["few"])
@@ -133,7 +152,8 @@ def test_alternatives_agree_with_each_other(spark):
         less, two_sided = (test(rows, "x", "g", alternative=side).first().p_value for side in ("less", "two-sided"))
         assert two_sided == pytest.approx(2 * less)
         assert test(rows, "x", "g", arms="BA", alternative="greater").first().p_value == pytest.approx(less)
-    t, f = significance.ttest_independent(rows, "x", "g").first(), significance.anova_oneway(rows, "x", "g").first()
+    t = significance.ttest_independent(rows, "x", "g").first()
+    f = significance.anova_oneway(rows, "x", "g").first()
     assert (f.statistic, f.p_value) == pytest.approx((t.statistic**2, t.p_value))
 
 
@@ -145,6 +165,8 @@ def test_equal_values_leave_the_tests_undefined(spark):
 
 def test_classification_report_of_three_classes(spark):
     outcomes = small_table(spark, zip("aabbc", "abbbb", strict=True), "actual string, called string")
-    report = local(metrics.classification_report(metrics.confusion_matrix(outcomes, "actual", "called"), "abc"), "label")
+    report = local(
+        metrics.classification_report(metrics.confusion_matrix(outcomes, "actual", "called"), "abc"), "label"
+    )
     expected = pd.Series({"a": 2 / 3, "b": 2 / 3, "c": 0, "macro": 4 / 9, "weighted": 8 / 15})
     assert np.allclose(report.f1_score, expected) and set(report.accuracy) == {0.6}

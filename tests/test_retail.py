@@ -20,7 +20,8 @@ def sale(**values):
 
 
 def test_the_copy_follows_its_input(spark, tmp_path):
-    data_dir, copies = write_table(tmp_path, "grocery_sales", [sale(revenue=1.5)]), tmp_path / "copies"
+    data_dir = write_table(tmp_path, "grocery_sales", [sale(revenue=1.5)])
+    copies = tmp_path / "copies"
     for _ in range(2):
         assert retail.retail_load_or_build(spark, data_dir, str(copies)).first().total_revenue == 1.5
     assert len(list(copies.glob("*/commit-*"))) == 1
@@ -30,7 +31,9 @@ def test_the_copy_follows_its_input(spark, tmp_path):
 
 def test_season_report_refuses_a_table_of_another_shape(spark, tmp_path):
     pd.DataFrame({"sale_date": ["2024-01-01"]}).to_parquet(tmp_path / "grocery_sales.parquet")
-    with pytest.raises(SchemaError, match="sale_date should be date but is string; store should be string but is missing"):
+    with pytest.raises(
+        SchemaError, match="sale_date should be date but is string; store should be string but is missing"
+    ):
         retail.retail_season_report(spark, str(tmp_path))
 
 
@@ -38,14 +41,18 @@ def test_equal_revenues_tie_by_name_however_they_add_up(spark, tmp_path):
     rows = [sale(category="c", product=name, revenue=amount) for name, amount in [("b", 0.1), ("b", 0.2), ("a", 0.3)]]
     report = retail.retail_season_report(spark, write_table(tmp_path, "grocery_sales", rows), f"{tmp_path}/out")
     assert report.first().recommended == "a | b"
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/top_products").select("revenue_rank", "product"), [(1, "a"), (2, "b")])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out/top_products").select("revenue_rank", "product"), [(1, "a"), (2, "b")]
+    )
     assert spark.read.parquet(f"{tmp_path}/out/overview").first().total_records == 3
 
 
 def test_margin_report_takes_other_cost_ratios(spark, tmp_path):
     rows = [sale(category=name, price=10.0, quantity=2, revenue=20.0) for name in ("tea", "rice")]
     data_dir = write_table(tmp_path, "grocery_sales", rows)
-    report = retail.retail_margin_report(spark, data_dir, f"{tmp_path}/out", cost_ratios={"tea": 0.25}, default_ratio=0.75)
+    report = retail.retail_margin_report(
+        spark, data_dir, f"{tmp_path}/out", cost_ratios={"tea": 0.25}, default_ratio=0.75
+    )
     assert_rows(report.select("category", "margin_share", "band"), [("tea", 75.0, "high"), ("rice", 25.0, "low")])
     costed = spark.read.parquet(f"{tmp_path}/out/sales_with_margins")
     assert_rows(costed.select(*costed.columns[-5:]), [(2.5, 7.5, 15.0, 75.0, 75.0), (7.5, 2.5, 5.0, 25.0, 25.0)])

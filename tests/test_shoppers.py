@@ -66,7 +66,8 @@ def test_feature_elimination(spark, data_dir):
 
 def test_ridge_leave_one_out_equals_refitting_without_each_row(spark, data_dir, tmp_path):
     rows = wine_rows(data_dir)
-    x, y = brute.with_intercept(brute.unit_scaled(rows[WINE_FEATURES])), rows.mnt_wines.to_numpy()
+    x = brute.with_intercept(brute.unit_scaled(rows[WINE_FEATURES]))
+    y = rows.mnt_wines.to_numpy()
 
     def fit(alpha, left_out=-1):
         used = np.arange(len(y)) != left_out
@@ -76,11 +77,14 @@ def test_ridge_leave_one_out_equals_refitting_without_each_row(spark, data_dir,
     best = min(errors, key=errors.get)
     expected = [(alpha, len(y), ((y - x @ fit(alpha)) ** 2).mean(), errors[alpha], alpha == best) for alpha in errors]
     assert_rows(shoppers.shopper_ridge_leave_one_out(spark, data_dir, str(tmp_path)), expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/coefficients"), zip(["intercept", *WINE_FEATURES], fit(best), strict=True))
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/coefficients"), zip(["intercept", *WINE_FEATURES], fit(best), strict=True)
+    )
 
 
 def test_lasso_is_at_its_minimum(spark, data_dir):
-    rows, found = wine_rows(data_dir), local(shoppers.shopper_lasso_fit(spark, data_dir), "term")
+    rows = wine_rows(data_dir)
+    found = local(shoppers.shopper_lasso_fit(spark, data_dir), "term")
     scaled = pd.DataFrame(brute.unit_scaled(rows[WINE_FEATURES]), columns=WINE_FEATURES)
     weights = found.coefficient.drop("intercept")
     x = np.column_stack([scaled.eval(term) for term in weights.index])
@@ -100,7 +104,8 @@ def test_spend_model_equals_a_direct_ridge_fit(spark, sample_dir, tmp_path):
     found = local(shoppers.shopper_spend_model(spark, sample_dir, str(tmp_path)), "shopper_id")
     assert found.index.equals(rows.index)
 
-    plain, train = pd.get_dummies(rows[[*numeric, "education"]]).astype(float), (found.split == "train").to_numpy()
+    plain = pd.get_dummies(rows[[*numeric, "education"]]).astype(float)
+    train = (found.split == "train").to_numpy()
     base = brute.with_intercept((plain - plain[train].min()) / (plain[train].max() - plain[train].min()))
     x = np.column_stack([base[:, i] * base[:, j] for i in range(base.shape[1]) for j in range(i + 1)])
     penalty = np.diag([0] + [0.01] * (x.shape[1] - 1))
@@ -114,7 +119,8 @@ def test_spend_model_equals_a_direct_ridge_fit(spark, sample_dir, tmp_path):
 @pytest.mark.slow
 def test_adaboost(spark, sample_dir):
     found = local(shoppers.shopper_adaboost(spark, sample_dir), "shopper_id")
-    train, test = found.query("split == 'train'"), found.query("split == 'test'")
+    train = found.query("split == 'train'")
+    test = found.query("split == 'test'")
     assert found.index.equals(wine_rows(sample_dir).index) and 8 < found.predicted.nunique() <= 80
     assert found.predicted.between(train.mnt_wines.min(), train.mnt_wines.max()).all()
     assert brute.r_squared(test.mnt_wines, test.predicted) > 0.5
@@ -129,19 +135,24 @@ def test_stacked_predictions_do_not_depend_on_test_targets(spark, sample_dir, tm
 
     altered = wine_rows(sample_dir)[[*WINE_FEATURES, "mnt_wines"]].copy()
     altered.loc[test.index, "mnt_wines"] = 0
-    again = shoppers.shopper_stacked_regression(spark, write_table(tmp_path, "shoppers", altered.reset_index().to_dict("records")))
+    again = shoppers.shopper_stacked_regression(
+        spark, write_table(tmp_path, "shoppers", altered.reset_index().to_dict("records"))
+    )
     assert np.allclose(local(again, "shopper_id").filter(like="predict"), found.filter(like="predict"))
 
 
 def test_nearest_neighbours(spark, data_dir):
     features = ["recency", "mnt_wines", "mnt_meat"]
-    rows, expected = customers(data_dir, *features).query("response in [0, 1]"), []
+    rows = customers(data_dir, *features).query("response in [0, 1]")
+    expected = []
     apart = brute.distances(rows[features], rows[features]) + np.diag([math.inf] * len(rows))
     for shopper, gaps in zip(rows.index, apart, strict=True):
         nearest = np.argsort(gaps, kind="stable")[:3]
         votes, gaps = rows.response.to_numpy()[nearest], gaps[nearest]
         weighted = np.average(votes, weights=gaps == 0 if gaps[0] == 0 else 1 / gaps)
-        expected.append((shopper, int(rows.index[nearest[0]]), gaps[2], votes.mean(), weighted, int(votes.mean() > 0.5)))
+        expected.append(
+            (shopper, int(rows.index[nearest[0]]), gaps[2], votes.mean(), weighted, int(votes.mean() > 0.5))
+        )
     assert_rows(shoppers.shopper_nearest_neighbours(spark, data_dir), expected)
 
 
@@ -153,7 +164,8 @@ def test_oversampling(spark, data_dir, tmp_path):
     found = local(shoppers.shopper_minority_oversampling(spark, data_dir, str(tmp_path)), "synthetic_number")
     assert found.index.tolist() == list(range(1, sizes.max() - sizes.min() + 1))
 
-    base, other = rare.loc[found.base_id].to_numpy(), rare.loc[found.neighbour_id].to_numpy()
+    base = rare.loc[found.base_id].to_numpy()
+    other = rare.loc[found.neighbour_id].to_numpy()
     assert (found.base_id != found.neighbour_id).all() and np.ptp(found.base_id.value_counts()) <= 1
     assert (np.linalg.norm(base - other, axis=1) <= np.sort(brute.distances(base, rare))[:, 5]).all()
     assert np.allclose(found[features], base + found[["fraction"]].to_numpy() * (other - base))
@@ -165,7 +177,8 @@ def test_oversampling(spark, data_dir, tmp_path):
 @pytest.mark.slow
 def test_response_threshold_is_the_best_out_of_fold(spark, sample_dir, tmp_path):
     found = local(shoppers.shopper_response_threshold(spark, sample_dir, str(tmp_path)))
-    train, valid = found.query("split == 'train'"), found.query("split == 'valid'")
+    train = found.query("split == 'train'")
+    valid = found.query("split == 'valid'")
     best = max(sorted(train.score), key=lambda threshold: brute.f1(train.response == 1, train.score >= threshold))
     assert set(found.threshold) == {best} and (found.predicted == (found.score >= best)).all()
     assert len(found) == customers(sample_dir).response.isin([0, 1]).sum()
@@ -181,7 +194,9 @@ def test_class_weights_raise_recall(spark, sample_dir):
     assert (means.valid_f1 > 0.3).all() and means.valid_recall["balanced"] > means.valid_recall["none"]
     positives = balanced.n_valid_positive
     assert np.ptp(positives) <= 1 and set(found.n_rows) == {balanced.n_valid.sum()}
-    assert np.allclose(balanced.positive_weight, (balanced.n_rows - balanced.n_valid) / (2 * (positives.sum() - positives)))
+    assert np.allclose(
+        balanced.positive_weight, (balanced.n_rows - balanced.n_valid) / (2 * (positives.sum() - positives))
+    )
 
 
 @pytest.mark.slow
@@ -209,26 +224,33 @@ def test_segments(spark, data_dir, tmp_path):
     assert np.allclose(points.mean(axis=0), 0) and np.allclose(covariance, np.diag(sorted(np.diag(covariance))[::-1]))
     means = coordinates.groupby(found.segment).mean()
     assert len(means) == 4 and (brute.distances(points, means).argmin(axis=1) == found.segment).mean() > 0.99
-    assert brute.within_squares(points, found.segment) <= 1.02 * brute.within_squares(points, brute.kmeans_labels(points, 4))
+    assert brute.within_squares(points, found.segment) <= 1.02 * brute.within_squares(
+        points, brute.kmeans_labels(points, 4)
+    )
     assert sum(spark.read.parquet(f"{tmp_path}/dropped").first()) + len(found) == len(customers(data_dir))
     profile = local(spark.read.parquet(f"{tmp_path}/profile"), "feature", "segment").loc["spent"]
     assert np.allclose(profile[["n", "median"]], found.groupby("segment").spent.agg(["size", "median"]))
 
 
 def test_band_segments(spark, data_dir):
-    rows, found = customers(data_dir), local(shoppers.shopper_band_segments(spark, data_dir), "shopper_id")
-    amounts, purchases = [0, 50, 100, 300, 500, 1000, math.inf], [0, 5, 10, 15, 20, 30, 50, 100]
+    rows = customers(data_dir)
+    found = local(shoppers.shopper_band_segments(spark, data_dir), "shopper_id")
+    amounts = [0, 50, 100, 300, 500, 1000, math.inf]
+    purchases = [0, 5, 10, 15, 20, 30, 50, 100]
     for band, column in (BANDED_AMOUNTS | BANDED_PURCHASES).items():
         places = pd.cut(rows[column].fillna(rows[column].mean()), amounts if band in BANDED_AMOUNTS else purchases)
         assert (found[band] == places.cat.codes + 1).all()
     points = brute.standardised(found[BANDS])
     assert found.segment.nunique() == 8 and (found.groupby(BANDS).segment.nunique() == 1).all()
-    assert brute.within_squares(points, found.segment) <= 1.05 * brute.within_squares(points, brute.kmeans_labels(points, 8))
+    assert brute.within_squares(points, found.segment) <= 1.05 * brute.within_squares(
+        points, brute.kmeans_labels(points, 8)
+    )
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_silhouette(spark, request, folder):
-    data_dir, features = request.getfixturevalue(folder), ["income", "mnt_wines", "mnt_meat"]
+    data_dir = request.getfixturevalue(folder)
+    features = ["income", "mnt_wines", "mnt_meat"]
     rows = customers(data_dir, *features, "kidhome", "teenhome")
     children = (rows.kidhome + rows.teenhome).to_numpy()
     scores = pd.Series(brute.silhouette_of_each(brute.standardised(rows[features]), children))
@@ -237,8 +259,10 @@ def test_silhouette(spark, request, folder):
 
 
 def test_ward_cuts_are_nested_and_compact(spark, data_dir, tmp_path):
-    rows, found = plausible_points(data_dir), local(shoppers.shopper_ward_clusters(spark, data_dir, str(tmp_path)), "shopper_id")
-    points, merges = brute.standardised(rows), local(spark.read.parquet(f"{tmp_path}/merges"), "step")
+    rows = plausible_points(data_dir)
+    found = local(shoppers.shopper_ward_clusters(spark, data_dir, str(tmp_path)), "shopper_id")
+    points = brute.standardised(rows)
+    merges = local(spark.read.parquet(f"{tmp_path}/merges"), "step")
     assert found.index.equals(rows.index) and found.nunique().tolist() == [3, 6]
     assert (found.groupby("cluster_of_6").cluster_of_3.nunique() == 1).all()
     assert merges["size"].iloc[-1] == len(rows) and merges.distance.round(12).is_monotonic_increasing

@@ -61,7 +61,7 @@ def test_hourly_trips(spark, data_dir, tmp_path, monkeypatch):
     assert_rows(result, run_plain_sql(plain_sql(job), data_dir)[1])
 
     impossible = [(trip["trip_id"],) for trip in trips if trip["trip_duration"] not in (None, *range(1, 86400))]
-    assert_rows(CommitLog(spark, f"{tmp_path}/out/batches").read_all("quarantine").select("trip_id"), impossible)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("trip_id"), impossible)
 
 
 def test_meter_upserts(spark, data_dir, tmp_path, monkeypatch):

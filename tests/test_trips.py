@@ -31,7 +31,9 @@ def test_features_quarantine_trips_with_the_rules_they_broke(spark, tmp_path):
     moment = datetime(2025, 3, 9, 2, 30)
     durations = {"fine": 600, "pending": None, "long": 86_400, "fast": 10}
     common = {"vendor_id": 1, "pickup_datetime": moment}
-    write_table(tmp_path, "taxi_trips", [{**common, "trip_id": name, "trip_duration": durations[name]} for name in durations])
+    write_table(
+        tmp_path, "taxi_trips", [{**common, "trip_id": name, "trip_duration": durations[name]} for name in durations]
+    )
     write_table(tmp_path, "trip_routes", [{"trip_id": "fine", "total_distance": 5000.0}] * 2)
     observed = [{"observed_at": moment.replace(minute=minute), "temperature": minute} for minute in (50, 10)]
     data_dir = write_table(tmp_path, "weather_hours", observed)
@@ -47,14 +49,17 @@ def test_features_quarantine_trips_with_the_rules_they_broke(spark, tmp_path):
 def test_qq_points(spark, data_dir):
     logs = np.log1p(routed(data_dir).query("1 <= trip_duration <= 86399").trip_duration.to_numpy())
     normal = {percent: brute.NORMAL.inv_cdf(percent / 100) for percent in range(1, 100)}
-    expected = [(percent, np.percentile(logs, percent), z, logs.mean() + logs.std() * z) for percent, z in normal.items()]
+    expected = [
+        (percent, np.percentile(logs, percent), z, logs.mean() + logs.std() * z) for percent, z in normal.items()
+    ]
     assert_rows(trips.trip_duration_qq_points(spark, data_dir), expected)
 
 
 def test_normality_uses_population_moments(spark, data_dir):
     found = local(trips.trip_duration_normality(spark, data_dir), "vendor_id")
     for vendor, rows in routed(data_dir).query("1 <= trip_duration <= 86399").groupby("vendor_id"):
-        z, row = brute.standardised(np.log1p(rows.trip_duration)), found.loc[vendor]
+        z = brute.standardised(np.log1p(rows.trip_duration))
+        row = found.loc[vendor]
         assert [row.n, row.skewness, row["kurtosis"]] == pytest.approx([len(z), (z**3).mean(), (z**4).mean()])
         assert row.p_value == pytest.approx(math.exp(-row.k2_statistic / 2))
 
@@ -64,7 +69,9 @@ def test_rank_correlation(spark, data_dir):
     for feature in [*ROUTE_MEASURES, "passenger_count"]:
         ranks = frame[[feature, "trip_duration"]].dropna().rank()
         n, rho = len(ranks), ranks.corr().iloc[0, 1]
-        expected.append((feature, n, rho, 2 * brute.student_below(-abs(rho) * math.sqrt((n - 2) / (1 - rho**2)), n - 2)))
+        expected.append(
+            (feature, n, rho, 2 * brute.student_below(-abs(rho) * math.sqrt((n - 2) / (1 - rho**2)), n - 2))
+        )
     assert_rows(trips.trip_rank_correlation(spark, data_dir), expected)
 
 
@@ -129,7 +136,8 @@ def test_sweep_stops_at_the_number_of_distinct_points(spark, tmp_path):
 
 
 def test_cluster_transitions(spark, data_dir):
-    found, points = local(trips.pickup_cluster_transitions(spark, data_dir)), in_city(data_dir)[PICKUP].to_numpy()
+    found = local(trips.pickup_cluster_transitions(spark, data_dir))
+    points = in_city(data_dir)[PICKUP].to_numpy()
     assert set(found.k) == set(range(1, 8)) and set(found.total_trips) == {len(points)}
     for _, flows in found.groupby("k"):
         ends = [flows.groupby(f"{end}_cluster")[[f"{end}_lat", f"{end}_lng"]].first() for end in ("from", "to")]
@@ -139,7 +147,8 @@ def test_cluster_transitions(spark, data_dir):
 
 
 def test_gaussian_mixture(spark, data_dir):
-    zones, points = local(trips.pickup_gaussian_mixture(spark, data_dir), "component"), in_city(data_dir)[PICKUP].to_numpy()
+    zones = local(trips.pickup_gaussian_mixture(spark, data_dir), "component")
+    points = in_city(data_dir)[PICKUP].to_numpy()
 
     def density(mean, covariance):
         offsets = points - mean
@@ -171,11 +180,14 @@ def test_density_clusters(spark, data_dir):
 
 
 def test_hulls_are_convex_and_enclose_their_hour(spark, data_dir):
-    hulls, pickups = local(trips.pickup_hulls(spark, data_dir), "pickup_hour", "vertex_number"), in_city(data_dir)
+    hulls = local(trips.pickup_hulls(spark, data_dir), "pickup_hour", "vertex_number")
+    pickups = in_city(data_dir)
     for hour, rows in pickups.groupby(pickups.pickup_datetime.dt.hour):
         points = np.rint(rows[PICKUP[::-1]].to_numpy() * 1e5)
         corners = np.rint(hulls.loc[hour].to_numpy() * 1e5)
-        assert corners[0].tolist() == min(points.tolist()) and all(corner in points.tolist() for corner in corners.tolist())
+        assert corners[0].tolist() == min(points.tolist()) and all(
+            corner in points.tolist() for corner in corners.tolist()
+        )
         for start, end, following in zip(corners, np.roll(corners, -1, 0), np.roll(corners, -2, 0), strict=True):
             leftward = np.array([start[1] - end[1], end[0] - start[0]])
             assert ((points - start) @ leftward >= 0).all()
@@ -185,7 +197,8 @@ def test_hulls_are_convex_and_enclose_their_hour(spark, data_dir):
 def test_gradient_fit_reaches_the_least_squares_error(spark, data_dir):
     features = ["passenger_count", *ROUTE_MEASURES]
     rows = routed(data_dir).query("1 <= trip_duration <= 86399").dropna(subset=features)
-    x, y = brute.with_intercept(brute.unit_scaled(rows[features])), np.log1p(rows.trip_duration)
+    x = brute.with_intercept(brute.unit_scaled(rows[features]))
+    y = np.log1p(rows.trip_duration)
     found = local(trips.trip_gradient_linear_fit(spark, data_dir), "term").loc[["intercept", *features]]
     assert found.mse.iloc[0] == pytest.approx(((x @ found.coefficient.to_numpy() - y) ** 2).mean())
     assert found.mse.iloc[0] == pytest.approx(np.linalg.lstsq(x, y)[1][0] / len(y), rel=1e-4)
@@ -223,7 +236,9 @@ def test_model_comparison_keeps_the_best(spark, sample_dir, tmp_path):
     assert len(found) == 5 and found.index[found.is_best].tolist() == [found.valid_rmsle.idxmin()]
     assert found.valid_rmsle.min() < 0.55
 
-    scored = local(PipelineModel.load(f"{tmp_path}/model").transform(duration_examples(spark, sample_dir)).drop("features"))
+    scored = local(
+        PipelineModel.load(f"{tmp_path}/model").transform(duration_examples(spark, sample_dir)).drop("features")
+    )
     assert math.sqrt(((scored.label - scored.prediction) ** 2).mean()) < found.valid_rmsle.min()
     assert spark.read.parquet(f"{tmp_path}/boosting_importances").count() == 10
 

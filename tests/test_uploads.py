@@ -75,7 +75,9 @@ def test_monthly_output(spark, data_dir):
 def test_ingest_quarantines_with_reasons_and_merges_each_upload_once(spark, tmp_path, monkeypatch):
     intact = zipped({"a.csv": "date\tcum_power\n2024-01-02\t7\n", "readme.txt": "date,x\n2024-01-09,1"})
     first = [
-        upload("meters/m1/a.csv", "\ufeffdate;cum_power\r\n2024-01-01;5.5;ok\r\n\r\n2024-02-30;1\r\n2024-01-03;1e3\r\n"),
+        upload(
+            "meters/m1/a.csv", "\ufeffdate;cum_power\r\n2024-01-01;5.5;ok\r\n\r\n2024-02-30;1\r\n2024-01-03;1e3\r\n"
+        ),
         upload("meters/m1/deep/b.zip", intact),
         upload("meters/m2/cut.zip", intact[:40]),
         upload("meters/m2/flipped.zip", intact.replace(b"2024-01-09", b"2024-01-08")),
@@ -83,8 +85,10 @@ def test_ingest_quarantines_with_reasons_and_merges_each_upload_once(spark, tmp_
         upload("meters/m3/a.csv", "date,cum_power\n2024-01-01,-1"),
         upload("meters/stray.csv", "date,cum_power\n2024-01-01,1"),
     ]
-    data_dir, out_dir = write_table(tmp_path, "landing_files", first), str(tmp_path / "out")
-    day, untouched = date(2024, 1, 1), ("m3", date(2024, 1, 1), -1.0, "meters/m3/a.csv", 1)
+    data_dir = write_table(tmp_path, "landing_files", first)
+    out_dir = str(tmp_path / "out")
+    day = date(2024, 1, 1)
+    untouched = ("m3", date(2024, 1, 1), -1.0, "meters/m3/a.csv", 1)
     from_archive = ("m1", date(2024, 1, 2), 7.0, "meters/m1/deep/b.zip", 1)
     for _ in range(2):
         readings = uploads.meter_file_ingest(spark, data_dir, out_dir)
@@ -92,8 +96,14 @@ def test_ingest_quarantines_with_reasons_and_merges_each_upload_once(spark, tmp_
 
     write_table(tmp_path, "landing_files", [upload("meters/m1/fix.csv", "date,cum_power\n2024-01-01,4", day=2)])
     write = Outputs.write
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Outputs, "write", lambda self, name, *rest: write(self, name, *rest) if name == "readings" else 1 / 0)
+
+    def write_only_the_readings(outputs, name, *rest):
+        if name != "readings":
+            raise InterruptedError
+        return write(outputs, name, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Outputs, "write", write_only_the_readings)
         uploads.meter_file_ingest(spark, data_dir, out_dir)
     readings = uploads.meter_file_ingest(spark, data_dir, out_dir)
     assert_rows(readings, [("m1", day, 4.0, "meters/m1/fix.csv", 2), from_archive, untouched])
