@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnLike, any_of, as_column, holds
-from tablewright.functions.numbers import finite
 
 _SPACE_RUN = r"(?U)\s+"
 _OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 _WORD = r"(?U)\S+"
-_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# A double cannot hold more whole digits than this.
+_PLAIN_DECIMAL = r"\A-?[0-9]{1,308}(?:\.[0-9]+)?\z"
 
 
 def strip_space(text: ColumnLike) -> Column:
@@ -56,13 +56,13 @@ def count_items(text: ColumnLike, separator: str = "\t") -> Column:
 
 def parse_decimal(text: ColumnLike) -> Column:
     """A plain decimal number: optional minus, digits, optional dot and digits."""
-    text = as_column(text)
-    return F.when(text.rlike(_PLAIN_DECIMAL), finite(text.try_cast("double")))
+    return F.regexp_extract(as_column(text), _PLAIN_DECIMAL, 0).try_cast("double")
 
 
 def parse_money(text: ColumnLike) -> Column:
     """An amount written like ``' 2 343,00 $ '``, with spaces between thousands and a decimal comma."""
-    return parse_decimal(F.translate(as_column(text), ",$ ", "."))
+    bare = F.replace(F.replace(as_column(text), F.lit("$")), F.lit(" "))
+    return parse_decimal(F.replace(bare, F.lit(","), F.lit(".")))
 
 
 def parse_leading_int(text: ColumnLike) -> Column:

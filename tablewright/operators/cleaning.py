@@ -15,6 +15,7 @@ from tablewright.functions.numbers import all_finite, finite, varies
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.quantiles import FENCE_IQRS, QUARTILES, column_medians, exact_quantiles, long_values
 from tablewright.operators.ranking import with_position
+from tablewright.runtime import checkpoint
 
 
 class Fences(NamedTuple):
@@ -50,12 +51,12 @@ def is_complete(df: DataFrame) -> Column:
     return filled & all_finite(columns_of_type(df, (DoubleType, FloatType)))
 
 
-def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``column_name`` and distinct non-null ``level``, as text, with its count ``n``."""
+def level_counts(df: DataFrame, columns: Sequence[str], null_is_level: bool = False) -> DataFrame:
+    """One row per ``column_name`` and distinct ``level``, as text, with its count ``n``."""
     cells = [
         F.struct(F.lit(name).alias("column_name"), as_column(name).cast("string").alias("level")) for name in columns
     ]
-    levels = df.select(F.inline(F.array(*cells))).where(F.col("level").isNotNull())
+    levels = df.select(F.inline(F.array(*cells))).where(F.col("level").isNotNull() | null_is_level)
     return levels.groupBy("column_name", "level").agg(F.count("*").alias("n"))
 
 
@@ -97,10 +98,10 @@ def impute_by_group(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return join_lookup(grouped, lookup, ["_peers"]).withColumns(filled).drop("_peers", "_medians")
 
 
-def iqr_fences(df: DataFrame, value: ColumnLike, reach: float = FENCE_IQRS) -> Fences:
+def iqr_fences(df: DataFrame, value: ColumnLike, reach: float = FENCE_IQRS, weight: str | None = None) -> Fences:
     """The fences that lie ``reach`` interquartile ranges outside the exact quartiles."""
-    spread = reach * (F.col("q3") - F.col("q1"))
-    return Fences(*exact_quantiles(df, value, QUARTILES).select(F.col("q1") - spread, F.col("q3") + spread).first())
+    q1, _, q3 = exact_quantiles(df, value, QUARTILES, weight=weight).first()
+    return Fences(None, None) if q1 is None else Fences(q1 - reach * (q3 - q1), q3 + reach * (q3 - q1))
 
 
 def sigma_fences(df: DataFrame, value: ColumnLike, reach: float = 3.0) -> Fences:
@@ -136,7 +137,7 @@ def find_duplicates(df: DataFrame, id_column: str, compared: Sequence[str]) -> D
     Rows are matched by a SHA-256 digest of the compared columns, so long texts are never shuffled.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*map(as_column, compared))), 256))
-    keyed = nan_as_null(df).select(id_column, digest.alias("_digest"))
+    keyed = checkpoint(nan_as_null(df).select(id_column, digest.alias("_digest")))
     groups = keyed.groupBy("_digest").agg(F.min(id_column).alias("first_id"), F.count("*").alias("_copies"))
     members = join_lookup(keyed, groups.where(F.col("_copies") > 1), ["_digest"], "inner")
     numbered = with_position(members.select(id_column, "first_id"), [id_column], ["first_id"], "occurrence")

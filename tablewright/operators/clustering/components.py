@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("node", "component")
     schema = ", ".join(f"{name} {kind}" for name, kind in edges.dtypes)
     while True:
-        stars = checkpoint(edges.distinct().mapInPandas(_contract, schema).distinct())
+        # Sorted, so that a task that is run again forms the same batches and so the same stars.
+        batched = edges.distinct().sortWithinPartitions("node", "component")
+        stars = checkpoint(batched.mapInPandas(_contract, schema).distinct())
         centres = stars.groupBy("node").agg(F.min("component").alias("smallest"), F.count("*").alias("centres"))
         if centres.where(F.col("centres") > 1).isEmpty():
             return stars

@@ -5,13 +5,14 @@ The plane is cut into cells so small that all points of a cell are neighbours (G
 * A cell with enough points holds only core points. Only the few points of other cells count their
   neighbours, so each point is compared a bounded number of times.
 * The core points of a cell share a cluster, so clusters are components of a graph of cells. Two
-  cells are linked if any two of their core points are neighbours. Bounding boxes decide that for
-  most pairs; the rest are looked at in ever smaller boxes.
+  cells are linked if any two of their core points are neighbours. One point of each proves that for
+  most. Cells that are close but still in different components are compared in ever smaller boxes.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tablewright.operators.joins import join_lookup
 from tablewright.runtime import checkpoint
 
 _AXES = ("x", "y")
-_BOXES_PER_SIDE = 4
+_ENDS = ("from_node", "to_node")
+_BOXES_PER_SIDE = 8
 
 
 def cluster_dbscan(df: DataFrame, key: str, x: str, y: str, eps: float, min_samples: int) -> DataFrame:
@@ -87,51 +89,53 @@ def _neighbours_of_non_core(sites: DataFrame, side: float, eps: float, min_sampl
 
 
 def _label_cells(core: DataFrame, side: float, eps: float) -> DataFrame:
-    """Each ``cell`` with core points, and the ``label`` of its cluster."""
-    cells = checkpoint(_boxes(core, side))
-    nodes = cells.select(F.col("box.id").alias("cell"), F.col("box.first_key").alias("node"))
-    loops = nodes.select(F.col("node").alias("from_node"), F.col("node").alias("to_node"))
-    components = connected_components(loops.unionByName(_links(core, cells, side, eps)))
-    return checkpoint(nodes.join(components, "node").select("cell", F.col("component").alias("label")))
-
-
-def _boxes(core: DataFrame, side: float) -> DataFrame:
-    """One ``box`` per occupied square: its id, the extent of its points, one of them and their first key."""
-    point = F.col("point")
-    extent = [
-        F.struct(*[end(point[axis]).alias(axis) for axis in _AXES]).alias(name)
-        for name, end in (("low", F.min), ("high", F.max))
-    ]
-    boxes = core.groupBy(_box_of(point, side).alias("id"))
-    boxes = boxes.agg(*extent, F.min(point).alias("witness"), F.min("first_key").alias("first_key"))
-    return boxes.select(F.struct("*").alias("box"))
-
-
-def _links(core: DataFrame, cells: DataFrame, side: float, eps: float) -> DataFrame:
-    """The pairs of cells, named by their first keys, that hold neighbouring core points."""
+    """Each ``cell`` with core points, and the ``label`` of its cluster. In the graph a cell is its first key."""
+    cells = checkpoint(_boxes(core, side, F.min("first_key").alias("node")))
+    around = cells.toDF("a", "from_node").withColumn("id", _cells_around(F.col("a.id"), side, eps))
+    pairs = around.join(cells.toDF("b", "to_node").withColumn("id", F.col("b.id")), "id")
+    pairs = checkpoint(pairs.where((F.col("from_node") <= F.col("to_node")) & _may_touch(eps)).drop("id"))
+    components = connected_components(pairs.where(_surely_touch(eps)).select(*_ENDS))
+
+    for end in _ENDS:
+        pairs = pairs.join(components.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
+    further = _links_in_smaller_boxes(core, pairs.where(F.col("from_node") != F.col("to_node")), side, eps)
+    if further:
+        components = connected_components(reduce(DataFrame.union, further, components))
+    return checkpoint(cells.join(components, "node").select("box.id", "component").toDF("cell", "label"))
+
+
+def _boxes(core: DataFrame, side: float, *measures: Column) -> DataFrame:
+    """One ``box`` per occupied square: its id, the extent of its points, and one of them as a witness."""
+    x, y = (F.col("point")[axis] for axis in _AXES)
+    corners = {"low": (F.min(x), F.min(y)), "high": (F.max(x), F.max(y)), "witness": (F.min(x), F.min_by(y, x))}
+    points = [F.struct(x_at.alias("x"), y_at.alias("y")).alias(name) for name, (x_at, y_at) in corners.items()]
+    squares = core.withColumn("id", _box_of(F.col("point"), side)).groupBy("id")
+    return squares.agg(F.struct("id", *points).alias("box"), *measures).drop("id")
+
+
+def _may_touch(eps: float) -> Column:
+    """Whether the extents of the boxes ``a`` and ``b`` come within the radius."""
     a, b = F.col("a"), F.col("b")
-    ends = ["from_node", "to_node"]
-    around = cells.select(F.col("box").alias("a"), _cells_around(F.col("box.id"), side, eps).alias("id"))
-    pairs = (
-        around.join(cells.select(F.col("box").alias("b"), "box.id"), "id")
-        .select(a["first_key"].alias("from_node"), b["first_key"].alias("to_node"), a, b)
-        .where(F.col("from_node") < F.col("to_node"))
-    )
     gaps = [F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0)) for axis in _AXES]
-    links = None
-    while True:
-        pairs = checkpoint(pairs.where(_length(gaps) <= eps))
-        proven = pairs.where(_distance(a["witness"], b["witness"]) <= eps).select(*ends).distinct()
-        links = proven if links is None else links.unionByName(proven)
-        pairs = checkpoint(pairs.join(proven, ends, "left_anti"))
-        if pairs.isEmpty():
-            return links
-
-        open_boxes = pairs.select(F.explode(F.array(a["id"], b["id"])).alias("parent")).distinct()
-        core = join_lookup(core.withColumn("parent", _box_of(F.col("point"), side)), open_boxes, ["parent"], "inner")
+    return _length(gaps) <= eps
+
+
+def _surely_touch(eps: float) -> Column:
+    return _distance(F.col("a.witness"), F.col("b.witness")) <= eps
+
+
+def _links_in_smaller_boxes(core: DataFrame, pairs: DataFrame, side: float, eps: float) -> list[DataFrame]:
+    """Decide pairs of boxes that may touch by splitting them. It ends because single points are never in doubt."""
+    links = []
+    while not (pairs := checkpoint(pairs)).isEmpty():
+        in_doubt = pairs.select(F.explode(F.array("a.id", "b.id")).alias("parent")).distinct()
+        core = join_lookup(core.withColumn("parent", _box_of(F.col("point"), side)), in_doubt, ["parent"], "left_semi")
         smaller = _boxes(core, side / _BOXES_PER_SIDE).groupBy(_box_of(F.col("box.witness"), side).alias("parent"))
         children = checkpoint(smaller.agg(F.collect_list("box").alias("children")))
         for end in ("a", "b"):
             opened = pairs.withColumn("parent", F.col(end)["id"]).join(children, "parent")
-            pairs = opened.withColumn(end, F.explode("children")).drop("parent", "children")
+            pairs = opened.withColumn(end, F.explode("children")).drop("parent", "children").where(_may_touch(eps))
+        links.append(checkpoint(pairs.where(_surely_touch(eps)).select(*_ENDS).distinct()))
+        pairs = pairs.join(links[-1], list(_ENDS), "left_anti")
         side /= _BOXES_PER_SIDE
+    return links

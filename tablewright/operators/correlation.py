@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_column
 from tablewright.functions.numbers import all_finite, clamp, finite, or_zero, ratio, varies
-from tablewright.operators.joins import join_lookup
+from tablewright.operators.joins import for_every_name, join_lookup
 from tablewright.operators.matrices import sum_over_rows
 from tablewright.operators.quantiles import long_values
 from tablewright.operators.ranking import ranked_values, with_position
@@ -124,5 +124,4 @@ def spearman(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
 
 
 def _for_every_feature(found: DataFrame, features: Sequence[str]) -> DataFrame:
-    listed = small_table(found.sparkSession, [(name,) for name in features], "feature string")
-    return listed.join(F.broadcast(found), "feature", "left").withColumn("n", or_zero("n"))
+    return for_every_name(found, "feature", features).withColumn("n", or_zero("n"))

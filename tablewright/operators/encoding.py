@@ -22,12 +22,7 @@ MOST_INDICATOR_COLUMNS = 10_000
 
 def learn_levels(df: DataFrame, columns: Sequence[str], null_is_level: bool = False) -> DataFrame:
     """Number each column's distinct values from 0 in code-point order, with null last if it counts."""
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), as_column(name).cast("string").alias("level")) for name in columns
-    ]
-    levels = df.select(F.inline(F.array(*cells))).distinct()
-    if not null_is_level:
-        levels = levels.dropna(subset="level")
+    levels = level_counts(df, columns, null_is_level)
     numbered = with_position(levels, [F.asc_nulls_last("level")], ["column_name"])
     return checkpoint(numbered.select("column_name", "level", (F.col("position") - 1).cast("int").alias("code")))
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tablewright.functions.columns import as_column, total_of
+from tablewright.functions.columns import as_column, numeric_columns, total_of
 from tablewright.functions.numbers import or_zero
-from tablewright.runtime import checkpoint
+from tablewright.runtime import checkpoint, small_table
 
 BROADCAST_SETTING = "spark.tablewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -46,9 +46,12 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     """A shuffle join in which each hot key of ``rows`` is split in proportion to its share.
 
     The rows of a hot key, which may be the null key, are dealt out by a hash of their contents, and
-    only their partners in ``other`` are copied.
+    only their partners in ``other`` are copied. Rows that are equal in every column hash alike; Spark's
+    adaptive skew handling splits those, which it can because both sides come straight from a shuffle.
     """
-    key_hash = F.xxhash64(*keys)
+    # Numbers are hashed as doubles, so that equal keys hash alike whatever their types on the two sides.
+    numbers = numeric_columns(rows)
+    key_hash = F.xxhash64(*[F.col(key).cast("double") if key in numbers else key for key in keys])
     counts = checkpoint(rows.groupBy(key_hash.alias("_key")).count())
     share = max(counts.agg(or_zero(F.sum("count"))).first()[0] / SHARES, 1)
     hot = counts.where(F.col("count") > share).select("_key", F.ceil(F.col("count") / share).alias("_salts"))
@@ -63,6 +66,12 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def for_every_name(found: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Complete a table that has at most one row per listed name with a row of nulls for each name it lacks."""
+    listed = small_table(found.sparkSession, [(name,) for name in names], f"{key} string")
+    return listed.join(F.broadcast(found), key, "left")
+
+
 def align_by_key(left: DataFrame, right: DataFrame, key: str, sides: tuple[str, str]) -> DataFrame:
     """Lay two tables with a unique key side by side, padding what either lacks with nulls.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.learning.estimators import tree_regressor
-from tablewright.operators.learning.examples import LABEL, require_rows, training_part
+from tablewright.operators.learning.examples import LABEL, training_part
 from tablewright.runtime import new_folder, small_table
+from tablewright.shortage import require_rows
 
 
 def tree_depth_curve(rows: DataFrame, depths: Sequence[int]) -> DataFrame:

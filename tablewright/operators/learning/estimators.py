@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import DEFAULT_SEED
-from tablewright.operators.learning.examples import FEATURES, LABEL, TooFewRows, require_rows
+from tablewright.operators.learning.examples import FEATURES, LABEL
 from tablewright.runtime import small_table
+from tablewright.shortage import TooFewRows, require_rows
 
 WEIGHT = "weight"
 IMPORTANCES_SCHEMA = "importance_rank int, feature string, importance double"

@@ -1,18 +1,14 @@
-"""Tables of training examples: their label, their layout, and what happens when there are too few."""
+"""Tables of training examples: their label, their parts and their layout."""
 
 from __future__ import annotations
 
-import functools
-import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime import checkpoint, small_table
-
-log = logging.getLogger(__name__)
+from tablewright.runtime import checkpoint
 
 FEATURES = "features"
 LABEL = "label"
@@ -23,10 +19,6 @@ _FEWEST_ROWS_PER_TASK = 8_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
-class TooFewRows(ValueError):
-    """The rows do not determine a model."""
-
-
 def binary_label(is_positive: Column) -> Column:
     """A 0/1 label that declares two classes, so that a fold holding only one of them can still be fitted."""
     return is_positive.cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
@@ -42,14 +34,6 @@ def held_out_part(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") != "train")
 
 
-def require_rows(rows: DataFrame, fewest: int = 1) -> int:
-    """Count the rows, raising :class:`TooFewRows` if there are not enough."""
-    count = rows.count()
-    if count < fewest:
-        raise TooFewRows(f"{count} usable rows, but at least {fewest} are needed")
-    return count
-
-
 def lay_out(rows: DataFrame, order: Sequence[str], fits_at_once: int = 1) -> DataFrame:
     """Checkpoint rows in evenly sized tasks and in a fixed order, ready for many passes.
 
@@ -60,20 +44,3 @@ def lay_out(rows: DataFrame, order: Sequence[str], fits_at_once: int = 1) -> Dat
     cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
     tasks = max(min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), math.ceil(count / _MOST_ROWS_PER_TASK), 1)
     return checkpoint(rows.repartition(tasks, *order).sortWithinPartitions(*order))
-
-
-def empty_if_too_few_rows(schema: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
-    """Make a job log a warning and return no rows, with this schema, when it has nothing to learn from."""
-
-    def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-        @functools.wraps(job)
-        def run(spark: SparkSession, *args: object, **options: object) -> DataFrame:
-            try:
-                return job(spark, *args, **options)
-            except TooFewRows as shortage:
-                log.warning("%s fitted nothing: %s", job.__name__, shortage)
-                return small_table(spark, [], schema)
-
-        return run
-
-    return decorate

@@ -12,10 +12,11 @@ from tablewright.functions.columns import map_values
 from tablewright.functions.numbers import DEFAULT_SEED, random_fraction
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.learning.estimators import WEIGHT
-from tablewright.operators.learning.examples import LABEL, TooFewRows
+from tablewright.operators.learning.examples import LABEL
 from tablewright.operators.neighbours import nearest_neighbours
 from tablewright.operators.splits import shuffle_rows
 from tablewright.runtime import collect_bounded
+from tablewright.shortage import TooFewRows
 
 MOST_CLASSES = 1000
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 
 from tablewright.functions.columns import ColumnLike
 from tablewright.functions.geometry import weighted_sum
-from tablewright.operators.learning.examples import TooFewRows
 from tablewright.operators.matrices import Moments, sum_over_rows
+from tablewright.shortage import TooFewRows
 
 # Correlation matrices with an eigenvalue below this are singular but for rounding.
 _SINGULAR_BELOW = 1e-11

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import as_column, flag
 from tablewright.functions.numbers import finite
 from tablewright.operators.encoding import frequent_levels
-from tablewright.operators.learning.examples import FEATURES, LABEL, require_rows
+from tablewright.operators.learning.examples import FEATURES, LABEL
 from tablewright.operators.matrices import column_ranges, moments_of, nonzero
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles, long_values
 from tablewright.runtime import together
+from tablewright.shortage import require_rows
 
 # Rarer values of a category share the all-zero encoding, as values never seen in training do.
 MOST_LEVELS = 200

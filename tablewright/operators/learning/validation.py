@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.functions.numbers import DEFAULT_SEED, random_fraction
 from tablewright.operators.learning.estimators import with_score
-from tablewright.operators.learning.examples import LABEL, require_rows
+from tablewright.operators.learning.examples import LABEL
 from tablewright.operators.metrics import binary_measures, regression_measures
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.splits import FOLDS
 from tablewright.runtime import checkpoint, in_parallel
+from tablewright.shortage import require_rows
 
 Measures = Sequence[Column]
 

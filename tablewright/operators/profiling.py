@@ -1,4 +1,7 @@
-"""Describing a table: column summaries, frequencies and the numbers behind distribution charts."""
+"""Describing a table: column summaries, frequencies and the numbers behind distribution charts.
+
+What is broadcast here has one row per described column, or per column and step of a curve.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from tablewright.functions.columns import ColumnLike, as_column, named, text_col
 from tablewright.functions.distributions import normal_quantile
 from tablewright.functions.numbers import all_finite, finite, or_zero, percent, ratio, varies
 from tablewright.operators.cleaning import level_counts, most_frequent_level, nan_as_null
+from tablewright.operators.joins import for_every_name
 from tablewright.operators.quantiles import QUARTILES, exact_percentiles, long_values, quantile_of_ranked
 from tablewright.operators.ranking import ranked_values, with_running_totals
 from tablewright.runtime import small_table
@@ -40,13 +44,11 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(value).alias("max_value"),
         )
     )
-    listed = small_table(df.sparkSession, [(name,) for name in columns], "column_name string")
-    return listed.join(F.broadcast(summary), "column_name", "left").withColumn("n", or_zero("n"))
+    return for_every_name(summary, "column_name", columns).withColumn("n", or_zero("n"))
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
     """Nulls and exact distinct values of every column, and the most frequent value of text columns."""
-    texts = text_columns(df)
     summary = (
         level_counts(nan_as_null(df), df.columns)
         .groupBy("column_name")
@@ -57,13 +59,12 @@ def describe_columns(df: DataFrame) -> DataFrame:
             F.max("n").alias("top_count"),
         )
     )
-    kinds = [(name, "text" if name in texts else "number") for name in df.columns]
-    listed = small_table(df.sparkSession, kinds, "column_name string, kind string")
     rows = F.lit(df.count()).cast("long")
-    n_null, is_text = rows - or_zero("n_filled"), F.col("kind") == "text"
-    return listed.join(summary, "column_name", "left").select(
+    n_null = rows - or_zero("n_filled")
+    is_text = F.col("column_name").isin(text_columns(df))
+    return for_every_name(summary, "column_name", df.columns).select(
         "column_name",
-        "kind",
+        F.when(is_text, "text").otherwise("number").alias("kind"),
         or_zero("n_filled").alias("n_filled"),
         n_null.alias("n_null"),
         percent(n_null, rows).alias("null_pct"),

@@ -41,11 +41,18 @@ def quantile_of_ranked(probability: float | Column) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame, value: ColumnLike, probabilities: Mapping[str, float], by: Sequence[str] = ()
+    df: DataFrame,
+    value: ColumnLike,
+    probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per group, with a column for each named probability. Only finite values count."""
+    """One row per group, with a column for each named probability.
+
+    Only finite values count. ``weight`` names a column that says how many rows each row stands for.
+    """
     quantiles = [quantile_of_ranked(probability).alias(name) for name, probability in probabilities.items()]
-    return ranked_values(df, finite(value), by).groupBy(*by).agg(*quantiles)
+    return ranked_values(df, finite(value), by, weight).groupBy(*by).agg(*quantiles)
 
 
 def exact_percentiles(

@@ -3,6 +3,9 @@
 A window function hands each group to a single task. Here the rows are range-partitioned by group
 and order instead, so a large group spans many slices. Each slice is numbered on its own, and then
 shifted by the totals of the slices before it.
+
+The sort keys must come out the same when a lost task is run again. Checkpoint floating-point sums
+before ranking by them.
 """
 
 from __future__ import annotations

@@ -18,7 +18,9 @@ from tablewright.functions.text import nullify, parse_money
 from tablewright.operators.cleaning import Expectation, Fences, check_expectations, fill_nulls, fill_values, iqr_fences
 from tablewright.operators.custom import value_rule
 from tablewright.operators.encoding import indicator_columns, label_encode, learn_levels
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.splits import stratified_split
+from tablewright.runtime import checkpoint, together
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import read_table, table_path
 
@@ -68,12 +70,15 @@ def opened_deposit() -> Column:
 
 def clean_contacts(contacts: DataFrame, parse_balance: Callable[[str], Column] = parse_money) -> CleanContacts:
     """Parse the balance, fill it by its median and job and education by their modes, and flag outlying balances."""
-    parsed = contacts.withColumns(
-        {"balance": parse_balance("balance"), **{name: nullify(name, "unknown") for name in ("job", "education")}}
+    known = contacts.withColumns({name: nullify(name, "unknown") for name in ("job", "education")})
+    (median, fences), modes = together(
+        contacts.sparkSession,
+        lambda: _median_and_fences(contacts, parse_balance),
+        lambda: fill_values(known, ["job", "education"], "mode"),
     )
-    fills = fill_values(parsed, ["balance"], "median") | fill_values(parsed, ["job", "education"], "mode")
+    fills = {"balance": median, **modes}
+    parsed = known.withColumn("balance", parse_balance("balance"))
     filled = fill_nulls(parsed.withColumn("balance_filled", F.col("balance").isNull()), fills)
-    fences = iqr_fences(filled, "balance")
     return CleanContacts(filled.withColumn("is_outlier", fences.excludes("balance")), fills, fences)
 
 
@@ -159,3 +164,10 @@ def campaign_stratified_folds(
     """A test set and training folds of the labelled contacts that all keep the share of depositors."""
     labelled = read_contacts(spark, data_dir).where(is_labelled()).select("contact_id", "deposit")
     return stratified_split(labelled, "contact_id", "deposit", test_share, folds=folds, seed=seed)
+
+
+def _median_and_fences(contacts: DataFrame, parse_balance: Callable[[str], Column]) -> tuple[float | None, Fences]:
+    """The median balance and the fences of the filled ones, from one scan that parses each distinct text once."""
+    balances = checkpoint(contacts.groupBy("balance").count().withColumn("balance", parse_balance("balance")))
+    (median,) = exact_quantiles(balances, "balance", {"median": 0.5}, weight="count").first()
+    return median, iqr_fences(fill_nulls(balances, {"balance": median}), "balance", weight="count")

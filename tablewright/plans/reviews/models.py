@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import clamp, finite
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.learning.estimators import feature_importances, forest_regressor
-from tablewright.operators.learning.examples import FEATURES, LABEL, empty_if_too_few_rows, lay_out, training_part
+from tablewright.operators.learning.examples import FEATURES, LABEL, lay_out, training_part
 from tablewright.operators.learning.preparation import Preparation, fit_preparation
 from tablewright.operators.learning.validation import measure, predict_out_of_fold, regressor_measures
 from tablewright.operators.ranking import with_position
@@ -27,6 +27,7 @@ from tablewright.plans.reviews.features import (
     with_parsed_fields,
 )
 from tablewright.runtime import checkpoint, in_parallel, small_table, spread
+from tablewright.shortage import empty_if_too_few_rows
 from tablewright.sources.delimited import write_delimited
 from tablewright.sources.outputs import Outputs
 
@@ -107,7 +108,7 @@ def suspicious_hotels(
         )
         .withColumn("gap", F.col("mean_score") - F.col("mean_predicted"))
     )
-    ranked = with_position(hotels, [F.abs("gap").desc(), *map(F.asc_nulls_last, HOTEL)], name="gap_rank")
+    ranked = with_position(checkpoint(hotels), [F.abs("gap").desc(), *map(F.asc_nulls_last, HOTEL)], name="gap_rank")
     ranked = ranked.withColumn("gap_rank", F.when(F.col("gap").isNotNull(), F.col("gap_rank")))
     return Outputs.of(spark, out_dir, "suspicious_hotels").write("hotels", ranked)
 

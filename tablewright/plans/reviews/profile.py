@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import DEFAULT_SEED, finite, or_zero
 from tablewright.operators.cleaning import find_duplicates, impute_by_group
+from tablewright.operators.joins import for_every_name
 from tablewright.operators.normality import shapiro_wilk
 from tablewright.operators.profiling import density_curves, describe_columns
 from tablewright.operators.quantiles import long_values
@@ -68,7 +69,8 @@ def review_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         test, features = tests[method]
         filled = labelled.withColumns({name: or_zero(finite(name)) for name in features})
         tested = test(long_values(filled, features, ["score_class"]), "value", "score_class", ["feature"])
-        return tested.select("feature", F.lit(method).alias("method"), F.col("statistic").alias("score"), "p_value")
+        listed = for_every_name(tested, "feature", features)
+        return listed.select("feature", F.lit(method).alias("method"), F.col("statistic").alias("score"), "p_value")
 
     return DataFrame.unionByName(*in_parallel(spark, scores, tests))
 

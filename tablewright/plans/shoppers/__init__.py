@@ -17,6 +17,7 @@ from tablewright.plans.shoppers.response import (
 )
 from tablewright.plans.shoppers.segments import (
     shopper_band_segments,
+    shopper_clustering_comparison,
     shopper_principal_components,
     shopper_segments,
     shopper_silhouette,
@@ -36,6 +37,7 @@ from tablewright.plans.shoppers.spending import (
 __all__ = [
     "shopper_adaboost",
     "shopper_band_segments",
+    "shopper_clustering_comparison",
     "shopper_correlations",
     "shopper_feature_elimination",
     "shopper_features",

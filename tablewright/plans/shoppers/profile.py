@@ -51,6 +51,11 @@ def total_spent() -> Column:
     return total_of(F.col(name).cast("long") for name in AMOUNTS)
 
 
+def number_of_children() -> Column:
+    """The children and teenagers at home; null if the figures are so absurd that they cannot be added."""
+    return F.try_add("kidhome", "teenhome")
+
+
 def is_plausible(as_of_year: int = AS_OF_YEAR) -> Column:
     """True if neither the age nor the income is beyond belief."""
     return (F.col("year_birth") > as_of_year - AGE_LIMIT) & (F.col("income") < INCOME_LIMIT)
@@ -60,7 +65,7 @@ def with_derived_features(shoppers: DataFrame, as_of_year: int = AS_OF_YEAR) ->
     """The complete and plausible customers, with their age, tenure, spending and household."""
     complete = shoppers.where(is_complete(shoppers))
     has_partner = F.col("marital_status").isin(*PARTNERED)
-    children = F.col("kidhome") + F.col("teenhome")
+    children = number_of_children()
     return complete.where(is_plausible(as_of_year)).withColumns(
         {
             "age": as_of_year - F.col("year_birth"),
@@ -68,7 +73,7 @@ def with_derived_features(shoppers: DataFrame, as_of_year: int = AS_OF_YEAR) ->
             "spent": total_spent(),
             "living_with": F.when(has_partner, "Partner").otherwise("Alone"),
             "children": children,
-            "family_size": children + 1 + flag(has_partner),
+            "family_size": F.try_add(children, 1 + flag(has_partner)),
             "is_parent": flag(children > 0),
             "education_level": map_values("education", EDUCATION_LEVELS, F.col("education")),
         }

@@ -12,15 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import flag, named, numeric_columns, text_columns
 from tablewright.functions.numbers import DEFAULT_SEED, all_finite
 from tablewright.operators.learning.estimators import forest_classifier, tree_classifier, with_score
-from tablewright.operators.learning.examples import (
-    FEATURES,
-    LABEL,
-    binary_label,
-    empty_if_too_few_rows,
-    held_out_part,
-    lay_out,
-    training_part,
-)
+from tablewright.operators.learning.examples import FEATURES, LABEL, binary_label, held_out_part, lay_out, training_part
 from tablewright.operators.learning.imbalance import Balanced, smote
 from tablewright.operators.learning.preparation import fit_preparation
 from tablewright.operators.learning.validation import (
@@ -35,6 +27,7 @@ from tablewright.operators.neighbours import nearest_neighbours, neighbour_vote
 from tablewright.operators.splits import FOLDS, stratified_split
 from tablewright.plans.shoppers.profile import read_shoppers
 from tablewright.runtime import checkpoint, small_table
+from tablewright.shortage import empty_if_too_few_rows
 from tablewright.sources.outputs import Outputs
 
 THRESHOLD_SCHEMA = (

@@ -20,14 +20,7 @@ from tablewright.operators.learning.estimators import (
     tree_regressor,
     with_score,
 )
-from tablewright.operators.learning.examples import (
-    FEATURES,
-    LABEL,
-    empty_if_too_few_rows,
-    held_out_part,
-    lay_out,
-    training_part,
-)
+from tablewright.operators.learning.examples import FEATURES, LABEL, held_out_part, lay_out, training_part
 from tablewright.operators.learning.linear import (
     LinearFit,
     eliminate_features,
@@ -42,6 +35,7 @@ from tablewright.operators.metrics import regression_metrics, residual_profile
 from tablewright.operators.splits import random_fold, random_holdout
 from tablewright.plans.shoppers.profile import read_shoppers, total_spent
 from tablewright.runtime import checkpoint, in_parallel, small_table
+from tablewright.shortage import empty_if_too_few_rows
 from tablewright.sources.outputs import Outputs
 
 WINE = "mnt_wines"

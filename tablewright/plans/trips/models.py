@@ -28,15 +28,7 @@ from tablewright.operators.learning.estimators import (
     gradient_linear,
     tree_regressor,
 )
-from tablewright.operators.learning.examples import (
-    FEATURES,
-    LABEL,
-    TooFewRows,
-    empty_if_too_few_rows,
-    held_out_part,
-    lay_out,
-    training_part,
-)
+from tablewright.operators.learning.examples import FEATURES, LABEL, held_out_part, lay_out, training_part
 from tablewright.operators.learning.linear import LinearFit
 from tablewright.operators.learning.preparation import fit_preparation
 from tablewright.operators.learning.validation import compare, measure, regressor_measures
@@ -57,6 +49,7 @@ from tablewright.plans.trips.features import (
 )
 from tablewright.plans.trips.zones import GEO_CLUSTERS
 from tablewright.runtime import checkpoint, in_parallel, small_table
+from tablewright.shortage import TooFewRows, empty_if_too_few_rows
 from tablewright.sources.delimited import write_delimited
 from tablewright.sources.outputs import Outputs
 

@@ -58,13 +58,13 @@ class SchemaError(ValueError):
 
 
 def require_schema(df: DataFrame, schema: str, table: str) -> DataFrame:
-    """Return ``df`` if it has every column of ``schema`` with the stated type; it may have more."""
+    """Return ``df`` if it has every column of ``schema`` with the stated type or another width of it."""
     found = dict(df.dtypes)
     wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in wanted.items()
-        if found.get(name) != kind
+        if _widest(found.get(name, "")) != _widest(kind)
     ]
     if problems:
         raise SchemaError(f"Table {table}: {'; '.join(problems)}.")
@@ -87,3 +87,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
     pattern = table_path(folder, "{" + table + "}")
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def _widest(kind: str) -> str:
+    return re.sub(r"\b(tiny|small)?int\b", "bigint", kind).replace("float", "double")

@@ -72,6 +72,13 @@ def test_ward_on_cells_is_nearly_as_compact_as_on_points(spark, monkeypatch):
     assert compactness() <= 1.2 * exact
 
 
+def test_spectral_clusters_follow_shapes_that_kmeans_would_cut(spark):
+    angles = np.linspace(0, 2 * np.pi, 1500, endpoint=False)
+    circle = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = local(hierarchy.cluster_spectral(plane(spark, np.vstack([2 * circle, 7 * circle])), PLANE, 2, "ring"), "id")
+    assert found.groupby("ring").indices[found.ring[0]].tolist() == list(range(1500))
+
+
 def test_components_of_long_paths_and_a_large_star(spark, as_if_large):
     names = np.random.default_rng(9).permutation(400).tolist()
     paths = [*zip(names[:199], names[1:200], strict=True), *zip(names[200:299], names[201:300], strict=True)]

@@ -69,6 +69,12 @@ def test_salted_join_spreads_hot_and_null_keys_evenly(spark, skewed):
     assert max(sizes) < 1.5 * 900 / 8
 
 
+def test_salted_join_matches_keys_of_different_widths(spark, skewed):
+    rows = skewed.withColumn("k", F.col("id") % 2)
+    lookup = small_table(spark, [(0,), (1,)], "k bigint")
+    assert join_salted(rows, lookup, ["k"], "inner").count() == 900
+
+
 def test_a_lookup_is_measured_by_its_contents(spark):
     def lookup(length):
         return small_table(spark, [([{"text": "x" * length}],)], "items array<struct<text: string>>")

@@ -284,3 +284,17 @@ def test_spectral_cut_is_close_to_that_of_the_full_graph(spark, request, folder)
     exact = normalised_cut(brute.kmeans_labels(vectors / np.sqrt(degree)[:, None], 3))
     found = local(shoppers.shopper_spectral_clusters(spark, data_dir), "shopper_id").cluster_number.to_numpy()
     assert normalised_cut(found) <= 1.1 * exact
+
+
+def test_all_methods_agree_on_well_separated_customers(spark, tmp_path):
+    centres = np.repeat([[1950, 20_000, 100], [1970, 90_000, 200], [1990, 50_000, 900]], [40, 60, 80], axis=0)
+    points = centres + np.random.default_rng(12).integers(-2, 3, centres.shape) * [1, 1000, 10]
+    rows = [
+        {"shopper_id": i, **dict(zip(AGE_AND_MEANS, point, strict=True))} for i, point in enumerate(points.tolist())
+    ]
+    silhouette = brute.silhouette_of_each(brute.standardised(points), centres[:, 0]).mean()
+    found = shoppers.shopper_clustering_comparison(
+        spark, write_table(tmp_path, "shoppers", [*rows, {"shopper_id": -1}])
+    )
+    methods = ["kmeans", "gaussian_mixture", "ward", "spectral"]
+    assert_rows(found, [(method, 3, 40, 80, silhouette, 1.0, 1.0) for method in methods])

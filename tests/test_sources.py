@@ -12,7 +12,7 @@ from tablewright.catalog import all_jobs
 from tablewright.runtime import checkpoint, collect_bounded, shared_folder, small_table
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.delimited import load_or_build, read_delimited, write_exact_copy
-from tablewright.sources.landing import read_zipped_csv
+from tablewright.sources.landing import archive_members, read_zipped_csv
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import SCHEMAS
 from tests.support import assert_rows, settings
@@ -49,6 +49,17 @@ def test_zipped_csv(spark):
     assert_rows(read_zipped_csv(files, "n int, name string"), [(1, "x, y"), (2, "z")])
 
 
+def test_no_damage_to_an_archive_fails_the_read(spark):
+    # Every byte of a made-up archive is corrupted in turn, and it is cut off at every length.
+    intact = zipped({"a.csv": "n\n1", "é.csv": "n\n2"})
+    flipped = [
+        intact[:at] + bytes([intact[at] ^ bits]) + intact[at + 1 :] for at in range(len(intact)) for bits in (1, 8, 255)
+    ]
+    archives = enumerate([*flipped, *[intact[:length] for length in range(len(intact))]])
+    members = archive_members(small_table(spark, archives, "number int, file_bytes binary"))
+    assert_rows(members.where("damage is null").select("file_bytes").distinct(), [(b"n\n1",), (b"n\n2",)])
+
+
 def test_results_are_never_overwritten(spark, tmp_path):
     outputs = Outputs.of(spark, str(tmp_path), "job")
     outputs.write("result", spark.range(3))
