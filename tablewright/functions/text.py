@@ -101,17 +101,17 @@ def utf8_text(content: ColumnLike) -> Column:
 
 
 def contains_any(text: ColumnLike, keywords: Sequence[str]) -> Column:
-    """Whether the text contains one of the keywords, ignoring case; false for null."""
-    lowered = F.lower(as_column(text))
-    return holds(any_of(lowered.contains(keyword.lower()) for keyword in keywords))
+    """Whether the text contains one of the keywords, ignoring case; ``%`` in one stands for any text."""
+    patterns = [".*".join(map(re.escape, keyword.lower().split("%"))) for keyword in keywords]
+    return holds(F.lower(as_column(text)).rlike("(?s)" + "|".join(patterns))) if patterns else F.lit(False)
 
 
 @dataclass(frozen=True)
 class KeywordRule:
     """Recognises a kind of text by phrases and acronyms.
 
-    ``phrases`` match anywhere, ignoring case, and follow ``LIKE``: ``%`` stands for any text.
-    Each of ``acronyms`` pairs a case-sensitive acronym with a look-alike that rules it out.
+    ``phrases`` match as in :func:`contains_any`. Each of ``acronyms`` pairs a case-sensitive acronym
+    with a look-alike that rules it out.
     """
 
     phrases: Sequence[str] = ()
@@ -120,6 +120,5 @@ class KeywordRule:
     def matches(self, text: ColumnLike) -> Column:
         """Whether the text is of this kind; false for null."""
         text = as_column(text)
-        by_phrase = any_of(F.lower(text).like(f"%{phrase.lower()}%") for phrase in self.phrases)
         by_acronym = any_of(text.contains(wanted) & ~text.contains(other) for wanted, other in self.acronyms)
-        return holds(by_phrase | by_acronym)
+        return holds(by_acronym) | contains_any(text, self.phrases)

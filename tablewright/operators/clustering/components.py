@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # Sorted, so that a task that is run again forms the same batches and so the same stars.
         batched = edges.distinct().sortWithinPartitions("node", "component")
-        stars = checkpoint(batched.mapInPandas(_contract, schema).distinct())
+        stars = checkpoint(batched.mapInPandas(_stars_of, schema).distinct())
         centres = stars.groupBy("node").agg(F.min("component").alias("smallest"), F.count("*").alias("centres"))
         if centres.where(F.col("centres") > 1).isEmpty():
             return stars
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = join_lookup(both_ways, centres, ["node"]).select("component", "smallest").toDF("node", "component")
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stars_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for edges in batches:
         places, nodes = pd.factorize(pd.concat([edges["node"], edges["component"]]), sort=True)
         first, second = places.reshape(2, -1)

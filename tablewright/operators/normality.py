@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnLike
 from tablewright.functions.distributions import normal_cdf, normal_quantile, reported_p
 from tablewright.functions.numbers import clamp, finite, or_zero, polynomial, ratio, varies
-from tablewright.operators.ranking import with_position
+from tablewright.operators.ranking import one_row_per_copy, ranked_values
 
 SHAPIRO_MOST_VALUES = 5000
 DAGOSTINO_FEWEST_VALUES = 8
@@ -33,12 +33,11 @@ def shapiro_wilk(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> Da
     Both are null for fewer than three values or only equal ones. The p-value is also null above
     5,000 values, where its approximation does not hold.
     """
-    values = df.select(*by, finite(value).alias("x")).where(F.col("x").isNotNull())
     place = F.col("place")
-    size = F.col("size")
+    size = F.col("total_n")
     score = F.col("score")
-    x = F.col("x")
-    ordered = with_position(values, ["x"], by, "place", "size")
+    x = F.col("value")
+    ordered = one_row_per_copy(ranked_values(df, finite(value), by), "place")
     scored = ordered.withColumn("score", normal_quantile((place - 0.375) / (size + 0.25)))
 
     depth = F.least(place, size + 1 - place)

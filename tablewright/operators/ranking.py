@@ -4,8 +4,8 @@ A window function hands each group to a single task. Here the rows are range-par
 and order instead, so a large group spans many slices. Each slice is numbered on its own, and then
 shifted by the totals of the slices before it.
 
-The sort keys must come out the same when a lost task is run again. Checkpoint floating-point sums
-before ranking by them.
+The sort keys should tell the rows apart, because rows that tie share a slice. They must also come out
+the same when a lost task is run again, so checkpoint floating-point sums before ranking by them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tablewright.functions.numbers import or_zero
 from tablewright.runtime import checkpoint
 
 _PIECE = ["_slice", "_group"]
+_BLOCK_ROWS = 100_000
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnLike], k: int, name: str = "rank") -> DataFrame:
@@ -103,6 +104,18 @@ def ranked_values(
     return ranked.withColumn("midrank", F.col("running_n") - (F.col("n") - 1) / 2)
 
 
+def one_row_per_copy(ranked: DataFrame, name: str = "position") -> DataFrame:
+    """Unfold :func:`ranked_values` so that each copy of a value has a row, with its position in the group.
+
+    The copies of a very common value are unfolded in blocks that go to different tasks.
+    """
+    last = F.col("running_n")
+    tasks = ranked.sparkSession.sparkContext.defaultParallelism
+    blocks = ranked.withColumn("_from", F.explode(F.sequence(last - F.col("n") + 1, last, F.lit(_BLOCK_ROWS))))
+    positions = F.explode(F.sequence("_from", F.least(F.col("_from") + _BLOCK_ROWS - 1, last)))
+    return blocks.repartition(tasks, *blocks.columns).withColumn(name, positions).drop("_from")
+
+
 def _sorted_slices(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
     """Sort into slices and checkpoint them: the slice bounds are sampled, and must be drawn only once."""
     marks = {

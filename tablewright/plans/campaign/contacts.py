@@ -20,9 +20,9 @@ from tablewright.operators.custom import value_rule
 from tablewright.operators.encoding import indicator_columns, label_encode, learn_levels
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.splits import stratified_split
-from tablewright.runtime import checkpoint, together
+from tablewright.runtime import checkpoint, small_table, together
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.tables import read_table, table_path
+from tablewright.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +108,9 @@ def campaign_expectations(
     A failed check is logged as an error and does not stop the job. Writes ``outcomes``.
     """
     contacts = spark.read.parquet(table_path(data_dir, "bank_contacts"))
-    checked = check_expectations(contacts, expectations or delivery_expectations(contacts))
+    # A column that was not delivered reads as null, so it fails its checks rather than the job.
+    padded = contacts.unionByName(small_table(spark, [], SCHEMAS["bank_contacts"]), allowMissingColumns=True)
+    checked = check_expectations(padded, expectations or delivery_expectations(contacts))
     outcomes = Outputs.of(spark, out_dir, "campaign_expectations").write("outcomes", checked)
     for failed in outcomes.where(~F.col("passed")).drop("passed").collect():
         log.error("Check %s failed: observed %s, allowed %s to %s", *failed)

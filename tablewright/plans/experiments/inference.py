@@ -28,8 +28,8 @@ from tablewright.operators.significance import (
 from tablewright.plans.experiments.visits import (
     ARM,
     daily_metrics,
+    read_single_arm_visits,
     read_visits,
-    single_arm_visits,
     summed_totals,
     users_in_both_arms,
     with_cumulative_metrics,
@@ -119,7 +119,7 @@ def ab_confidence_intervals(
 ) -> DataFrame:
     """Confidence intervals for conversion, its difference between arms, daily order value and time on site."""
     visits = read_visits(spark, data_dir)
-    timed = single_arm_visits(visits).where(is_finite("dwell_seconds"))
+    timed = read_single_arm_visits(spark, data_dir).where(is_finite("dwell_seconds"))
     dwell = timed.groupBy(*ARM).agg(F.count("*").alias("n"), F.avg("dwell_seconds").alias("mean"))
     on_site = _interval_rows(dwell, "dwell_seconds", F.col("n"), mean_interval_z("mean", dwell_sigma, "n", level))
     return sales_intervals(checkpoint(daily_metrics(visits)), level).unionByName(on_site)
@@ -127,7 +127,7 @@ def ab_confidence_intervals(
 
 def ab_dwell_mean_test(spark: SparkSession, data_dir: str, *, alpha: float = ALPHA) -> DataFrame:
     """Test whether mean time on site is shorter in A, by Student's t, and whether it differs at all, by z."""
-    visits = single_arm_visits(read_visits(spark, data_dir))
+    visits = read_single_arm_visits(spark, data_dir)
     tested = ttest_independent(visits, "dwell_seconds", "arm", _EXPERIMENT, alternative="less")
     verdict = {"z_p_value": p_value("statistic"), "reject": rejects("t_p_value", alpha)}
     return tested.select(
@@ -137,7 +137,7 @@ def ab_dwell_mean_test(spark: SparkSession, data_dir: str, *, alpha: float = ALP
 
 def ab_dwell_rank_test(spark: SparkSession, data_dir: str, *, alpha: float = ALPHA) -> DataFrame:
     """Test whether time on site tends to be shorter in A, by ranking every visit, which outliers cannot sway."""
-    visits = single_arm_visits(read_visits(spark, data_dir))
+    visits = read_single_arm_visits(spark, data_dir)
     tested = mann_whitney(visits, "dwell_seconds", "arm", _EXPERIMENT, alternative="less")
     return tested.withColumn("reject", rejects("p_value", alpha))
 

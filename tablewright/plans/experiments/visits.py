@@ -37,9 +37,12 @@ def users_in_both_arms(visits: DataFrame) -> DataFrame:
     return visits.groupBy(*USER).agg(varies(_in_first_arm()).alias("crossed")).where("crossed").select(*USER)
 
 
-def single_arm_visits(visits: DataFrame) -> DataFrame:
+def read_single_arm_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of users who stayed in one arm."""
-    return join_lookup(visits, users_in_both_arms(visits), USER, "left_anti")
+    visits = read_visits(spark, data_dir)
+    # Their place in the file tells a robot's identical visits apart, so that a salted join can spread them.
+    told_apart = visits.withColumn("_place", F.col("_metadata.row_index"))
+    return join_lookup(told_apart, users_in_both_arms(visits), USER, "left_anti").drop("_place")
 
 
 def user_days(visits: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ def ab_daily_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_price_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases at each price point, with the arms side by side; null where an arm never saw the price."""
-    priced = single_arm_visits(read_visits(spark, data_dir)).where(finite("price") > 0)
+    priced = read_single_arm_visits(spark, data_dir).where(finite("price") > 0)
     bought = flag(F.col("purchase") == 1)
     per_arm = {f"purchases_{arm.lower()}": F.sum(F.when(F.col("arm") == arm, bought)) for arm in ARMS}
     return priced.groupBy("experiment", "price").agg(*named(per_arm))

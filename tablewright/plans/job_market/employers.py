@@ -93,9 +93,9 @@ def areas_without_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employers_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of employers in each industry and, always, under a null industry, of those that name none."""
-    listed = read_table(spark, data_dir, "employers").select(F.explode_outer(_industries()), F.lit(1))
-    counted = small_table(spark, [(None, 0)], "industry string, n int").union(listed)
-    return counted.groupBy("industry").agg(F.sum("n").alias("n_employers"))
+    listed = read_table(spark, data_dir, "employers").select(F.explode_outer(_industries()).alias("industry"))
+    nobody = small_table(spark, [(None, 0)], "industry string, n int")
+    return listed.withColumn("n", F.lit(1)).unionByName(nobody).groupBy("industry").agg(F.sum("n").alias("n_employers"))
 
 
 def employers_with_four_industries(spark: SparkSession, data_dir: str, *, industries: int = 4) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import holds, map_values
+from tablewright.functions.columns import map_values
 from tablewright.functions.dates import SEASONS
 from tablewright.functions.numbers import finite, money_sum, or_zero, percent, ratio, round_half_even
 from tablewright.operators.ranking import top_rows, with_position
@@ -87,16 +87,15 @@ def margin_by_season(sums: DataFrame) -> DataFrame:
     calendar = small_table(sums.sparkSession, enumerate(SEASONS, start=1), "season_order int, season string")
     figures = margin_figures(sums.where(F.col("season").isin(*SEASONS)), "season").drop("mean_price")
     seasons = calendar.join(F.broadcast(figures), "season", "left")
+    kept = F.col("margin_percent")
 
-    def first_by(sign: int) -> Column:
-        ranking = F.struct(sign * F.col("margin_percent"), "season_order")
-        return F.min_by("season", F.when(F.col("margin_percent").isNotNull(), ranking))
+    def comes_first(order: Column) -> Column:
+        return kept.isNotNull() & (F.row_number().over(Window.orderBy(order, "season_order")) == 1)
 
-    year = seasons.agg(
-        F.collect_list(F.struct("*")).alias("rows"), first_by(-1).alias("best"), first_by(1).alias("worst")
+    four_rows = seasons.orderBy("season_order").limit(len(SEASONS))
+    return four_rows.withColumns(
+        {"is_best": comes_first(kept.desc_nulls_last()), "is_worst": comes_first(kept.asc_nulls_last())}
     )
-    marks = {f"is_{end}": holds(F.col("season") == F.col(end)) for end in ("best", "worst")}
-    return year.select(F.inline("rows"), "best", "worst").withColumns(marks).drop("best", "worst")
 
 
 def top_products_by_margin(sums: DataFrame, count: int) -> DataFrame:

@@ -79,8 +79,14 @@ def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's hotel location, date, age and reviewer's origin, parsed from its text fields."""
     parsed = with_parsed_fields(read_reviews(spark, data_dir))
     return parsed.select(
-        *["review_id", "hotel_country", "hotel_city"],
-        *["review_day", "review_year", "review_month", "review_weekday", "days_since"],
+        "review_id",
+        "hotel_country",
+        "hotel_city",
+        "review_day",
+        "review_year",
+        "review_month",
+        "review_weekday",
+        "days_since",
         nationality_group(parsed).alias("nationality_group"),
         "local_reviewer",
     )

@@ -50,7 +50,12 @@ def review_examples(reviews: DataFrame, valences: Mapping[str, float]) -> DataFr
 
 @empty_if_too_few_rows("review_id bigint, split string, predicted_score double")
 def review_score_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, valences: Mapping[str, float] = VALENCES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    valences: Mapping[str, float] = VALENCES,
+    forest_depth: int = 8,
 ) -> DataFrame:
     """Predict every review's score with a forest fitted on four fifths of the labelled reviews.
 
@@ -65,14 +70,14 @@ def review_score_model(
     valid = examples.where(F.col("split") == "valid")
     recipes = {
         "full": (NUMERIC_FEATURES, ["hotel_country", "hotel_city", "nationality"], 0.75),
-        "numeric_baseline": ([*SITE_FIGURES], [], None),
+        "numeric_baseline": (SITE_FIGURES, [], None),
     }
 
     def fit(name: str) -> tuple[Preparation, Transformer, tuple]:
         numeric, categorical, collinear_above = recipes[name]
         preparation = fit_preparation(train, numeric, categorical, "robust", collinear_above=collinear_above)
         rows = lay_out(preparation.transform(train).select("review_id", FEATURES, LABEL), ["review_id"])
-        forest = forest_regressor(100, max_depth=8, min_leaf=3).fit(rows)
+        forest = forest_regressor(100, forest_depth, min_leaf=3).fit(rows)
         errors = measure(forest, preparation.transform(valid), regressor_measures())
         return preparation, forest, (name, errors.n, errors.mae, errors.mape)
 

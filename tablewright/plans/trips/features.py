@@ -118,8 +118,14 @@ def trip_features(
     enriched = with_weather(judged.where(~is_rejected), weather).withColumns(own_features(holidays))
     features = enriched.select(
         "trip_id",
-        *["pickup_hour", "pickup_weekday", "pickup_holiday", *ROUTE_MEASURES, "haversine_km", "direction"],
-        *[*WEATHER_MEASURES, "weather_event"],
+        "pickup_hour",
+        "pickup_weekday",
+        "pickup_holiday",
+        *ROUTE_MEASURES,
+        "haversine_km",
+        "direction",
+        *WEATHER_MEASURES,
+        "weather_event",
         log_duration().alias("trip_duration_log"),
     )
     rejections = count_broken_rules(judged, "broken_rules", list(rules))

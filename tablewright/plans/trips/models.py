@@ -57,8 +57,14 @@ VALID_SHARE = 0.33
 KEPT_FEATURES = 25
 
 NUMERIC_FEATURES = [
-    *["passenger_count", *COORDINATES, "pickup_hour", "pickup_holiday"],
-    *[*ROUTE_MEASURES, "haversine_km", "direction", *WEATHER_MEASURES],
+    "passenger_count",
+    *COORDINATES,
+    "pickup_hour",
+    "pickup_holiday",
+    *ROUTE_MEASURES,
+    "haversine_km",
+    "direction",
+    *WEATHER_MEASURES,
 ]
 CATEGORICAL_FEATURES = ["vendor_id", "store_and_fwd_flag", "pickup_weekday", "geo_cluster", "weather_event"]
 BASIC_FEATURES = [*COORDINATES, "pickup_hour", "pickup_weekday", *ROUTE_MEASURES]

@@ -30,7 +30,8 @@ def read_vectors(spark: SparkSession, data_dir: str, dimensions: int) -> DataFra
 def vector_centroid_measures(spark: SparkSession, data_dir: str, *, dimensions: int = DIMENSIONS) -> DataFrame:
     """Each vector's length, and its dot product with and distances from the mean vector, to spot strays."""
     vectors = read_vectors(spark, data_dir, dimensions)
-    means = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col")).collect()
+    entries = vectors.select(F.posexplode("embedding").alias("axis", "value"))
+    means = entries.groupBy("axis").agg(F.avg("value")).collect()
     centroid = F.lit([mean for _, mean in sorted(means)]).cast("array<double>")
     return vectors.select(
         "vec_id",

@@ -9,7 +9,9 @@ from tablewright.plans.uploads.meters import LOST_READING, ReadingsTable
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.batches import FILES_PER_BATCH, run_streams
+from tablewright.streaming.batches import FILES_PER_BATCH, once_per_batch, run_streams
+
+STATUS_SCHEMA = "meter string, n_dates bigint, n_lost bigint, last_date date, last_cum_power double"
 
 
 def meter_status(readings: DataFrame) -> DataFrame:
@@ -34,10 +36,17 @@ def meter_upsert_stream(
 ) -> DataFrame:
     """Merge meter uploads into the readings table as they arrive, and return each meter's status.
 
-    No upload is too late, and the table remembers what it has merged, so a replayed batch changes nothing.
+    No upload is too late, and the table under ``meters`` remembers what it has merged, so a replayed
+    batch changes nothing. Each batch then commits ``status`` under ``batches``.
     """
     outputs = Outputs.of(spark, out_dir, "meter_upsert_stream")
     table = ReadingsTable(CommitLog(spark, outputs.path("meters")))
-    files = stream_table(spark, data_dir, "landing_files", files_per_batch)
-    run_streams(outputs, every, readings=files.writeStream.foreachBatch(lambda batch, _: table.merge(batch)))
-    return meter_status(table.readings())
+    log = CommitLog(spark, outputs.path("batches"))
+
+    def update(files: DataFrame, commit: Outputs) -> None:
+        table.merge(files)
+        commit.write("status", meter_status(table.readings()))
+
+    arriving = stream_table(spark, data_dir, "landing_files", files_per_batch)
+    run_streams(outputs, every, readings=arriving.writeStream.foreachBatch(once_per_batch(log, update)))
+    return log.read_latest("status", STATUS_SCHEMA)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, wait
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.joins import BROADCAST_SETTING
+from tablewright.catalog import Job
 from tablewright.runtime import start_session
 from tests.awkward import write_awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings, started_together
 
 
 @pytest.fixture(scope="session")
@@ -33,14 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many slices, short batches and no broadcast lookups."""
-    large = {
-        BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-    }
-    with settings(spark, large):
+    """Run a test under the settings that make small tables take the paths of large ones."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -68,3 +64,26 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def fitting(
+    spark: SparkSession, sample_dir: str, request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[dict[Job, Future]]:
+    """A module's model jobs, running side by side on the sample tables."""
+    folder = tmp_path_factory.mktemp("fitted")
+
+    def run(job: Job) -> tuple[DataFrame, str]:
+        out_dir = str(folder / job.__name__)
+        options = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
+        return job(spark, sample_dir, **options), out_dir
+
+    with started_together(request, run) as outcomes:
+        yield outcomes
+
+
+@pytest.fixture
+def fitted(fitting: dict[Job, Future], job: Job) -> tuple[DataFrame, str]:
+    """The result and output folder of a test's job. It waits for all, so none runs on into other tests."""
+    wait(fitting.values())
+    return fitting[job].result()

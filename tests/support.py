@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,10 +13,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.catalog import Job
+from tablewright.operators.joins import BROADCAST_SETTING
 from tablewright.sources.tables import SCHEMAS
 
+# Make small tables take the paths of large ones: many slices, short batches and no broadcast lookups.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -75,6 +87,26 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
         assert all(_same(a, b, tolerance) for a, b in zip(row, other, strict=True)), f"{row} is not {other}"
 
 
+def fits(job: Job) -> Callable:
+    """Mark a slow test that takes the ``fitted`` fixture, and name the job whose outcome it gets."""
+    return pytest.mark.parametrize("job", [pytest.param(job, id=job.__name__, marks=pytest.mark.slow)])
+
+
+@contextmanager
+def started_together(request: pytest.FixtureRequest, run: Callable[[Job], object]) -> Iterator[dict[Job, Future]]:
+    """Start ``run`` for the ``job`` of every selected test of the module that uses the requesting fixture.
+
+    Small Spark jobs mostly wait for each other, so a few at a time take little longer than one.
+    """
+    in_module = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in in_module if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(item.callspec.params["job"] for item in selected)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

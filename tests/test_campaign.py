@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from tablewright.plans import campaign
 from tablewright.plans.campaign.contacts import clean_contacts, read_contacts
 from tests import brute
-from tests.support import assert_rows, frame_of, local, rows_of, write_table
+from tests.support import assert_rows, fits, frame_of, local, rows_of, write_table
 
 
 def labelled(data_dir):
@@ -70,6 +70,12 @@ def test_failed_expectations_are_logged_as_errors(spark, tmp_path, caplog):
     ]
 
 
+def test_missing_columns_fail_their_checks_and_not_the_job(spark, tiny_dir, tmp_path):
+    labelled(tiny_dir)[["contact_id", "marital", "deposit"]].to_parquet(tmp_path / "bank_contacts.parquet")
+    failed = campaign.campaign_expectations(spark, str(tmp_path)).where("not passed")
+    assert_rows(failed.select("check_name"), [("column_count",), ("age_missing",)])
+
+
 def test_logistic_fits_are_at_their_minimum(spark, data_dir):
     features = ["age", "duration", "campaign", "pdays", "previous"]
     rows = labelled(data_dir).dropna(subset=features)
@@ -88,34 +94,37 @@ def test_logistic_fits_are_at_their_minimum(spark, data_dir):
         assert (np.abs(slope) <= 0.01 + np.array([0, *(l1 * (weights == 0))])).all()
 
 
-@pytest.mark.slow
-def test_model_comparison_keeps_the_best(spark, sample_dir, tmp_path):
-    found = local(campaign.deposit_model(spark, sample_dir, str(tmp_path)), "model")
+@fits(campaign.deposit_model)
+def test_model_comparison_keeps_the_best(spark, sample_dir, fitted):
+    result, out_dir = fitted
+    found = local(result, "model")
     held_out = found[["tp", "fp", "fn", "tn"]].sum(axis=1)
     assert len(found) == 5 and (found.accuracy > 0.65).all() and np.allclose(held_out, 0.33 * found.n_rows, atol=1)
     assert np.allclose(found.f1, 2 * found.tp / (2 * found.tp + found.fp + found.fn))
     assert found.f1[found.is_best].tolist() == [found.f1.max()]
 
-    reports = local(spark.read.parquet(f"{tmp_path}/class_reports"), "label", "model")
+    reports = local(spark.read.parquet(f"{out_dir}/class_reports"), "label", "model")
     assert np.allclose(reports.loc["yes"].f1_score, found.f1)
-    assert spark.read.parquet(f"{tmp_path}/importances").count() == 15
-    scored = PipelineModel.load(f"{tmp_path}/model").transform(clean_contacts(read_contacts(spark, sample_dir)).rows)
+    assert spark.read.parquet(f"{out_dir}/importances").count() == 15
+    scored = PipelineModel.load(f"{out_dir}/model").transform(clean_contacts(read_contacts(spark, sample_dir)).rows)
     assert scored.selectExpr("avg(int((deposit = 'yes') = (prediction = 1)))").first()[0] > 0.65
 
 
-@pytest.mark.slow
-def test_grid_search(spark, sample_dir, tmp_path):
-    found = local(campaign.deposit_grid_search(spark, sample_dir, str(tmp_path)), "c", "penalty")
+@fits(campaign.deposit_grid_search)
+def test_grid_search(spark, sample_dir, fitted):
+    result, out_dir = fitted
+    found = local(result, "c", "penalty")
     assert len(found) == 14 and set(found.n_rows) == {len(labelled(sample_dir))}
     assert found.index[found.is_best].tolist() == [found.mean_accuracy.idxmax()] and found.mean_accuracy.max() > 0.68
     assert (found.test_f1.notna() == found.is_best).all()
-    matrix = local(spark.read.parquet(f"{tmp_path}/score_matrix"), "c")
+    matrix = local(spark.read.parquet(f"{out_dir}/score_matrix"), "c")
     assert matrix.values.tolist() == found.mean_accuracy.unstack().values.tolist()
 
 
-@pytest.mark.slow
-def test_random_search(spark, sample_dir):
-    found = local(campaign.deposit_random_search(spark, sample_dir), "trial")
+@fits(campaign.deposit_random_search)
+def test_random_search(fitted):
+    result, _ = fitted
+    found = local(result, "trial")
     assert len(found.drop_duplicates(["criterion", "max_depth", "min_leaf"])) == 10
     assert found.index[found.is_best].tolist() == [found.mean_accuracy.idxmax()] and found.mean_accuracy.max() > 0.68
     assert (found.test_f1.notna() == found.is_best).all()
@@ -137,9 +146,10 @@ def test_adaptive_search_can_be_extended_and_explained(spark, sample_dir, tmp_pa
     assert explained.loc["surface"].n_trials.sum() == 20
 
 
-@pytest.mark.slow
-def test_depth_matters_most_for_a_deposit_tree(spark, sample_dir):
-    found = local(campaign.search_parameter_importance(spark, sample_dir), "section")
+@fits(campaign.search_parameter_importance)
+def test_depth_matters_most_for_a_deposit_tree(fitted):
+    result, _ = fitted
+    found = local(result, "section")
     importances = found.loc["importance"].set_index("parameter").importance
     assert importances.idxmax() == "max_depth" and 0 < importances.sum() <= 1 + 1e-9
     assert set(found.loc["surface"].parameter) == {"max_depth"} and found.loc["surface"].n_trials.sum() == 24

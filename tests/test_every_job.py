@@ -7,7 +7,7 @@ import pytest
 from tablewright.catalog import all_jobs
 from tablewright.sources.tables import SCHEMAS
 from tests.awkward import NEVER_NULL
-from tests.support import rows_of, write_table
+from tests.support import rows_of, started_together, write_table
 
 
 def needs_only_a_data_folder(job):
@@ -35,9 +35,15 @@ def blank_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def on_degenerate_tables(spark, empty_dir, blank_dir, request):
+    with started_together(request, lambda job: (job(spark, empty_dir), job(spark, blank_dir))) as results:
+        yield results
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_and_blank_tables_with_one_schema(spark, empty_dir, blank_dir, job, capsys):
-    on_empty, on_blank = job(spark, empty_dir), job(spark, blank_dir)
+def test_job_runs_on_empty_and_blank_tables_with_one_schema(on_degenerate_tables, job, capsys):
+    on_empty, on_blank = on_degenerate_tables[job].result()
     on_blank.explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan

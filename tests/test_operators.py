@@ -49,6 +49,13 @@ def test_positions_and_running_totals_equal_a_plain_window(skewed, by):
     assert_rows(ranking.with_running_totals(skewed, order, ["x"], by), summed.collect())
 
 
+def test_copies_unfold_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_BLOCK_ROWS", 4)
+    values = [1] * 9 + [2] + [3] * 8
+    unfolded = ranking.one_row_per_copy(ranking.ranked_values(samples(spark, a=values), "x", ["g"]))
+    assert_rows(unfolded.select("position", "value"), enumerate(values, start=1))
+
+
 def test_exact_quantiles_equal_numpy(skewed):
     groups = local(skewed.fillna({"g": "null"})).dropna().groupby("g").x
     expected = [(name, percent, np.percentile(x, percent)) for name, x in groups for percent in (0, 1, 33, 50, 100)]

@@ -3,23 +3,42 @@
 import pytest
 
 from tablewright.catalog import all_jobs, plain_sql
-from tests.support import assert_rows, run_plain_sql
+from tests.support import AS_IF_LARGE, assert_rows, run_plain_sql, started_together
 
 STATED_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if plain_sql(job)]
 
 
-def check_against_sql(spark, job, data_dir):
-    columns, rows = run_plain_sql(plain_sql(job), data_dir)
+def result_of(job, spark, data_dir):
     result = job(spark, data_dir)
-    assert result.columns == columns
-    assert_rows(result, rows)
+    return result.columns, result.collect()
+
+
+def check_against_sql(job, data_dir, columns, rows):
+    expected_columns, expected_rows = run_plain_sql(plain_sql(job), data_dir)
+    assert columns == expected_columns
+    assert_rows(rows, expected_rows)
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_dir, request):
+    with started_together(request, lambda job: result_of(job, spark, sample_dir)) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward_dir, request):
+    large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        large.conf.set(name, value)
+    with started_together(request, lambda job: result_of(job, large, awkward_dir)) as results:
+        yield results
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_agrees_with_its_sql_on_the_sample_tables(spark, sample_dir, job):
-    check_against_sql(spark, job, sample_dir)
+def test_job_agrees_with_its_sql_on_the_sample_tables(on_sample, sample_dir, job):
+    check_against_sql(job, sample_dir, *on_sample[job].result())
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_agrees_with_its_sql_on_awkward_tables_in_many_partitions(spark, awkward_dir, as_if_large, job):
-    check_against_sql(spark, job, awkward_dir)
+def test_job_agrees_with_its_sql_on_awkward_tables_in_many_partitions(on_awkward, awkward_dir, job):
+    check_against_sql(job, awkward_dir, *on_awkward[job].result())

@@ -11,7 +11,7 @@ from tablewright.plans.shoppers.profile import ACTIVITY, AMOUNTS
 from tablewright.plans.shoppers.segments import AGE_AND_MEANS, BANDED_AMOUNTS, BANDED_PURCHASES, BANDS
 from tablewright.plans.shoppers.spending import WINE_FEATURES
 from tests import brute
-from tests.support import assert_rows, frame_of, local, write_table
+from tests.support import assert_rows, fits, frame_of, local, write_table
 
 
 def customers(data_dir, *needed):
@@ -116,9 +116,10 @@ def test_spend_model_equals_a_direct_ridge_fit(spark, sample_dir, tmp_path):
     assert r2 > 0.65 and reported.r2["polynomial_ridge", "test"] == pytest.approx(r2) and len(reported) == 4
 
 
-@pytest.mark.slow
-def test_adaboost(spark, sample_dir):
-    found = local(shoppers.shopper_adaboost(spark, sample_dir), "shopper_id")
+@fits(shoppers.shopper_adaboost)
+def test_adaboost(sample_dir, fitted):
+    result, _ = fitted
+    found = local(result, "shopper_id")
     train = found.query("split == 'train'")
     test = found.query("split == 'test'")
     assert found.index.equals(wine_rows(sample_dir).index) and 8 < found.predicted.nunique() <= 80
@@ -126,9 +127,10 @@ def test_adaboost(spark, sample_dir):
     assert brute.r_squared(test.mnt_wines, test.predicted) > 0.5
 
 
-@pytest.mark.slow
-def test_stacked_predictions_do_not_depend_on_test_targets(spark, sample_dir, tmp_path):
-    found = local(shoppers.shopper_stacked_regression(spark, sample_dir), "shopper_id")
+@fits(shoppers.shopper_stacked_regression)
+def test_stacked_predictions_do_not_depend_on_test_targets(spark, sample_dir, tmp_path, fitted):
+    result, _ = fitted
+    found = local(result, "shopper_id")
     test = found.query("split == 'test'")
     assert brute.r_squared(test.mnt_wines, test.predicted) > 0.4
     assert (found.fold.isna() == (found.split == "test")).all() and found.fold.nunique() == 5
@@ -174,22 +176,24 @@ def test_oversampling(spark, data_dir, tmp_path):
     assert local(shoppers.shopper_minority_oversampling(spark, data_dir), "synthetic_number").equals(found)
 
 
-@pytest.mark.slow
-def test_response_threshold_is_the_best_out_of_fold(spark, sample_dir, tmp_path):
-    found = local(shoppers.shopper_response_threshold(spark, sample_dir, str(tmp_path)))
+@fits(shoppers.shopper_response_threshold)
+def test_response_threshold_is_the_best_out_of_fold(spark, sample_dir, fitted):
+    result, out_dir = fitted
+    found = local(result)
     train = found.query("split == 'train'")
     valid = found.query("split == 'valid'")
     best = max(sorted(train.score), key=lambda threshold: brute.f1(train.response == 1, train.score >= threshold))
     assert set(found.threshold) == {best} and (found.predicted == (found.score >= best)).all()
     assert len(found) == customers(sample_dir).response.isin([0, 1]).sum()
-    reported = local(spark.read.parquet(f"{tmp_path}/validation"), "threshold").f1
+    reported = local(spark.read.parquet(f"{out_dir}/validation"), "threshold").f1
     assert reported[best] == pytest.approx(brute.f1(valid.response == 1, valid.predicted == 1))
     assert reported[best] > max(0.4, reported[0.5])
 
 
-@pytest.mark.slow
-def test_class_weights_raise_recall(spark, sample_dir):
-    found = local(shoppers.shopper_weighted_cross_validation(spark, sample_dir), "weighting", "fold")
+@fits(shoppers.shopper_weighted_cross_validation)
+def test_class_weights_raise_recall(fitted):
+    result, _ = fitted
+    found = local(result, "weighting", "fold")
     means, balanced = found.groupby("weighting").mean(), found.loc["balanced"]
     assert (means.valid_f1 > 0.3).all() and means.valid_recall["balanced"] > means.valid_recall["none"]
     positives = balanced.n_valid_positive
@@ -199,9 +203,10 @@ def test_class_weights_raise_recall(spark, sample_dir):
     )
 
 
-@pytest.mark.slow
-def test_learning_curve_closes_its_gap(spark, sample_dir):
-    curve = local(shoppers.shopper_learning_curve(spark, sample_dir), "train_fraction")
+@fits(shoppers.shopper_learning_curve)
+def test_learning_curve_closes_its_gap(fitted):
+    result, _ = fitted
+    curve = local(result, "train_fraction")
     gap = curve.mean_train_f1 - curve.mean_valid_f1
     assert np.allclose(curve.mean_train_rows, 0.8 * curve.n_rows * curve.index, rtol=0.02)
     assert curve.mean_valid_f1[1.0] > 0.35 and gap[1.0] < gap[0.1]

@@ -13,7 +13,7 @@ from tablewright.plans.trips.features import COORDINATES, ROUTE_MEASURES
 from tablewright.plans.trips.models import duration_examples
 from tablewright.plans.trips.zones import CENTRE_COLUMNS, PICKUP
 from tests import brute
-from tests.support import assert_rows, frame_of, local, rows_of, write_table
+from tests.support import assert_rows, fits, frame_of, local, rows_of, write_table
 
 
 def routed(data_dir):
@@ -205,31 +205,34 @@ def test_gradient_fit_reaches_the_least_squares_error(spark, data_dir):
     assert set(found.n) == {len(rows)}
 
 
-@pytest.mark.slow
-def test_depth_curve_shows_overfitting(spark, sample_dir):
-    curve = local(trips.trip_tree_depth_curve(spark, sample_dir), "max_depth")
+@fits(trips.trip_tree_depth_curve)
+def test_depth_curve_shows_overfitting(sample_dir, fitted):
+    result, _ = fitted
+    curve = local(result, "max_depth")
     frame = routed(sample_dir).query("1 <= trip_duration <= 86399 and not total_distance / trip_duration * 3.6 > 300")
     assert curve.index.tolist() == list(range(7, 20)) and set(curve.n_rows) == {len(frame)}
     assert curve.train_rmsle.is_monotonic_decreasing and curve.valid_rmsle[19] > curve.train_rmsle[19]
     assert curve.index[curve.is_best].tolist() == [curve.valid_rmsle.idxmin()] and curve.valid_rmsle.min() < 0.6
 
 
-@pytest.mark.slow
-def test_boosting_stops_twenty_trees_after_its_best_and_saves_that_one(spark, sample_dir, tmp_path):
-    curve = local(trips.trip_boosting_early_stop(spark, sample_dir, str(tmp_path)), "round_number")
+@fits(trips.trip_boosting_early_stop)
+def test_boosting_stops_twenty_trees_after_its_best_and_saves_that_one(spark, sample_dir, fitted):
+    result, out_dir = fitted
+    curve = local(result, "round_number")
     best = curve.valid_rmsle.idxmin()
     assert curve.index.tolist() == list(range(1, min(best + 20, 300) + 1))
     assert curve.index[curve.is_best].tolist() == [best] and curve.valid_rmsle[best] < 0.55
 
-    scored = PipelineModel.load(f"{tmp_path}/model").transform(duration_examples(spark, sample_dir))
+    scored = PipelineModel.load(f"{out_dir}/model").transform(duration_examples(spark, sample_dir))
     error = scored.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
     assert curve.train_rmsle[best] < error < curve.valid_rmsle[best]
-    assert local(spark.read.parquet(f"{tmp_path}/importances")).importance.sum() == pytest.approx(1)
+    assert local(spark.read.parquet(f"{out_dir}/importances")).importance.sum() == pytest.approx(1)
 
 
-@pytest.mark.slow
-def test_model_comparison_keeps_the_best(spark, sample_dir, tmp_path):
-    found = local(trips.trip_duration_model(spark, sample_dir, str(tmp_path)), "model")
+@fits(trips.trip_duration_model)
+def test_model_comparison_keeps_the_best(spark, sample_dir, fitted):
+    result, out_dir = fitted
+    found = local(result, "model")
     frame = routed(sample_dir)
     speed = frame.total_distance.fillna(frame.total_distance.median()) / frame.trip_duration * 3.6
     assert set(found.n_rows) == {(frame.trip_duration.between(1, 86399) & (speed <= 300)).sum()}
@@ -237,18 +240,19 @@ def test_model_comparison_keeps_the_best(spark, sample_dir, tmp_path):
     assert found.valid_rmsle.min() < 0.55
 
     scored = local(
-        PipelineModel.load(f"{tmp_path}/model").transform(duration_examples(spark, sample_dir)).drop("features")
+        PipelineModel.load(f"{out_dir}/model").transform(duration_examples(spark, sample_dir)).drop("features")
     )
     assert math.sqrt(((scored.label - scored.prediction) ** 2).mean()) < found.valid_rmsle.min()
-    assert spark.read.parquet(f"{tmp_path}/boosting_importances").count() == 10
+    assert spark.read.parquet(f"{out_dir}/boosting_importances").count() == 10
 
 
-@pytest.mark.slow
-def test_submission_follows_the_routers_estimate(spark, sample_dir, tmp_path):
-    predicted = local(trips.trip_duration_submission(spark, sample_dir, str(tmp_path)), "trip_id").predicted_duration
+@fits(trips.trip_duration_submission)
+def test_submission_follows_the_routers_estimate(spark, sample_dir, fitted):
+    result, out_dir = fitted
+    predicted = local(result, "trip_id").predicted_duration
     frame = routed(sample_dir).set_index("trip_id").sort_index()
     pending = frame[frame.trip_duration.isna()]
     assert predicted.index.equals(pending.index) and np.isfinite(predicted).all()
     assert np.log1p(predicted).corr(np.log1p(pending.total_travel_time)) > 0.75
     assert predicted.median() == pytest.approx(frame.trip_duration.median(), rel=0.3)
-    assert_rows(spark.read.csv(f"{tmp_path}/submission", header=True, inferSchema=True), predicted.items())
+    assert_rows(spark.read.csv(f"{out_dir}/submission", header=True, inferSchema=True), predicted.items())
