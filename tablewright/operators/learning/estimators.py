@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import DEFAULT_SEED
 from tablewright.operators.learning.examples import FEATURES, LABEL
 from tablewright.runtime import small_table
-from tablewright.shortage import TooFewRows, require_rows
+from tablewright.shortage import TooFewRows
 
 WEIGHT = "weight"
 IMPORTANCES_SCHEMA = "importance_rank int, feature string, importance double"
@@ -75,7 +75,7 @@ class Logistic(Estimator):
     def _fit(self, dataset: DataFrame) -> Transformer:
         strength, l1_share = {"none": (0.0, 0.0), "l1": (1.0, 1.0), "l2": (1.0, 0.0)}[self.penalty]
         return LogisticRegression(
-            regParam=strength / (self.c * require_rows(dataset)),
+            regParam=strength / (self.c * max(dataset.count(), 1)),
             elasticNetParam=l1_share,
             standardization=False,
             family="binomial",

@@ -38,9 +38,10 @@ def lay_out(rows: DataFrame, order: Sequence[str], fits_at_once: int = 1) -> Dat
     """Checkpoint rows in evenly sized tasks and in a fixed order, ready for many passes.
 
     MLlib draws its samples by partition and position, so a fixed layout makes a seeded fit repeatable.
-    Fits that run side by side share the cores, and each does better with fewer, larger tasks.
+    Fits that run side by side already keep the cores busy, so each does better with larger tasks.
     """
     count = rows.count()
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
-    tasks = max(min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), math.ceil(count / _MOST_ROWS_PER_TASK), 1)
+    worth_starting = math.ceil(count / (_FEWEST_ROWS_PER_TASK * fits_at_once))
+    needed = math.ceil(count / _MOST_ROWS_PER_TASK)
+    tasks = max(min(worth_starting, rows.sparkSession.sparkContext.defaultParallelism), needed, 1)
     return checkpoint(rows.repartition(tasks, *order).sortWithinPartitions(*order))

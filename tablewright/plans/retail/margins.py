@@ -90,10 +90,10 @@ def margin_by_season(sums: DataFrame) -> DataFrame:
     kept = F.col("margin_percent")
 
     def comes_first(order: Column) -> Column:
+        # This window only ever holds the four seasons.
         return kept.isNotNull() & (F.row_number().over(Window.orderBy(order, "season_order")) == 1)
 
-    four_rows = seasons.orderBy("season_order").limit(len(SEASONS))
-    return four_rows.withColumns(
+    return seasons.withColumns(
         {"is_best": comes_first(kept.desc_nulls_last()), "is_worst": comes_first(kept.asc_nulls_last())}
     )
 

@@ -17,12 +17,10 @@ class TooFewRows(ValueError):
     """The rows do not determine a model."""
 
 
-def require_rows(rows: DataFrame, fewest: int = 1) -> int:
-    """Count the rows, raising :class:`TooFewRows` if there are not enough."""
-    count = rows.count()
-    if count < fewest:
-        raise TooFewRows(f"{count} usable rows, but at least {fewest} are needed")
-    return count
+def require_rows(rows: DataFrame) -> None:
+    """Raise :class:`TooFewRows` if there are none."""
+    if rows.isEmpty():
+        raise TooFewRows("there are no usable rows")
 
 
 def empty_if_too_few_rows(schema: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +17,7 @@ from tablewright.sources.landing import archive_members, read_zipped_csv
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import SCHEMAS
 from tests.support import assert_rows, settings
-from tests.test_uploads import zipped
+from tests.uploads import zipped
 
 
 def test_an_exact_copy_keeps_every_value(spark, tmp_path):
@@ -72,14 +73,15 @@ def test_checkpoints_are_reliable_files(spark):
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(configured):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
+    def session(master, configured):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
         return SimpleNamespace(sparkContext=context, conf=configured)
 
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert Path(shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(session("yarn", {}))
 
 
 def test_an_oversized_summary_fails_instead_of_being_cut(spark):

@@ -10,7 +10,7 @@ from tablewright import streaming
 from tablewright.catalog import plain_sql
 from tablewright.sources.commits import CommitLog
 from tests.support import assert_rows, rows_of, run_plain_sql, write_table
-from tests.test_uploads import read_line_by_line
+from tests.uploads import read_line_by_line
 
 
 def run_with_a_stop(spark, job, table, rows, folder, monkeypatch):

@@ -1,10 +1,7 @@
 """The landing-folder jobs against line-by-line reading. The damaged files here are made up for the tests."""
 
-import io
 import re
-import zipfile
-from collections import defaultdict
-from datetime import date, datetime
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -15,46 +12,7 @@ from tablewright.plans.uploads.meters import ReadingsTable
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
 from tests.support import assert_rows, local, rows_of, write_table
-
-
-def upload(path, content, day=1):
-    content = content.encode() if isinstance(content, str) else content
-    return {"file_path": path, "arrived_at": datetime(2025, 1, day), "file_bytes": content}
-
-
-def zipped(members):
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, text in members.items():
-            archive.writestr(name, text)
-    return buffer.getvalue()
-
-
-def sheets_in(file):
-    if file["file_path"].endswith(".csv"):
-        return [file["file_bytes"]]
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(file["file_bytes"]))
-        return [archive.read(name) for name in archive.namelist() if name.endswith(".csv")]
-    except zipfile.BadZipFile:
-        return []
-
-
-def read_line_by_line(data_dir):
-    """Each meter and date with its winning value, that value's file and the number of versions."""
-    versions = defaultdict(list)
-    for file in rows_of(data_dir, "landing_files"):
-        if not (file["file_path"].startswith("meters/") and file["file_bytes"]):
-            continue
-        for sheet in sheets_in(file):
-            header, *lines = re.split("\r?\n", sheet.decode("latin-1"))
-            for line in lines:
-                day, value, *_ = [*line.split(re.search("[,;\t]", header)[0]), ""]
-                if re.fullmatch(r"-?\d+(\.\d+)?", value) and re.fullmatch(r"\d{4}-\d\d-\d\d", day):
-                    if pd.notna(parsed := pd.to_datetime(day, format="%Y-%m-%d", errors="coerce")):
-                        version = (datetime.max - file["arrived_at"], -float(value), file["file_path"])
-                        versions[file["file_path"].split("/")[1], parsed.date()].append(version)
-    return [(*key, -min(found)[1], min(found)[2], len(found)) for key, found in sorted(versions.items())]
+from tests.uploads import read_line_by_line, upload, zipped
 
 
 def test_ingest(spark, data_dir):
