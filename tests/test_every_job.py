@@ -1,4 +1,4 @@
-"""What holds for every job: it copes with empty, single and blank rows, and its plan has no all-pairs join."""
+"""What holds for every job: it copes with empty tables and blank rows, and its plan has no all-pairs join."""
 
 import inspect
 
@@ -17,6 +17,24 @@ def needs_only_a_data_folder(job):
 
 JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if needs_only_a_data_folder(job)]
 
+# The jobs whose rows do not come from the data: totals, or one row per column, check or season.
+ROWS_WITHOUT_DATA = {
+    "campaign_best_features": 6,
+    "campaign_expectations": 7,
+    "campaign_rule_report": 4,
+    "data_role_demand": 1,
+    "employers_by_industry": 1,
+    "job_market_overview": 1,
+    "product_grouping_agreement": 1,
+    "retail_load_or_build": 1,
+    "retail_margin_by_season": 4,
+    "review_column_profile": 18,
+    "review_feature_scores": 7,
+    "shopper_correlations": 253,
+    "shopper_numeric_profile": 23,
+    "trip_rank_correlation": 4,
+}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -48,4 +66,4 @@ def test_job_runs_on_empty_and_blank_tables_with_one_schema(on_degenerate_tables
     plan = capsys.readouterr().out
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
     assert on_empty.dtypes == on_blank.dtypes
-    assert len(on_empty.collect()) <= len(on_blank.collect())
+    assert len(on_empty.collect()) == ROWS_WITHOUT_DATA.get(job.__name__, 0) <= len(on_blank.collect())
