@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.clustering import hierarchy
+from tablewright.operators.clustering import hierarchy, quality
 from tablewright.operators.clustering.components import connected_components
 from tablewright.operators.clustering.density import cluster_dbscan
 from tablewright.operators.clustering.hulls import convex_hulls
@@ -136,6 +136,17 @@ def test_silhouette_is_zero_alone_and_where_groups_coincide(spark):
     assert silhouettes(rows, PLANE, ["g"])["g"] == [(0, 3, 0), (1, 3, 0), (2, 1, 0)]
 
 
+def test_silhouette_stays_accurate_when_a_group_crowds_onto_one_point(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SILHOUETTE_CELLS", 100)
+    chance = np.random.default_rng(13)
+    points = np.vstack([chance.normal(size=(2000, 2)), [[0.2, 0.1]] * 1000])
+    groups = (np.arange(len(points)) >= 1300).astype(int)
+    rows = plane(spark, points).withColumn("g", (F.col("id") >= 1300).cast("int"))
+    exact = brute.silhouette_of_each(points, groups)
+    expected = [(group, (groups == group).sum(), exact[groups == group].mean()) for group in (0, 1)]
+    assert_rows(silhouettes(rows, PLANE, ["g"])["g"], expected, tolerance=0.005)
+
+
 def test_agreement_of_a_grouping_that_splits_one_class(spark):
     rows = small_table(spark, zip("aabb", [0, 0, 1, 2], strict=True), "truth string, cluster int")
     assert_rows(cluster_agreement(rows, "truth", "cluster"), [(4, 1.0, 2 / 3, 0.8, 5 / 6)])
