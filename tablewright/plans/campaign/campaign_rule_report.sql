@@ -16,7 +16,8 @@ WITH calls AS (
     UNION ALL SELECT * REPLACE ('macro' AS label), 1 FROM scores
     UNION ALL SELECT * REPLACE ('weighted' AS label), support FROM scores
 )
-SELECT label, sum(support)::BIGINT AS support, sum(n_predicted)::BIGINT AS n_predicted, sum(n_correct)::BIGINT AS n_correct,
+SELECT label, sum(support)::BIGINT AS support, sum(n_predicted)::BIGINT AS n_predicted,
+    sum(n_correct)::BIGINT AS n_correct,
     coalesce(sum(p * weight) / nullif(sum(weight), 0), 0) AS precision_score,
     coalesce(sum(r * weight) / nullif(sum(weight), 0), 0) AS recall_score,
     coalesce(sum(f * weight) / nullif(sum(weight), 0), 0) AS f1_score,

@@ -6,9 +6,12 @@ A client who appears under several ids counts each time, and text is compared ex
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,19 @@ class CleanContacts:
         )
 
 
+class ContactCleaning(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """The learned cleaning as a pipeline stage, so that a saved model can score contacts as they are delivered."""
+
+    fills = Param(Params._dummy(), "fills", "the value that fills the gaps of each column")
+
+    def __init__(self, fills: Mapping[str, object] | None = None) -> None:
+        super().__init__()
+        self._set(fills=dict(fills or {}))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return fill_nulls(_with_gaps_as_nulls(dataset, parse_money), self.getOrDefault(self.fills))
+
+
 def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per client called."""
     return read_table(spark, data_dir, "bank_contacts")
@@ -70,14 +86,13 @@ def opened_deposit() -> Column:
 
 def clean_contacts(contacts: DataFrame, parse_balance: Callable[[str], Column] = parse_money) -> CleanContacts:
     """Parse the balance, fill it by its median and job and education by their modes, and flag outlying balances."""
-    known = contacts.withColumns({name: nullify(name, "unknown") for name in ("job", "education")})
+    parsed = _with_gaps_as_nulls(contacts, parse_balance)
     (median, fences), modes = together(
         contacts.sparkSession,
         lambda: _median_and_fences(contacts, parse_balance),
-        lambda: fill_values(known, ["job", "education"], "mode"),
+        lambda: fill_values(parsed, ["job", "education"], "mode"),
     )
     fills = {"balance": median, **modes}
-    parsed = known.withColumn("balance", parse_balance("balance"))
     filled = fill_nulls(parsed.withColumn("balance_filled", F.col("balance").isNull()), fills)
     return CleanContacts(filled.withColumn("is_outlier", fences.excludes("balance")), fills, fences)
 
@@ -168,6 +183,11 @@ def campaign_stratified_folds(
     return stratified_split(labelled, "contact_id", "deposit", test_share, folds=folds, seed=seed)
 
 
+def _with_gaps_as_nulls(contacts: DataFrame, parse_balance: Callable[[str], Column]) -> DataFrame:
+    known = {name: nullify(name, "unknown") for name in ("job", "education")}
+    return contacts.withColumns({"balance": parse_balance("balance"), **known})
+
+
 def _median_and_fences(contacts: DataFrame, parse_balance: Callable[[str], Column]) -> tuple[float | None, Fences]:
     """The median balance and the fences of the filled ones, from one scan that parses each distinct text once."""
     balances = checkpoint(contacts.groupBy("balance").count().withColumn("balance", parse_balance("balance")))

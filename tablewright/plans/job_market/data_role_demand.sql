@@ -1,7 +1,8 @@
 -- Counts of data vacancies, data-science roles, entry-level roles and skills.
 WITH adverts AS (
     SELECT *, coalesce(
-        regexp_matches(lower(title), '(?s)data scientist|data science|исследователь данных|machine learning|машинн.*обучен')
+        regexp_matches(lower(title),
+            '(?s)data scientist|data science|исследователь данных|machine learning|машинн.*обучен')
         OR (contains(title, 'ML') AND NOT contains(title, 'HTML')), false) AS is_role
     FROM vacancies
 )

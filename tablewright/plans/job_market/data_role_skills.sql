@@ -3,7 +3,8 @@ WITH listed AS (
     SELECT vacancy_id, unnest(string_split(key_skills, chr(9))) AS entry
     FROM vacancies
     WHERE coalesce(
-        regexp_matches(lower(title), '(?s)data scientist|data science|исследователь данных|machine learning|машинн.*обучен')
+        regexp_matches(lower(title),
+            '(?s)data scientist|data science|исследователь данных|machine learning|машинн.*обучен')
         OR (contains(title, 'ML') AND NOT contains(title, 'HTML')), false)
 ), asked AS (
     SELECT DISTINCT vacancy_id, lower(trim(regexp_replace(entry, '[\s\pZ]+', ' ', 'g'))) AS skill FROM listed

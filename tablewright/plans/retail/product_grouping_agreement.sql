@@ -5,8 +5,10 @@ WITH cells AS (
     FROM grocery_sales WHERE category IS NOT NULL GROUP BY category, product
 ), measures AS (
     SELECT coalesce(max(total), 0)::BIGINT AS n,
-        coalesce(1 - sum(joint * ln(joint / in_cluster)) / nullif(sum(joint * ln(in_class / total)), 0), 1) AS homogeneity,
-        coalesce(1 - sum(joint * ln(joint / in_class)) / nullif(sum(joint * ln(in_cluster / total)), 0), 1) AS completeness,
+        coalesce(1 - sum(joint * ln(joint / in_cluster)) / nullif(sum(joint * ln(in_class / total)), 0), 1)
+            AS homogeneity,
+        coalesce(1 - sum(joint * ln(joint / in_class)) / nullif(sum(joint * ln(in_cluster / total)), 0), 1)
+            AS completeness,
         sum(joint * (in_class + in_cluster - 2 * joint)) AS disagreeing
     FROM cells
 )

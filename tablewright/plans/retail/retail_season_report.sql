@@ -17,7 +17,8 @@ WITH sales AS (
         row_number() OVER (PARTITION BY season ORDER BY coalesce(fsum(revenue), 0) DESC, category, product) AS place
     FROM sales WHERE category IS NOT NULL GROUP BY season, category, product
 ), advice AS (
-    SELECT season, string_agg(product, ' | ' ORDER BY place) AS recommended FROM leaders WHERE place <= 5 GROUP BY season
+    SELECT season, string_agg(product, ' | ' ORDER BY place) AS recommended FROM leaders
+    WHERE place <= 5 GROUP BY season
 )
 SELECT seasons.*, round_even(100 * revenue_sum / nullif((SELECT fsum(revenue) FROM sales), 0), 2) AS revenue_pct,
     coalesce(recommended, '') AS recommended

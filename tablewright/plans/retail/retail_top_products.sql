@@ -13,7 +13,8 @@ WITH sales AS (
         coalesce(sum(quantity), 0)::BIGINT AS total_quantity, count(*) AS sales_days
     FROM scoped WHERE category IS NOT NULL GROUP BY ALL
 )
-SELECT season, row_number() OVER (PARTITION BY season ORDER BY total_revenue DESC, category, product)::INT AS revenue_rank,
+SELECT season, row_number() OVER (PARTITION BY season ORDER BY total_revenue DESC, category, product)::INT
+    AS revenue_rank,
     * EXCLUDE (season)
 FROM products
 QUALIFY revenue_rank <= CASE WHEN season = 'all' THEN 20 ELSE 10 END

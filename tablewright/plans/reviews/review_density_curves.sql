@@ -10,7 +10,8 @@ WITH numbers AS (
     SELECT feature, grid_index, low - 3 * bandwidth + grid_index * (high - low + 6 * bandwidth) / 199 AS x, bandwidth
     FROM (SELECT *, unnest(range(200))::INT AS grid_index FROM shapes)
 ), curves AS (
-    SELECT feature, grid_index, x, bandwidth, avg(exp(-pow((x - v) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi())) AS y
+    SELECT feature, grid_index, x, bandwidth,
+        avg(exp(-pow((x - v) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi())) AS y
     FROM grid JOIN cells USING (feature) GROUP BY feature, grid_index, x, bandwidth
 )
 SELECT * EXCLUDE (y), CASE WHEN y < 1e-12 THEN 0 ELSE y END AS density FROM curves

@@ -12,5 +12,6 @@ WITH numbers AS (
     FROM cells WHERE labelled GROUP BY feature
 )
 SELECT review_id, feature, (x - mean) / coalesce(nullif(std, 0), 1) AS standard_scaled,
-    (x - low) / coalesce(nullif(span, 0), 1) AS minmax_scaled, (x - middle) / coalesce(nullif(iqr, 0), 1) AS robust_scaled
+    (x - low) / coalesce(nullif(span, 0), 1) AS minmax_scaled,
+        (x - middle) / coalesce(nullif(iqr, 0), 1) AS robust_scaled
 FROM cells LEFT JOIN learned USING (feature)

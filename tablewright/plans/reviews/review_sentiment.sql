@@ -10,7 +10,8 @@ WITH lexicon(words, valence) AS (VALUES
     SELECT review_id, side, lower(unnest(runs)) AS word, generate_subscripts(runs, 1) AS place FROM texts
 ), scored AS (
     SELECT review_id, side, coalesce(
-        (valence::DOUBLE + CASE WHEN lag(word) OVER in_order IN ('very', 'really') THEN sign(valence) * 0.293 ELSE 0 END)
+        (valence::DOUBLE + CASE WHEN lag(word) OVER in_order IN ('very', 'really')
+            THEN sign(valence) * 0.293 ELSE 0 END)
         * CASE WHEN bool_or(word IN ('not', 'never', 'no')) OVER (in_order ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
             THEN -0.74 ELSE 1 END, 0) AS v
     FROM tokens LEFT JOIN (SELECT unnest(words) AS word, valence FROM lexicon) USING (word)

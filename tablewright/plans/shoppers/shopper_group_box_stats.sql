@@ -5,7 +5,8 @@ WITH numbers AS (
 ), cells AS (
     SELECT * FROM (UNPIVOT numbers ON COLUMNS(* EXCLUDE (education)) INTO NAME feature VALUE x) WHERE isfinite(x)
 ), fenced AS (
-    SELECT *, quantile_cont(x, 0.25) OVER box AS q1, median(x) OVER box AS median, quantile_cont(x, 0.75) OVER box AS q3,
+    SELECT *, quantile_cont(x, 0.25) OVER box AS q1, median(x) OVER box AS median,
+        quantile_cont(x, 0.75) OVER box AS q3,
         x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM cells WINDOW box AS (PARTITION BY education, feature)
 )

@@ -15,6 +15,7 @@ WITH routes AS (
 SELECT vendor_id, count(*) AS n, avg(abs(residual)) AS mae, avg(residual ^ 2) AS mse, sqrt(mse) AS rmse,
     1 - mse / nullif(var_pop(actual), 0) AS r2, 100 * avg(abs(residual) / nullif(actual, 0)) AS mape,
     count(*) FILTER (actual = 0) AS n_zero, sqrt(avg((ln(1 + actual) - ln(1 + predicted)) ^ 2)) AS rmsle,
-    median(abs(residual)) AS median_abs_error, q1 AS residual_q1, median(residual) AS residual_median, q3 AS residual_q3,
+    median(abs(residual)) AS median_abs_error, q1 AS residual_q1, median(residual) AS residual_median,
+        q3 AS residual_q3,
     count(*) FILTER (residual NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS n_outliers
 FROM judged GROUP BY vendor_id, q1, q3

@@ -2,7 +2,7 @@
 
 Each batch adds its totals per user and day to a ledger, and changes the daily table by a difference:
 plus the batch's visits of users still in one arm, minus all earlier visits of users who have just
-crossed. Only the ledger rows of the batch's own users are joined.
+crossed. The ledger is read only for the batch's experiments, and joined only for its users.
 """
 
 from __future__ import annotations
@@ -22,9 +22,15 @@ _DAY_TOTALS = "experiment string, arm string, visit_date date, visits bigint, pu
 DAILY_SCHEMA = f"{_DAY_TOTALS}, conversion double"
 LEDGER_SCHEMA = f"{_DAY_TOTALS}, user_id bigint"
 
+_MOST_NAMES_IN_FILTER = 1000
+
 
 def daily_changes(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     """What newly arrived user days add to the daily totals and, as negative rows, what they withdraw."""
+    running = [row.experiment for row in arrived.select("experiment").distinct().head(_MOST_NAMES_IN_FILTER + 1)]
+    if len(running) <= _MOST_NAMES_IN_FILTER:
+        # Pushed down to the files, this skips the rows of experiments that have ended.
+        ledger = ledger.where(F.col("experiment").isin(running))
     earlier = join_lookup(ledger, arrived.select(*USER).distinct(), USER, "left_semi")
     earlier = earlier.groupBy(*DAY, "user_id").agg(*summed_totals())
     is_new, user = F.col("is_new"), Window.partitionBy(*USER)
@@ -55,7 +61,7 @@ def ab_monitor_stream(
     log = CommitLog(spark, outputs.path("batches"))
 
     def update(visits: DataFrame, commit: Outputs) -> None:
-        arrived = commit.write("ledger", user_days(visits))
+        arrived = commit.write("ledger", user_days(visits).sortWithinPartitions(*USER))
         changes = daily_changes(log.read_all("ledger", LEDGER_SCHEMA), arrived)
         before = log.read_latest("daily", DAILY_SCHEMA).select(*DAY, *TOTALS)
         days = before.unionByName(changes).groupBy(*DAY).agg(*summed_totals()).where(F.col("visits") > 0)

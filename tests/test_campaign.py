@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tablewright.plans import campaign
-from tablewright.plans.campaign.contacts import clean_contacts, read_contacts
+from tablewright.plans.campaign.contacts import read_contacts
 from tests import brute
 from tests.support import assert_rows, fits, frame_of, local, rows_of, write_table
 
@@ -106,7 +106,7 @@ def test_model_comparison_keeps_the_best(spark, sample_dir, fitted):
     reports = local(spark.read.parquet(f"{out_dir}/class_reports"), "label", "model")
     assert np.allclose(reports.loc["yes"].f1_score, found.f1)
     assert spark.read.parquet(f"{out_dir}/importances").count() == 15
-    scored = PipelineModel.load(f"{out_dir}/model").transform(clean_contacts(read_contacts(spark, sample_dir)).rows)
+    scored = PipelineModel.load(f"{out_dir}/model").transform(read_contacts(spark, sample_dir))
     assert scored.selectExpr("avg(int((deposit = 'yes') = (prediction = 1)))").first()[0] > 0.65
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from tablewright.plans import shoppers
 from tablewright.plans.shoppers.profile import ACTIVITY, AMOUNTS
-from tablewright.plans.shoppers.segments import AGE_AND_MEANS, BANDED_AMOUNTS, BANDED_PURCHASES, BANDS
+from tablewright.plans.shoppers.segments import BANDED_AMOUNTS, BANDED_PURCHASES, BANDS, CORE_TRAITS
 from tablewright.plans.shoppers.spending import WINE_FEATURES
 from tests import brute
 from tests.support import assert_rows, fits, frame_of, local, write_table
@@ -23,7 +23,7 @@ def wine_rows(data_dir):
 
 
 def plausible_points(data_dir):
-    return customers(data_dir, *AGE_AND_MEANS).query("year_birth > 1924 and income < 600000")[AGE_AND_MEANS]
+    return customers(data_dir, *CORE_TRAITS).query("year_birth > 1924 and income < 600000")[CORE_TRAITS]
 
 
 def test_spending_anova(spark, data_dir):
@@ -295,7 +295,7 @@ def test_all_methods_agree_on_well_separated_customers(spark, tmp_path):
     centres = np.repeat([[1950, 20_000, 100], [1970, 90_000, 200], [1990, 50_000, 900]], [40, 60, 80], axis=0)
     points = centres + np.random.default_rng(12).integers(-2, 3, centres.shape) * [1, 1000, 10]
     rows = [
-        {"shopper_id": i, **dict(zip(AGE_AND_MEANS, point, strict=True))} for i, point in enumerate(points.tolist())
+        {"shopper_id": i, **dict(zip(CORE_TRAITS, point, strict=True))} for i, point in enumerate(points.tolist())
     ]
     silhouette = brute.silhouette_of_each(brute.standardised(points), centres[:, 0]).mean()
     found = shoppers.shopper_clustering_comparison(
