@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 # this can be hot.
 SHARES = 4096
 
+_ROWS_TO_COUNT = 100 * SHARES
 _FIELD_BYTES = 8
 
 
@@ -52,16 +53,15 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     # Numbers are hashed as doubles, so that equal keys hash alike whatever their types on the two sides.
     numbers = numeric_columns(rows)
     key_hash = F.xxhash64(*[F.col(key).cast("double") if key in numbers else key for key in keys])
-    counts = checkpoint(rows.groupBy(key_hash.alias("_key")).count())
-    share = max(counts.agg(or_zero(F.sum("count"))).first()[0] / SHARES, 1)
-    hot = counts.where(F.col("count") > share).select("_key", F.ceil(F.col("count") / share).alias("_salts"))
+    row_hash = F.xxhash64(*map(as_column, rows.columns))
+    hot = _hot_keys(rows.select(key_hash.alias("_key"), row_hash.alias("_row")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*map(as_column, rows.columns)), salts))
+    dealt = salted(rows, F.pmod(row_hash, salts))
     copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -86,6 +86,18 @@ def align_by_key(left: DataFrame, right: DataFrame, key: str, sides: tuple[str,
     return paired.withColumn("presence", presence).drop("_left", "_right")
 
 
+def _hot_keys(hashes: DataFrame) -> DataFrame:
+    """Each hot ``_key`` with the number of ``_salts`` it needs: fewer than ``SHARES`` rows.
+
+    On a large table the shares are estimated from part of the range of row hashes. That only decides
+    how the work is divided; every row is joined.
+    """
+    counted_share = min(_ROWS_TO_COUNT / max(hashes.count(), 1), 1.0)
+    counts = checkpoint(hashes.where(F.abs(F.col("_row") / 2.0**63) <= counted_share).groupBy("_key").count())
+    share = max(counts.agg(or_zero(F.sum("count"))).first()[0] / SHARES, 1)
+    return counts.where(F.col("count") > share).select("_key", F.ceil(F.col("count") / share).alias("_salts"))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     fixed = F.lit(_FIELD_BYTES).cast("long")
     if isinstance(kind, StringType | BinaryType):

@@ -70,10 +70,12 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_rows(join_lookup(skewed, lookup, ["g"], how), skewed.join(lookup, "g", how).collect())
 
 
-def test_salted_join_spreads_hot_and_null_keys_evenly(spark, skewed):
+@pytest.mark.parametrize("rows_to_count", [300, 900])
+def test_salted_join_spreads_hot_and_null_keys_evenly(spark, skewed, monkeypatch, rows_to_count):
+    monkeypatch.setattr("tablewright.operators.joins._ROWS_TO_COUNT", rows_to_count)
     joined = join_salted(skewed, small_table(spark, [("hot", 1)], "g string, v int"), ["g"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 1.5 * 900 / 8
+    assert sum(sizes) == 900 and max(sizes) < 1.5 * 900 / 8
 
 
 def test_salted_join_matches_keys_of_different_widths(spark, skewed):
