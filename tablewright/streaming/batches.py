@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.runtime import in_parallel
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
 
@@ -18,23 +17,19 @@ def run_streams(outputs: Outputs, every: str | None, **writers: DataStreamWriter
     """Run streams side by side, each remembering its progress under its name in the output folder.
 
     It returns once all present files are read. With an interval such as ``"1 minute"`` it keeps
-    watching. If one stream fails, the others are stopped.
+    watching. If one stream fails, or the wait is interrupted, all are stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = [
-        writer.option("checkpointLocation", outputs.path(f"progress/{name}")).trigger(**trigger).start()
-        for name, writer in writers.items()
-    ]
-
-    def wait_for(query: StreamingQuery) -> None:
-        try:
-            query.awaitTermination()
-        except BaseException:
-            for other in queries:
-                other.stop()
-            raise
-
-    in_parallel(outputs.spark, wait_for, queries)
+    running = []
+    try:
+        for name, writer in writers.items():
+            remembering = writer.option("checkpointLocation", outputs.path(f"progress/{name}"))
+            running.append(remembering.trigger(**trigger).start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def once_per_batch(log: CommitLog, write: Callable[[DataFrame, Outputs], None]) -> Callable[[DataFrame, int], None]:

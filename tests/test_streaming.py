@@ -1,5 +1,7 @@
 """The streams give the result of one batch, whatever the batches and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pandas as pd
@@ -54,6 +56,30 @@ def test_a_user_who_crosses_is_withdrawn_once(spark, tmp_path):
     assert_rows(after((1, "A"), (1, "B"), (2, "B")), [("B", 2, 19.98)])
 
 
+def test_a_watching_stream_takes_in_files_that_arrive_later(spark, tmp_path):
+    visit = {"experiment": "e", "visit_date": date(2025, 3, 1), "user_id": 1, "arm": "A"}
+    data_dir, log = write_table(tmp_path, "ab_visits", [visit]), CommitLog(spark, f"{tmp_path}/out/batches")
+    write_table(tmp_path / "later", "ab_visits", [visit])
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while number not in log:
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(streaming.ab_monitor_stream, spark, data_dir, f"{tmp_path}/out", every="1 second")
+        try:
+            wait_for_batch(0)
+            # Linked rather than written in place, so that the stream cannot see half a file.
+            (tmp_path / "ab_visits.parquet/later.parquet").hardlink_to(next(tmp_path.glob("later/*/*.parquet")))
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert watching.result().first().visits == 2
+
+
 def test_hourly_trips(spark, data_dir, tmp_path, monkeypatch):
     write_table(tmp_path, "weather_hours", rows_of(data_dir, "weather_hours"))
     job, trips = streaming.trip_hourly_stream, rows_of(data_dir, "taxi_trips")
