@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,6 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 # this can be hot.
 SHARES = 4096
 
-_ROWS_TO_COUNT = 100 * SHARES
 _FIELD_BYTES = 8
 
 
@@ -36,6 +36,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_salted(rows, lookup, keys, how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute one side of a join on a key without hot values, and mark it for broadcast if it is measured to fit."""
+    lookup = checkpoint(lookup)
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to copy to every executor."""
     allowed = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -46,22 +52,21 @@ def fits_broadcast(df: DataFrame) -> bool:
 def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is split in proportion to its share.
 
-    The rows of a hot key, which may be the null key, are dealt out by a hash of their contents, and
-    only their partners in ``other`` are copied. Rows that are equal in every column hash alike; Spark's
-    adaptive skew handling splits those, which it can because both sides come straight from a shuffle.
+    Hot keys, among which the null key may be, are counted from the key columns alone. Their rows are
+    salted by the partition they come from, and only their partners in ``other`` are copied. That salt
+    reads no column, tells identical rows apart, and is the same when a lost task is run again.
     """
     # Numbers are hashed as doubles, so that equal keys hash alike whatever their types on the two sides.
     numbers = numeric_columns(rows)
     key_hash = F.xxhash64(*[F.col(key).cast("double") if key in numbers else key for key in keys])
-    row_hash = F.xxhash64(*map(as_column, rows.columns))
-    hot = _hot_keys(rows.select(key_hash.alias("_key"), row_hash.alias("_row")))
+    hot = _hot_keys(rows.select(key_hash.alias("_key")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(row_hash, salts))
+    dealt = salted(rows, F.spark_partition_id() % salts)
     copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -87,15 +92,12 @@ def align_by_key(left: DataFrame, right: DataFrame, key: str, sides: tuple[str,
 
 
 def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """Each hot ``_key`` with the number of ``_salts`` it needs: fewer than ``SHARES`` rows.
-
-    On a large table the shares are estimated from part of the range of row hashes. That only decides
-    how the work is divided; every row is joined.
-    """
-    counted_share = min(_ROWS_TO_COUNT / max(hashes.count(), 1), 1.0)
-    counts = checkpoint(hashes.where(F.abs(F.col("_row") / 2.0**63) <= counted_share).groupBy("_key").count())
-    share = max(counts.agg(or_zero(F.sum("count"))).first()[0] / SHARES, 1)
-    return counts.where(F.col("count") > share).select("_key", F.ceil(F.col("count") / share).alias("_salts"))
+    """Each hot ``_key`` with the number of ``_salts`` it needs: fewer than ``SHARES`` rows."""
+    # The rollup's grand total sorts first.
+    largest = hashes.rollup("_key").count().orderBy(F.desc("count"), F.asc_nulls_first("_key")).take(SHARES)
+    share = max(largest[0]["count"] / SHARES, 1) if largest else 1
+    hot = [(key, math.ceil(count / share)) for key, count in largest[1:] if count > share]
+    return small_table(hashes.sparkSession, hot, "_key bigint, _salts int")
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

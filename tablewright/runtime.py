@@ -64,6 +64,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of heavy work per row.
 
