@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,20 +13,24 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import join_lookup
 from tablewright.runtime import checkpoint
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of a two-column edge table with its ``component``, the smallest node it can reach.
 
-    Two steps alternate until every component is a single star. Each batch of edges is replaced by
-    stars around the smallest nodes it connects. Then every node passes its smallest neighbour on to
-    the others, which halves the paths that run between batches.
+    Two steps alternate until every component is a single star. Each task replaces its share of the
+    edges by stars around the smallest nodes they connect. Then every node passes its smallest neighbour
+    on to the others, which halves the paths that run between tasks.
     """
     edges = edges.toDF("node", "component")
     schema = ", ".join(f"{name} {kind}" for name, kind in edges.dtypes)
     while True:
-        # Sorted, so that a task that is run again forms the same batches and so the same stars.
-        batched = edges.distinct().sortWithinPartitions("node", "component")
-        stars = checkpoint(batched.mapInPandas(_stars_of, schema).distinct())
+        edges = checkpoint(edges.distinct())
+        tasks = math.ceil(edges.count() / edges_per_task)
+        if tasks <= 1:
+            return checkpoint(edges.coalesce(1).mapInPandas(_stars_of, schema))
+        stars = checkpoint(edges.repartition(tasks, "node", "component").mapInPandas(_stars_of, schema).distinct())
         centres = stars.groupBy("node").agg(F.min("component").alias("smallest"), F.count("*").alias("centres"))
         if centres.where(F.col("centres") > 1).isEmpty():
             return stars
@@ -33,14 +38,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = join_lookup(both_ways, centres, ["node"]).select("component", "smallest").toDF("node", "component")
 
 
+def lowest_reachable(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges between ``first`` and ``second``, the lowest node that each can reach."""
+    lowest = np.arange(n_nodes)
+    while (lowest[first] != lowest[second]).any():
+        ends = lowest[first], lowest[second]
+        np.minimum.at(lowest, np.maximum(*ends), np.minimum(*ends))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def _stars_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for edges in batches:
+    if share := list(batches):
+        edges = pd.concat(share)
         places, nodes = pd.factorize(pd.concat([edges["node"], edges["component"]]), sort=True)
-        first, second = places.reshape(2, -1)
-        lowest = np.arange(len(nodes))
-        while (lowest[first] != lowest[second]).any():
-            ends = lowest[first], lowest[second]
-            np.minimum.at(lowest, np.maximum(*ends), np.minimum(*ends))
-            while (lowest != lowest[lowest]).any():
-                lowest = lowest[lowest]
-        yield pd.DataFrame({"node": nodes, "component": nodes[lowest]})
+        yield pd.DataFrame({"node": nodes, "component": nodes[lowest_reachable(*places.reshape(2, -1), len(nodes))]})
