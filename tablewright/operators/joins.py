@@ -36,6 +36,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_salted(rows, lookup, keys, how)
 
 
+def join_listed(rows: DataFrame, listed: Sequence[tuple], schema: str) -> DataFrame:
+    """Left-join fitted figures that a model holds in memory, keyed by their first column. No job has to measure them."""
+    lookup = small_table(rows.sparkSession, listed, schema)
+    size = sum(_FIELD_BYTES + len(str(value).encode()) for row in listed for value in row)
+    if size <= _broadcast_bytes(rows):
+        return rows.join(F.broadcast(lookup), lookup.columns[:1], "left")
+    return join_salted(rows, lookup, lookup.columns[:1])
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute one side of a join on a key without hot values, and mark it for broadcast if it is measured to fit."""
     lookup = checkpoint(lookup)
@@ -44,9 +53,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to copy to every executor."""
-    allowed = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = total_of(_value_bytes(as_column(field.name), field.dataType) for field in df.schema)
-    return df.agg(or_zero(F.sum(row_bytes))).first()[0] <= allowed
+    return df.agg(or_zero(F.sum(row_bytes))).first()[0] <= _broadcast_bytes(df)
 
 
 def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -91,6 +99,10 @@ def align_by_key(left: DataFrame, right: DataFrame, key: str, sides: tuple[str,
     return paired.withColumn("presence", presence).drop("_left", "_right")
 
 
+def _broadcast_bytes(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _hot_keys(hashes: DataFrame) -> DataFrame:
     """Each hot ``_key`` with the number of ``_salts`` it needs: fewer than ``SHARES`` rows."""
     # The rollup's grand total sorts first.

@@ -50,14 +50,22 @@ def with_position(
     """Number the rows of each group 1, 2, 3 in the given order; ``size`` names a column for their count."""
     sliced = _sorted_slices(df, order, by)
     pieces = sliced.groupBy(*_PIECE).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    # Only a slice's first and last group can reach into another slice: at most two rows per slice.
+    in_slice = Window.partitionBy("_slice")
     offsets = pieces.select(
         *_PIECE,
         (_in_earlier_slices("_rows") - F.col("_first") + 1).alias("_shift"),
-        *([_in_all_slices("_rows").alias(size)] if size else []),
+        _in_all_slices("_rows").alias("_in_group"),
+        F.col("_first").isin(F.min("_first").over(in_slice), F.max("_first").over(in_slice)).alias("_outermost"),
     )
-    # Without groups there is one offset per slice. With them, no join key spans more than a slice.
-    numbered = sliced.join(offsets if by else F.broadcast(offsets), _PIECE)
-    return numbered.withColumn(name, F.col("_place") + F.col("_shift")).drop(*_PIECE, "_place", "_shift")
+    outermost = F.broadcast(checkpoint(offsets.where("_outermost").drop("_outermost")))
+    numbered = sliced.join(outermost, _PIECE).withColumn(name, F.col("_place") + F.col("_shift")).drop("_shift")
+    if by:
+        # The groups in between lie whole in one slice. Only their rows are shuffled again.
+        piece = Window.partitionBy(*_PIECE)
+        figures = {name: F.col("_place") - F.min("_place").over(piece) + 1, "_in_group": F.count("*").over(piece)}
+        numbered = numbered.unionByName(sliced.join(outermost, _PIECE, "left_anti").withColumns(figures))
+    return (numbered.withColumnRenamed("_in_group", size) if size else numbered).drop(*_PIECE, "_place", "_in_group")
 
 
 def with_running_totals(

@@ -119,6 +119,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession, describe: Callable | None = None) -> Iterator[list]:
+    """Gather the physical plan, as text by default, of everything that is collected, checkpointed or written."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def run(df: DataFrame, *arguments: object, **options: object) -> object:
+            result = action(df, *arguments, **options)
+            plan = df._jdf.queryExecution().executedPlan()
+            plans.append(describe(plan) if describe else plan.toString().partition("== Initial Plan ==")[0])
+            return result
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "toArrow", "checkpoint"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield plans
+
+
 def _same(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))

@@ -1,13 +1,15 @@
-"""What holds for every job: it copes with empty tables and blank rows, and its plan has no all-pairs join."""
+"""What holds for every job: it copes with empty tables and blank rows, and runs no all-pairs join."""
 
 import inspect
+import re
+from concurrent.futures import wait
 
 import pytest
 
 from tablewright.catalog import all_jobs
 from tablewright.sources.tables import SCHEMAS
 from tests.awkward import NEVER_NULL
-from tests.support import rows_of, started_together, write_table
+from tests.support import executed_plans, rows_of, started_together, write_table
 
 
 def needs_only_a_data_folder(job):
@@ -54,16 +56,24 @@ def blank_dir(tiny_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def on_degenerate_tables(spark, empty_dir, blank_dir, request):
+def plans(spark):
+    with executed_plans(spark) as gathered:
+        yield gathered
+
+
+@pytest.fixture(scope="module")
+def on_degenerate_tables(spark, empty_dir, blank_dir, plans, request):
     with started_together(request, lambda job: (job(spark, empty_dir), job(spark, blank_dir))) as results:
         yield results
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_and_blank_tables_with_one_schema(on_degenerate_tables, job, capsys):
+def test_job_runs_on_empty_and_blank_tables_with_one_schema(on_degenerate_tables, job):
     on_empty, on_blank = on_degenerate_tables[job].result()
-    on_blank.explain()
-    plan = capsys.readouterr().out
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
     assert on_empty.dtypes == on_blank.dtypes
     assert len(on_empty.collect()) == ROWS_WITHOUT_DATA.get(job.__name__, 0) <= len(on_blank.collect())
+
+
+def test_no_step_of_any_job_pairs_all_rows_or_calls_python_row_by_row(on_degenerate_tables, plans):
+    wait(on_degenerate_tables.values())
+    assert not [plan for plan in plans if re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)]
