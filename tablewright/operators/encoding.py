@@ -6,18 +6,19 @@ applied to other data, and may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnLike, as_column, flag
+from tablewright.functions.columns import ColumnLike, as_column, label_position
 from tablewright.operators.cleaning import level_counts
 from tablewright.operators.joins import fits_broadcast, join_lookup
 from tablewright.operators.ranking import top_rows_per_group, with_position
-from tablewright.runtime import checkpoint, collect_bounded
+from tablewright.runtime import checkpoint
 
-MOST_INDICATOR_COLUMNS = 10_000
+INDICATORS_PER_TABLE = 1000
 
 
 def learn_levels(df: DataFrame, columns: Sequence[str], null_is_level: bool = False) -> DataFrame:
@@ -40,23 +41,18 @@ def label_encode(df: DataFrame, levels: DataFrame, codes: Mapping[str, str]) ->
     return df
 
 
-def indicator_columns(
-    levels: DataFrame, columns: Sequence[str], drop_first: bool = False, taken: Sequence[str] = ()
-) -> list[Column]:
-    """One 0/1 column, named ``column_level``, per level. Null and unseen values set none of them.
+def indicator_groups(levels: DataFrame, columns: Sequence[str], taken: Sequence[str] = ()) -> Iterator[list[Column]]:
+    """One 0/1 column, named ``column_level``, per level of the columns, in groups that a table can hold.
 
-    Spark ignores case in names, so a name that is already ``taken`` gets the level's code added.
+    They read the ``<column>_code`` columns of :func:`label_encode`, so null and unseen values set none.
+    Spark ignores case in names, so a name that is ``taken`` in its group gets the level's code added.
+    There is always a first group, and only one is in memory at a time.
     """
-    wanted = levels.where(F.col("column_name").isin(*columns) & (F.col("code") >= int(drop_first)))
-    found = collect_bounded(wanted, MOST_INDICATOR_COLUMNS, "indicator columns")
-    indicators, taken = [], {name.lower() for name in taken}
-    for column, level, code in sorted(found, key=lambda row: (columns.index(row.column_name), row.code)):
-        name = f"{column}_{level}"
-        while name.lower() in taken:
-            name = f"{name}_{code}"
-        taken.add(name.lower())
-        indicators.append(flag(as_column(column).cast("string") == level).alias(name))
-    return indicators
+    ordered = levels.where(F.col("column_name").isin(*columns)).orderBy(label_position("column_name", columns), "code")
+    remaining = ordered.select("column_name", "level", "code").toLocalIterator()
+    yield _indicators(islice(remaining, INDICATORS_PER_TABLE), taken)
+    while group := _indicators(islice(remaining, INDICATORS_PER_TABLE), taken):
+        yield group
 
 
 def frequent_levels(df: DataFrame, columns: Sequence[str], top: int) -> dict[str, list[str]]:
@@ -69,3 +65,14 @@ def frequent_levels(df: DataFrame, columns: Sequence[str], top: int) -> dict[str
 def collapse_rare(value: ColumnLike, kept: Sequence[str], other: str = "Other") -> Column:
     """The value if it is one of ``kept``; every other value and null become ``other``."""
     return F.when(as_column(value).isin(list(kept)), as_column(value)).otherwise(other)
+
+
+def _indicators(levels: Iterable[Row], taken: Sequence[str]) -> list[Column]:
+    indicators, taken = [], {name.lower() for name in taken}
+    for column, level, code in levels:
+        name = f"{column}_{level}"
+        while name.lower() in taken:
+            name = f"{name}_{code}"
+        taken.add(name.lower())
+        indicators.append(F.expr(f"int(`{column}_code` <=> {code})").alias(name))
+    return indicators

@@ -26,6 +26,8 @@ IMPORTANCES_SCHEMA = "importance_rank int, feature string, importance double"
 # Where MLlib cannot solve the normal equations directly it iterates on them, not on the rows, so it can
 # be left to run until nothing changes.
 _ONE_PASS_SETTINGS = {"solver": "normal", "standardization": False, "tol": 0.0, "maxIter": 10_000}
+_MANY_PASS_SETTINGS = {**_ONE_PASS_SETTINGS, "solver": "l-bfgs", "tol": 1e-9}
+_WIDEST_NORMAL_EQUATIONS = 4096
 _TREE_SETTINGS = {"seed": DEFAULT_SEED}
 # Remembering each row's node spares a forest from sending all its trees along with every pass.
 _FOREST_SETTINGS = {**_TREE_SETTINGS, "cacheNodeIds": True}
@@ -46,16 +48,21 @@ class Ridge(Estimator):
         n, label_spread = dataset.agg(F.count("*"), F.stddev_pop(LABEL)).first()
         if not n:
             raise TooFewRows("no rows to fit a linear model to")
+        steps, width = [], len(dataset.select(FEATURES).first()[0])
+        if self.degree > 1:
+            terms = PolynomialExpansion(degree=self.degree, inputCol=FEATURES, outputCol="_terms")
+            # MLlib leaves a constant term unpenalised, such as the product of two indicators that exclude each
+            # other, and could then no longer solve the equations directly.
+            varying = VarianceThresholdSelector(featuresCol="_terms", outputCol="_varying").fit(terms.transform(dataset))
+            width = len(varying.selectedFeatures)
+            steps = [terms, varying] if width else []
         # MLlib penalises the mean error, and divides a squared penalty by the label's deviation.
-        linear = LinearRegression(regParam=self.alpha * label_spread / n, **_ONE_PASS_SETTINGS)
-        if self.degree == 1:
-            return linear.fit(dataset)
-        terms = PolynomialExpansion(degree=self.degree, inputCol=FEATURES, outputCol="_terms")
-        # MLlib leaves a constant term unpenalised, such as the product of two indicators that exclude each
-        # other, and could then no longer solve the equations directly.
-        varying = VarianceThresholdSelector(featuresCol="_terms", outputCol="_varying").fit(terms.transform(dataset))
-        steps = [terms, varying] if varying.selectedFeatures else [terms]
-        return Pipeline(stages=[*steps, linear.setFeaturesCol(steps[-1].getOutputCol())]).fit(dataset)
+        linear = LinearRegression(
+            featuresCol=steps[-1].getOutputCol() if steps else FEATURES,
+            regParam=self.alpha * label_spread / n,
+            **(_ONE_PASS_SETTINGS if width <= _WIDEST_NORMAL_EQUATIONS else _MANY_PASS_SETTINGS),
+        )
+        return (Pipeline(stages=[*steps, linear]) if steps else linear).fit(dataset)
 
 
 class Logistic(Estimator):
@@ -115,6 +122,13 @@ def with_score(rows: DataFrame, model: Transformer, name: str = "score") -> Data
     return KeepScore(name).transform(model.transform(rows))
 
 
+def linear_weights(model: Transformer) -> np.ndarray:
+    """The weights of a linear model, or of those among the stages of a pipeline."""
+    if isinstance(model, PipelineModel):
+        return np.concatenate([linear_weights(stage) for stage in model.stages])
+    return model.coefficients.toArray() if hasattr(model, "coefficients") else np.empty(0)
+
+
 def lasso(alpha: float = 1.0) -> Estimator:
     """Minimises half the mean squared error plus ``alpha`` times the absolute weights."""
     return LinearRegression(regParam=alpha, elasticNetParam=1.0, **_ONE_PASS_SETTINGS)

@@ -1,34 +1,42 @@
 """From raw columns to a feature vector: filling, encoding, selection and scaling as one fitted step.
 
 All of it is learned on training rows. It is a pipeline stage, so it is saved and loaded with its model.
+Every value of a category gets an indicator. Their codes are joined from a table and their vectors are
+sparse, so neither the plan nor a row grows with the number of values.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import combinations
 
 import numpy as np
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import as_column, flag
+from tablewright.functions.columns import as_column, flag, map_values
 from tablewright.functions.numbers import finite
-from tablewright.operators.encoding import frequent_levels
+from tablewright.operators.cleaning import level_counts
+from tablewright.operators.joins import join_listed
 from tablewright.operators.learning.examples import FEATURES, LABEL
 from tablewright.operators.matrices import column_ranges, moments_of, nonzero
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles, long_values
 from tablewright.runtime import together
 from tablewright.shortage import require_rows
 
-# Rarer values of a category share the all-zero encoding, as values never seen in training do.
-MOST_LEVELS = 200
 # Features this alike are one and the same, such as the two indicators of a yes/no column.
 _SAME_FEATURE_ABOVE = 0.999999
+# Strengths that agree to this many places are a tie.
+_TIE_PLACES = 12
+# So few values are quicker to look up in the plan than to join.
+_LEVELS_IN_PLAN = 16
 
 Quartiles = dict[str, tuple[float, float, float]]
 
@@ -50,22 +58,20 @@ class Feature:
 
     def value(self) -> Column:
         """The filled and scaled value. It is never null."""
-        if self.level is None:
-            plain = F.coalesce(finite(self.column), F.lit(self.fill))
-        else:
-            plain = flag(as_column(self.column).cast("string") == self.level).cast("double")
+        if self.level is not None:
+            return flag(as_column(self.column).cast("string") == self.level).cast("double")
+        plain = F.coalesce(finite(self.column), F.lit(self.fill))
         return plain if (self.centre, self.spread) == (0, 1) else (plain - self.centre) / self.spread
 
 
 class Preparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Sets the ``features`` column from a list of fitted features."""
+    """Sets the ``features`` column from fitted features: the numeric ones, then the indicators column by column."""
 
     learned = Param(Params._dummy(), "learned", "each feature's column, level, fill value, centre and spread")
 
     def __init__(self, features: Sequence[Feature] = ()) -> None:
         super().__init__()
         self._set(learned=[asdict(feature) for feature in features])
-        self._vectors: dict[tuple[Feature, ...], Column] = {}
 
     @classmethod
     def plain(cls, columns: Sequence[str]) -> Preparation:
@@ -81,10 +87,41 @@ class Preparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return [feature.name for feature in self.features()]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = tuple(self.features())
-        if features not in self._vectors:
-            self._vectors[features] = array_to_vector(F.array(*[feature.value() for feature in features]))
-        return dataset.withColumn(FEATURES, self._vectors[features])
+        features = self.features()
+        numbers = [feature.value() for feature in features if feature.level is None]
+        placed, spans = _with_places(dataset, features)
+        if not spans:
+            return dataset.withColumn(FEATURES, array_to_vector(F.array(*numbers)))
+
+        # The last code stands for null and unseen values, and the encoder gives it no indicator.
+        parts = {f"_number{place}": number for place, number in enumerate(numbers)}
+        codes = [
+            F.coalesce(F.col(name) - span.start, F.lit(len(span))).alias(
+                name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(span) + 1}}
+            )
+            for name, span in spans.items()
+        ]
+        kept = [as_column(name) for name in dataset.columns if name != FEATURES]
+        coded = placed.select(*kept, *codes).withColumns(parts)
+        encoder = OneHotEncoder(inputCols=list(spans), outputCols=[f"{name}_set" for name in spans]).fit(coded)
+        assembler = VectorAssembler(inputCols=[*parts, *encoder.getOutputCols()], outputCol=FEATURES)
+        width = {"ml_attr": {"num_attrs": len(features)}}
+        return assembler.transform(encoder.transform(coded)).select(*kept, FEATURES).withMetadata(FEATURES, width)
+
+
+class Prepared(Estimator):
+    """Learns a preparation with the options of :func:`fit_preparation`, and then an estimator on its features.
+
+    Cross-validating this learns both anew in every fold. The fitted model's stages are those two.
+    """
+
+    def __init__(self, estimator: Estimator, **options: object) -> None:
+        super().__init__()
+        self.estimator, self.options = estimator, options
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        preparation = fit_preparation(dataset, **self.options)
+        return PipelineModel([preparation, self.estimator.copy().fit(preparation.transform(dataset))])
 
 
 def fit_preparation(
@@ -95,25 +132,48 @@ def fit_preparation(
     keep_best: int | None = None,
     collinear_above: float | None = None,
     fill: str = "median",
+    centred: bool = True,
 ) -> Preparation:
-    """Learn a preparation: numeric gaps take the ``median`` or ``zero``, and categories become indicators.
+    """Learn a preparation: numeric gaps take the ``median`` or ``zero``, and categories become 0/1 indicators.
 
     ``collinear_above`` drops the later of two features that are correlated more strongly than that.
-    ``keep_best`` keeps that many by their univariate F against ``label``. ``scaling`` is
-    ``standard``, ``minmax`` or ``robust``; the last leaves indicators as they are.
+    ``keep_best`` keeps that many by their univariate F against ``label``. The ``scaling`` of numeric
+    features is ``standard``, ``minmax`` or ``robust``; unless ``centred``, they are only divided.
     """
     _, quartiles, levels = together(
         train.sparkSession,
         lambda: require_rows(train),
         lambda: _quartiles(train, numeric) if fill == "median" or scaling == "robust" else {},
-        lambda: frequent_levels(train, categorical, MOST_LEVELS) if categorical else {},
+        lambda: level_counts(train, categorical).collect() if categorical else [],
     )
+    levels.sort(key=lambda row: (categorical.index(row.column_name), row.level))
     medians = {column: middle for column, (_, middle, _) in quartiles.items() if fill == "median"}
     features = [Feature(column, fill=medians.get(column, 0.0)) for column in numeric]
-    features += [Feature(column, level) for column in categorical for level in sorted(levels[column])]
+    if scaling and features:
+        features = _scaled(train, features, scaling, centred, quartiles)
+    features += [Feature(row.column_name, row.level) for row in levels]
     if keep_best or collinear_above:
-        features = _selected(train, features, keep_best, collinear_above or _SAME_FEATURE_ABOVE)
-    return Preparation(_scaled(train, features, scaling, quartiles) if scaling else features)
+        counts = np.array([np.inf] * len(numeric) + [row.n for row in levels])
+        features = _selected(train, features, counts, keep_best, collinear_above or _SAME_FEATURE_ABOVE)
+    return Preparation(features)
+
+
+def _with_places(df: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, dict[str, range]]:
+    """Add a column per category with the place in ``features`` of the row's value; also the places each may hold."""
+    listed = defaultdict(list)
+    for place, feature in enumerate(features):
+        if feature.level is not None:
+            listed[feature.column].append((feature.level, place))
+    spans = {}
+    for column, levels in listed.items():
+        name = f"_place{len(spans)}"
+        spans[name] = range(levels[0][1], levels[-1][1] + 1)
+        value = as_column(column).cast("string")
+        if len(levels) <= _LEVELS_IN_PLAN:
+            df = df.withColumn(name, map_values(value, dict(levels)))
+        else:
+            df = join_listed(df.withColumn("_level", value), levels, f"_level string, {name} int").drop("_level")
+    return df, spans
 
 
 def _quartiles(train: DataFrame, numeric: Sequence[str]) -> Quartiles:
@@ -121,20 +181,7 @@ def _quartiles(train: DataFrame, numeric: Sequence[str]) -> Quartiles:
     return {row.feature: tuple(row[1:]) for row in found}
 
 
-def _selected(
-    train: DataFrame, features: list[Feature], keep_best: int | None, collinear_above: float
-) -> list[Feature]:
-    columns = [*[feature.value() for feature in features], *([LABEL] if keep_best else [])]
-    strength = np.abs(moments_of(train, columns).correlation).round(12)
-    kept: list[int] = []
-    for place in range(len(features)):
-        if not (strength[place, kept] > collinear_above).any():
-            kept.append(place)
-    # F rises with the absolute correlation with the label, so both rank the features alike.
-    return [features[place] for place in sorted(sorted(kept, key=lambda place: -strength[place, -1])[:keep_best])]
-
-
-def _scaled(train: DataFrame, features: list[Feature], scaling: str, quartiles: Quartiles) -> list[Feature]:
+def _scaled(train: DataFrame, features: list[Feature], scaling: str, centred: bool, quartiles: Quartiles) -> list[Feature]:
     if scaling == "robust":
         q1, centres, q3 = np.array([quartiles.get(feature.name, (0.0, 0.0, 1.0)) for feature in features]).T
         spreads = q3 - q1
@@ -142,5 +189,53 @@ def _scaled(train: DataFrame, features: list[Feature], scaling: str, quartiles:
         ranges = column_ranges(train, [feature.value() for feature in features])
         recipes = {"standard": (ranges.mean, ranges.std), "minmax": (ranges.lowest, ranges.highest - ranges.lowest)}
         centres, spreads = recipes[scaling]
-    scales = zip(features, centres.tolist(), nonzero(spreads).tolist(), strict=True)
+    scales = zip(features, np.where(centred, centres, 0.0).tolist(), nonzero(spreads).tolist(), strict=True)
     return [replace(feature, centre=centre, spread=spread) for feature, centre, spread in scales]
+
+
+def _selected(
+    train: DataFrame, features: list[Feature], counts: np.ndarray, keep_best: int | None, limit: float
+) -> list[Feature]:
+    """Select by correlations, of which only those with a few *broad* features are kept as a matrix.
+
+    Broad are the numeric features, whose ``counts`` are infinite, and the values whose odds exceed the
+    limit. Two other values can exceed it only by occurring together, and such pairs are counted apart.
+    """
+    shares = counts / train.count()
+    broad = np.flatnonzero(shares > limit / (1 + limit))
+    columns = [*[features[place].value() for place in broad], F.col(LABEL) if keep_best else F.lit(0)]
+    moments = moments_of(train, columns)
+    strength = np.zeros((len(features), len(columns)))
+    placed, spans = _with_places(train, features)
+    rivals = []
+    if spans:
+        # An indicator's correlation with a column follows from the column's mean where it is set.
+        per_value = placed.withColumn("_place", F.explode(F.array_compact(F.array(*spans)))).groupBy("_place")
+        for place, *means in per_value.agg(*map(F.avg, columns)).collect():
+            odds = shares[place] / nonzero(1 - shares[place])
+            strength[place] = np.sqrt(odds) * (means - moments.mean) * (moments.std > 0) / nonzero(moments.std)
+        rivals = _alike_values(placed.select(*spans), shares, limit)
+    strength[broad] = moments.correlation[:-1]
+    strength = np.abs(strength).round(_TIE_PLACES)
+    rivals += [(place, broad[column]) for place, column in np.argwhere(strength[:, :-1] > limit)]
+
+    kept = set(range(len(features)))
+    for earlier, later in sorted(map(sorted, rivals)):
+        if earlier in kept and earlier != later:
+            kept.discard(later)
+    # F rises with the absolute correlation with the label, so both rank the features alike.
+    ranked = sorted(kept, key=lambda place: (-strength[place, -1], place))
+    return [features[place] for place in sorted(ranked[:keep_best])]
+
+
+def _alike_values(places: DataFrame, shares: np.ndarray, limit: float) -> list[tuple[int, int]]:
+    """The pairs of values of different categories whose indicators are correlated above the limit."""
+    if len(places.columns) < 2:
+        return []
+    together_in_row = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in combinations(places.columns, 2)]
+    pairs = places.select(F.inline(F.array(*together_in_row))).groupBy("a", "b").count()
+    for side in "ab":
+        pairs = join_listed(pairs, list(enumerate(shares.tolist())), f"{side} int, share_{side} double")
+    p, q = F.col("share_a"), F.col("share_b")
+    r = F.try_divide(F.col("count") / places.count() - p * q, F.sqrt(p * (1 - p) * q * (1 - q)))
+    return pairs.where(F.round(r, _TIE_PLACES) > limit).select("a", "b").collect()
