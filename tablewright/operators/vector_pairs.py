@@ -1,104 +1,138 @@
 """Exact searches among long vectors: the closest pair, the farthest pair and perpendicular pairs.
 
-In many dimensions no index can rule out a pair, so the arithmetic is quadratic. It is done as
-matrix products in tiles: the vectors are hashed into blocks of bounded size, each pair of blocks is
-one task, and only the pairs that answer the question ever become rows.
+Copies of a vector are searched as one. The vectors are sorted into blocks along their main directions,
+and a pair of blocks is skipped if its bounding boxes rule out an answer. That leaves few pairs on
+clustered data. Vectors spread evenly over many dimensions allow no skipping, and then the arithmetic
+is quadratic, as it is for any exact method.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.matrices import as_matrix
-from tablewright.operators.ranking import top_rows_per_group
-from tablewright.runtime import checkpoint
-
-MOST_BLOCK_ROWS = 32_768
-
-_FEWEST_BLOCK_ROWS = 512
-_STRIP_ROWS = 64
+from tablewright.functions.geometry import vector_distance
+from tablewright.operators.blocks import (
+    block_pairs,
+    box_sum,
+    least_box_distance,
+    map_block_pairs,
+    most_box_distance,
+    points_in,
+    z_order_of,
+)
+from tablewright.operators.joins import join_lookup
+from tablewright.operators.matrices import moments_of
+from tablewright.operators.ranking import top_rows_per_group, with_position
+from tablewright.runtime import checkpoint, small_table, together
+
+BLOCK_ROWS = 2048
+
+_MAIN_DIRECTIONS = 3
 _ROUNDING_SLACK = 1e-12
-
-# Takes two matrices and the mask of their pairs that count; gives the row, column and value of each find.
-TileSearch = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+_PAIRS = "key_a bigint, key_b bigint, value double"
 
 
-def orthogonal_pairs(
-    df: DataFrame, key: str, vector: str, tolerance: float, block_rows: int | None = None
-) -> DataFrame:
+def orthogonal_pairs(df: DataFrame, key: str, vector: str, tolerance: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every pair, with ``key_a`` < ``key_b``, whose ``dot_product`` is at most ``tolerance`` in size."""
-
-    def perpendicular(left: np.ndarray, right: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, ...]:
-        products = left @ right.T
-        found = np.nonzero(counted & (np.abs(products) <= tolerance))
-        return *found, products[found]
-
-    vectors = df.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
-    return _search_tiles(vectors, perpendicular, block_rows).withColumnRenamed("value", "dot_product")
-
-
-def distance_extremes(df: DataFrame, key: str, vector: str, block_rows: int | None = None) -> DataFrame:
+    vectors = _keyed_points(df, key, vector)
+    distinct = checkpoint(vectors.groupBy("point").agg(F.min("key").alias("key")))
+    if distinct.isEmpty():
+        return small_table(df.sparkSession, [], _PAIRS).withColumnRenamed("value", "dot_product")
+    points, centre = _in_blocks(distinct, block_rows)
+    least = box_sum(lambda a0, a1, b0, b1: F.least(a0 * b0, a0 * b1, a1 * b0, a1 * b1))
+    most = box_sum(lambda a0, a1, b0, b1: F.greatest(a0 * b0, a0 * b1, a1 * b0, a1 * b1))
+    margin = tolerance + _ROUNDING_SLACK * box_sum(lambda a0, a1, b0, b1: F.hypot(a0, a1) * F.hypot(b0, b1))
+    pairs = block_pairs(points, len(centre), (least <= margin) & (most >= -margin))
+    found = checkpoint(map_block_pairs(points, pairs, partial(_perpendicular, tolerance), _PAIRS))
+
+    # Each find stands for the pairs of its copies. A zero vector is found with itself, too.
+    copies = checkpoint(join_lookup(vectors, distinct.toDF("point", "first"), ["point"]).select("first", "key"))
+    for side in "ab":
+        found = found.join(copies.toDF(f"key_{side}", side), f"key_{side}")
+    once = found.where((F.col("key_a") < F.col("key_b")) | (F.col("a") < F.col("b")))
+    return once.select(F.least("a", "b"), F.greatest("a", "b"), "value").toDF("key_a", "key_b", "dot_product")
+
+
+def distance_extremes(df: DataFrame, key: str, vector: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``min`` and ``max`` Euclidean ``distance`` and their pairs; ties go to the smallest keys.
 
-    Copies of a vector are set aside first: their two smallest keys are a pair at distance 0, and only
-    the smallest has to meet the other vectors.
+    The two smallest keys of a copied vector are a pair at distance 0, which ends the search for the closest.
     """
-    firsts = top_rows_per_group(df.select(key, F.col(vector).alias("vector")), ["vector"], [key], 2)
-    distinct = checkpoint(firsts.groupBy("vector").agg(F.min(key).alias("key"), F.max(key).alias("twin")))
-    twins = distinct.where(F.col("key") < F.col("twin")).select("key", "twin", F.lit(0.0))
-    candidates = _search_tiles(distinct.drop("twin"), _closest_and_farthest, block_rows).union(twins)
+    spark = df.sparkSession
+    firsts = top_rows_per_group(_keyed_points(df, key, vector), ["point"], ["key"], 2)
+    distinct = checkpoint(firsts.groupBy("point").agg(F.min("key").alias("key"), F.max("key").alias("twin")))
+    closest = farthest = distinct.where("key < twin").select("key", "twin", F.lit(0.0)).orderBy("key").first()
+    if distinct.count() > 1:
+        points, centre = _in_blocks(distinct.drop("twin"), block_rows)
+        closest, farthest = together(
+            spark, lambda: closest or _closest(points, len(centre)), lambda: _farthest(points, centre)
+        )
+    extremes = [("min", *closest), ("max", *farthest)] if closest else []
+    return small_table(spark, extremes, "extreme string, key_a bigint, key_b bigint, distance double")
+
+
+def _keyed_points(df: DataFrame, key: str, vector: str) -> DataFrame:
+    return df.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("point"))
+
+
+def _in_blocks(points: DataFrame, block_rows: int) -> tuple[DataFrame, list[float]]:
+    """The points with their ``block``, and their mean."""
+    dimensions = points.select(F.size("point")).first()[0]
+    moments = moments_of(points, [F.col("point")[axis] for axis in range(dimensions)])
+    spreads, directions = np.linalg.eigh(moments.scatter / moments.n)
+    mean, main = moments.mean, directions[:, ::-1][:, :_MAIN_DIRECTIONS] / (2 * np.sqrt(spreads[-1]) or 1.0)
+    on_curve = points.withColumn("curve", z_order_of(F.col("point"), lambda x: (np.tanh((x - mean) @ main) + 1) / 2))
+    block = F.floor((F.col("position") - 1) / block_rows).alias("block")
+    return with_position(on_curve, ["curve", "key"]).select("key", "point", block), mean.tolist()
+
+
+def _closest(points: DataFrame, dimensions: int) -> tuple:
+    """The closest pair within neighbouring blocks bounds how far apart two blocks that beat it can be."""
+    neighbours = points.select(F.greatest(F.col("block") - 1, F.lit(0)), "block").toDF("a", "b").distinct()
+    bound = _winner(points, neighbours, 1)["value"] * (1 + _ROUNDING_SLACK)
+    return _winner(points, block_pairs(points, dimensions, least_box_distance() <= bound), 1)
+
+
+def _farthest(points: DataFrame, centre: list[float]) -> tuple:
+    """The point farthest from the centre, with the one farthest from it, is a pair that few points can beat."""
+    from_centre = vector_distance("point", F.lit(centre))
+    radius, outermost = points.agg(F.max(F.struct(from_centre, "point"))).first()[0]
+    bound = points.agg(F.max(vector_distance("point", F.lit(outermost)))).first()[0] * (1 - _ROUNDING_SLACK)
+    outer = points.where(from_centre + radius >= bound)
+    return _winner(outer, block_pairs(outer, len(centre), most_box_distance() >= bound), -1)
+
+
+def _winner(points: DataFrame, pairs: DataFrame, sign: int) -> tuple:
+    winners = map_block_pairs(points, pairs, partial(_tile_winner, sign), _PAIRS)
+    return winners.orderBy(sign * F.col("value"), "key_a", "key_b").first()
+
+
+def _tile_winner(sign: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """The one pair whose distance times ``sign`` is least: shortlisted by a matrix product, then measured directly."""
+    first, second = points_in(left), points_in(right)
+    near_first, near_second = first - first[0], second - first[0]
+    lengths = (near_first**2).sum(axis=1)[:, None] + (near_second**2).sum(axis=1)
+    rough = sign * (lengths - 2 * near_first @ near_second.T)
+    rough[left["key"].to_numpy()[:, None] == right["key"].to_numpy()] = np.inf
+    slack = lengths * _ROUNDING_SLACK
+    rows, columns = np.nonzero((rough - slack <= (rough + slack).min()) & (rough < np.inf))
+    distances = np.sqrt(sum((a[rows] - b[columns]) ** 2 for a, b in zip(first.T, second.T, strict=True)))
+    order = [("value", "ascending" if sign > 0 else "descending"), ("key_a", "ascending"), ("key_b", "ascending")]
+    return _pairs_of(left, right, rows, columns, distances).sort_by(order)[:1]
 
-    def extreme(name: str, sign: int) -> Column:
-        pair = F.struct(F.lit(name).alias("extreme"), "key_a", "key_b", F.col("value").alias("distance"))
-        return F.min_by(pair, F.struct(sign * F.col("value"), "key_a", "key_b"))
 
-    both = candidates.agg(F.array_compact(F.array(extreme("min", 1), extreme("max", -1))).alias("extremes"))
-    return both.select(F.inline("extremes"))
+def _perpendicular(tolerance: float, left: pa.Table, right: pa.Table) -> pa.Table:
+    products = points_in(left) @ points_in(right).T
+    counted = (left["key"].to_numpy()[:, None] <= right["key"].to_numpy()) | (left["block"][0] != right["block"][0])
+    found = np.nonzero(counted & (np.abs(products) <= tolerance))
+    return _pairs_of(left, right, *found, products[found])
 
 
-def _closest_and_farthest(left: np.ndarray, right: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Shortlist by matrix product, allowing for its rounding, and measure the shortlist directly."""
-    near_left, near_right = left - left[0], right - left[0]
-    lengths = (near_left**2).sum(axis=1)[:, None] + (near_right**2).sum(axis=1)
-    rough = lengths - 2 * near_left @ near_right.T
-    slack = lengths * _ROUNDING_SLACK
-    at_least, at_most = rough - slack, rough + slack
-    shortlist = (at_least <= at_most[counted].min()) | (at_most >= at_least[counted].max())
-    rows, columns = np.nonzero(counted & shortlist)
-    return rows, columns, np.linalg.norm(left[rows] - right[columns], axis=1)
-
-
-def _search_tiles(vectors: DataFrame, search: TileSearch, block_rows: int | None) -> DataFrame:
-    """Run a search over each unordered pair of rows exactly once: ``key_a``, ``key_b`` and ``value``."""
-    count = vectors.count()
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    block_rows = block_rows or min(max(count / math.sqrt(2 * cores), _FEWEST_BLOCK_ROWS), MOST_BLOCK_ROWS)
-    blocks = max(math.ceil(count / block_rows), 1)
-
-    def search_tile(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        keys = table["key"].to_numpy()
-        matrix = as_matrix(table["vector"].combine_chunks()).astype(float)
-        low, high = (np.flatnonzero(table["block"].to_numpy() == block.as_py()) for block in tile)
-        right = matrix[high]
-        for first in range(0, len(low), _STRIP_ROWS):
-            strip = low[first : first + _STRIP_ROWS]
-            counted = (keys[strip, None] < keys[high]) | (tile[0] != tile[1])
-            if counted.any():
-                rows, columns, values = search(matrix[strip], right, counted)
-                pair = keys[strip[rows]], keys[high[columns]]
-                yield pa.record_batch({"key_a": np.minimum(*pair), "key_b": np.maximum(*pair), "value": values})
-
-    placed = vectors.select(
-        F.col("key").cast("long").alias("key"),
-        "vector",
-        F.pmod(F.xxhash64("key"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"),
-    ).withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return placed.groupBy("low", "high").applyInArrow(search_tile, "key_a bigint, key_b bigint, value double")
+def _pairs_of(left: pa.Table, right: pa.Table, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.Table:
+    keys = np.sort([left["key"].to_numpy()[rows], right["key"].to_numpy()[columns]], axis=0)
+    return pa.table([*keys, values], ["key_a", "key_b", "value"])

@@ -5,9 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tablewright.operators import vector_pairs
 from tablewright.operators.vector_pairs import distance_extremes, orthogonal_pairs
 from tablewright.plans import vectors
 from tablewright.runtime import small_table
+from tests import brute
 from tests.support import assert_rows, rows_of, write_table
 
 
@@ -31,7 +33,7 @@ def test_vectors_of_one_direction_map_to_the_origin(spark, tmp_path):
     assert sorted(found.collect()) == [(1, 0, 0), (3, 0, 0), (7, 0, 0)]
 
 
-@pytest.mark.parametrize("block_rows", [None, 3, 40])
+@pytest.mark.parametrize("block_rows", [1000, 3, 40])
 def test_tiles_meet_every_pair_once_despite_ties_and_copies(spark, block_rows):
     values = np.random.default_rng(5).integers(-1, 2, (90, 4))
     pairs = list(combinations(range(len(values)), 2))
@@ -47,3 +49,34 @@ def test_tiles_meet_every_pair_once_despite_ties_and_copies(spark, block_rows):
 def test_extremes_of_very_few_vectors(spark):
     assert distance_extremes(vector_table(spark, [[1, 2]]), "id", "v").isEmpty()
     assert_rows(distance_extremes(vector_table(spark, [[1, 2]] * 3), "id", "v"), [("min", 0, 1, 0), ("max", 0, 1, 0)])
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """For each search of block pairs, the number of pairs and the number of rows that they gave."""
+    counts, search = [], vector_pairs.map_block_pairs
+
+    def counting(points, pairs, *rest):
+        found = search(points, pairs, *rest)
+        counts.append((pairs.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(vector_pairs, "map_block_pairs", counting)
+    return counts
+
+
+def test_most_block_pairs_of_clustered_vectors_are_skipped(spark, searches):
+    chance = np.random.default_rng(1)
+    points = np.repeat(10 * chance.normal(size=(20, 16)), 50, axis=0) + chance.normal(size=(1000, 16))
+    first, second = np.triu_indices(len(points), 1)
+    gaps = brute.distances(points, points)[first, second]
+    ends = {"min": gaps.argmin(), "max": gaps.argmax()}
+    found = distance_extremes(vector_table(spark, points), "id", "v", block_rows=10)
+    assert_rows(found, [(name, first[at], second[at], gaps[at]) for name, at in ends.items()])
+    assert sum(pairs for pairs, _ in searches) < 100 * 101 / 2 / 4
+
+
+def test_tied_distances_give_one_row_per_block_pair(spark, searches):
+    found = distance_extremes(vector_table(spark, np.eye(24)), "id", "v", block_rows=8)
+    assert_rows(found, [("min", 0, 1, 2**0.5), ("max", 0, 1, 2**0.5)])
+    assert all(rows == pairs for pairs, rows in searches)
