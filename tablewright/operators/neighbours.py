@@ -1,8 +1,8 @@
 """Exact nearest neighbours in a few dimensions, by equi-joins on grid cells rather than by all pairs.
 
 1. Rows at the same point collapse into one site, so copies cost nothing.
-2. The sites are sorted along a space-filling curve. The nearest of a site's companions on the curve
-   give a radius that is certain to hold enough neighbours.
+2. The sites are sorted along a space-filling curve. A site's companions are the sites with candidates
+   next to it on the curve, and the nearest of them give a radius that is certain to hold enough.
 3. Each site searches the cells that this radius touches, on the grid whose cell width suits it.
    Dense regions use fine grids and outliers coarse ones, so every site meets few candidates.
 """
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import any_of, as_column, flag
 from tablewright.functions.geometry import squared_distance
 from tablewright.functions.numbers import grid_index, ratio
+from tablewright.operators.blocks import z_order
 from tablewright.operators.joins import join_lookup
-from tablewright.operators.matrices import column_ranges
+from tablewright.operators.matrices import as_matrix, column_ranges
 from tablewright.operators.ranking import top_rows_per_group
 from tablewright.runtime import checkpoint
 
 _COMPANIONS = 48
+_LANDMARKS = 4096
 _ROUNDING_SLACK = 1 + 1e-9
+_TIE = 1e-9
 # Grids that fewer sites search are joined apart, where their few probes can be broadcast.
 _BUSY_GRID_SITES = 10_000
 
@@ -36,30 +39,36 @@ def nearest_neighbours(
     features: Sequence[str],
     k: int,
     carry: Sequence[str] = (),
-    eligible: Column | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``neighbours``: the ``k`` nearest other rows by Euclidean distance, ties by the smaller key.
 
     Each is a struct of ``distance``, the key and the ``carry`` columns, nearest first. The features
-    must be finite. If ``eligible`` is given, only rows that satisfy it can be neighbours.
+    must be finite. Neighbours come from the same table or, if it is given, from ``among``.
     """
     axes = [f"_x{place}" for place in range(len(features))]
     coordinates = {axis: as_column(name).cast("double") for axis, name in zip(axes, features, strict=True)}
-    rows = df.withColumns({**coordinates, "_eligible": F.lit(True) if eligible is None else eligible})
-
-    # One more than k throughout, because a row finds itself too.
-    firsts = top_rows_per_group(rows, axes, [F.desc_nulls_last("_eligible"), key], k + 1, "_rank")
-    members = F.collect_list(F.when(F.col("_eligible"), F.struct(key, *carry)))
-    sites = checkpoint(firsts.groupBy(*axes).agg(members.alias("_members")))
-    found = _sites_in_reach(sites, _search_radii(sites, axes, k + 1), axes)
+    rows = df.withColumns(coordinates)
+
+    # Within one table a row finds itself too.
+    wanted = k + (among is None)
+    firsts = top_rows_per_group(rows if among is None else among.withColumns(coordinates), axes, [key], wanted, "_rank")
+    entries = firsts.select(*axes, F.struct(key, *carry).alias("_member"), F.lit(among is None).alias("_asks"))
+    if among is not None:
+        entries = entries.unionByName(rows.select(*axes, F.lit(True).alias("_asks")), allowMissingColumns=True)
+    gathered = [F.collect_list("_member").alias("_members"), F.bool_or("_asks").alias("_asks")]
+    sites = checkpoint(entries.groupBy(*axes).agg(*gathered))
+    found = _sites_in_reach(sites, _search_radii(sites, axes, wanted), axes)
     candidates = found.select(*axes, "_squared", F.inline("_members"))
-    nearest = top_rows_per_group(candidates, axes, ["_squared", key], k + 1, "_rank")
+    nearest = top_rows_per_group(candidates, axes, ["_squared", key], wanted, "_rank")
     neighbour = F.struct(F.sqrt("_squared").alias("distance"), key, *carry).alias("neighbour")
     in_order = F.array_sort(F.collect_list(F.struct("_rank", neighbour)))["neighbour"]
 
     listed = join_lookup(rows, nearest.groupBy(*axes).agg(in_order.alias("neighbours")), axes)
-    others = F.slice(F.filter("neighbours", lambda other: other[key] != F.col(key)), 1, k)
-    return listed.withColumn("neighbours", others).drop(*axes, "_eligible")
+    if among is None:
+        others = F.filter("neighbours", lambda other: other[key] != F.col(key))
+        listed = listed.withColumn("neighbours", F.slice(others, 1, k))
+    return listed.drop(*axes)
 
 
 def neighbour_vote(label: str, value: object, by_distance: bool = False) -> Column:
@@ -79,53 +88,55 @@ def neighbour_vote(label: str, value: object, by_distance: bool = False) -> Colu
     return ratio(votes(F.filter("neighbours", lambda other: other[label] == value)), votes(F.col("neighbours")))
 
 
+def winning_class(label: str, by_distance: bool = False) -> Column:
+    """The ``class`` with the largest :func:`neighbour_vote`, the smallest on a tie, and that ``probability``."""
+
+    def vote(other: Column) -> Column:
+        share = neighbour_vote(label, other[label], by_distance)
+        return F.struct(other[label].alias("class"), share.alias("probability"))
+
+    votes = F.transform("neighbours", vote)
+    return F.array_min(F.filter(votes, lambda one: one["probability"] >= F.array_max(votes["probability"]) - _TIE))
+
+
 def _search_radii(sites: DataFrame, axes: Sequence[str], wanted: int) -> DataFrame:
-    """The sites that lack members of their own, with a ``_radius`` within which ``wanted`` are certain."""
+    """The sites that ask for more members than they have, with a ``_radius`` within which ``wanted`` are certain."""
     ranges = column_ranges(sites, axes)
-    lowest = ranges.lowest
     diameter = float(np.linalg.norm(ranges.highest - ranges.lowest)) or 1.0
-
-    def points_of(batch: pa.RecordBatch) -> np.ndarray:
-        return np.column_stack([batch[axis].to_numpy() for axis in axes])
-
-    def add_curve_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("_curve", _z_order((points_of(batch) - lowest) / diameter))
+    point = F.array(*axes)
+    on_curve = sites.select(
+        point.alias("point"), z_order(point, ranges).alias("curve"), F.size("_members").alias("size"), "_asks"
+    )
+    # Every task also knows a few sites from all over, in case its own stretch of the curve has no members.
+    landmarks = on_curve.where("size > 0").orderBy(F.xxhash64("point")).limit(max(_LANDMARKS, wanted)).toArrow()
 
     def add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points, sizes = np.empty((0, len(axes))), np.empty(0, dtype=int)
+        recent = landmarks[:0]
         for batch in batches:
-            points = np.vstack([points[-_COMPANIONS:], points_of(batch)])
-            sizes = np.concatenate([sizes[-_COMPANIONS:], batch["_size"].to_numpy()])
-            radii = np.minimum(_companion_radii(points, sizes, wanted)[-len(batch) :], diameter)
-            yield batch.select(axes).append_column("_radius", pa.array(radii * _ROUNDING_SLACK))
-
-    sized = sites.select(*axes, F.size("_members").alias("_size"))
-    on_curve = sized.mapInArrow(add_curve_position, f"{sized.schema.toDDL()}, _curve binary")
-    ordered = on_curve.repartitionByRange("_curve", *axes).sortWithinPartitions("_curve", *axes)
-    radii = ordered.mapInArrow(add_radius, ", ".join(f"{name} double" for name in [*axes, "_radius"]))
-    return checkpoint(radii.where(F.col("_radius") > 0))
-
+            stretch = pa.table(batch).cast(landmarks.schema)
+            recent = pa.concat_tables([recent[-_COMPANIONS:], stretch.filter(batch["size"].to_numpy() > 0)])
+            if asking := batch.filter(batch["_asks"]):
+                radii = np.minimum(_companion_radii(asking, pa.concat_tables([recent, landmarks]), wanted), diameter)
+                yield pa.record_batch({"point": asking["point"], "_radius": radii * _ROUNDING_SLACK})
 
-def _z_order(unit_points: np.ndarray) -> pa.Array:
-    """Positions on the Z-order curve of points in the unit cube: their coordinates' bits, interleaved."""
-    count, dimensions = unit_points.shape
-    digits = (unit_points * 2.0**63).astype(">u8").view(np.uint8).reshape(count, dimensions, 8)
-    interleaved = np.packbits(np.unpackbits(digits, axis=2).transpose(0, 2, 1).reshape(count, -1), axis=1)
-    keys = pa.Array.from_buffers(pa.binary(8 * dimensions), count, [None, pa.py_buffer(interleaved.tobytes())])
-    return keys.cast(pa.binary())
+    ordered = on_curve.repartitionByRange("curve", "point").sortWithinPartitions("curve", "point")
+    radii = ordered.mapInArrow(add_radius, "point array<double>, _radius double").where(F.col("_radius") > 0)
+    return checkpoint(radii.select(*[F.col("point")[place].alias(axis) for place, axis in enumerate(axes)], "_radius"))
 
 
-def _companion_radii(points: np.ndarray, sizes: np.ndarray, wanted: int) -> np.ndarray:
+def _companion_radii(asking: pa.RecordBatch, known: pa.Table, wanted: int) -> np.ndarray:
     """How far each site must reach among its companions to make up ``wanted`` members; infinite if it cannot."""
-    reach = max(_COMPANIONS, wanted)
-    gaps = np.full((2 * reach + 1, len(points)), np.inf)
-    gaps[0] = 0.0
-    for shift in range(1, min(reach + 1, len(points))):
-        apart = np.linalg.norm(points[shift:] - points[:-shift], axis=1)
-        gaps[shift, :-shift] = np.where(sizes[shift:] > 0, apart, np.inf)
-        gaps[-shift, shift:] = np.where(sizes[:-shift] > 0, apart, np.inf)
-    return np.sort(gaps, axis=0)[wanted - sizes, np.arange(len(points))]
+    if not known:
+        return np.full(len(asking), np.inf)
+    curve, distinct = np.unique(known["curve"].to_numpy().astype(bytes), return_index=True)
+    points, sizes = as_matrix(known["point"].combine_chunks())[distinct], known["size"].to_numpy()[distinct]
+    width = min(2 * max(_COMPANIONS, wanted), len(curve))
+    middles = np.searchsorted(curve, asking["curve"].to_numpy(zero_copy_only=False).astype(bytes))
+    companions = np.clip(middles - width // 2, 0, len(curve) - width)[:, None] + np.arange(width)
+    gaps = np.linalg.norm(points[companions] - as_matrix(asking["point"])[:, None], axis=2)
+    nearest = np.argsort(gaps, axis=1)[:, :wanted]
+    enough = sizes[np.take_along_axis(companions, nearest, axis=1)].cumsum(axis=1) >= wanted
+    return np.where(enough, np.take_along_axis(gaps, nearest, axis=1), np.inf).min(axis=1)
 
 
 def _sites_in_reach(sites: DataFrame, radii: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -139,7 +150,7 @@ def _sites_in_reach(sites: DataFrame, radii: DataFrame, axes: Sequence[str]) ->
         ends = [grid_index(F.col(axis) + side * F.col("_radius"), width) for side in (-1, 0, 1)]
         probes = probes.withColumn(cell, F.explode(F.array_distinct(F.array(*ends))))
 
-    found = sites.select(*axes, F.lit(0.0).alias("_squared"), "_members")
+    found = sites.where("_asks").select(*axes, F.lit(0.0).alias("_squared"), "_members")
     targets = sites.where(F.size("_members") > 0).withColumnsRenamed(dict(zip(axes, theirs, strict=True)))
     squared = squared_distance(axes, theirs)
     is_other = any_of(F.col(axis) != F.col(other) for axis, other in zip(axes, theirs, strict=True))

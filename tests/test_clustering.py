@@ -12,6 +12,7 @@ from tablewright.operators.clustering.kmeans import fit_kmeans
 from tablewright.operators.clustering.mixture import fit_gaussian_mixture
 from tablewright.operators.clustering.projection import principal_components
 from tablewright.operators.clustering.quality import cluster_agreement, silhouettes
+from tablewright.operators.clustering.spanning import minimum_spanning_tree, number_sites
 from tablewright.operators.clustering.summary import summarize_points
 from tablewright.operators.neighbours import nearest_neighbours, neighbour_vote
 from tablewright.runtime import small_table
@@ -72,6 +73,34 @@ def test_ward_on_cells_is_nearly_as_compact_as_on_points(spark, monkeypatch):
     assert compactness() <= 1.2 * exact
 
 
+def test_single_linkage_separates_three_large_sheets(spark):
+    points = spark.range(30_000).selectExpr("id % 100 AS x", "id DIV 100 % 100 AS y", "2 * (id DIV 10000) AS z")
+    labelled, merges = hierarchy.cluster_hierarchical(points, ["x", "y", "z"], {"sheet": 3}, "single")
+    assert [row["count"] for row in labelled.groupBy("sheet", "z").count().collect()] == [10_000] * 3
+    assert [(merge.distance, merge.size) for merge in merges.tail(3)] == [(1, 10_000), (2, 20_000), (2, 30_000)]
+
+
+def test_spanning_tree_equals_prims(spark):
+    chance = np.random.default_rng(2)
+    points = np.unique(np.vstack([chance.standard_cauchy((200, 2)), chance.integers(0, 9, (60, 2))]), axis=0)
+    apart, lengths, joined = brute.distances(points, points), [], [0]
+    while len(joined) < len(points):
+        apart[:, joined] = np.inf
+        lengths.append(apart[joined].min())
+        joined.append(apart[joined].min(axis=0).argmin())
+    sites = number_sites(plane(spark, points).select(F.array(*PLANE).alias("point")), 2)
+    assert sorted(local(minimum_spanning_tree(sites, 2, block_rows=6)).distance) == pytest.approx(sorted(lengths))
+
+
+def test_a_grid_that_is_too_coarse_is_refined_or_refused(spark, monkeypatch):
+    rows = plane(spark, np.random.default_rng(8).uniform(size=(2000, 2)))
+    monkeypatch.setattr(hierarchy, "HIERARCHY_CELLS", 40)
+    assert hierarchy.cluster_hierarchical(rows, PLANE, {"cluster": 6})[1].count() > 55
+    monkeypatch.setattr(hierarchy, "MOST_CELLS", 40)
+    with pytest.raises(ValueError, match="do not meet the allowed error"):
+        hierarchy.cluster_hierarchical(rows, PLANE, {"cluster": 6})
+
+
 def test_spectral_clusters_follow_shapes_that_kmeans_would_cut(spark):
     angles = np.linspace(0, 2 * np.pi, 1500, endpoint=False)
     circle = np.column_stack([np.cos(angles), np.sin(angles)])
@@ -84,6 +113,7 @@ def test_components_of_long_paths_and_a_large_star(spark, as_if_large):
     paths = [*zip(names[:199], names[1:200], strict=True), *zip(names[200:299], names[201:300], strict=True)]
     edges = small_table(spark, [*paths, *[(names[300], leaf) for leaf in names[300:]]], "a int, b int")
     expected = [(node, min(part)) for part in (names[:200], names[200:300], names[300:]) for node in part]
+    assert_rows(connected_components(edges, edges_per_task=60), expected)
     assert_rows(connected_components(edges), expected)
 
 
@@ -110,7 +140,7 @@ def test_neighbours_across_scales_ties_and_copies(spark, as_if_large):
 def test_unlabelled_rows_are_classified_by_labelled_ones(spark):
     rows = plane(spark, [[0, 0], [1, 0], [4, 0], [9, 0], [3, 0], [3, 0]])
     labelled = rows.withColumn("kind", F.get(F.lit(["a", "a", "b", "b"]), "id"))
-    found = nearest_neighbours(labelled, "id", PLANE, 3, ["kind"], eligible=F.col("kind").isNotNull())
+    found = nearest_neighbours(labelled, "id", PLANE, 3, ["kind"], among=labelled.dropna())
     votes = found.where("kind is null").select(
         neighbour_vote("kind", "b"), neighbour_vote("kind", "b", by_distance=True)
     )
@@ -147,6 +177,17 @@ def test_silhouette_stays_accurate_when_a_group_crowds_onto_one_point(spark, mon
     assert_rows(silhouettes(rows, PLANE, ["g"])["g"], expected, tolerance=0.005)
 
 
+def test_silhouette_holds_its_error_with_eight_features(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SILHOUETTE_CELLS", 64)
+    chance, names = np.random.default_rng(14), [f"x{axis}" for axis in range(8)]
+    groups = chance.integers(3, size=2500)
+    points = chance.exponential(size=(2500, 8)) ** 2 * (1 + groups[:, None])
+    rows = small_table(spark, np.column_stack([points, groups]).tolist(), " double, ".join([*names, "g double"]))
+    exact = brute.silhouette_of_each(points, groups)
+    expected = [(group, (groups == group).sum(), exact[groups == group].mean()) for group in range(3)]
+    assert_rows(silhouettes(rows, names, ["g"])["g"], expected, tolerance=0.02)
+
+
 def test_agreement_of_a_grouping_that_splits_one_class(spark):
     rows = small_table(spark, zip("aabb", [0, 0, 1, 2], strict=True), "truth string, cluster int")
     assert_rows(cluster_agreement(rows, "truth", "cluster"), [(4, 1.0, 2 / 3, 0.8, 5 / 6)])
