@@ -16,6 +16,7 @@ from tablewright.plans.campaign.response import (
 )
 from tablewright.plans.campaign.tuning import (
     deposit_adaptive_search,
+    deposit_continuous_search,
     deposit_grid_search,
     deposit_random_search,
     search_parameter_importance,
@@ -32,6 +33,7 @@ __all__ = [
     "campaign_rule_report",
     "campaign_stratified_folds",
     "deposit_adaptive_search",
+    "deposit_continuous_search",
     "deposit_grid_search",
     "deposit_model",
     "deposit_random_search",

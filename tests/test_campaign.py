@@ -153,3 +153,25 @@ def test_depth_matters_most_for_a_deposit_tree(fitted):
     importances = found.loc["importance"].set_index("parameter").importance
     assert importances.idxmax() == "max_depth" and 0 < importances.sum() <= 1 + 1e-9
     assert set(found.loc["surface"].parameter) == {"max_depth"} and found.loc["surface"].n_trials.sum() == 24
+
+
+@fits(campaign.deposit_continuous_search)
+def test_continuous_search(spark, fitted):
+    result, out_dir = fitted
+    found = local(result, "trial", "fold")
+    trials = found.groupby("trial").first()
+    assert len(found) == 100 and trials.c.nunique() == 20 and (trials.c > 0).all()
+    assert np.allclose(found.valid_f1.groupby("trial").mean(), trials.mean_f1)
+    assert trials.index[trials.is_best].tolist() == [trials.mean_f1.idxmax()] and trials.test_accuracy.max() > 0.68
+    assert (found.test_f1.notna() == found.is_best).all()
+    assert spark.read.parquet(f"{out_dir}/trials/*/trials").count() == 20
+
+
+@pytest.mark.slow
+def test_encoding_of_more_levels_than_one_table_can_hold(spark, tmp_path):
+    contacts = [{"contact_id": n, "job": f"{n:05d}", "deposit": "yes"} for n in range(10_050)]
+    found = campaign.campaign_encoding(spark, write_table(tmp_path, "bank_contacts", contacts), f"{tmp_path}/out")
+    expected = [(n, f"job_{n:05d}" if n else "", 10_049) for n in range(10_050)]
+    assert_rows(found.select("contact_id", "indicators", "n_indicators"), expected)
+    last = spark.read.parquet(f"{tmp_path}/out/encoded_10")
+    assert len(last.columns) == 50 and last.where("job_10049 = 1").select("contact_id").collect() == [(10_049,)]
