@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.learning.estimators import tree_regressor
 from tablewright.operators.learning.examples import LABEL, training_part
-from tablewright.runtime import new_folder, small_table
+from tablewright.operators.ranking import with_position
+from tablewright.runtime import checkpoint, new_folder
 from tablewright.shortage import require_rows
 
 
@@ -26,31 +27,33 @@ def tree_depth_curve(rows: DataFrame, depths: Sequence[int]) -> DataFrame:
     # The saved model is the only public view of what the inner nodes predict.
     folder = new_folder(spark, "deepest-tree")
     tree.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("id", "prediction", "leftChild", "rightChild")
-    paths = _paths_to_leaves({node.id: node for node in nodes.collect()})
-    cut_short = [(leaf, [path[min(depth, len(path) - 1)] for depth in depths]) for leaf, path in enumerate(paths)]
 
     leaves = (
         tree.transform(rows)
-        .groupBy("split", F.col("leaf").cast("int").alias("leaf"))
+        .groupBy("split", F.col("leaf").cast("long").alias("leaf"))
         .agg(F.count("*").alias("n"), F.avg(LABEL).alias("mean"), F.var_pop(LABEL).alias("variance"))
     )
-    scored = join_lookup(leaves, small_table(spark, cut_short, "leaf int, predicted array<double>"), ["leaf"])
-    by_depth = F.inline(F.arrays_zip(F.lit(list(depths)).alias("max_depth"), "predicted"))
-    squares = F.col("n") * (F.col("variance") + (F.col("mean") - F.col("predicted")) ** 2)
+    predicted = F.get("path", F.least("max_depth", F.size("path") - 1))
+    squares = F.col("n") * (F.col("variance") + (F.col("mean") - predicted) ** 2)
     return (
-        scored.select("split", "n", "mean", "variance", by_depth)
+        join_lookup(leaves, _paths_to_leaves(spark.read.parquet(f"{folder}/data"), tree.depth), ["leaf"])
+        .withColumn("max_depth", F.explode(F.lit(list(depths))))
         .groupBy("max_depth", "split")
         .agg(F.sqrt(F.sum(squares) / F.sum("n")).alias("rmse"))
     )
 
 
-def _paths_to_leaves(nodes: Mapping[int, Row], node_id: int = 0, above: tuple = ()) -> Iterator[tuple[float, ...]]:
-    """The predictions from the root down to each leaf, left to right, as MLlib numbers the leaves."""
-    _, prediction, left, right = nodes[node_id]
-    path = (*above, prediction)
-    if left < 0:
-        yield path
-    else:
-        yield from _paths_to_leaves(nodes, left, path)
-        yield from _paths_to_leaves(nodes, right, path)
+def _paths_to_leaves(nodes: DataFrame, depth: int) -> DataFrame:
+    """Each ``leaf``, numbered from the left as MLlib does, with the ``path`` of predictions from the root down.
+
+    A path starts as the node alone, and doubles in every step by taking on that of the node ``above`` it.
+    """
+    parents = nodes.where("leftChild >= 0").select("id", F.explode(F.array("leftChild", "rightChild")))
+    own = nodes.select("id", (F.col("leftChild") < 0).alias("is_leaf"), F.array("prediction").alias("path"))
+    paths = own.join(parents.toDF("above", "id"), "id", "left")
+    for _ in range(depth.bit_length()):
+        paths = checkpoint(paths)
+        joined = paths.join(paths.select("id", "above", "path").toDF("above", "higher", "start"), "above", "left")
+        longer = F.coalesce(F.concat("start", "path"), "path")
+        paths = joined.select("id", "is_leaf", longer.alias("path"), F.col("higher").alias("above"))
+    return with_position(paths.where("is_leaf"), ["id"]).select((F.col("position") - 1).alias("leaf"), "path")

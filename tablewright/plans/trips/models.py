@@ -6,7 +6,7 @@ drop-off time is never a feature, and a missing feature is filled rather than co
 
 from __future__ import annotations
 
-import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import holds
-from tablewright.functions.numbers import all_finite, clamp
+from tablewright.functions.numbers import all_finite
 from tablewright.operators.cleaning import fill_values
 from tablewright.operators.clustering.kmeans import NearestCentre, fit_kmeans
 from tablewright.operators.learning.depth_curve import tree_depth_curve
@@ -36,7 +36,6 @@ from tablewright.operators.metrics import median_absolute_error
 from tablewright.operators.splits import random_holdout
 from tablewright.plans.trips.features import (
     COORDINATES,
-    LONGEST_TRIP_SECONDS,
     ROUTE_MEASURES,
     WEATHER_MEASURES,
     has_possible_duration,
@@ -114,7 +113,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None
         "linear": Ridge(alpha=0.0),
         "polynomial_ridge": Ridge(alpha=1.0, degree=2),
         "tree": tree_regressor(max_depth=12),
-        "forest": forest_regressor(200, max_depth=12, min_leaf=10),
+        "forest": forest_regressor(200, max_depth=12),
         "boosting": duration_boosting(),
     }
     results = compare(candidates, training_part(rows), held_out_part(rows), regressor_measures(), on_train=True)
@@ -215,8 +214,8 @@ def trip_gradient_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seconds() -> Column:
-    """A prediction as seconds, kept within the possible durations."""
-    return F.expm1(clamp(F.col("prediction"), 0.0, math.log1p(LONGEST_TRIP_SECONDS)))
+    """A prediction as seconds. One too large for a double gives the largest that is finite."""
+    return F.least(F.expm1("prediction"), F.lit(sys.float_info.max))
 
 
 def _with_model_inputs(routed: DataFrame, data_dir: str) -> DataFrame:
