@@ -33,6 +33,7 @@ from tablewright.plans.shoppers.spending import (
     shopper_spend_model,
     shopper_stacked_regression,
 )
+from tablewright.plans.shoppers.tuning import shopper_preparation_search, shopper_ridge_penalty_curve
 
 __all__ = [
     "shopper_adaboost",
@@ -48,9 +49,11 @@ __all__ = [
     "shopper_minority_oversampling",
     "shopper_nearest_neighbours",
     "shopper_numeric_profile",
+    "shopper_preparation_search",
     "shopper_principal_components",
     "shopper_response_threshold",
     "shopper_ridge_leave_one_out",
+    "shopper_ridge_penalty_curve",
     "shopper_segments",
     "shopper_silhouette",
     "shopper_spectral_clusters",

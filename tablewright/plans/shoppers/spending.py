@@ -51,12 +51,8 @@ STACKED_SCHEMA = """
     predicted double"""
 
 
-@empty_if_too_few_rows("shopper_id bigint, spent bigint, split string, predicted_spent double")
-def shopper_spend_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict total spending with polynomial ridge regression on its logarithm, after trimming outliers.
-
-    Writes ``predictions``, the ``metrics`` of this and of a plain linear model, and the ``residuals``.
-    """
+def spend_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete customers without outliers, split at random and with features scaled on the training part."""
     numeric = ["income", "kidhome", "teenhome", "num_store_purchases"]
     shoppers = read_shoppers(spark, data_dir).select("shopper_id", *numeric, "education", total_spent().alias("spent"))
     usable = shoppers.dropna().where((F.col("spent") > 0) & (finite("income") >= 0))
@@ -66,8 +62,22 @@ def shopper_spend_model(spark: SparkSession, data_dir: str, out_dir: str | None
     examples = trimmed.withColumns({LABEL: F.col("spent").cast("double"), "split": random_holdout("shopper_id", 0.2)})
     examples = lay_out(examples, ["shopper_id"])
     preparation = fit_preparation(training_part(examples), numeric, ["education"], "minmax", fill="zero")
-    rows = preparation.transform(examples).select("shopper_id", "spent", "split", FEATURES, LABEL)
+    return preparation.transform(examples).select("shopper_id", "spent", "split", FEATURES, LABEL)
+
+
+def wine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who have all features of the wine models, with their wine spending as label."""
+    complete = read_shoppers(spark, data_dir).where(all_finite([*WINE_FEATURES, WINE]))
+    return complete.withColumn(LABEL, F.col(WINE).cast("double"))
+
 
+@empty_if_too_few_rows("shopper_id bigint, spent bigint, split string, predicted_spent double")
+def shopper_spend_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict total spending with polynomial ridge regression on its logarithm, after trimming outliers.
+
+    Writes ``predictions``, the ``metrics`` of this and of a plain linear model, and the ``residuals``.
+    """
+    rows = spend_examples(spark, data_dir)
     candidates = {"polynomial_ridge": LogTarget(Ridge(alpha=0.01, degree=2)), "linear": Ridge(alpha=0.0)}
     models = in_parallel(spark, lambda estimator: estimator.fit(training_part(rows)), candidates.values())
     for name, model in zip(candidates, models, strict=True):
@@ -85,7 +95,7 @@ def shopper_spend_model(spark: SparkSession, data_dir: str, out_dir: str | None
 @empty_if_too_few_rows(LINEAR_SCHEMA)
 def shopper_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and the fit of a least-squares model of wine spending, in the features' own units."""
-    rows = _wine_rows(spark, data_dir)
+    rows = wine_rows(spark, data_dir)
     fit = solve_linear(moments_of(rows, [*WINE_FEATURES, WINE]))
     errors = regression_metrics(rows, WINE, fit.predict(WINE_FEATURES)).select("n", "r2", "mae").first()
     return small_table(spark, [(*term, *errors) for term in fit.terms(WINE_FEATURES)], LINEAR_SCHEMA)
@@ -94,7 +104,7 @@ def shopper_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_if_too_few_rows(ELIMINATION_SCHEMA)
 def shopper_feature_elimination(spark: SparkSession, data_dir: str, *, keep: int = 3) -> DataFrame:
     """Choose the features of the wine model by refitting and dropping the weakest in turn."""
-    moments = moments_of(_wine_rows(spark, data_dir), [*WINE_FEATURES, WINE])
+    moments = moments_of(wine_rows(spark, data_dir), [*WINE_FEATURES, WINE])
     outcomes = zip(WINE_FEATURES, eliminate_features(moments, keep), strict=True)
     rows = [(feature, step, step is None, weight, moments.n) for feature, (step, weight) in outcomes]
     return small_table(spark, rows, ELIMINATION_SCHEMA)
@@ -108,7 +118,7 @@ def shopper_ridge_leave_one_out(
 
     Writes the best fit's ``coefficients``, on features scaled to 0..1.
     """
-    rows = _wine_rows(spark, data_dir)
+    rows = wine_rows(spark, data_dir)
     columns = [*_unit_scaled(rows).values(), WINE]
     moments = moments_of(rows, columns)
     trials = ridge_leave_one_out(rows, columns, moments, sorted(map(float, alphas)))
@@ -122,7 +132,7 @@ def shopper_ridge_leave_one_out(
 @empty_if_too_few_rows(LASSO_SCHEMA)
 def shopper_lasso_fit(spark: SparkSession, data_dir: str, *, alpha: float = 1.0) -> DataFrame:
     """A sparse model of wine spending: lasso over the scaled features, their squares and their products."""
-    shoppers = _wine_rows(spark, data_dir)
+    shoppers = wine_rows(spark, data_dir)
     terms = polynomial_terms(_unit_scaled(shoppers))
     rows = Preparation.plain(list(terms)).transform(shoppers.select(*named(terms), LABEL))
     rows = checkpoint(rows.select(FEATURES, LABEL))
@@ -154,18 +164,13 @@ def shopper_stacked_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("shopper_id", WINE, "split", "fold", *bases, _within_training_range(rows))
 
 
-def _wine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    complete = read_shoppers(spark, data_dir).where(all_finite([*WINE_FEATURES, WINE]))
-    return complete.withColumn(LABEL, F.col(WINE).cast("double"))
-
-
 def _unit_scaled(rows: DataFrame) -> dict[str, Column]:
     preparation = fit_preparation(rows, WINE_FEATURES, scaling="minmax", fill="zero")
     return {feature.name: feature.value() for feature in preparation.features()}
 
 
 def _wine_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = Preparation.plain(WINE_FEATURES).transform(_wine_rows(spark, data_dir))
+    prepared = Preparation.plain(WINE_FEATURES).transform(wine_rows(spark, data_dir))
     split = random_holdout("shopper_id", TEST_SHARE)
     parts = {"split": split, "fold": F.when(split == "train", random_fold("shopper_id"))}
     return lay_out(prepared.select("shopper_id", WINE, FEATURES, LABEL, *named(parts)), ["shopper_id"])

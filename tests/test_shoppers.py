@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from tablewright.plans import shoppers
 from tablewright.plans.shoppers.profile import ACTIVITY, AMOUNTS
@@ -303,3 +304,26 @@ def test_all_methods_agree_on_well_separated_customers(spark, tmp_path):
     )
     methods = ["kmeans", "gaussian_mixture", "ward", "spectral"]
     assert_rows(found, [(method, 3, 40, 80, silhouette, 1.0, 1.0) for method in methods])
+
+
+@fits(shoppers.shopper_ridge_penalty_curve)
+def test_each_fit_on_the_penalty_curve_is_the_best_under_its_own_penalty(sample_dir, fitted):
+    found = local(fitted[0], "alpha_number")
+    assert np.allclose(found.alpha, np.linspace(0.01, 10, 20))
+    objectives = found.train_sse.to_numpy() + np.outer(found.alpha, found.squared_weights)
+    assert objectives.argmin(axis=1).tolist() == list(range(20))
+    assert found.index[found.is_best].tolist() == [found.test_mae.idxmin()]
+    assert found.test_mae.min() < 0.35 * frame_of(sample_dir, "shoppers").filter(like="mnt_").sum(axis=1).mean()
+
+
+@fits(shoppers.shopper_preparation_search)
+def test_preparation_is_tuned_and_learned_anew_in_every_fold(spark, sample_dir, fitted):
+    found = local(fitted[0], "centred", "n_trees", "fold")
+    assert len(found) == 30 and found.income_scale.round(3).nunique() == 5
+    assert (found.loc[False].income_centre == 0).all() and (found.loc[True].income_centre > 0).all()
+    assert np.allclose(found.n_fit, 0.6 * found.n_rows, atol=2)
+    means = found.valid_r2.groupby(["centred", "n_trees"]).mean()
+    assert found.is_best.sum() == 5 and found[found.is_best].valid_r2.mean() == pytest.approx(means.max())
+    assert (found.test_r2.notna() == found.is_best).all() and found.test_r2.max() > 0.55
+    scored = PipelineModel.load(f"{fitted[1]}/model").transform(spark.read.parquet(f"{sample_dir}/shoppers.parquet"))
+    assert scored.corr("prediction", "mnt_wines") > 0.7
