@@ -1,7 +1,8 @@
 """Word-list sentiment of whole texts, after Hutto and Gilbert (2014).
 
 It covers their valences, intensifiers, negation and normalisation, but not their rules on capitals,
-punctuation and idioms. Scoring is row by row in the JVM, so it needs no shuffle.
+punctuation and idioms. A short word list is applied row by row, without a shuffle; a table of
+words of any size is joined.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnLike, any_of, as_column
-from tablewright.functions.numbers import or_zero, ratio
+from tablewright.functions.columns import ColumnLike, any_of, as_column, named
+from tablewright.functions.numbers import finite, or_zero, ratio
+from tablewright.operators.joins import join_lookup
 
 SCORES = ("neg", "neu", "pos", "compound")
 
@@ -24,14 +26,17 @@ NEGATION_FACTOR = -0.74
 NEGATION_REACH = 3
 NORMALISATION = 15
 
+INTENSIFIERS = ("very", "really")
+NEGATIONS = ("not", "never", "no")
+
 
 @dataclass(frozen=True)
 class Lexicon:
     """Lower-case words: those that carry feeling, with their valence, and those that alter them."""
 
     valences: Mapping[str, float]
-    intensifiers: Sequence[str] = ("very", "really")
-    negations: Sequence[str] = ("not", "never", "no")
+    intensifiers: Sequence[str] = INTENSIFIERS
+    negations: Sequence[str] = NEGATIONS
 
     def valence(self, token: Column) -> Column:
         """A token's valence, by one set lookup per distinct valence; null if it is not listed."""
@@ -42,24 +47,24 @@ class Lexicon:
         return F.coalesce(*choices, F.lit(None).cast("double"))
 
 
+def letter_tokens(text: ColumnLike) -> Column:
+    """The maximal runs of letters in a text, in lower case; none for null."""
+    runs = F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(r"\p{L}+"), 0)
+    return F.transform(runs, lambda run: F.lower(run))
+
+
 def with_sentiment(df: DataFrame, text: ColumnLike, lexicon: Lexicon, prefix: str = "") -> DataFrame:
     """Add the shares ``neg``, ``neu`` and ``pos`` of a text and its ``compound`` score from -1 to 1.
 
     All four are 0 for a text without letters.
     """
-    runs = F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(r"\p{L}+"), 0)
     tokens, valences = F.col("_tokens"), F.col("_valences")
 
     def listed_place(token: Column, place: Column) -> Column:
         return F.when(token.isin([word for word, valence in lexicon.valences.items() if valence]), place)
 
     def valence_at(place: Column) -> Column:
-        plain = lexicon.valence(F.get(tokens, place))
-        intensified = F.get(tokens, place - 1).isin(list(lexicon.intensifiers))
-        earlier = (F.get(tokens, place - back) for back in range(1, NEGATION_REACH + 1))
-        negated = any_of(token.isin(list(lexicon.negations)) for token in earlier)
-        strength = plain + F.when(intensified, F.signum(plain) * INTENSIFIER_STEP).otherwise(0.0)
-        return strength * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
+        return _altered(lexicon.valence(F.get(tokens, place)), _context(tokens, place, lexicon))
 
     def weight(sign: int) -> Column:
         return F.aggregate(valences, F.lit(0.0), lambda total, v: total + or_zero(F.when(v * sign > 0, 1 + F.abs(v))))
@@ -70,14 +75,56 @@ def with_sentiment(df: DataFrame, text: ColumnLike, lexicon: Lexicon, prefix: st
         "_pos": weight(1),
         "_sum": F.aggregate(valences, F.lit(0.0), lambda total, valence: total + valence),
     }
-    whole = F.col("_neg") + F.col("_neu") + F.col("_pos")
-    total = F.col("_sum")
-    scores = {f"{prefix}{name}": or_zero(ratio(f"_{name}", whole)) for name in ("neg", "neu", "pos")}
-    scores[f"{prefix}compound"] = F.round(total / F.sqrt(total * total + NORMALISATION), 4)
     return (
-        df.withColumn("_tokens", F.transform(runs, lambda run: F.lower(run)))
+        df.withColumn("_tokens", letter_tokens(text))
         .withColumn("_valences", F.transform(F.array_compact(F.transform(tokens, listed_place)), valence_at))
         .withColumns(sums)
-        .withColumns(scores)
+        .withColumns({prefix + name: score for name, score in _scores(*map(F.col, sums)).items()})
         .drop("_tokens", "_valences", *sums)
     )
+
+
+def sentiment_by_table(
+    df: DataFrame,
+    keys: Sequence[str],
+    text: ColumnLike,
+    lexicon: DataFrame,
+    intensifiers: Sequence[str] = INTENSIFIERS,
+    negations: Sequence[str] = NEGATIONS,
+) -> DataFrame:
+    """The unique ``keys`` of each text, its ``n_matched`` listed tokens and the scores of :func:`with_sentiment`.
+
+    ``lexicon`` is a table of ``word`` and ``valence``. Its case does not matter, a word listed twice has
+    the mean of its valences, and one without a finite valence is not listed.
+    """
+    modifiers, tokens, valence = Lexicon({}, intensifiers, negations), F.col("_tokens"), F.col("_valence")
+    in_context = F.transform(tokens, lambda word, place: _context(tokens, place, modifiers).withField("word", word))
+    words = df.withColumn("_tokens", letter_tokens(text)).select(*keys, F.explode_outer(in_context).alias("_token"))
+    listed = lexicon.groupBy(F.lower("word").alias("_word")).agg(F.avg(finite("valence")).alias("_valence"))
+    matched = join_lookup(words.withColumn("_word", F.col("_token.word")), listed, ["_word"])
+
+    def weight(sign: int) -> Column:
+        felt = F.when(F.col("_word").isNotNull(), or_zero(valence))
+        return or_zero(F.sum(F.when(F.signum(felt) == sign, 1 + F.abs(felt))))
+
+    scores = _scores(weight(-1), weight(0), weight(1), or_zero(F.sum(valence)))
+    altered = matched.withColumn("_valence", _altered(valence, F.col("_token")))
+    return altered.groupBy(*keys).agg(F.count(valence).alias("n_matched"), *named(scores))
+
+
+def _context(tokens: Column, place: Column, lexicon: Lexicon) -> Column:
+    """Whether the token at a place is ``intensified`` and ``negated`` by those before it."""
+    earlier = [F.get(tokens, place - back) for back in range(1, NEGATION_REACH + 1)]
+    negated = any_of(token.isin(list(lexicon.negations)) for token in earlier)
+    return F.struct(earlier[0].isin(list(lexicon.intensifiers)).alias("intensified"), negated.alias("negated"))
+
+
+def _altered(valence: Column, context: Column) -> Column:
+    strength = valence + F.when(context["intensified"], F.signum(valence) * INTENSIFIER_STEP).otherwise(0.0)
+    return strength * F.when(context["negated"], NEGATION_FACTOR).otherwise(1.0)
+
+
+def _scores(negative: Column, neutral: Column, positive: Column, total: Column) -> dict[str, Column]:
+    """The scores from the weights of the three kinds of tokens and the sum of their valences."""
+    shares = [or_zero(ratio(weight, negative + neutral + positive)) for weight in (negative, neutral, positive)]
+    return dict(zip(SCORES, [*shares, F.round(total / F.sqrt(total * total + NORMALISATION), 4)], strict=True))

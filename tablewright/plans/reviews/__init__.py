@@ -5,8 +5,9 @@ from tablewright.plans.reviews.features import (
     review_features,
     review_sentiment,
     review_tag_counts,
+    score_reviews_by_lexicon,
 )
-from tablewright.plans.reviews.models import review_score_model, suspicious_hotels
+from tablewright.plans.reviews.models import review_score_model, suspicious_hotels, unlabelled_review_classes
 from tablewright.plans.reviews.profile import (
     hotel_score_normality,
     review_column_profile,
@@ -30,5 +31,7 @@ __all__ = [
     "review_seeded_shuffle",
     "review_sentiment",
     "review_tag_counts",
+    "score_reviews_by_lexicon",
     "suspicious_hotels",
+    "unlabelled_review_classes",
 ]

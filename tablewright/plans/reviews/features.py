@@ -14,7 +14,7 @@ from tablewright.functions.text import nullify, parse_address, parse_leading_int
 from tablewright.operators.encoding import collapse_rare, frequent_levels
 from tablewright.operators.profiling import value_counts
 from tablewright.operators.scaling import METHODS, Scale, learn_scaling, scales_in
-from tablewright.operators.sentiment import SCORES, Lexicon, with_sentiment
+from tablewright.operators.sentiment import SCORES, Lexicon, sentiment_by_table, with_sentiment
 from tablewright.runtime import spread
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import read_table
@@ -92,13 +92,22 @@ def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two rows per ``review_id``: the ``text`` of each ``side``."""
+    sides = [F.col(f"{side}_review").alias(side) for side in SIDES]
+    reviews = spread(read_reviews(spark, data_dir).select("review_id", *sides), "review_id")
+    return reviews.unpivot("review_id", list(SIDES), "side", "text")
+
+
 def review_sentiment(spark: SparkSession, data_dir: str, *, valences: Mapping[str, float] = VALENCES) -> DataFrame:
     """The sentiment of the negative and of the positive text of every review, by a word list."""
-    reviews = read_reviews(spark, data_dir).select(
-        "review_id", *[F.col(f"{side}_review").alias(side) for side in SIDES]
-    )
-    texts = spread(reviews, "review_id").unpivot("review_id", list(SIDES), "side", "text")
-    return with_sentiment(texts, "text", Lexicon(valences)).select("review_id", "side", *SCORES)
+    return with_sentiment(review_texts(spark, data_dir), "text", Lexicon(valences)).select("review_id", "side", *SCORES)
+
+
+def score_reviews_by_lexicon(spark: SparkSession, data_dir: str, *, lexicon_dir: str) -> DataFrame:
+    """The sentiment of both texts of every review, by a Parquet table of ``word`` and ``valence`` of any size."""
+    lexicon = spark.read.parquet(lexicon_dir)
+    return sentiment_by_table(review_texts(spark, data_dir), ["review_id", "side"], "text", lexicon)
 
 
 def review_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import holds
 from tablewright.functions.numbers import clamp, finite
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.learning.estimators import feature_importances, forest_regressor
 from tablewright.operators.learning.examples import FEATURES, LABEL, lay_out, training_part
 from tablewright.operators.learning.preparation import Preparation, fit_preparation
 from tablewright.operators.learning.validation import measure, predict_out_of_fold, regressor_measures
+from tablewright.operators.neighbours import nearest_neighbours, winning_class
 from tablewright.operators.ranking import with_position
 from tablewright.operators.sentiment import SCORES, Lexicon, with_sentiment
 from tablewright.operators.splits import FOLDS, assign_folds, random_holdout
@@ -37,6 +39,9 @@ DATE_FEATURES = ["days_since", "review_year", "review_month", "review_day_of_mon
 SENTIMENT_FEATURES = [f"{side}_{score}" for score in reversed(SCORES) for side in SIDES]
 NUMERIC_FEATURES = [*SITE_FIGURES, *SENTIMENT_FEATURES, *DATE_FEATURES, "local_reviewer"]
 HOTEL = ["hotel_name", "hotel_address"]
+LIKENESS_COUNTS = ["negative_word_count", "positive_word_count", "reviewer_review_count"]
+
+FOREST_DEPTH = 8
 
 
 def review_examples(reviews: DataFrame, valences: Mapping[str, float]) -> DataFrame:
@@ -55,10 +60,13 @@ def review_score_model(
     out_dir: str | None = None,
     *,
     valences: Mapping[str, float] = VALENCES,
-    forest_depth: int = 8,
+    forest_depth: int = FOREST_DEPTH,
+    min_leaf: int = 1,
 ) -> DataFrame:
     """Predict every review's score with a forest fitted on four fifths of the labelled reviews.
 
+    Its 100 trees have ``forest_depth`` levels, with at least ``min_leaf`` reviews per leaf.
+
     Writes ``predictions``, the ``validation`` errors beside those of a forest on the site's figures
     alone, the top ``importances``, and the unlabelled reviews' predictions as header CSV in ``submission``.
     """
@@ -77,7 +85,7 @@ def review_score_model(
         numeric, categorical, collinear_above = recipes[name]
         preparation = fit_preparation(train, numeric, categorical, "robust", collinear_above=collinear_above)
         rows = lay_out(preparation.transform(train).select("review_id", FEATURES, LABEL), ["review_id"])
-        forest = forest_regressor(100, forest_depth, min_leaf=3).fit(rows)
+        forest = forest_regressor(100, forest_depth, min_leaf).fit(rows)
         errors = measure(forest, preparation.transform(valid), regressor_measures())
         return preparation, forest, (name, errors.n, errors.mae, errors.mape)
 
@@ -94,16 +102,24 @@ def review_score_model(
 
 
 def suspicious_hotels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, valences: Mapping[str, float] = VALENCES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    valences: Mapping[str, float] = VALENCES,
+    n_trees: int = 100,
+    forest_depth: int = FOREST_DEPTH,
+    min_leaf: int = 1,
 ) -> DataFrame:
     """Rank hotels by how far their scores lie from what their reviews predict, to find inflated ratings.
 
-    Folds are drawn by hotel, so the forest that judges a hotel has seen none of its scores. Writes ``hotels``.
+    Folds are drawn by hotel, so the forest that judges a hotel has seen none of its scores. It has
+    ``n_trees`` of ``forest_depth`` levels, with at least ``min_leaf`` reviews per leaf. Writes ``hotels``.
     """
     labelled = review_examples(read_reviews(spark, data_dir).where(is_labelled()), valences)
     examples = checkpoint(labelled.withColumn("hotel", F.struct(*HOTEL)))
     hotels = (
-        _predicted_from_other_hotels(examples)
+        _predicted_from_other_hotels(examples, forest_regressor(n_trees, forest_depth, min_leaf))
         .groupBy(*HOTEL)
         .agg(
             F.count("*").alias("n_reviews"),
@@ -118,7 +134,27 @@ def suspicious_hotels(
     return Outputs.of(spark, out_dir, "suspicious_hotels").write("hotels", ranked)
 
 
-def _predicted_from_other_hotels(examples: DataFrame) -> DataFrame:
+def unlabelled_review_classes(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+    """Give every review that awaits a score the whole score of the ``k`` most alike scored reviews, by vote.
+
+    Reviews are alike by the lengths of their texts and the experience of their authors. One vote is
+    plain and one weighs by nearness. With fewer than ``k`` scored reviews there are no rows.
+    """
+    reviews = read_reviews(spark, data_dir).fillna(0, LIKENESS_COUNTS)
+    score = F.col("reviewer_score")
+    scored = reviews.where(is_labelled()).withColumn("score_class", score - score % 1)
+    waiting = reviews.where(~holds(is_labelled())).select("review_id", *LIKENESS_COUNTS)
+    found = nearest_neighbours(waiting, "review_id", LIKENESS_COUNTS, k, ["score_class"], among=scored)
+    votes = {"uniform": winning_class("score_class"), "weighted": winning_class("score_class", by_distance=True)}
+    return found.where(F.size("neighbours") == k).select(
+        "review_id",
+        F.get("neighbours", 0)["review_id"].alias("nearest_id"),
+        F.get("neighbours", 2)["distance"].alias("third_distance"),
+        *[vote[part].alias(f"{name}_{part}") for name, vote in votes.items() for part in ("class", "probability")],
+    )
+
+
+def _predicted_from_other_hotels(examples: DataFrame, forest: Estimator) -> DataFrame:
     hotels = examples.select("hotel").distinct()
     folds = min(hotels.count(), FOLDS)
     if folds < 2:
@@ -127,5 +163,4 @@ def _predicted_from_other_hotels(examples: DataFrame) -> DataFrame:
     prepared = fit_preparation(grouped, NUMERIC_FEATURES, ["nationality"]).transform(grouped)
     folded = join_lookup(prepared, assign_folds(hotels, "hotel", folds=folds), ["hotel"])
     rows = lay_out(folded.select("review_id", *HOTEL, "fold", FEATURES, LABEL), ["review_id"], folds)
-    forest = forest_regressor(40, max_depth=8, min_leaf=3, featureSubsetStrategy="onethird")
     return predict_out_of_fold({"predicted": forest}, rows, folds, refit=False)[0]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tablewright.plans import reviews
-from tablewright.plans.reviews.features import COUNTS
+from tablewright.plans.reviews.features import COUNTS, VALENCES
 from tests import brute
 from tests.support import assert_rows, frame_of, local, rows_of, write_table
 
@@ -114,3 +114,24 @@ def test_a_single_hotel_cannot_be_judged(spark, tmp_path):
     rows = [{"review_id": i, "hotel_name": "Only", "reviewer_score": score} for i, score in enumerate([7.0, 9.0, None])]
     hotels = reviews.suspicious_hotels(spark, write_table(tmp_path, "hotel_reviews", rows))
     assert_rows(hotels, [("Only", None, 2, 8.0, None, None, None, None)])
+
+
+def test_unlabelled_reviews_take_the_vote_of_their_neighbours(spark, data_dir):
+    frame = frame_of(data_dir, "hotel_reviews").set_index("review_id").sort_index()
+    points = frame[["negative_word_count", "positive_word_count", "reviewer_review_count"]].fillna(0)
+    classes, expected = np.trunc(frame.reviewer_score.dropna()), []
+    for review_id, point in points[frame.reviewer_score.isna()].iterrows():
+        nearest = np.sqrt(((points.loc[classes.index] - point) ** 2).sum(axis=1)).sort_values(kind="stable")[:3]
+        votes = []
+        for weights in (nearest * 0 + 1, nearest == 0 if (nearest == 0).any() else 1 / nearest):
+            shares = (weights / weights.sum()).groupby(classes).sum()
+            votes += [shares.round(9).idxmax(), shares.max()]
+        expected.append((review_id, int(nearest.index[0]), nearest.iloc[2], *votes))
+    assert_rows(reviews.unlabelled_review_classes(spark, data_dir), expected)
+
+
+def test_a_lexicon_table_scores_like_the_same_word_list(spark, data_dir, tmp_path):
+    listed = [*[(word.upper(), float(valence)) for word, valence in VALENCES.items()], ("the", None), (None, 1.0)]
+    spark.createDataFrame(listed * 2, "word string, valence double").write.parquet(str(tmp_path / "lexicon"))
+    found = reviews.score_reviews_by_lexicon(spark, data_dir, lexicon_dir=str(tmp_path / "lexicon"))
+    assert_rows(found.drop("n_matched"), reviews.review_sentiment(spark, data_dir).collect())
