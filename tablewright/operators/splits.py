@@ -54,9 +54,7 @@ def stratified_split(
     """
     classes = [label] if label else []
     shuffled = with_position(df, [random_fraction(key, "stratify", seed), key], classes, "_turn", "_class_size")
-    share = Fraction(str(holdout_share))
-    held_out = _whole_quotient(2 * share.numerator * F.col("_class_size") + share.denominator, 2 * share.denominator)
-    turn = F.col("_turn") - held_out - 1
+    turn = F.col("_turn") - _share_of_class(Fraction(str(holdout_share))) - 1
     parts = {
         "split": F.when(turn < 0, holdout_name).otherwise("train"),
         "fold": F.when(turn >= 0, turn % folds).cast("int"),
@@ -64,6 +62,19 @@ def stratified_split(
     return shuffled.withColumns(parts).drop("_turn", "_class_size")
 
 
+def stratified_parts(
+    df: DataFrame, key: str, label: str, shares: Mapping[str, float], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``split``, the name of a part. Each class is cut where the shares add up to, rounded half up."""
+    shuffled = with_position(df, [random_fraction(key, "stratify", seed), key], [label], "_turn", "_class_size")
+    bounds = list(accumulate(Fraction(str(share)) for share in shares.values()))
+    parts = [
+        F.when(F.col("_turn") <= _share_of_class(bound / bounds[-1]), name)
+        for name, bound in zip(shares, bounds, strict=True)
+    ]
+    return shuffled.withColumn("split", F.coalesce(*parts)).drop("_turn", "_class_size")
+
+
 def assign_folds(
     df: DataFrame, key: str, label: str | None = None, folds: int = FOLDS, seed: int | None = DEFAULT_SEED
 ) -> DataFrame:
@@ -89,5 +100,9 @@ def shuffle_rows(df: DataFrame, key: str, name: str = "position", seed: int = DE
     return with_position(df, [random_fraction(key, "shuffle", seed), key], name=name)
 
 
+def _share_of_class(share: Fraction) -> Column:
+    return _whole_quotient(2 * share.numerator * F.col("_class_size") + share.denominator, 2 * share.denominator)
+
+
 def _whole_quotient(dividend: Column, divisor: int | Column) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))

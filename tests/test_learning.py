@@ -3,19 +3,23 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tablewright.operators.learning import estimators, search
 from tablewright.operators.learning.depth_curve import tree_depth_curve
+from tablewright.operators.learning.descriptors import compare_descriptor_models
 from tablewright.operators.learning.ensembles import fit_adaboost, fit_stacked
 from tablewright.operators.learning.examples import held_out_part, lay_out, training_part
-from tablewright.operators.learning.preparation import Preparation, fit_preparation
+from tablewright.operators.learning.preparation import Preparation, Prepared, fit_preparation
+from tablewright.operators.learning.spaces import Continuous, LogNormal
 from tablewright.operators.learning.validation import compare, predict_out_of_fold, regressor_measures
 from tablewright.operators.splits import stratified_split
 from tablewright.runtime import small_table
 from tablewright.sources.commits import CommitLog
+from tablewright.sources.outputs import Outputs
 from tests.support import assert_rows, local
 
 
@@ -50,6 +54,45 @@ def test_preparation_is_learned_on_training_rows_and_survives_saving(spark, tmp_
     assert [list(row.features) for row in prepared.collect()] == [[2, 1], [0.25, 0]]
 
 
+def test_a_signal_in_the_250th_commonest_value_is_learned_and_saved(spark, tmp_path):
+    kinds = [f"kind {rank}" for rank in range(1, 301) for _ in range(4 if rank < 250 else 3 if rank == 250 else 2)]
+    rows = small_table(spark, [(x, 5.0 * (x == "kind 250")) for x in [*kinds, "", None]], "kind string, label double")
+    Prepared(estimators.Ridge(alpha=1e-6), numeric=[], categorical=["kind"]).fit(rows).save(str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    scored = local(model.transform(rows).select("label", "prediction"))
+    assert len(model.stages[0].names()) == 301 and np.allclose(scored.prediction, scored.label, atol=1e-4)
+
+
+def test_selection_from_counts_equals_selection_from_the_full_matrix(spark):
+    chance = np.random.default_rng(3)
+    city = chance.zipf(1.3, 600) % 40
+    frame = pd.DataFrame({"a": (city == 2) + chance.normal(0, 0.1, 600), "b": chance.normal(size=600), "flat": 1.0})
+    frame = frame.assign(land=(city // 2).astype(str), city=city.astype(str), flag=chance.choice(["n", "y"], 600))
+    wide, label = pd.get_dummies(frame).astype(float), np.sin(city) + frame.b
+    strength, kept = wide.corr().abs().fillna(0), []
+    for name in wide:
+        kept += [] if (strength.loc[name, kept] > 0.75).any() else [name]
+    best = wide[kept].drop(columns="flat").corrwith(label).abs().nlargest(12).index
+
+    rows = spark.createDataFrame(frame.assign(label=label))
+    for keep_best, expected in ((None, kept), (12, [name for name in kept if name in best])):
+        chosen = fit_preparation(rows, ["a", "b", "flat"], ["land", "city", "flag"], None, keep_best, 0.75)
+        assert chosen.names() == expected
+
+
+def test_descriptor_models_find_a_signal_in_the_last_of_1776_columns(spark, tmp_path):
+    values = (np.random.default_rng(0).random((300, 1776)) < 0.01) * 1.0
+    values[:100, -40:] = 1
+    rows = [(key, int(key < 100), own) for key, own in enumerate(values.tolist())]
+    table, outputs = small_table(spark, rows, "id int, label int, descriptors array<double>"), Outputs(spark, str(tmp_path))
+    scores = compare_descriptor_models(table, "id", outputs, n_trees=10, max_depth=4)
+    assert_rows(outputs.read("validation"), [("logistic_score", 1.0, 1.0), ("forest_score", 1.0, 1.0)])
+    sizes = [(name, label, n * (2 - label)) for name, n in (("train", 80), ("valid", 10), ("test", 10)) for label in (0, 1)]
+    assert_rows(outputs.read("splits").drop("share"), sizes)
+    reloaded = PipelineModel.load(outputs.path("model")).transform(table)
+    assert_rows(reloaded.select("id", "logistic_score", "forest_score"), scores.drop("label", "split").collect())
+
+
 def test_boosting_adds_the_stated_share_of_each_residual_fit(examples):
     first = estimators.tree_regressor(2).fit(examples)
     residuals = estimators.with_score(examples, first).withColumn("label", F.col("label") - F.col("score"))
@@ -122,7 +165,7 @@ def test_adaptive_search_closes_in_and_resumes_as_if_unbroken(spark, tmp_path):
         tried.append(point)
         if len(tried) == 7:
             raise InterruptedError
-        return -abs(point["x"] - 150) / 200 - abs(math.log10(point["rate"]) + 1) / 3
+        return [-abs(point["x"] - 150) / 200 - abs(math.log10(point["rate"]) + 1) / 3]
 
     with pytest.raises(InterruptedError):
         search.search_adaptive(objective, space, 24, CommitLog(spark, f"{tmp_path}/stopped"))
@@ -139,3 +182,19 @@ def test_parameter_importance_splits_the_variance(spark):
     ]
     importances = search.parameter_importance(search.trials_table(spark, trials), list("abc"), "score")
     assert_rows(importances, [("a", 0.8), ("b", 0.2), ("c", 0.0)])
+
+
+@pytest.mark.parametrize("adaptive", [False, True])
+def test_a_parameter_without_effect_is_unimportant(spark, tmp_path, adaptive):
+    def score(point):
+        return 0.8 - 0.01 * point["min_leaf"]
+
+    space = {"n_trees": range(100, 201), "max_depth": range(10, 31), "min_leaf": range(2, 11)}
+    if adaptive:
+        space |= {"n_trees": Continuous(100, 200), "max_depth": LogNormal(3, 0.5)}
+        trials = search.search_adaptive(lambda point: [score(point)], space, 20, CommitLog(spark, str(tmp_path)))
+        assert local(trials).n_trees.between(100, 200).all() and local(trials).max_depth.nunique() == 20
+    else:
+        trials = search.trials_table(spark, [x | {"score": score(x)} for x in search.random_candidates(space, 20)])
+    importances = dict(search.parameter_importance(trials, list(space), "score").collect())
+    assert importances.pop("min_leaf") > 0.3 and max(importances.values()) < 0.1
