@@ -11,7 +11,7 @@ from tablewright.functions.numbers import or_zero
 from tablewright.functions.text import first_word, marked_pieces, utf8_text
 from tablewright.operators.custom import rows_rule
 from tablewright.runtime import spread
-from tablewright.sources.landing import GUESSED_ENCODINGS, encoding_of, read_files
+from tablewright.sources.landing import GUESSED_ENCODINGS, encoding_of, list_files, read_files
 from tablewright.sources.tables import read_table
 
 # What separates the entries of a note. Its letter is Cyrillic.
@@ -24,14 +24,20 @@ def read_uploads(spark: SparkSession, data_dir: str, raw_folder: bool = False) -
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str, *, raw_folder: bool = False) -> DataFrame:
-    """Every file's top folder, size and character set, so that a reader knows how to open it."""
-    described = spread(read_uploads(spark, data_dir, raw_folder), "file_path").select(
-        "file_path",
-        F.regexp_extract("file_path", r"\A([^/]*)/", 1).alias("folder"),
-        or_zero(F.length("file_bytes")).cast("long").alias("n_bytes"),
-        encoding_of("file_bytes").alias("encoding"),
-    )
-    return described.withColumn("is_guess", F.col("encoding").isin(*GUESSED_ENCODINGS))
+    """Every file's top folder, size and character set, so that a reader knows how to open it.
+
+    In a ``raw_folder``, a file that cannot be read is listed with its size and the guess ``other``.
+    """
+    files = read_files(spark, data_dir, skip_unreadable=True) if raw_folder else read_uploads(spark, data_dir)
+    size = or_zero(F.length("file_bytes")).cast("long").alias("n_bytes")
+    described = spread(files, "file_path").select("file_path", size, encoding_of("file_bytes").alias("encoding"))
+    if raw_folder:
+        unread = F.when(F.col("n_bytes") == 0, "empty").otherwise("other")
+        listed = list_files(spark, data_dir).join(described.drop("n_bytes"), "file_path", "left")
+        described = listed.withColumn("encoding", F.coalesce("encoding", unread))
+    folder = F.regexp_extract("file_path", r"\A([^/]*)/", 1).alias("folder")
+    is_guess = F.col("encoding").isin(*GUESSED_ENCODINGS).alias("is_guess")
+    return described.select("file_path", folder, "n_bytes", "encoding", is_guess)
 
 
 def marked_note_pairs(

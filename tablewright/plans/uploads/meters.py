@@ -6,7 +6,6 @@ smallest path. That choice can be made in any order, so uploads can be merged as
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,10 +17,11 @@ from tablewright.functions.text import nullify, parse_decimal
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.series import difference, interpolate_gaps
 from tablewright.plans.uploads.files import read_uploads
-from tablewright.runtime import checkpoint, in_parallel, small_table, spread
-from tablewright.sources.commits import CommitLog, names_in
-from tablewright.sources.landing import archive_members, single_byte_text
+from tablewright.runtime import checkpoint, spread, together
+from tablewright.sources.commits import CommitLog
+from tablewright.sources.landing import csv_lines
 from tablewright.sources.outputs import Outputs
+from tablewright.sources.parts import BUCKETS, PartedTables, parts_in
 
 # What a meter writes in place of a reading that it lost.
 LOST_READING = -1
@@ -29,6 +29,7 @@ LOST_READING = -1
 READINGS_SCHEMA = """
     meter string, reading_date date, cum_power double, source_path string, n_versions bigint,
     arrived_at timestamp_ntz"""
+STATUS_SCHEMA = "meter string, n_dates bigint, n_lost bigint, last_date date, last_cum_power double"
 
 _UPLOAD_PATH = r"(?s)\Ameters/([^/]+)/.*\.(csv|zip)\z"
 _UPLOAD_KEY = ["file_path", "arrived_at"]
@@ -42,12 +43,8 @@ def meter_uploads(files: DataFrame) -> DataFrame:
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per line after a header, or per damaged archive. Those without a ``problem`` are readings."""
-    is_archive = F.col("file_path").endswith(".zip")
-    unpacked = archive_members(uploads.where(is_archive), ".csv")
-    sheets = unpacked.unionByName(uploads.where(~is_archive), allowMissingColumns=True)
-    texts = sheets.withColumn("text", single_byte_text("file_bytes")).drop("file_bytes")
-    texts = texts.withColumn("separator", F.regexp_extract("text", r"\A[^,;\t\n]*([,;\t])", 1))
-    lines = texts.select("*", F.posexplode_outer(F.split("text", r"\r?\n|\r\z")).alias("place", "line")).drop("text")
+    # Dates and numbers are ASCII, which one character per byte reads rightly in any unmarked file.
+    lines = csv_lines(uploads, "latin-1").withColumn("separator", F.regexp_extract("header", r"[,;\t]", 0))
 
     def field(number: int) -> Column:
         leading = F.call_function("substring_index", F.col("line"), F.col("separator"), F.lit(number))
@@ -60,18 +57,17 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .when(F.col("cum_power").isNull(), "not a number")
     )
     return (
-        lines.where(((F.col("place") > 0) & (F.col("line") != "")) | F.col("damage").isNotNull())
-        .withColumns({"reading_date": parse_iso_date(field(1)), "cum_power": parse_decimal(field(2))})
-        .withColumns({"problem": problem, "line_number": F.col("place") + 1})
+        lines.withColumns({"reading_date": parse_iso_date(field(1)), "cum_power": parse_decimal(field(2))})
+        .withColumn("problem", problem)
         .withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
-        .drop("damage", "separator", "place")
+        .drop("damage", "header", "separator")
     )
 
 
 def readings_in(parsed: DataFrame) -> DataFrame:
     """The good lines of :func:`parse_uploads`, each as one version of its meter and date."""
     return parsed.dropna(subset=["reading_date", "cum_power"]).select(
-        F.substring_index(F.substring_index("file_path", "/", 2), "/", -1).alias("meter"),
+        _meter().alias("meter"),
         "reading_date",
         "cum_power",
         F.col("file_path").alias("source_path"),
@@ -92,20 +88,20 @@ def winning_readings(versions: DataFrame) -> DataFrame:
 class ReadingsTable:
     """The readings, keyed by meter and date, with the uploads they came from and the lines set aside.
 
-    The readings are partitioned by month. A merge writes anew only the months that it touches, mostly
-    the latest, and each month is read from the last commit that has it.
+    The readings are kept in a part per month and bucket of meters, beside a summary of each meter's
+    months. A merge reads and writes only the parts and buckets that its uploads touch.
     """
 
     log: CommitLog
+    buckets: int = BUCKETS
 
-    def readings(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current readings, of all months or of those named like ``2024-01``."""
-        spark, newest = self.log.spark, {}
-        for commit in self.log.finished().values():
-            folders = [name for name in names_in(spark, commit.path("readings")) if name.startswith("month=")]
-            newest |= {name.removeprefix("month="): commit.path(f"readings/{name}") for name in folders}
-        paths = [path for month, path in newest.items() if months is None or month in months]
-        return spark.read.schema(READINGS_SCHEMA).parquet(*paths) if paths else small_table(spark, [], READINGS_SCHEMA)
+    def readings(self) -> DataFrame:
+        """The current readings."""
+        return PartedTables(self.log).read("readings", READINGS_SCHEMA)
+
+    def status(self) -> DataFrame:
+        """Each meter's number of dates and of lost readings, and its latest good reading."""
+        return PartedTables(self.log).read("months", STATUS_SCHEMA).groupBy("meter").agg(*_combined_status())
 
     def quarantine(self) -> DataFrame:
         """Every bad line and damaged archive so far, with its place and its problem."""
@@ -114,27 +110,32 @@ class ReadingsTable:
 
     def merge(self, files: DataFrame) -> None:
         """Merge those meter uploads of a files table that have not been merged before, all or nothing."""
-        parsed = checkpoint(parse_uploads(self._unseen(meter_uploads(files))))
-        if parsed.isEmpty():
+        state = PartedTables(self.log, self.buckets)
+        parsed = checkpoint(parse_uploads(_unseen(meter_uploads(files), state)))
+        uploads = parsed.select(*_UPLOAD_KEY, state.bucket_of(_meter()).alias("part")).distinct()
+        if not (buckets := parts_in(uploads)):
             return
-        month = F.substring_index(F.col("reading_date").cast("string"), "-", 2).alias("month")
+        month = F.substring_index(F.col("reading_date").cast("string"), "-", 2)
+        part = F.concat_ws("_", month, state.bucket_of("meter"))
         arrived = readings_in(parsed)
-        touched = {row.month for row in arrived.select(month).distinct().collect()}
-        merged = winning_readings(arrived.unionByName(self.readings(touched))).select("*", month)
-        tables = [
-            ("readings", merged.hint("rebalance", "month"), ["month"]),
-            ("quarantine", parsed.dropna(subset="problem").drop("reading_date", "cum_power"), []),
-            ("uploads", parsed.select(*_UPLOAD_KEY).distinct(), []),
-        ]
-        with self.log.commit() as commit:
-            in_parallel(self.log.spark, lambda table: commit.write(*table), tables)
+        touched = parts_in(arrived.withColumn("part", part))
+        merged = winning_readings(arrived.unionByName(state.read("readings", READINGS_SCHEMA, touched)))
+        other_months = state.read("months", f"{STATUS_SCHEMA}, origin string", buckets).where(~F.col("origin").isin(touched))
 
-    def _unseen(self, uploads: DataFrame) -> DataFrame:
-        """Names are compared first, so that the contents of the files need not be shuffled."""
-        if self.log.latest() is None:
-            return uploads
-        new = uploads.select(*_UPLOAD_KEY).join(self.log.read_all("uploads"), _UPLOAD_KEY, "left_anti")
-        return join_lookup(uploads, new, _UPLOAD_KEY, "left_semi")
+        def write_readings() -> None:
+            state.replace(commit, "readings", merged.withColumn("part", part))
+            days = _as_status(state.read("readings", READINGS_SCHEMA, touched))
+            months = days.groupBy("meter", part.alias("origin")).agg(*_combined_status()).unionByName(other_months)
+            state.replace(commit, "months", months.withColumn("part", state.bucket_of("meter")))
+
+        with self.log.commit() as commit:
+            together(
+                self.log.spark,
+                write_readings,
+                lambda: state.append(commit, "uploads", uploads, buckets),
+                lambda: commit.write("quarantine", parsed.dropna(subset="problem").drop("reading_date", "cum_power")),
+            )
+            state.publish(commit)
 
 
 def daily_output(readings: DataFrame) -> DataFrame:
@@ -149,13 +150,14 @@ def daily_output(readings: DataFrame) -> DataFrame:
 
 
 def meter_file_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, raw_folder: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, raw_folder: bool = False, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge new meter uploads into the readings table in the output folder, and return that table.
 
     Bad lines and damaged archives are quarantined. Running it again merges only what has arrived since.
+    The first run fixes the number of ``buckets`` that the meters are kept in.
     """
-    table = ReadingsTable(CommitLog(spark, Outputs.of(spark, out_dir, "meter_file_ingest").path("meters")))
+    table = ReadingsTable(CommitLog(spark, Outputs.of(spark, out_dir, "meter_file_ingest").path("meters")), buckets)
     table.merge(read_uploads(spark, data_dir, raw_folder))
     return table.readings().drop("arrived_at")
 
@@ -177,3 +179,28 @@ def meter_monthly_output(
         or_zero(F.sum("output")).alias("energy"),
     )
     return outputs.write("monthly", monthly)
+
+
+def _meter() -> Column:
+    return F.substring_index(F.substring_index("file_path", "/", 2), "/", -1)
+
+
+def _unseen(uploads: DataFrame, state: PartedTables) -> DataFrame:
+    """Names are compared first, so that the contents of the files need not be shuffled."""
+    if not state.folders:
+        return uploads
+    names = checkpoint(uploads.select(*_UPLOAD_KEY, state.bucket_of(_meter()).alias("part")))
+    seen = state.read("uploads", names.drop("part").schema, parts_in(names))
+    return join_lookup(uploads, names.join(seen, _UPLOAD_KEY, "left_anti"), _UPLOAD_KEY, "left_semi")
+
+
+def _as_status(readings: DataFrame) -> DataFrame:
+    """Each reading with the status of a meter that has no other."""
+    is_lost = F.col("cum_power") == LOST_READING
+    last_good = {"last_date": F.when(~is_lost, F.col("reading_date")), "last_cum_power": F.col("cum_power")}
+    return readings.withColumns({"n_dates": F.lit(1), "n_lost": is_lost.cast("int"), **last_good})
+
+
+def _combined_status() -> list[Column]:
+    counts = [F.sum(name).alias(name) for name in ("n_dates", "n_lost")]
+    return [*counts, F.max("last_date").alias("last_date"), F.max_by("last_cum_power", "last_date").alias("last_cum_power")]

@@ -5,11 +5,14 @@ A files table has one row per file, with ``file_path``, ``arrived_at`` and ``fil
 
 from __future__ import annotations
 
+import codecs
 import io
 import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,27 +20,50 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnLike, as_column
 from tablewright.functions.numbers import or_zero
+from tablewright.runtime import small_table
 from tablewright.sources.commits import qualified_path
 
 GUESSED_ENCODINGS = ("windows-1251", "koi8-r", "other")
 
 _ZIP_SIGNATURE = b"PK\x03\x04"
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# Byte-order marks. That of little-endian UTF-32 begins like that of UTF-16, so it comes first.
+_MARKED_ENCODINGS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF32_LE: "utf-32",
+    codecs.BOM_UTF32_BE: "utf-32",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
-_MEMBER_FIELDS = [("member", pa.string()), ("file_bytes", pa.binary()), ("damage", pa.string())]
-_BATCH_BYTES = 16 * 1024 * 1024
+_PIECE_FIELDS = pa.schema(
+    {"member": pa.string(), "header": pa.string(), "first": pa.int32(), "lines": pa.string(), "damage": pa.string()}
+)
+_PIECE_CHARACTERS = 1024 * 1024
+_BATCH_CHARACTERS = 16 * _PIECE_CHARACTERS
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files in a folder and all folders below it, as a files table with relative paths."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-    return files.select(
-        F.substr("path", F.lit(len(qualified_path(spark, str(root))) + 2)).alias("file_path"),
+def read_files(spark: SparkSession, root: str, skip_unreadable: bool = False) -> DataFrame:
+    """The non-empty files in a folder and all folders below it, as a files table with relative paths.
+
+    Like every reader of Spark's, it passes over names that begin with a dot or an underscore.
+    """
+    return _scan(spark, root, skip_unreadable).select(
+        _relative_path(spark, root),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` and ``n_bytes`` of those files and of the empty ones, without opening any."""
+    files = _scan(spark, root)
+    # A scan gives no row for an empty file, but the listing that Spark has made for it names them all.
+    folder = urlsplit(quote(qualified_path(spark, str(root)), safe=":/")).path
+    names = [(unquote(urlsplit(uri).path)[len(unquote(folder)) + 1 :],) for uri in files.inputFiles()]
+    sizes = files.select(_relative_path(spark, root), F.col("length").alias("n_bytes"))
+    return small_table(spark, names, "file_path string").join(sizes, "file_path", "left").fillna({"n_bytes": 0})
+
+
 def single_byte_text(content: ColumnLike) -> Column:
     """Bytes as one character each. It never fails, and ASCII reads rightly whatever surrounds it."""
     return F.decode(as_column(content), "ISO-8859-1")
@@ -62,7 +88,7 @@ def encoding_of(content: ColumnLike) -> Column:
         F.when(or_zero(F.length(content)) == 0, "empty")
         .when(F.substring(content, 1, 4) == F.lit(_ZIP_SIGNATURE), "zip")
         .when(~text.rlike(r"[\x80-\xFF]"), "ascii")
-        .when(is_utf8 & (F.substring(content, 1, 3) == F.lit(_BYTE_ORDER_MARK)), "utf-8-bom")
+        .when(is_utf8 & (F.substring(content, 1, 3) == F.lit(codecs.BOM_UTF8)), "utf-8-bom")
         .when(is_utf8, "utf-8")
         .when((within_words * 2 <= beyond_ascii) | text.contains("\x00"), "other")
         .when(count(r"[\xE0-\xFF]") >= count(r"[\xC0-\xDF]"), "windows-1251")
@@ -70,63 +96,88 @@ def encoding_of(content: ColumnLike) -> Column:
     )
 
 
-def archive_members(archives: DataFrame, suffix: str = "") -> DataFrame:
-    """One row per member of each ZIP archive whose name ends in ``suffix``.
+def csv_lines(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
+    """One row per non-empty ``line`` of each file, or of the ``.csv`` members of each file named ``.zip``.
 
-    ``file_bytes`` becomes the member's content and ``member`` its name. An archive with any damage
-    gives a single row instead, with the reason in ``damage``.
+    A line comes with its ``member``, its ``line_number`` and the ``header``, which is the first line that
+    is not empty. A byte-order mark overrides ``encoding``. An archive with any damage gives a single row
+    instead, with the reason in ``damage``. Members are inflated a piece at a time, however large they are.
     """
-    kept = archives.drop("file_bytes").schema
+    kept = files.drop("file_bytes")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns(["file_bytes"])
-            for sources, members in _member_batches(batch["file_bytes"], suffix):
-                found = pa.RecordBatch.from_pylist(members, pa.schema(_MEMBER_FIELDS))
+            for sources, pieces in _piece_batches(batch, encoding):
+                found = pa.RecordBatch.from_pylist(pieces, _PIECE_FIELDS)
                 columns = [*carried.take(sources).columns, *found.columns]
                 yield pa.record_batch(columns, names=[*carried.schema.names, *found.schema.names])
 
-    return archives.mapInArrow(unpack, f"{kept.toDDL()}, member string, file_bytes binary, damage string")
+    schema = f"{kept.schema.toDDL()}, member string, header string, first int, lines string, damage string"
+    lines = files.mapInArrow(unpack, schema).select("*", F.posexplode_outer(F.split("lines", r"\r?\n|\r\z")))
+    numbered = lines.withColumns({"line_number": F.col("first") + F.col("pos"), "line": F.col("col")})
+    wanted = numbered.where((F.col("line") != "") | F.col("damage").isNotNull())
+    return wanted.select(*kept.columns, "member", "header", "line_number", "line", "damage")
 
 
 def read_zipped_csv(files: DataFrame, schema: str, sep: str = ",") -> DataFrame:
-    """The records of every UTF-8 header CSV inside the archives of a files table, one record per line.
+    """The records of every header CSV inside the archives of a files table, one record per line.
 
-    A damaged archive fails the read; :func:`archive_members` lets a job set it aside instead.
+    A damaged archive fails the read; :func:`csv_lines` lets a job set it aside instead.
     """
-    members = archive_members(files.where(F.col("file_path").endswith(".zip")), ".csv")
-    failure = F.raise_error(F.concat_ws(": ", "file_path", "damage"))
-    text = F.when(F.col("damage").isNotNull(), failure).otherwise(F.col("file_bytes").cast("string"))
-    lines = members.select(F.posexplode(F.split(text, r"\r?\n")).alias("place", "line"))
-    records = lines.where((F.col("place") > 0) & (F.col("line") != ""))
-    return records.select(F.from_csv("line", schema, {"sep": sep, "escape": '"'}).alias("record")).select("record.*")
-
-
-def _member_batches(contents: pa.Array, suffix: str) -> Iterator[tuple[list[int], list[dict]]]:
-    """Members with the rows they came from, in portions of limited size however well they compress."""
-    sources, members, size = [], [], 0
-    for row, content in enumerate(contents):
-        for member in _members(content.as_py(), suffix):
+    lines = csv_lines(files.where(F.col("file_path").endswith(".zip")))
+    line = F.coalesce("line", F.raise_error(F.concat_ws(": ", "file_path", "damage")))
+    return lines.select(F.from_csv(line, schema, {"sep": sep, "escape": '"'}).alias("record")).select("record.*")
+
+
+def _scan(spark: SparkSession, root: str, skip_unreadable: bool = False) -> DataFrame:
+    skipping = {"ignoreCorruptFiles": skip_unreadable, "ignoreMissingFiles": skip_unreadable}
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, **skipping).load(str(root))
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    return F.substr("path", F.lit(len(qualified_path(spark, str(root))) + 2)).alias("file_path")
+
+
+def _piece_batches(files: pa.RecordBatch, encoding: str) -> Iterator[tuple[list[int], list[dict]]]:
+    """Pieces with the rows they came from, in portions of limited size however well they compress."""
+    sources, pieces, size = [], [], 0
+    for row, (path, content) in enumerate(zip(files["file_path"].to_pylist(), files["file_bytes"], strict=True)):
+        read = _archive_pieces if path.endswith(".zip") else _pieces
+        for piece in read(io.BytesIO(data), encoding) if (data := content.as_py()) else ():
             sources.append(row)
-            members.append(member)
-            size += len(member.get("file_bytes", b""))
-            if size >= _BATCH_BYTES:
-                yield sources, members
-                sources, members, size = [], [], 0
-    if members:
-        yield sources, members
+            pieces.append(piece)
+            size += len(piece.get("lines", ""))
+            if size >= _BATCH_CHARACTERS:
+                yield sources, pieces
+                sources, pieces, size = [], [], 0
+    if pieces:
+        yield sources, pieces
 
 
-def _members(content: bytes | None, suffix: str) -> Iterator[dict]:
-    if not content:
-        return
+def _archive_pieces(file: IO[bytes], encoding: str) -> Iterator[dict]:
+    """The whole archive is checked first, because damage at its end must void its beginning too."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
         for entry in archive.infolist():
-            archive.read(entry)
+            with archive.open(entry) as member:
+                while member.read(_PIECE_CHARACTERS):
+                    pass
     except _ARCHIVE_ERRORS as error:
         yield {"damage": f"damaged archive: {error}"}
         return
     for entry in archive.infolist():
-        if entry.filename.endswith(suffix) and not entry.is_dir():
-            yield {"member": entry.filename, "file_bytes": archive.read(entry)}
+        if entry.filename.endswith(".csv"):
+            with archive.open(entry) as member:
+                yield from (piece | {"member": entry.filename} for piece in _pieces(member, encoding))
+
+
+def _pieces(file: IO[bytes], encoding: str) -> Iterator[dict]:
+    """Runs of whole ``lines`` after the ``header``, each with the number of its ``first``."""
+    buffered = io.BufferedReader(file)
+    marked = (codec for mark, codec in _MARKED_ENCODINGS.items() if buffered.peek(len(mark)).startswith(mark))
+    text = io.TextIOWrapper(buffered, next(marked, encoding), errors="replace", newline="\n")
+    first, header = next(((n + 1, line) for n, line in enumerate(text, start=1) if line.strip("\r\n")), (0, ""))
+    while lines := text.readlines(_PIECE_CHARACTERS):
+        yield {"header": header, "first": first, "lines": "".join(lines)}
+        first += len(lines)

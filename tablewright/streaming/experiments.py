@@ -2,7 +2,8 @@
 
 Each batch adds its totals per user and day to a ledger, and changes the daily table by a difference:
 plus the batch's visits of users still in one arm, minus all earlier visits of users who have just
-crossed. The ledger is read only for the batch's experiments, and joined only for its users.
+crossed. The ledger is kept in buckets of users. A batch reads and writes only the buckets of its own
+users, and within them skips the experiments that it does not name.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import holds
 from tablewright.operators.joins import join_lookup
 from tablewright.plans.experiments.visits import DAY, TOTALS, USER, assigned_visits, rates, summed_totals, user_days
+from tablewright.runtime import checkpoint
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
+from tablewright.sources.parts import BUCKETS, PartedTables, parts_in
 from tablewright.sources.tables import stream_table
 from tablewright.streaming.batches import FILES_PER_BATCH, once_per_batch, run_streams
 
@@ -51,21 +54,26 @@ def ab_monitor_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each experiment's daily conversion current as visit files arrive, and return the latest table.
 
     Each batch commits ``daily`` and its part of the ``ledger`` under ``batches``. Run it again on the
-    same folder to go on where it stopped.
+    same folder to go on where it stopped. The first run fixes the number of the ledger's ``buckets``.
     """
     outputs = Outputs.of(spark, out_dir, "ab_monitor_stream")
     log = CommitLog(spark, outputs.path("batches"))
 
     def update(visits: DataFrame, commit: Outputs) -> None:
-        arrived = commit.write("ledger", user_days(visits).sortWithinPartitions(*USER))
-        changes = daily_changes(log.read_all("ledger", LEDGER_SCHEMA), arrived)
+        state = PartedTables(log, buckets)
+        arrived = checkpoint(user_days(visits).withColumn("part", state.bucket_of(*USER)))
+        touched = parts_in(arrived)
+        changes = daily_changes(state.read("ledger", LEDGER_SCHEMA, touched), arrived.drop("part"))
         before = log.read_latest("daily", DAILY_SCHEMA).select(*DAY, *TOTALS)
         days = before.unionByName(changes).groupBy(*DAY).agg(*summed_totals()).where(F.col("visits") > 0)
         commit.write("daily", days.withColumn("conversion", rates()["conversion"]))
+        state.append(commit, "ledger", arrived, touched)
+        state.publish(commit)
 
     visits = assigned_visits(stream_table(spark, data_dir, "ab_visits", files_per_batch))
     run_streams(outputs, every, daily=visits.writeStream.foreachBatch(once_per_batch(log, update)))

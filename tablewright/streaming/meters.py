@@ -3,27 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.plans.uploads.meters import LOST_READING, ReadingsTable
+from tablewright.plans.uploads.meters import ReadingsTable
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
+from tablewright.sources.parts import BUCKETS
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.batches import FILES_PER_BATCH, once_per_batch, run_streams
-
-STATUS_SCHEMA = "meter string, n_dates bigint, n_lost bigint, last_date date, last_cum_power double"
-
-
-def meter_status(readings: DataFrame) -> DataFrame:
-    """Each meter's number of dates and of lost readings, and its latest good reading."""
-    is_lost = F.col("cum_power") == LOST_READING
-    good_date = F.when(~is_lost, F.col("reading_date"))
-    return readings.groupBy("meter").agg(
-        F.count("*").alias("n_dates"),
-        F.count_if(is_lost).alias("n_lost"),
-        F.max(good_date).alias("last_date"),
-        F.max_by("cum_power", good_date).alias("last_cum_power"),
-    )
+from tablewright.streaming.batches import FILES_PER_BATCH, run_streams
 
 
 def meter_upsert_stream(
@@ -33,20 +19,15 @@ def meter_upsert_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge meter uploads into the readings table as they arrive, and return each meter's status.
 
     No upload is too late, and the table under ``meters`` remembers what it has merged, so a replayed
-    batch changes nothing. Each batch then commits ``status`` under ``batches``.
+    batch changes nothing. A batch touches only its own months, in those of the ``buckets`` that hold its meters.
     """
     outputs = Outputs.of(spark, out_dir, "meter_upsert_stream")
-    table = ReadingsTable(CommitLog(spark, outputs.path("meters")))
-    log = CommitLog(spark, outputs.path("batches"))
-
-    def update(files: DataFrame, commit: Outputs) -> None:
-        table.merge(files)
-        commit.write("status", meter_status(table.readings()))
-
+    table = ReadingsTable(CommitLog(spark, outputs.path("meters")), buckets)
     arriving = stream_table(spark, data_dir, "landing_files", files_per_batch)
-    run_streams(outputs, every, readings=arriving.writeStream.foreachBatch(once_per_batch(log, update)))
-    return log.read_latest("status", STATUS_SCHEMA)
+    run_streams(outputs, every, readings=arriving.writeStream.foreachBatch(lambda files, _: table.merge(files)))
+    return table.status()

@@ -10,10 +10,11 @@ from pyspark.errors import AnalysisException
 
 from tablewright.__main__ import main
 from tablewright.catalog import all_jobs
-from tablewright.runtime import checkpoint, collect_bounded, shared_folder, small_table
+from tablewright.runtime import checkpoint, collect_bounded, lasting_folder, shared_folder, small_table
 from tablewright.sources.commits import CommitLog
+from tablewright.sources.database import run_sql
 from tablewright.sources.delimited import load_or_build, read_delimited, write_exact_copy
-from tablewright.sources.landing import archive_members, read_zipped_csv
+from tablewright.sources.landing import csv_lines, read_zipped_csv
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import SCHEMAS
 from tests.support import assert_rows, settings
@@ -56,9 +57,32 @@ def test_no_damage_to_an_archive_fails_the_read(spark):
     flipped = [
         intact[:at] + bytes([intact[at] ^ bits]) + intact[at + 1 :] for at in range(len(intact)) for bits in (1, 8, 255)
     ]
-    archives = enumerate([*flipped, *[intact[:length] for length in range(len(intact))]])
-    members = archive_members(small_table(spark, archives, "number int, file_bytes binary"))
-    assert_rows(members.where("damage is null").select("file_bytes").distinct(), [(b"n\n1",), (b"n\n2",)])
+    archives = [("a.zip", content) for content in [*flipped, *[intact[:length] for length in range(len(intact))]]]
+    lines = csv_lines(small_table(spark, archives, "file_path string, file_bytes binary"))
+    assert_rows(lines.where("damage is null").select("header", "line").distinct(), [("n\n", "1"), ("n\n", "2")])
+
+
+def test_a_large_member_is_read_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr("tablewright.sources.landing._PIECE_CHARACTERS", 50)
+    monkeypatch.setattr("tablewright.sources.landing._BATCH_CHARACTERS", 200)
+    archive = zipped({"a.csv": "n\r\n" + "".join(f"{n}\r\n" for n in range(2, 1000))})
+    lines = csv_lines(small_table(spark, [("a.zip", archive)], "file_path string, file_bytes binary"))
+    assert_rows(lines.select("line_number", "line"), [(n, str(n)) for n in range(2, 1000)])
+
+
+def test_sql_leaves_the_views_of_the_session_alone(spark):
+    session = spark.newSession()
+    session.range(7).createTempView("things")
+    query = "WITH few AS (SELECT * FROM things WHERE id < :most) SELECT count(*) FROM few ORDER BY 1 -- a remark"
+    assert run_sql(session, query, {"things": session.range(3)}, {"most": 5}).first()[0] == 3
+    assert [view.name for view in session.catalog.listTables()] == ["things"] and session.table("things").count() == 7
+
+
+def test_a_lasting_folder_is_never_the_temporary_one():
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+    assert lasting_folder(session, "copies") == "file:/warehouse/copies"
+    session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert lasting_folder(session, "copies") == "hdfs:///shared/copies"
 
 
 def test_results_are_never_overwritten(spark, tmp_path):

@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tablewright import streaming
 from tablewright.catalog import plain_sql
 from tablewright.sources.commits import CommitLog
+from tablewright.sources.parts import PartedTables
 from tests.support import assert_rows, rows_of, run_plain_sql, write_table
-from tests.uploads import read_line_by_line
+from tests.uploads import read_line_by_line, upload
 
 
 def run_with_a_stop(spark, job, table, rows, folder, monkeypatch):
@@ -98,3 +99,49 @@ def test_meter_upserts(spark, data_dir, tmp_path, monkeypatch):
     files = rows_of(data_dir, "landing_files")
     result = run_with_a_stop(spark, streaming.meter_upsert_stream, "landing_files", files, tmp_path, monkeypatch)
     assert_rows(result, expected)
+
+
+@pytest.fixture
+def parts_read(monkeypatch):
+    """The table and part of every file of state that is read."""
+    seen, read = set(), PartedTables.read
+
+    def recording(*arguments):
+        rows = read(*arguments)
+        seen.update(tuple(file.split("/")[-3:-1]) for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(PartedTables, "read", recording)
+    return seen
+
+
+def parts_written(commits):
+    return {part.parts[-2:] for part in max(commits.iterdir()).glob("*/part=*")}
+
+
+def test_a_batch_of_one_user_touches_one_bucket(spark, tmp_path, parts_read, monkeypatch):
+    def after(arm, users):
+        visits = [{"experiment": "e", "visit_date": date(2025, 3, 1), "user_id": user, "arm": arm} for user in users]
+        return streaming.ab_monitor_stream(spark, write_table(tmp_path, "ab_visits", visits), f"{tmp_path}/out")
+
+    monkeypatch.setattr("tablewright.sources.parts.MOST_PIECES", 1)
+    after("A", range(100))
+    assert after("A", [7]).first().visits == 101
+    assert after("B", [7]).first().visits == 99
+    assert len(parts_read) == 1 and parts_read == parts_written(tmp_path / "out/batches")
+    pieces = PartedTables(CommitLog(spark, f"{tmp_path}/out/batches")).folders["ledger"]
+    assert [len(folders) for folders in pieces.values()] == [1] * 8
+
+
+def test_a_batch_of_one_meter_touches_one_month_of_one_bucket(spark, tmp_path, parts_read):
+    def after(files):
+        return streaming.meter_upsert_stream(spark, write_table(tmp_path, "landing_files", files), f"{tmp_path}/out")
+
+    after([upload(f"meters/m{n}/a.csv", "date,cum_power\n2024-01-01,1\n2024-02-01,2") for n in range(40)])
+    parts_read.clear()
+    status = after([upload("meters/m0/b.csv", "date,cum_power\n2024-02-01,-1", day=2)])
+    assert_rows(status, [("m0", 2, 1, date(2024, 1, 1), 1.0), *[(f"m{n}", 2, 0, date(2024, 2, 1), 2.0) for n in range(1, 40)]])
+    written = parts_written(tmp_path / "out/meters")
+    assert sorted(table for table, _ in written) == ["months", "readings", "uploads"]
+    # Only the returned status reads further, and only the summaries.
+    assert {table for table, _ in parts_read - written} == {"months"}

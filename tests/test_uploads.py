@@ -112,6 +112,29 @@ def test_a_raw_folder_is_read_like_the_table(spark, tmp_path):
     assert_rows(readings, [("m 1", date(2024, 1, 1), 3.0, "meters/m 1/2024/a.csv", 1)])
 
 
+def test_a_raw_folder_with_empty_unreadable_and_wide_character_files(spark, tmp_path):
+    root, sheet = tmp_path / "in 100% box", "\r\n\ndate;cum_power;note\r\n2024-01-01;3;Њ ਊ\r\n"
+    marked = {f"meters/{codec}/a.csv": ("\ufeff" + sheet).encode(codec) for codec in ("utf-16-le", "utf-16-be", "utf-32-le")}
+    for name, content in {**marked, "meters/plain/a.csv": sheet.encode(), "meters/é #1/none%20.csv": b""}.items():
+        (root / name).parent.mkdir(parents=True)
+        (root / name).write_bytes(content)
+    readings = uploads.meter_file_ingest(spark, str(root), raw_folder=True)
+    assert_rows(readings.select("meter", "cum_power"), [(x, 3.0) for x in ("plain", "utf-16-le", "utf-16-be", "utf-32-le")])
+
+    # A checksum file that does not match makes every read of its file fail.
+    (root / "broken.txt").write_bytes(b"text")
+    (root / ".broken.txt.crc").write_bytes(b"crc\x00" + (512).to_bytes(4, "big") + bytes(4))
+    assert_rows(
+        uploads.landing_file_audit(spark, str(root), raw_folder=True).select("file_path", "n_bytes", "encoding"),
+        [
+            *[(name, len(content), "other") for name, content in marked.items()],
+            ("meters/plain/a.csv", len(sheet.encode()), "utf-8"),
+            ("meters/é #1/none%20.csv", 0, "empty"),
+            ("broken.txt", 4, "other"),
+        ],
+    )
+
+
 def test_note_pairs(spark, data_dir):
     expected = []
     for file in rows_of(data_dir, "landing_files"):
