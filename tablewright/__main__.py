@@ -48,9 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("source", nargs="?", help="the data folder or database URL; leave it out to describe the job")
     parser.add_argument("--out", metavar="FOLDER", help="where to write the job's tables and models")
     parser.add_argument(
-        "--set", metavar="NAME=VALUE", type=_option, action="append", default=[
-            
-        ], help="an option, as JSON or plain text"
+        "--set", metavar="NAME=VALUE", type=_option, action="append", default=[], help="an option, as JSON or text"
     )
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")

@@ -1,6 +1,6 @@
 """Tail probabilities and quantiles as column expressions.
 
-They call the Commons Math library that ships with Spark through SQL's ``try_reflect``, so no row
+Most call the Commons Math library that ships with Spark through SQL's ``try_reflect``, so no row
 leaves the JVM. Null arguments give null. Spark does not allow such a call inside an aggregate
 function: select it as a column first.
 """
@@ -8,6 +8,7 @@ function: select it as a column first.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,38 @@ SMALLEST_P_VALUE = 1e-12
 _NORMAL_FROM_DF = 1e9
 _BISECTIONS = 64
 
+# The normal quantile by Wichura (1988), algorithm AS 241: numerator and denominator, highest power first.
+_CENTRE = (
+    (
+        2509.0809287301227, 33430.57558358813, 67265.7709270087, 45921.95393154987,
+        13731.69376550946, 1971.5909503065513, 133.14166789178438, 3.3871328727963665,
+    ),
+    (
+        5226.495278852854, 28729.085735721943, 39307.89580009271, 21213.794301586597,
+        5394.196021424751, 687.1870074920579, 42.31333070160091, 1.0,
+    ),
+)
+_TAIL = (
+    (
+        0.0007745450142783414, 0.022723844989269184, 0.2417807251774506, 1.2704582524523684,
+        3.6478483247632045, 5.769497221460691, 4.630337846156546, 1.4234371107496835,
+    ),
+    (
+        1.0507500716444169e-09, 0.0005475938084995345, 0.015198666563616457, 0.14810397642748008,
+        0.6897673349851, 1.6763848301838038, 2.053191626637759, 1.0,
+    ),
+)
+_FAR_TAIL = (
+    (
+        2.0103343992922881e-07, 2.7115555687434876e-05, 0.0012426609473880784, 0.026532189526576124,
+        0.29656057182850487, 1.7848265399172913, 5.463784911164114, 6.657904643501103,
+    ),
+    (
+        2.0442631033899397e-15, 1.421511758316446e-07, 1.8463183175100548e-05, 0.0007868691311456133,
+        0.014875361290850615, 0.1369298809227358, 0.599832206555888, 1.0,
+    ),
+)
+
 
 def _special(family: str, method: str, *arguments: Column) -> Column:
     owner = F.lit(f"org.apache.commons.math3.special.{family}")
@@ -34,8 +67,20 @@ def normal_cdf(z: ColumnLike) -> Column:
 
 
 def normal_quantile(probability: ColumnLike) -> Column:
-    """The standard normal value with the given probability below it."""
-    return _special("Erf", "erfInv", as_column(probability) * 2 - 1) * math.sqrt(2)
+    """The standard normal value with the given probability below it. Plain arithmetic, so cheap enough per row."""
+
+    def fraction(polynomials: tuple, x: Column) -> Column:
+        return ratio(*[reduce(lambda total, term: total * x + term, terms) for terms in polynomials])
+
+    probability = as_column(probability)
+    offset = probability - 0.5
+    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
+    tail = F.when(depth <= 5, fraction(_TAIL, depth - 1.6)).otherwise(fraction(_FAR_TAIL, depth - 5))
+    return (
+        F.when(F.abs(offset) <= 0.425, offset * fraction(_CENTRE, 0.180625 - offset * offset))
+        .when(probability.isin(0, 1), offset * math.inf)
+        .otherwise(F.signum(offset) * tail)
+    )
 
 
 def student_cdf(t: ColumnLike, df: ColumnLike) -> Column:

@@ -27,6 +27,19 @@ def value_rule(rule: Callable[..., object], result_type: str) -> Callable[..., C
     return apply
 
 
+def batch_rule(rule: Callable[..., pd.Series], result_type: str) -> Callable[..., Column]:
+    """Like :func:`value_rule`, but the rule takes and returns whole pandas Series, which is many times faster."""
+
+    @F.pandas_udf(result_type)
+    def function(*batches: pd.Series) -> pd.Series:
+        return rule(*batches)
+
+    def apply(*values: ColumnLike) -> Column:
+        return function(*map(as_column, values))
+
+    return apply
+
+
 def rows_rule(rule: Callable[[str], Iterable[tuple]], row_schema: str) -> Callable[[ColumnLike], Column]:
     """Turn a function from one value to tuples into a function from a column to an array of rows."""
     return value_rule(lambda value: [] if value is None else list(rule(value)), f"array<struct<{row_schema}>>")

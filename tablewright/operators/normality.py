@@ -38,7 +38,8 @@ def shapiro_wilk(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> Da
     score = F.col("score")
     x = F.col("value")
     ordered = one_row_per_copy(ranked_values(df, finite(value), by), "place")
-    scored = ordered.withColumn("score", normal_quantile((place - 0.375) / (size + 0.25)))
+    placed = ordered.withColumn("score", (place - 0.375) / (size + 0.25))
+    scored = placed.withColumn("score", normal_quantile("score"))
 
     depth = F.least(place, size + 1 - place)
     outermost, next_inner = depth == 1, (depth == 2) & (size > 5)

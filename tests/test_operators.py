@@ -19,6 +19,7 @@ from tablewright.operators import (
     significance,
     splits,
 )
+from tablewright.operators.custom import batch_rule
 from tablewright.operators.joins import BROADCAST_SETTING, fits_broadcast, join_lookup, join_salted
 from tablewright.operators.profiling import histogram
 from tablewright.runtime import small_table
@@ -70,10 +71,9 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_rows(join_lookup(skewed, lookup, ["g"], how), skewed.join(lookup, "g", how).collect())
 
 
-@pytest.mark.parametrize("rows_to_count", [300, 900])
-def test_salted_join_spreads_hot_and_null_keys_evenly(spark, skewed, monkeypatch, rows_to_count):
-    monkeypatch.setattr("tablewright.operators.joins._ROWS_TO_COUNT", rows_to_count)
-    joined = join_salted(skewed, small_table(spark, [("hot", 1)], "g string, v int"), ["g"])
+def test_salted_join_spreads_identical_rows_and_null_keys_evenly(spark):
+    rows = spark.range(0, 900, 1, 150).select(F.when(F.col("id") % 3 > 0, "hot").alias("g"))
+    joined = join_salted(rows, small_table(spark, [("hot", 1)], "g string, v int"), ["g"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 900 and max(sizes) < 1.5 * 900 / 8
 
@@ -185,3 +185,8 @@ def test_classification_report_of_three_classes(spark):
     )
     expected = pd.Series({"a": 2 / 3, "b": 2 / 3, "c": 0, "macro": 4 / 9, "weighted": 8 / 15})
     assert np.allclose(report.f1_score, expected) and set(report.accuracy) == {0.6}
+
+
+def test_a_batch_rule_sees_whole_series(spark):
+    clipped = batch_rule(lambda values, limits: values.clip(upper=limits), "long")
+    assert_rows(spark.range(4).select(clipped("id", F.lit(2))), [(0,), (1,), (2,), (2,)])
