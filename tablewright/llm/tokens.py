@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import in_slices, offsets_of, ranges
+from tablewright.llm.words import SLICE_BYTES, Words
 from tablewright.runtime import new_folder
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_SLICE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 1000
-_SPACING_PROBE = " It's  a\ttest,\nof 12 words\r\n\n- né \x0bhere\x0c. "
+_REMEMBERED_WORDS = 1 << 22
+_REMEMBERED_IDS = 1 << 24
+# Latin, Greek and Cyrillic, whose letters never combine with each other.
+_ALPHABETS = range(0x530)
+_BRACKETED = re.compile(r"[<\[]\S*[>\]]")
+_PROBE = " It's  a\ttest,\nOf 12 words\r\n\n- né \x0bhere\x0c. Unlikelyword. We'll, 3.5, e.g. I'D."
 
 
 class Encoder:
@@ -44,7 +47,7 @@ class Encoder:
         shared = self._shared.value
         if "tokenizer" not in shared:
             shared["tokenizer"] = _RememberingTokenizer(shared["definition"], self.dtype)
-        for docs in in_slices(batches, "text", _SLICE_BYTES):
+        for docs in in_slices(batches, "text", SLICE_BYTES):
             ids, offsets = shared["tokenizer"].encode(docs["text"])
             yield docs["doc_id"], np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -57,43 +60,92 @@ def set_aside(tokenized: DataFrame) -> DataFrame:
     return spark.read.schema(tokenized.schema).parquet(folder)
 
 
+class _Stems(Words):
+    """Words without an initial capital, and with a final comma or full stop as a word of its own.
+
+    Both are changed only next to an ASCII letter, where no Unicode normalization can tell the difference.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        super().__init__(texts)
+        self.data = self.data.copy()
+        self.data[self.starts[self._within(self.starts, "AZ") & self._within(self.starts + 1, "az")]] += 32
+        ends_in_mark = self._within(self.ends - 1, "..") | self._within(self.ends - 1, ",,")
+        split = np.flatnonzero(ends_in_mark & self._within(self.ends - 2, "az"))
+        marks = self.ends[split] - 1
+        self.starts, self.ends = np.insert(self.starts, split + 1, marks), np.insert(self.ends, split, marks)
+        self.offsets = np.searchsorted(self.starts, self.text_starts)
+        self.counts = np.diff(self.offsets)
+
+    def _within(self, places: np.ndarray, limits: str) -> np.ndarray:
+        found = self.data[places]
+        return (found >= ord(limits[0])) & (found <= ord(limits[1]))
+
+
 class _RememberingTokenizer:
-    """Encodes each distinct word once, if the tokenizer drops white space; any other sees whole texts."""
+    """Encodes each distinct word once, and finds it again by its 64-bit hash in a table of fixed size.
+
+    That suits a tokenizer that drops white space, folds case and splits off punctuation. One that fails
+    a probe of this is given whole texts.
+    """
 
     def __init__(self, definition: str, dtype: np.dtype) -> None:
-        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = np.array_equal(self._whole(_SPACING_PROBE), self._each(_SPACING_PROBE.split())[0])
-        self.known = pa.array([], pa.string()), np.empty(0, dtype), np.empty(0, np.int32)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self.by_word:
-            encoded = [self._whole(text) for text in texts.to_pylist()]
-            return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbers = self._learn(words.flatten())
-        _, ids, sizes = self.known
-        starts, lengths = offsets_of(sizes)[numbers], sizes[numbers]
-        return ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets.to_numpy()]
-
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and return the number of each word among the known ones."""
-        known, ids, sizes = self.known
-        # The words that were met first are the common ones.
-        while known.nbytes > _REMEMBERED_BYTES:
-            known = known[: len(known) // 2]
-        numbered = pa.concat_arrays([known, words]).dictionary_encode()
-        parts = [(ids[: sizes[: len(known)].sum()], sizes[: len(known)])]
-        for start in range(len(known), len(numbered.dictionary), _WORDS_PER_CALL):
-            parts.append(self._each(numbered.dictionary[start : start + _WORDS_PER_CALL].to_pylist()))
-        self.known = numbered.dictionary, *map(np.concatenate, zip(*parts, strict=True))
-        return numbered.indices.to_numpy()[len(known) :]
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-
-    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return np.array(encoding.ids, self.dtype), sizes.astype(np.int32)
+        self.table = np.zeros(_REMEMBERED_WORDS, [("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
+        self.pool, self.used = np.empty(_REMEMBERED_IDS, dtype), 0
+        self.spellings = self._spellings()
+        self.letters = frozenset(map(chr, self.spellings))
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        agrees = self._by_word(pa.array([_PROBE]))[0].tolist() == self._whole(_PROBE)
+        self.encode = self._by_word if agrees and all(map(_BRACKETED.fullmatch, added)) else self._by_text
+
+    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.array(self._whole(text), self.pool.dtype) for text in texts.to_pylist()]
+        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.used > _REMEMBERED_IDS:
+            self.table[:], self.used = 0, 0
+        words = _Stems(texts)
+        hashes = words.hashes()
+        slots = (hashes % np.uint64(len(self.table))).view(np.int64)
+        entries = self.table.take(slots)
+        unknown = np.flatnonzero(entries["hash"] != hashes)
+        _, firsts, copies = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[firsts]
+        self.table[slots[new]] = learned = self._learn(words, new, hashes[new])
+        entries[unknown] = learned[copies]
+        return self.pool[ranges(entries["start"], entries["size"])], offsets_of(entries["size"])[words.offsets]
+
+    def _learn(self, words: Words, numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Add the ids of some words to the pool, and return their entries for the table."""
+        data, model, ids, ends = words.data.tobytes(), self.tokenizer.model, [], [0]
+        for start, end in zip(words.starts[numbers].tolist(), words.ends[numbers].tolist(), strict=True):
+            word = data[start:end].decode()
+            if self.letters.issuperset(word):
+                ids += [token.id for token in model.tokenize(word.translate(self.spellings))]
+            else:
+                ids += self._whole(word)
+            ends.append(len(ids))
+        if self.used + len(ids) > len(self.pool):
+            self.pool = np.resize(self.pool, self.used + len(ids))
+        self.pool[self.used : self.used + len(ids)] = ids
+        starts, self.used = self.used + np.array(ends[:-1]), self.used + len(ids)
+        return np.rec.fromarrays([hashes, starts, np.diff(ends)], self.table.dtype)
+
+    def _spellings(self) -> dict[int, str]:
+        """What the steps before the model make of each letter that they keep within a word.
+
+        Those steps cost more than the model does, and a word of such letters can go past them.
+        """
+        normalizer, splitter, spellings = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, _ALPHABETS)) if normalizer and splitter else ():
+            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+            if len(pieces) == 1 and (framed := re.fullmatch("a(.+)a", pieces[0][0])):
+                spellings[ord(letter)] = framed[1]
+        return spellings
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids

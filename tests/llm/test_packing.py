@@ -24,8 +24,9 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 @pytest.mark.parametrize("vocabulary", [tokens.DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
 def test_sequences_give_the_documents_back(spark, as_if_large, monkeypatch, vocabulary):
-    monkeypatch.setattr(tokens, "_SLICE_BYTES", 500)
-    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 400)
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 500)
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 64)
+    monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 400)
     texts = [*ODD_TEXTS, *[prose(seed, 7 * seed, "ab") for seed in range(40)], *["same text"] * 30, prose(50, 20_000)]
     pieces = pack_documents(corpus(spark, texts), 64, tokenizer_file=vocabulary_file(vocabulary))
     sequences = assemble_sequences(pieces, 64, pad_id=7).orderBy("sequence_id").collect()
