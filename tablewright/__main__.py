@@ -6,19 +6,20 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from tablewright.catalog import all_jobs, jobs_by_subject
+from tablewright.catalog import Job, jobs_by_subject
 from tablewright.runtime import start_session
 from tablewright.sources.outputs import Outputs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, subjects: Mapping[str, Mapping[str, Job]] | None = None) -> None:
     """List the jobs, describe one, or run one and show the first rows of its result."""
-    parser, jobs = _parser(), all_jobs()
+    subjects = subjects or jobs_by_subject()
+    parser, jobs = _parser(), {name: job for named in subjects.values() for name, job in named.items()}
     request = parser.parse_args(arguments)
     if request.job is None:
-        return _list_jobs()
+        return _list_jobs(subjects)
     if request.job not in jobs:
         parser.error(f"there is no job {request.job}; leave it out to list them")
     job = jobs[request.job]
@@ -65,8 +66,8 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _list_jobs() -> None:
-    for subject, jobs in jobs_by_subject().items():
+def _list_jobs(subjects: Mapping[str, Mapping[str, Job]]) -> None:
+    for subject, jobs in subjects.items():
         print(f"\n{subject}")
         for name, job in jobs.items():
             print(f"  {name:<35}{inspect.getdoc(job).splitlines()[0]}")
