@@ -37,7 +37,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def join_listed(rows: DataFrame, listed: Sequence[tuple], schema: str) -> DataFrame:
-    """Left-join fitted figures that a model holds in memory, keyed by their first column. No job has to measure them."""
+    """Like :func:`join_lookup`, for figures that a fitted model holds in memory, keyed by their first column."""
     lookup = small_table(rows.sparkSession, listed, schema)
     size = sum(_FIELD_BYTES + len(str(value).encode()) for row in listed for value in row)
     if size <= _broadcast_bytes(rows):

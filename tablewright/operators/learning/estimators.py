@@ -53,7 +53,8 @@ class Ridge(Estimator):
             terms = PolynomialExpansion(degree=self.degree, inputCol=FEATURES, outputCol="_terms")
             # MLlib leaves a constant term unpenalised, such as the product of two indicators that exclude each
             # other, and could then no longer solve the equations directly.
-            varying = VarianceThresholdSelector(featuresCol="_terms", outputCol="_varying").fit(terms.transform(dataset))
+            selector = VarianceThresholdSelector(featuresCol="_terms", outputCol="_varying")
+            varying = selector.fit(terms.transform(dataset))
             width = len(varying.selectedFeatures)
             steps = [terms, varying] if width else []
         # MLlib penalises the mean error, and divides a squared penalty by the label's deviation.

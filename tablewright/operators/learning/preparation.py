@@ -181,7 +181,9 @@ def _quartiles(train: DataFrame, numeric: Sequence[str]) -> Quartiles:
     return {row.feature: tuple(row[1:]) for row in found}
 
 
-def _scaled(train: DataFrame, features: list[Feature], scaling: str, centred: bool, quartiles: Quartiles) -> list[Feature]:
+def _scaled(
+    train: DataFrame, features: list[Feature], scaling: str, centred: bool, quartiles: Quartiles
+) -> list[Feature]:
     if scaling == "robust":
         q1, centres, q3 = np.array([quartiles.get(feature.name, (0.0, 0.0, 1.0)) for feature in features]).T
         spreads = q3 - q1

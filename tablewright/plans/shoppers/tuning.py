@@ -58,7 +58,12 @@ def shopper_ridge_penalty_curve(
 
 @empty_if_too_few_rows(PIPELINE_SEARCH_SCHEMA)
 def shopper_preparation_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Space = PIPELINE_GRID, forest_depth: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grid: Space = PIPELINE_GRID,
+    forest_depth: int = 7,
 ) -> DataFrame:
     """Tune the scaling and the forest of a wine model together, learning both anew in every fold.
 

@@ -120,7 +120,8 @@ class ReadingsTable:
         arrived = readings_in(parsed)
         touched = parts_in(arrived.withColumn("part", part))
         merged = winning_readings(arrived.unionByName(state.read("readings", READINGS_SCHEMA, touched)))
-        other_months = state.read("months", f"{STATUS_SCHEMA}, origin string", buckets).where(~F.col("origin").isin(touched))
+        summaries = state.read("months", f"{STATUS_SCHEMA}, origin string", buckets)
+        other_months = summaries.where(~F.col("origin").isin(touched))
 
         def write_readings() -> None:
             state.replace(commit, "readings", merged.withColumn("part", part))
@@ -203,4 +204,5 @@ def _as_status(readings: DataFrame) -> DataFrame:
 
 def _combined_status() -> list[Column]:
     counts = [F.sum(name).alias(name) for name in ("n_dates", "n_lost")]
-    return [*counts, F.max("last_date").alias("last_date"), F.max_by("last_cum_power", "last_date").alias("last_cum_power")]
+    last_value = F.max_by("last_cum_power", "last_date")
+    return [*counts, F.max("last_date").alias("last_date"), last_value.alias("last_cum_power")]

@@ -41,7 +41,8 @@ class PartedTables:
     def read(self, table: str, schema: str | StructType, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its parts."""
         spark, pieces = self.log.spark, self.folders.get(table, {})
-        paths = [f"{self.log.folder}/{piece}" for part in pieces if parts is None or part in parts for piece in pieces[part]]
+        wanted = [part for part in pieces if parts is None or part in parts]
+        paths = [f"{self.log.folder}/{piece}" for part in wanted for piece in pieces[part]]
         return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
     def replace(self, commit: Outputs, table: str, rows: DataFrame) -> None:
@@ -60,7 +61,8 @@ class PartedTables:
 
     def publish(self, commit: Outputs) -> None:
         """Write the manifest, as the last step of a commit."""
-        write_text(self.log.spark, commit.path(_MANIFEST), json.dumps({"buckets": self.buckets, "folders": self.folders}))
+        manifest = {"buckets": self.buckets, "folders": self.folders}
+        write_text(self.log.spark, commit.path(_MANIFEST), json.dumps(manifest))
 
     def _write(self, commit: Outputs, table: str, rows: DataFrame) -> dict[str, list[str]]:
         # Sorted by their first column, so that a filter on it can skip most of a file.

@@ -99,7 +99,7 @@ def started_together(request: pytest.FixtureRequest, run: Callable[[Job], object
     Small Spark jobs mostly wait for each other, so a few at a time take little longer than one.
     """
     in_module = [item for item in request.session.items if item.module is request.module]
-    selected = [item for item in in_module if request.fixturename in item.fixturenames]
+    selected = [item for item in in_module if request.fixturename in item.fixturenames and hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(4)
     try:
         yield {job: pool.submit(run, job) for job in dict.fromkeys(item.callspec.params["job"] for item in selected)}

@@ -12,7 +12,8 @@ def table(folder, name, columns, rows, **shared):
 
 
 def test_forecast_features_look_only_backwards(spark, tmp_path):
-    days = [(date(2024, 3, 1) + timedelta(n), "s1", None if n == 2 else 10.0 * (n + 1), n + 1, "meat") for n in range(9)]
+    revenues = [10.0, 20.0, None, 40.0, 50.0, 60.0, 70.0, 80.0, 90.0]
+    days = [(date(2024, 3, 1) + timedelta(n), "s1", revenue, n + 1, "meat") for n, revenue in enumerate(revenues)]
     rows = [*days, (date(2024, 12, 30), "s0", 5.0, 1, None)]
     folder = table(tmp_path, "grocery_sales", "sale_date store revenue quantity category", rows, product="p")
     found = retail.retail_forecast_features(spark, folder).where("seq = 9 OR store = 's0'").drop("product", "sale_date")
@@ -76,9 +77,10 @@ def test_experiment_totals_without_the_user_who_crossed(spark, tmp_path):
 
 def test_precision_and_recall_with_a_tied_score(spark, tmp_path):
     rows = [(1, 30, "yes"), (2, 20, "yes"), (3, 20, "no"), (4, 10, "no"), (5, None, "yes"), (6, 40, "maybe")]
+    folder = table(tmp_path, "bank_contacts", "contact_id duration deposit", rows)
     area = 0.5 * 1 + 0.5 * (1 + 2 / 3) / 2
     assert_rows(
-        campaign.campaign_precision_recall(spark, table(tmp_path, "bank_contacts", "contact_id duration deposit", rows)),
+        campaign.campaign_precision_recall(spark, folder),
         [
             (30, 1, 0, 1.0, 0.5, 2 / 3, False, area),
             (20, 2, 1, 2 / 3, 1.0, 0.8, True, area),
@@ -126,7 +128,8 @@ def test_one_long_trip_among_fifteen_is_an_outlier(spark, tmp_path):
 
 def test_duration_boxes_by_attribute(spark, tmp_path):
     rows = [(str(seconds), seconds) for seconds in (0, 10, 20, 30, 40, 400)]
-    folder = table(tmp_path, "taxi_trips", "trip_id trip_duration", rows, vendor_id=2, pickup_datetime=datetime(2025, 1, 1, 7))
+    shared = {"vendor_id": 2, "pickup_datetime": datetime(2025, 1, 1, 7)}
+    folder = table(tmp_path, "taxi_trips", "trip_id trip_duration", rows, **shared)
     values = {"vendor_id": "2", "pickup_hour": "7", "pickup_weekday": "3", "pickup_holiday": "1"}
     box = (5, 100.0, 20.0, 30.0, 40.0, 10.0, 40.0, 1)
     assert_rows(trips.trip_duration_by_attribute(spark, folder), [(*value, *box) for value in values.items()])

@@ -84,10 +84,12 @@ def test_descriptor_models_find_a_signal_in_the_last_of_1776_columns(spark, tmp_
     values = (np.random.default_rng(0).random((300, 1776)) < 0.01) * 1.0
     values[:100, -40:] = 1
     rows = [(key, int(key < 100), own) for key, own in enumerate(values.tolist())]
-    table, outputs = small_table(spark, rows, "id int, label int, descriptors array<double>"), Outputs(spark, str(tmp_path))
+    table = small_table(spark, rows, "id int, label int, descriptors array<double>")
+    outputs = Outputs(spark, str(tmp_path))
     scores = compare_descriptor_models(table, "id", outputs, n_trees=10, max_depth=4)
     assert_rows(outputs.read("validation"), [("logistic_score", 1.0, 1.0), ("forest_score", 1.0, 1.0)])
-    sizes = [(name, label, n * (2 - label)) for name, n in (("train", 80), ("valid", 10), ("test", 10)) for label in (0, 1)]
+    percents = {"train": 80, "valid": 10, "test": 10}
+    sizes = [(name, label, n * (2 - label)) for name, n in percents.items() for label in (0, 1)]
     assert_rows(outputs.read("splits").drop("share"), sizes)
     reloaded = PipelineModel.load(outputs.path("model")).transform(table)
     assert_rows(reloaded.select("id", "logistic_score", "forest_score"), scores.drop("label", "split").collect())

@@ -140,7 +140,8 @@ def test_a_batch_of_one_meter_touches_one_month_of_one_bucket(spark, tmp_path, p
     after([upload(f"meters/m{n}/a.csv", "date,cum_power\n2024-01-01,1\n2024-02-01,2") for n in range(40)])
     parts_read.clear()
     status = after([upload("meters/m0/b.csv", "date,cum_power\n2024-02-01,-1", day=2)])
-    assert_rows(status, [("m0", 2, 1, date(2024, 1, 1), 1.0), *[(f"m{n}", 2, 0, date(2024, 2, 1), 2.0) for n in range(1, 40)]])
+    untouched = [(f"m{n}", 2, 0, date(2024, 2, 1), 2.0) for n in range(1, 40)]
+    assert_rows(status, [("m0", 2, 1, date(2024, 1, 1), 1.0), *untouched])
     written = parts_written(tmp_path / "out/meters")
     assert sorted(table for table, _ in written) == ["months", "readings", "uploads"]
     # Only the returned status reads further, and only the summaries.

@@ -114,12 +114,13 @@ def test_a_raw_folder_is_read_like_the_table(spark, tmp_path):
 
 def test_a_raw_folder_with_empty_unreadable_and_wide_character_files(spark, tmp_path):
     root, sheet = tmp_path / "in 100% box", "\r\n\ndate;cum_power;note\r\n2024-01-01;3;Њ ਊ\r\n"
-    marked = {f"meters/{codec}/a.csv": ("\ufeff" + sheet).encode(codec) for codec in ("utf-16-le", "utf-16-be", "utf-32-le")}
+    codecs = ["utf-16-le", "utf-16-be", "utf-32-le"]
+    marked = {f"meters/{codec}/a.csv": ("\ufeff" + sheet).encode(codec) for codec in codecs}
     for name, content in {**marked, "meters/plain/a.csv": sheet.encode(), "meters/é #1/none%20.csv": b""}.items():
         (root / name).parent.mkdir(parents=True)
         (root / name).write_bytes(content)
     readings = uploads.meter_file_ingest(spark, str(root), raw_folder=True)
-    assert_rows(readings.select("meter", "cum_power"), [(x, 3.0) for x in ("plain", "utf-16-le", "utf-16-be", "utf-32-le")])
+    assert_rows(readings.select("meter", "cum_power"), [(meter, 3.0) for meter in ["plain", *codecs]])
 
     # A checksum file that does not match makes every read of its file fail.
     (root / "broken.txt").write_bytes(b"text")
