@@ -2,11 +2,13 @@
 
 A sketch holds the smallest hashes of a document's shingles under one hash function. Documents meet
 in the inverted lists of those values, the sketch of their union estimates their similarity, and the
-full shingle sets decide. Three things keep popular values and large families of copies cheap:
+full shingle sets decide. Four things keep popular values and large families of copies cheap:
 
 * Documents with equal sets are represented by one of them.
 * A document is listed only under its rarest sketch values, as many as a match must share one of.
   So a passage that many otherwise different documents contain puts none of them in a list.
+* Shingles that only one listed document has bound its similarity to all others. That rules out most
+  of the edited copies that sketches are too coarse to tell from matches.
 * Every list is first compared with its most typical member alone. That joins a family in linear
   time, and only the documents left outside are then compared with the whole list.
 """
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import in_slices, list_column, offsets_of, ranges
 from tablewright.llm.corpus import read_corpus_table, texts_of, without
+from tablewright.llm.counting import CorpusCounter, Tally
 from tablewright.llm.tiles import TILE, deal_into_tiles, each_tile, in_tile_order
 from tablewright.llm.words import SLICE_BYTES, Words, rabin_karp
 from tablewright.operators.clustering.components import connected_components, lowest_reachable
@@ -99,9 +102,10 @@ def near_duplicate_groups(
 
     listed = checkpoint(_with_rarest_values(grouped.where("component = doc_id"), similarity))
     listed_texts = checkpoint(texts.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_semi"))
+    listed = checkpoint(_with_shared_counts(listed, listed_texts, similarity))
     link = partial(_links, texts=listed_texts, similarity=similarity, capacity=tile_shingles)
     families = connected_components(link(_around_leaders(listed)))
-    bridges = connected_components(link(_around_outsiders(_relabelled(listed, families))))
+    bridges = connected_components(link(_around_outsiders(_relabelled(listed, families), similarity)))
 
     labelled = _relabelled(_relabelled(grouped.select("doc_id", "n_shingles", "component"), families), bridges)
     kept = F.col("component") == F.col("doc_id")
@@ -115,7 +119,7 @@ def _with_rarest_values(sketched: DataFrame, similarity: Similarity) -> DataFram
     ``typicality`` adds up how often a sketch's values occur.
     """
     needed = F.ceil(F.size("sketch") * similarity.least_estimate()).cast("int").alias("needed")
-    postings = sketched.select("doc_id", needed, "sketch").select("doc_id", "needed", F.explode("sketch").alias("value"))
+    postings = sketched.select("doc_id", needed, "sketch").withColumn("value", F.explode("sketch")).drop("sketch")
     shared = join_lookup(postings, postings.groupBy("value").count().where("count > 1"), ["value"], "inner")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
     ranked = shared.groupBy("doc_id", "needed").agg(by_rarity.alias("values"), F.sum("count").alias("typicality"))
@@ -124,6 +128,12 @@ def _with_rarest_values(sketched: DataFrame, similarity: Similarity) -> DataFram
     return sketched.select("doc_id", "component", "n_shingles", "sketch").join(broadcast_if_small(rarest), "doc_id")
 
 
+def _with_shared_counts(listed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``n_shared``, the shingles that another listed document has too, and keep those that have enough."""
+    counts = CorpusCounter(texts).apply(partial(_ShingleBlock, similarity.shingle_words), "doc_id long, n_shared long")
+    return listed.join(counts, "doc_id").where(similarity.reached(F.col("n_shared"), F.col("n_shingles")))
+
+
 def _around_leaders(listed: DataFrame) -> DataFrame:
     """Group the documents by the most typical member of each of their lists, which is the group's probe."""
     lists = listed.select("doc_id", "typicality", F.explode("values").alias("value"))
@@ -134,17 +144,21 @@ def _around_leaders(listed: DataFrame) -> DataFrame:
     return members.join(listed, "doc_id").withColumns(marks)
 
 
-def _around_outsiders(listed: DataFrame) -> DataFrame:
+def _around_outsiders(listed: DataFrame, similarity: Similarity) -> DataFrame:
     """Group the documents by list; the probes are those outside the list's largest component.
 
     ``rarer`` holds a document's earlier values. A pair that shares one of them is compared in that list.
+    A document is left out of a list if even the smallest member would make their union too large.
     """
     lists = listed.select("*", F.posexplode("values").alias("place", "group"))
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    sizes = lists.groupBy("group", "component").count()
-    mixed = sizes.groupBy("group").agg(largest, F.count("*").alias("components")).where("components > 1")
+    smallest = F.min("n_shingles").alias("n_shingles")
+    sizes = lists.groupBy("group", "component").agg(F.count("*").alias("count"), smallest)
+    mixed = sizes.groupBy("group").agg(largest, smallest.alias("smallest"), F.count("*").alias("components"))
     marks = {"probe": F.col("component") != F.col("largest"), "rarer": F.slice("values", 1, F.col("place"))}
-    return join_lookup(lists, mixed.drop("components"), ["group"], "inner").withColumns(marks)
+    members = join_lookup(lists, mixed.where("components > 1"), ["group"], "inner").withColumns(marks)
+    shared = F.col("n_shared")
+    return members.where(similarity.reached(shared, F.col("n_shingles") + F.col("smallest") - shared))
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, capacity: int) -> DataFrame:
@@ -152,7 +166,8 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, capacit
 
     A text is sent to a tile only if the sketches promise it a partner there.
     """
-    members = checkpoint(members.select("group", "doc_id", "component", "probe", "n_shingles", "sketch", "rarer"))
+    columns = ["group", "doc_id", "component", "probe", "n_shingles", "n_shared", "sketch", "rarer"]
+    members = checkpoint(members.select(*columns))
     tiles = deal_into_tiles(members, "doc_id", F.col("n_shingles") + _DOCUMENT_SURCHARGE, capacity)
     promising = tiles.alias("a").join(tiles.alias("b"), _may_match(similarity), "left_semi")
     to_verify = checkpoint(promising.select(*TILE, "doc_id", "component", "as_probe")).join(texts, "doc_id")
@@ -161,14 +176,14 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, capacit
 
 def _may_match(similarity: Similarity) -> list[Column]:
     """Conditions on two rows ``a`` and ``b``, cheapest first. The last is the union-sketch estimate."""
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    most_shared = F.least("a.n_shared", "b.n_shared")
     union = F.slice(F.sort_array(F.array_union("a.sketch", "b.sketch")), 1, similarity.sketch_size)
     shared = F.array_intersect(union, F.array_intersect("a.sketch", "b.sketch"))
     return [
         *[F.col(f"a.{key}") == F.col(f"b.{key}") for key in TILE],
         F.col("a.as_probe") & F.col("b.as_target") | F.col("b.as_probe") & F.col("a.as_target"),
         F.col("a.component") != F.col("b.component"),
-        similarity.reached(F.least(*sizes), F.greatest(*sizes)),
+        similarity.reached(most_shared, F.col("a.n_shingles") + F.col("b.n_shingles") - most_shared),
         ~F.arrays_overlap("a.rarer", "b.rarer"),
         F.size(shared) >= F.size(union) * similarity.least_estimate(),
     ]
@@ -180,6 +195,20 @@ def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
+class _ShingleBlock:
+    """The shingles of a block of documents, for counting in how many documents each occurs."""
+
+    def __init__(self, shingle_words: int, docs: pa.RecordBatch) -> None:
+        self.ids, self.sets = docs["doc_id"], _as_column(_shingle_sets(docs["text"], shingle_words))
+
+    def tally(self) -> Tally:
+        shingles = self.sets.values.to_numpy().view(np.uint64)
+        return Tally(shingles, shingles, np.ones(len(shingles), np.int64))
+
+    def finish(self, totals: np.ndarray) -> pa.Table:
+        return pa.table({"doc_id": self.ids, "n_shared": np.diff(offsets_of(totals > 1)[self.sets.offsets])})
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     words = Words(texts, lower=True)
