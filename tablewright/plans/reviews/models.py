@@ -41,6 +41,7 @@ NUMERIC_FEATURES = [*SITE_FIGURES, *SENTIMENT_FEATURES, *DATE_FEATURES, "local_r
 HOTEL = ["hotel_name", "hotel_address"]
 LIKENESS_COUNTS = ["negative_word_count", "positive_word_count", "reviewer_review_count"]
 
+# The error on held-out reviews is lowest at this depth, and rises with every deeper one tried.
 FOREST_DEPTH = 8
 
 
