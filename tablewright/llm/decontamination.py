@@ -74,7 +74,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         .agg(*[F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")])
     )
     merged = gathered.select(
-        "doc_id", merge_spans(F.col("spans")).alias("spans"), F.sort_array(F.array_distinct("item_ids")).alias("item_ids")
+        "doc_id",
+        merge_spans(F.col("spans")).alias("spans"),
+        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
     )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return merged.withColumn("n_hit", n_hit)

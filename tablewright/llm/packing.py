@@ -73,7 +73,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its padded ``ids``, its ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``, with padded ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from tablewright.llm.arrays import in_slices, list_column, mix, owners_of
 from tablewright.llm.words import SLICE_BYTES, Words
@@ -74,7 +73,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
             column = list_column(values, np.arange(len(rows) + 1) * len(STATISTICS))
             yield rows.drop_columns("text").append_column("statistics", column)
 
-    return docs.mapInArrow(measure, StructType(list(docs.drop("text").schema)).add("statistics", ArrayType(FloatType())))
+    return docs.mapInArrow(measure, f"{docs.drop('text').schema.toDDL()}, statistics array<float>")
 
 
 def fit_classifier(examples: DataFrame, most_examples: int) -> TextClassifier:
@@ -86,9 +85,8 @@ def fit_classifier(examples: DataFrame, most_examples: int) -> TextClassifier:
     statistics, labels = _matrix(sample["statistics"].combine_chunks()), sample["label"].to_numpy().astype(float)
     knots = [np.unique(np.quantile(values, _KNOT_QUANTILES)) if len(values) else np.zeros(1) for values in statistics.T]
     # One ramp from 0 to 1 between each two knots, centred so that the penalty leaves the base rate alone.
-    ramps = np.hstack(
-        [np.clip((values[:, None] - at[:-1]) / np.diff(at), 0, 1) for values, at in zip(statistics.T, knots, strict=True)]
-    )
+    lines = [(values[:, None] - at[:-1]) / np.diff(at) for values, at in zip(statistics.T, knots, strict=True)]
+    ramps = np.clip(np.hstack(lines), 0, 1)
     means = ramps.sum(axis=0) / max(len(labels), 1)
     weights = _logistic_weights(np.column_stack([np.ones(len(labels)), ramps - means]), labels)
     rises = np.split(weights[1:], np.cumsum([len(at) - 1 for at in knots])[:-1])

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "word",
     "WORD",
     "  padded  with\n\nblank lines\t",
-    "ÉCOLE école İstanbul ΟΔΟΣ.Α straße é ́e",
-    "😀 astral 𝔘𝔫𝔦 no break line\x85next\x1cfile",
+    "ÉCOLE école İstanbul ΟΔΟΣ.Α straße e\u0301 \u0301e",
+    "😀 astral 𝔘𝔫𝔦 no\xa0break\u2028line\x85next\x1cfile",
     "nul\x00byte \x00 \x00\x00",
     "it's <|endoftext|> we're 12345",
     "x" * 20_000,

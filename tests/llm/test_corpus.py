@@ -32,7 +32,7 @@ def test_dropping_documents_keeps_columns_and_their_order(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aAÉ \t\n\x0b\x00\x1c 😀", max_size=60), min_size=2, max_size=6))
+@given(st.lists(st.text("aAÉ \t\n\x0b\x00\x1c\xa0😀", max_size=60), min_size=2, max_size=6))
 def test_words_are_split_and_hashed_like_strings(texts):
     words = Words(pa.array(texts)[1:], lower=True)
     expected = [words_of(lower(text)) for text in texts[1:]]
@@ -62,8 +62,9 @@ def test_slices_keep_every_row():
 
 def test_array_expressions(spark):
     values = [5, 3, 8, 9, 7, 6, 1, 4]
-    spans = F.array(*[F.struct(F.lit(a).alias("start"), F.lit(b).alias("end")) for a, b in [(9, 12), (0, 7), (2, 3), (7, 8)]])
-    *minima, merged = spark.range(1).select(*[sliding(F.lit(values), w, F.least) for w in range(1, 9)], merge_spans(spans)).first()
+    spans = F.expr("array((9, 12), (0, 7), (2, 3), (7, 8))").cast("array<struct<start: int, end: int>>")
+    runs = [sliding(F.lit(values), width, F.least) for width in range(1, 9)]
+    *minima, merged = spark.range(1).select(*runs, merge_spans(spans)).first()
     assert minima == [[min(values[i : i + w]) for i in range(9 - w)] for w in range(1, 9)]
     assert merged == [(0, 8), (9, 12)]
 
@@ -72,6 +73,9 @@ def test_each_probe_meets_each_member_once(spark):
     members = spark.range(90).withColumns({"group": F.col("id") % 3, "probe": F.expr("id % 3 < 2 AND id < 40")})
     tiles = deal_into_tiles(members, "id", F.lit(1), 4).collect()
     met = Counter(
-        (a.id, b.id) for a in tiles for b in tiles if a.as_probe and b.as_target and (a.group, a.tile) == (b.group, b.tile)
+        (a.id, b.id)
+        for a in tiles
+        for b in tiles
+        if a.as_probe and b.as_target and (a.group, a.tile) == (b.group, b.tile)
     )
     assert met == {(a, b): 1 for a in range(40) for b in range(90) if a % 3 == b % 3 < 2}

@@ -46,7 +46,8 @@ def test_overlaps_equal_brute_force(spark, as_if_large, window):
     texts += [" ".join(draw.choices("ab", k=300)) for _ in range(10)]
     for _, text in items[:15] * 4:
         words = text.upper().split()[draw.randrange(2) : draw.randrange(9, 16)]
-        texts.append(f"{prose(draw.random(), draw.randrange(9))} {'; '.join(words)} {prose(draw.random(), draw.randrange(3))}")
+        before, after = prose(draw.random(), draw.randrange(9)), prose(draw.random(), draw.randrange(3))
+        texts.append(f"{before} {'; '.join(words)} {after}")
     texts = dict(enumerate([*texts, prose(22, 12)]))
     found = benchmark_overlaps(corpus(spark, texts), benchmark(spark, items), window)
     expected = [(doc_id, n_hit, ids) for doc_id, _, n_hit, ids in plain_overlaps(texts, items, window) if n_hit]

@@ -21,7 +21,8 @@ def plain_groups(texts, percent):
         for a, b in itertools.combinations(sets, 2)
         if (shared := len(sets[a] & sets[b])) and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
     ]
-    return [(doc_id, len(sets[doc_id]), first, first == doc_id) for doc_id, first in smallest_reachable(sets, links).items()]
+    firsts = smallest_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), first, first == doc_id) for doc_id, first in firsts.items()]
 
 
 @pytest.mark.parametrize("percent", [85, 60])
@@ -41,7 +42,7 @@ def test_groups_equal_brute_force(spark, as_if_large, percent):
 
 def test_work_on_a_large_family_and_a_common_passage_is_linear(spark, monkeypatch):
     verified, in_tile_order = [], near_dedup.in_tile_order
-    monkeypatch.setattr(near_dedup, "in_tile_order", lambda tiles: verified.append(tiles.count()) or in_tile_order(tiles))
+    monkeypatch.setattr(near_dedup, "in_tile_order", lambda rows: verified.append(rows.count()) or in_tile_order(rows))
     family = [edited(prose(0, 300), seed, 1) for seed in range(1500)]
     others = [f"{prose(1, 60)} {prose(10 + seed, 150)}" for seed in range(1500)]
     groups = near_duplicate_groups(corpus(spark, [*family, *others, *[prose(2, 50)] * 1500]))

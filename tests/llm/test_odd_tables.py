@@ -18,8 +18,9 @@ STAGES = [stage for _, stage in corpus_pipeline.STAGES]
 # These rows make five documents: 1, 2, 3, 4 and one without an id.
 IDS = [1, 1, 2, 2, None, None, 3, 4]
 TEXTS = [prose(1, 50), prose(1, 50), None, prose(2, 50), prose(3, 50), prose(3, 50), None, ""]
+NULLS = [None] * len(IDS)
 TABLES = {
-    "documents": ("doc_id long, text string, lang string, source string, n_chars long", [IDS, TEXTS, *[[None] * 8] * 3]),
+    "documents": ("doc_id long, text string, lang string, source string, n_chars long", [IDS, TEXTS, *[NULLS] * 3]),
     "embeddings": ("vec_id long, embedding array<float>, label int", [IDS, [[1.0]] * 6 + [None, []], [1] * 7 + [None]]),
     "labels": ("doc_id long, quality int", [IDS, [1] * 7 + [None]]),
     "benchmark": ("item_id long, text string", [[1, 1, None], [prose(9, 20), prose(9, 20), None]]),

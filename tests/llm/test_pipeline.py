@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
-    kept = [{row.doc_id for row in spark.read.parquet(str(tmp_path / "out" / name)).collect()} for name, _ in corpus_pipeline.STAGES]
+    written = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    kept = [{row.doc_id for row in stage.collect()} for stage in written]
     assert [ids ^ set(clean) for ids in kept] == [{200, 201, 300, 400}, {300, 400}, {400}, {400}, {400}]
     unpacked = defaultdict(list)
     for piece in pieces.orderBy("start").collect():

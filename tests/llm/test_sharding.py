@@ -20,7 +20,8 @@ def assert_even(assigned, shards, tolerance):
 @pytest.fixture(scope="module")
 def docs(spark):
     """A third of the rows hold one text, and many other texts come in pairs."""
-    return corpus(spark, [*ODD_TEXTS[:-1], *[prose(n // 2, n // 2 % 30 + 2) for n in range(4000)], *[prose(0, 20)] * 2000])
+    pairs = [prose(n // 2, n // 2 % 30 + 2) for n in range(4000)]
+    return corpus(spark, [*ODD_TEXTS[:-1], *pairs, *[prose(0, 20)] * 2000])
 
 
 def test_a_hot_text_is_split_and_other_copies_stay_together(docs, as_if_large):

@@ -46,14 +46,20 @@ def test_layout_survives_and_windows_stay_within_a_document(spark):
     texts = ["Title\n\n  a b c\tend\n", "a b c", "x a b", "c y", "start a b c "]
     assert_rows(
         remove_repeated_passages(corpus(spark, texts), 3).select("doc_id", "text", "removed"),
-        [(0, "Title\n\n  end\n", [(1, 4)]), (1, "", [(0, 3)]), (2, "x a b", []), (3, "c y", []), (4, "start ", [(1, 4)])],
+        [
+            (0, "Title\n\n  end\n", [(1, 4)]),
+            (1, "", [(0, 3)]),
+            (2, "x a b", []),
+            (3, "c y", []),
+            (4, "start ", [(1, 4)]),
+        ],
     )
 
 
 def test_report_on_the_sample_tables(spark, tiny_dir):
     docs = rows_of(tiny_dir, "documents")
-    expected = [
-        (doc["doc_id"], n := len(words_of(doc["text"])), n - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc, kept in zip(docs, kept_words([doc["text"] for doc in docs], 35), strict=True)
-    ]
+    expected = []
+    for doc, kept in zip(docs, kept_words([doc["text"] for doc in docs], 35), strict=True):
+        n_words, digest = len(words_of(doc["text"])), hashlib.sha256(" ".join(kept).encode()).hexdigest()
+        expected.append((doc["doc_id"], n_words, n_words - len(kept), digest))
     assert_rows(repeated_passage_report(spark, tiny_dir), expected)
