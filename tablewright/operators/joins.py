@@ -105,10 +105,9 @@ def _broadcast_bytes(df: DataFrame) -> int:
 
 def _hot_keys(hashes: DataFrame) -> DataFrame:
     """Each hot ``_key`` with the number of ``_salts`` it needs: fewer than ``SHARES`` rows."""
-    # The rollup's grand total sorts first.
-    largest = hashes.rollup("_key").count().orderBy(F.desc("count"), F.asc_nulls_first("_key")).take(SHARES)
-    share = max(largest[0]["count"] / SHARES, 1) if largest else 1
-    hot = [(key, math.ceil(count / share)) for key, count in largest[1:] if count > share]
+    counts = checkpoint(hashes.groupBy("_key").count())
+    share = max(counts.agg(or_zero(F.sum("count"))).first()[0] / SHARES, 1)
+    hot = [(key, math.ceil(count / share)) for key, count in counts.where(F.col("count") > share).collect()]
     return small_table(hashes.sparkSession, hot, "_key bigint, _salts int")
 
 

@@ -23,6 +23,7 @@ from tablewright.operators.blocks import z_order
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.matrices import as_matrix, column_ranges
 from tablewright.operators.ranking import top_rows_per_group
+from tablewright.operators.splits import bounded_sample
 from tablewright.runtime import checkpoint
 
 _COMPANIONS = 48
@@ -108,7 +109,7 @@ def _search_radii(sites: DataFrame, axes: Sequence[str], wanted: int) -> DataFra
         point.alias("point"), z_order(point, ranges).alias("curve"), F.size("_members").alias("size"), "_asks"
     )
     # Every task also knows a few sites from all over, in case its own stretch of the curve has no members.
-    landmarks = on_curve.where("size > 0").orderBy(F.xxhash64("point")).limit(max(_LANDMARKS, wanted)).toArrow()
+    landmarks = bounded_sample(on_curve.where("size > 0"), "point", max(_LANDMARKS, wanted)).toArrow()
 
     def add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent = landmarks[:0]

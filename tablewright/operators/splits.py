@@ -19,6 +19,8 @@ from tablewright.operators.ranking import with_position
 
 FOLDS = 5
 
+_SAMPLE_SURPLUS = 1.5
+
 
 def random_split(key: ColumnLike, shares: Mapping[str, float], seed: int = DEFAULT_SEED) -> Column:
     """The name of the part that a key falls in. It needs no shuffle; the sizes are as chance has them."""
@@ -100,6 +102,12 @@ def shuffle_rows(df: DataFrame, key: str, name: str = "position", seed: int = DE
     return with_position(df, [random_fraction(key, "shuffle", seed), key], name=name)
 
 
+def bounded_sample(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """At most ``size`` random rows, or all if there are no more. Rows are thinned before any task gathers them."""
+    draw = random_fraction(key, "sample", seed)
+    return df.where(draw * df.count() < _SAMPLE_SURPLUS * size).orderBy(draw, key).limit(size)
+
+
 def _share_of_class(share: Fraction) -> Column:
     return _whole_quotient(2 * share.numerator * F.col("_class_size") + share.denominator, 2 * share.denominator)
 
