@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import in_slices, list_column, mix, owners_of
 from tablewright.llm.words import SLICE_BYTES, Words
+from tablewright.operators.splits import bounded_sample
 
 # Kinds of bytes whose shares of a text are measured.
 BYTE_CLASSES = {
@@ -81,7 +82,7 @@ def fit_classifier(examples: DataFrame, most_examples: int) -> TextClassifier:
 
     Without examples the classifier gives even odds.
     """
-    sample = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples).toArrow()
+    sample = bounded_sample(examples, "doc_id", most_examples).toArrow()
     statistics, labels = _matrix(sample["statistics"].combine_chunks()), sample["label"].to_numpy().astype(float)
     knots = [np.unique(np.quantile(values, _KNOT_QUANTILES)) if len(values) else np.zeros(1) for values in statistics.T]
     # One ramp from 0 to 1 between each two knots, centred so that the penalty leaves the base rate alone.
