@@ -18,7 +18,7 @@ from tablewright.sources.outputs import Outputs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely junk than not, and those without words."""
+    """Drop the documents that are probably junk or toxic, and those without words."""
     return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 

@@ -1,9 +1,10 @@
 """Document quality by hierarchical empirical Bayes: what the text shows, weighed with where it comes from.
 
-A classifier gives each text a chance of being good. Their mean over a host, and over a path within
-it, tells what to expect of the next document there. Each mean is shrunk toward the level above it by
-a beta prior, whose strength is estimated from how much the sites of that level really differ. So a
-sparse site is judged like its parent, and a level that explains nothing has no effect.
+A text is fit for training if it is well formed and not toxic, and a classifier gives the chance of each.
+Its mean over a host, and over a path within it, tells what to expect of the next document there. Each
+mean is shrunk toward the level above it by a beta prior, whose strength is estimated from how much the
+sites of that level really differ. So a sparse site is judged like its parent, and a level that
+explains nothing has no effect.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnLike, as_column
 from tablewright.llm.corpus import one_row_per_id, read_corpus_table, without
-from tablewright.llm.text_classifier import fit_classifier, with_statistics
+from tablewright.llm.cue_words import CUES_PER_TEXT, learn_cues
+from tablewright.llm.expressions import sliding
+from tablewright.llm.text_classifier import STATISTICS, fit_classifier, with_features
 from tablewright.operators.joins import join_lookup
+from tablewright.operators.splits import bounded_sample
 from tablewright.runtime import checkpoint, spread
 
 # In a table without URLs, the source stands for the host and its language section for the path.
@@ -28,7 +32,7 @@ _LEAST_CHANCE = 1e-6
 
 
 def quality_report(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
-    """Every document's chance of being of good quality, learned from the labelled ones, and whether it is kept."""
+    """Every document's chances of being well formed and of being toxic, and whether it is kept."""
     docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
     return score_quality(docs, labels, threshold=threshold)
 
@@ -52,33 +56,37 @@ def score_quality(
     levels: Sequence[ColumnLike] = SITE_LEVELS,
     threshold: float = 0.5,
     most_examples: int = 30_000,
+    cue_words: int = 256,
 ) -> DataFrame:
-    """Each ``doc_id`` with its chance of being good by its text (``text_score``), its ``site_prior``, and by both.
+    """Each ``doc_id`` with its ``quality_score`` and ``toxic_score``, and whether it is ``kept``.
 
-    That last chance is the ``quality_score``, and a document is ``kept`` if it reaches ``threshold``.
-    ``levels`` name its site from the widest inward. ``labels`` give some documents a ``quality`` of 0 or 1.
-    The classifier is fitted on at most ``most_examples`` of them; the site figures cover all documents.
+    It is kept if its chances of being well formed and of being harmless both reach ``threshold``. The
+    quality score joins the ``text_score`` with the ``site_prior``; ``levels`` name the site from the widest
+    inward. ``labels`` give some documents a ``quality`` and, optionally, a ``toxic`` flag, both 0 or 1. The
+    classifiers and their ``cue_words`` are fitted on at most ``most_examples`` of those documents; the site
+    figures cover all documents.
 
     A text that is null or has no words is never kept. Null is a site like any other. Null labels are
-    ignored, and of conflicting ones the lowest counts; without labels every other document is kept.
+    ignored, and of conflicting ones the worst counts; without labels every other document is kept.
     Ids follow :func:`one_row_per_id`; other columns are ignored.
     """
     names = [as_column(level).cast("string") for level in levels]
     sites = {f"site_{depth}": F.xxhash64(F.to_json(F.array(*names[: depth + 1]))) for depth in range(len(names))}
     rows = one_row_per_id(docs.select("doc_id", "text", *[site.alias(name) for name, site in sites.items()]))
     rows = spread(rows.fillna({"text": ""}), "doc_id").withColumn("has_words", F.col("text").rlike(r"\S"))
-    measured = checkpoint(with_statistics(rows))
+    sample = F.broadcast(_training_sample(rows, labels, most_examples))
+    measured = checkpoint(with_features(rows, learn_cues(rows.join(sample, "doc_id"), "toxic", cue_words)))
 
-    known = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int") > 0).alias("label")).dropna()
-    classifier = fit_classifier(measured.select("doc_id", "statistics").join(known, "doc_id"), most_examples)
-    judged = checkpoint(measured.withColumn("log_odds", classifier.log_odds("statistics")).drop("statistics"))
-    placed = with_site_priors(judged.withColumn("text_score", _chance(F.col("log_odds"))), "text_score", list(sites))
+    examples = measured.join(sample, "doc_id").toArrow().sort_by("doc_id")
+    form = fit_classifier(examples, "statistics", len(STATISTICS), "quality")
+    tone = fit_classifier(examples, "cues", CUES_PER_TEXT, "toxic")
+    evidence = {"quality_score": form.log_odds("statistics"), "toxic_score": tone.log_odds("cues")}
+    scored = checkpoint(measured.withColumns(evidence).drop("statistics", "cues"))
+    scored = _weighed_with_sites(scored, "toxic_score", tone.base_log_odds, list(sites))
+    scored = _weighed_with_sites(scored, "quality_score", form.base_log_odds, list(sites))
 
-    # The site's odds take the place of the overall odds that the classifier has learned.
-    prior = F.least(F.greatest("site_prior", F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
-    score = _chance(F.col("log_odds") - classifier.base_log_odds + F.log(prior / (1 - prior)))
-    kept = F.col("has_words") & (score >= threshold)
-    return placed.select("doc_id", "text_score", "site_prior", score.alias("quality_score"), kept.alias("kept"))
+    kept = F.col("has_words") & (F.least("quality_score", 1 - F.col("toxic_score")) >= threshold)
+    return scored.select("doc_id", "text_score", "site_prior", "quality_score", "toxic_score", kept.alias("kept"))
 
 
 def with_site_priors(rows: DataFrame, evidence: str, sites: Sequence[str]) -> DataFrame:
@@ -101,6 +109,27 @@ def with_site_priors(rows: DataFrame, evidence: str, sites: Sequence[str]) -> Da
     return rows
 
 
+def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The labels of at most ``size`` documents.
+
+    Of documents that share their smallest word-pair hash, as copies do, only one is taken. All the words
+    of a much-copied text would otherwise pass for cues.
+    """
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(0)
+    worst = [F.min(F.col("quality").cast("int") > 0).alias("quality"), F.max(toxic.cast("int") > 0).alias("toxic")]
+    labelled = checkpoint(labels.groupBy("doc_id").agg(*worst).join(docs, "doc_id", "left_semi"))
+    drawn = docs.join(F.broadcast(bounded_sample(labelled, "doc_id", size)), "doc_id")
+    likeness = F.array_min(sliding(F.split("text", " "), 2, F.xxhash64)).alias("likeness")
+    return checkpoint(drawn.groupBy("quality", "toxic", likeness).agg(F.min("doc_id").alias("doc_id")).drop("likeness"))
+
+
+def _weighed_with_sites(rows: DataFrame, score: str, base_log_odds: float, sites: Sequence[str]) -> DataFrame:
+    """Turn log-odds into a chance, with the odds of the row's site in place of those of the training labels."""
+    placed = with_site_priors(rows.withColumn("text_score", _chance(F.col(score))), "text_score", sites)
+    prior = F.least(F.greatest("site_prior", F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
+    return placed.withColumn(score, _chance(F.col(score) - base_log_odds + F.log(prior / (1 - prior))))
+
+
 def _prior_strength(level: DataFrame, parents: Sequence[str]) -> float:
     """The variance within sites over that between the sites of one parent, by the method of moments."""
     n, total = F.col("n").cast("double"), F.col("total")

@@ -1,9 +1,9 @@
-"""A document classifier on language-independent statistics of the text: an additive logistic model."""
+"""A document classifier on statistics or cue words of the text: an additive logistic model."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import in_slices, list_column, mix, owners_of
+from tablewright.llm.arrays import flat_values, in_slices, list_column, mix, owners_of
+from tablewright.llm.cue_words import Cues, half_of_document
 from tablewright.llm.words import SLICE_BYTES, Words
-from tablewright.operators.splits import bounded_sample
 
 # Kinds of bytes whose shares of a text are measured.
 BYTE_CLASSES = {
@@ -45,7 +45,7 @@ _PRECISION = 1e-8
 
 
 class TextClassifier(NamedTuple):
-    """Log-odds as ``intercept`` plus, for each statistic, a line through ``heights`` at its ``knots``.
+    """Log-odds as ``intercept`` plus, for each feature, a line through ``heights`` at its ``knots``.
 
     ``base_log_odds`` are those of the training labels, before any text is looked at.
     """
@@ -55,35 +55,39 @@ class TextClassifier(NamedTuple):
     intercept: float
     base_log_odds: float
 
-    def log_odds(self, statistics: str) -> Column:
-        """The log-odds of label 1 for a column of :func:`with_statistics`."""
+    def log_odds(self, features: str) -> Column:
+        """The log-odds of label 1 for a column of :func:`with_features`."""
 
         @F.arrow_udf("double")
         def predict(column: pa.Array) -> pa.Array:
-            return pa.array(self.intercept + sum(map(np.interp, _matrix(column).T, self.knots, self.heights)))
+            values = _matrix(column, len(self.knots))
+            return pa.array(self.intercept + sum(map(np.interp, values.T, self.knots, self.heights)))
 
-        return predict(statistics)
+        return predict(features)
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """Replace ``text``, which is never null, by ``statistics``: the values of ``STATISTICS`` over the whole text."""
+def with_features(docs: DataFrame, cues: Sequence[Cues]) -> DataFrame:
+    """Replace ``text``, which is never null, by the arrays of its ``statistics`` and of its strongest ``cues``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches, "text", SLICE_BYTES):
-            values = _statistics(Words(rows["text"])).astype(np.float32).ravel()
-            column = list_column(values, np.arange(len(rows) + 1) * len(STATISTICS))
-            yield rows.drop_columns("text").append_column("statistics", column)
-
-    return docs.mapInArrow(measure, f"{docs.drop('text').schema.toDDL()}, statistics array<float>")
-
-
-def fit_classifier(examples: DataFrame, most_examples: int) -> TextClassifier:
-    """Fit on at most ``most_examples`` rows of ``statistics`` and boolean ``label``, drawn by a hash of ``doc_id``.
-
-    Without examples the classifier gives even odds.
-    """
-    sample = bounded_sample(examples, "doc_id", most_examples).toArrow()
-    statistics, labels = _matrix(sample["statistics"].combine_chunks()), sample["label"].to_numpy().astype(float)
+            words = Words(rows["text"], lower=True)
+            hashes = words.hashes()
+            per_half = [own.strongest(hashes, words.counts) for own in cues]
+            yield (
+                rows.drop_columns(["text", "half"])
+                .append_column("statistics", _column(_statistics(rows["text"], words, hashes)))
+                .append_column("cues", _column(np.choose(rows["half"].to_numpy()[:, None], per_half)))
+            )
+
+    schema = f"{docs.drop('text').schema.toDDL()}, statistics array<float>, cues array<float>"
+    return docs.withColumn("half", half_of_document()).mapInArrow(measure, schema)
+
+
+def fit_classifier(examples: pa.Table, features: str, width: int, label: str) -> TextClassifier:
+    """Fit a boolean ``label``, where it is not null, on an array of ``width`` features. No examples give even odds."""
+    known = examples.select([features, label]).drop_null()
+    statistics, labels = _matrix(known[features].combine_chunks(), width), known[label].to_numpy().astype(float)
     knots = [np.unique(np.quantile(values, _KNOT_QUANTILES)) if len(values) else np.zeros(1) for values in statistics.T]
     # One ramp from 0 to 1 between each two knots, centred so that the penalty leaves the base rate alone.
     lines = [(values[:, None] - at[:-1]) / np.diff(at) for values, at in zip(statistics.T, knots, strict=True)]
@@ -118,14 +122,19 @@ def _logistic_weights(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
         weights = weights - step
 
 
-def _matrix(statistics: pa.Array) -> np.ndarray:
-    return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS)).astype(float)
+def _matrix(features: pa.Array, width: int) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, width).astype(float)
+
+
+def _column(features: np.ndarray) -> pa.Array:
+    return list_column(features.astype(np.float32).ravel(), np.arange(len(features) + 1) * features.shape[1])
 
 
-def _statistics(words: Words) -> np.ndarray:
-    texts = np.split(words.data, words.text_starts[1:-1])
-    shares = np.array([np.bincount(text, minlength=256) / len(text) for text in texts])
-    docs, hashes, lengths = owners_of(words.counts), words.hashes(), words.ends - words.starts
+def _statistics(column: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
+    data, offsets = flat_values(column)
+    texts = np.split(data, offsets[1:-1])
+    shares = np.array([np.bincount(text, minlength=256) / max(len(text), 1) for text in texts])
+    docs, lengths = owners_of(words.counts), words.ends - words.starts
     previous = np.where(np.diff(docs, prepend=-1) == 0, np.roll(hashes, 1), 0)
 
     def per_word(owners: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:

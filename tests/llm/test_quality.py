@@ -1,6 +1,7 @@
 """Quality scores on held-out labels, and what the site hierarchy adds to them."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,18 +16,40 @@ from tests.support import assert_rows, frame_of, local
 LABELS = "doc_id long, quality int"
 
 
+def held_out_scores(spark, data_dir):
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return local(score_quality(docs, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id"))
+
+
 def test_held_out_accuracy(spark, sample_dir):
-    docs, labels = (read_corpus_table(spark, sample_dir, table) for table in ("documents", "labels"))
-    scores = local(score_quality(docs, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id"))
-    assert scores.kept[scores.quality == 1].mean() > 0.97
+    scores = held_out_scores(spark, sample_dir)
+    assert (scores.quality_score[scores.quality == 1] >= 0.5).mean() > 0.97
+    assert scores.query("quality == 1 and toxic == 0").kept.mean() > 0.97
     assert scores.kept[scores.quality == 0].mean() < 0.1
 
 
+def test_a_few_hundred_toxic_examples_catch_held_out_ones(spark, sample_dir):
+    scores = held_out_scores(spark, str(Path(sample_dir).with_name("sf0.1")))
+    assert scores.query("quality == 1 and toxic == 0").kept.mean() > 0.99
+    assert scores.kept[scores.toxic == 1].mean() < 0.03
+
+
 def test_report_scores_every_document(spark, tiny_dir):
     scores, labels = local(quality_report(spark, tiny_dir), "doc_id"), frame_of(tiny_dir, "labels").set_index("doc_id")
     assert scores.index.tolist() == sorted(frame_of(tiny_dir, "documents").doc_id)
     assert scores.quality_score.between(0, 1).all()
-    assert (scores.kept[labels.index] == labels.quality).mean() > 0.95
+    assert ((scores.quality_score[labels.index] >= 0.5) == labels.quality).mean() > 0.95
+
+
+def test_a_much_copied_toxic_text_does_not_make_its_other_words_cues(spark):
+    # The insult and the texts are made up for the test.
+    copied = prose(0, 300)
+    texts = [*[f"{copied} dunderhead"] * 300, *[f"{prose(n, 80)} Dunderhead" for n in range(1, 61)]]
+    texts += [prose(n, 80) for n in range(100, 340)]
+    texts += [f"{prose(1000, 3000)} dunderhead", f"{prose(1001, 60)} {copied[:200]}"]
+    labels = small_table(spark, [(n, 1, int(n < 360)) for n in range(600)], f"{LABELS}, toxic int")
+    unseen = score_quality(corpus(spark, texts), labels, levels=[]).where("doc_id >= 600")
+    assert_rows(unseen.select("doc_id", "kept"), [(600, False), (601, True)])
 
 
 def test_sites_decide_where_the_text_cannot(spark):
