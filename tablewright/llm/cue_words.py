@@ -14,52 +14,53 @@ from tablewright.llm.words import Words
 from tablewright.operators.ranking import top_rows_per_group
 
 # A text is described by the strengths of so many of its cues, strongest first.
-CUES_PER_TEXT = 2
+CUES_PER_TEXT = 3
+FOLDS = 10
 
 # A word is taken to occur in this many more documents without the label, plus this share of those with it.
-_DOUBT, _DOUBT_SHARE = 2, 0.05
+_DOUBT, _DOUBT_SHARE = 2, 0.02
 
 
 class Cues(NamedTuple):
-    """Sorted word hashes, each with a cautious estimate of the chance that a text with that word has the label."""
+    """Sorted word hashes and, per fold, a cautious estimate of the chance that a text with each has the label."""
 
     hashes: np.ndarray
     strengths: np.ndarray
 
-    def strongest(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The strongest distinct cues of each text, given the hashes of all words and their number per text."""
+    def strongest(self, hashes: np.ndarray, counts: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """The strongest distinct cues of each text, given all word hashes and the length and fold of each text."""
         found = np.zeros((len(counts), CUES_PER_TEXT))
         if len(self.hashes):
             nearest = np.searchsorted(self.hashes[:-1], hashes)
             pairs = (owners_of(counts) * len(self.hashes) + nearest)[self.hashes[nearest] == hashes]
             texts, cues = np.divmod(np.unique(pairs), len(self.hashes))
-            strengths = self.strengths[cues[np.lexsort((-self.strengths[cues], texts))]]
+            strengths = self.strengths[folds[texts], cues]
+            strengths = strengths[np.lexsort((-strengths, texts))]
             ranks = np.arange(len(texts)) - np.searchsorted(texts, texts)
             best = ranks < CUES_PER_TEXT
             found[texts[best], ranks[best]] = strengths[best]
         return found
 
 
-def half_of_document() -> Column:
-    """0 or 1, by a hash of ``doc_id``."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(2))
-
-
-def learn_cues(examples: DataFrame, label: str, size: int) -> list[Cues]:
-    """For each half of the documents, the ``size`` strongest cues in the ``text`` of the *other* half's examples.
+def learn_cues(examples: DataFrame, label: str, size: int) -> Cues:
+    """For each ``fold`` of the documents, the ``size`` strongest cues in the ``text`` of the *other* folds' examples.
 
     No document is thus described by cues that were learned from it, and a classifier that is fitted on
     the examples sees them as it will see the rest.
     """
-    doubt = _DOUBT + _DOUBT_SHARE * examples.where(label).count() / 2
+    doubt = _DOUBT + _DOUBT_SHARE * examples.where(label).count()
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)))
-    words = examples.dropna(subset=label).select((1 - half_of_document()).alias("half"), label, word.alias("word"))
-    strengths = words.groupBy("half", "word").agg((F.count_if(label) / (F.count("*") + doubt)).alias("strength"))
-    best = top_rows_per_group(strengths.where("strength > 0"), ["half"], [F.desc("strength"), "word"], size).toArrow()
+    words = examples.dropna(subset=label).select("fold", label, word.alias("word"))
+
+    def strength(fold: int) -> Column:
+        elsewhere = F.col("fold") != fold
+        return F.count_if(elsewhere & F.col(label)) / (F.count_if(elsewhere) + doubt)
 
-    def cues_for(half: int) -> Cues:
-        own = best.filter(best["half"].to_numpy() == half)
-        hashes = Words(own["word"].combine_chunks()).hashes()
-        return Cues(np.sort(hashes), own["strength"].to_numpy()[np.argsort(hashes)])
+    strengths = words.groupBy("word").agg(F.array(*map(strength, range(FOLDS))).alias("strengths"))
+    candidates = strengths.select("word", F.posexplode("strengths").alias("fold", "strength")).where("strength > 0")
+    best = top_rows_per_group(candidates, ["fold"], [F.desc("strength"), "word"], size).toArrow()
 
-    return [cues_for(0), cues_for(1)]
+    hashes, numbers = np.unique(Words(best["word"].combine_chunks()).hashes(), return_inverse=True)
+    cues = Cues(hashes, np.zeros((FOLDS, len(hashes))))
+    cues.strengths[best["fold"].to_numpy(), numbers] = best["strength"].to_numpy()
+    return cues

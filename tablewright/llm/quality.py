@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnLike, as_column
 from tablewright.llm.corpus import one_row_per_id, read_corpus_table, without
-from tablewright.llm.cue_words import CUES_PER_TEXT, learn_cues
+from tablewright.llm.cue_words import CUES_PER_TEXT, FOLDS, learn_cues
 from tablewright.llm.expressions import sliding
 from tablewright.llm.text_classifier import STATISTICS, fit_classifier, with_features
 from tablewright.operators.joins import join_lookup
-from tablewright.operators.splits import bounded_sample
+from tablewright.operators.splits import bounded_sample, random_fold
 from tablewright.runtime import checkpoint, spread
 
 # In a table without URLs, the source stands for the host and its language section for the path.
@@ -73,7 +73,8 @@ def score_quality(
     names = [as_column(level).cast("string") for level in levels]
     sites = {f"site_{depth}": F.xxhash64(F.to_json(F.array(*names[: depth + 1]))) for depth in range(len(names))}
     rows = one_row_per_id(docs.select("doc_id", "text", *[site.alias(name) for name, site in sites.items()]))
-    rows = spread(rows.fillna({"text": ""}), "doc_id").withColumn("has_words", F.col("text").rlike(r"\S"))
+    marks = {"has_words": F.col("text").rlike(r"\S"), "fold": random_fold("doc_id", FOLDS)}
+    rows = spread(rows.fillna({"text": ""}), "doc_id").withColumns(marks)
     sample = F.broadcast(_training_sample(rows, labels, most_examples))
     measured = checkpoint(with_features(rows, learn_cues(rows.join(sample, "doc_id"), "toxic", cue_words)))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import flat_values, in_slices, list_column, mix, owners_of
-from tablewright.llm.cue_words import Cues, half_of_document
+from tablewright.llm.cue_words import Cues
 from tablewright.llm.words import SLICE_BYTES, Words
 
 # Kinds of bytes whose shares of a text are measured.
@@ -38,7 +38,7 @@ STATISTICS = (
 )
 
 _SHORT_WORD = 3
-_KNOT_QUANTILES = (0, 0.01, 0.03, 0.1, 0.3, 0.7, 0.9, 0.97, 0.99, 1)
+_KNOT_QUANTILES = (0, 0.01, 0.03, 0.1, 0.15, 0.3, 0.7, 0.85, 0.9, 0.97, 0.99, 1)
 _DOCUMENT_BITS = 20
 _PENALTY = 0.3
 _PRECISION = 1e-8
@@ -66,22 +66,19 @@ class TextClassifier(NamedTuple):
         return predict(features)
 
 
-def with_features(docs: DataFrame, cues: Sequence[Cues]) -> DataFrame:
-    """Replace ``text``, which is never null, by the arrays of its ``statistics`` and of its strongest ``cues``."""
+def with_features(docs: DataFrame, cues: Cues) -> DataFrame:
+    """Replace ``text``, which is never null, by its ``statistics`` and the strongest ``cues`` of its ``fold``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches, "text", SLICE_BYTES):
             words = Words(rows["text"], lower=True)
             hashes = words.hashes()
-            per_half = [own.strongest(hashes, words.counts) for own in cues]
-            yield (
-                rows.drop_columns(["text", "half"])
-                .append_column("statistics", _column(_statistics(rows["text"], words, hashes)))
-                .append_column("cues", _column(np.choose(rows["half"].to_numpy()[:, None], per_half)))
-            )
+            statistics = _column(_statistics(rows["text"], words, hashes))
+            strongest = _column(cues.strongest(hashes, words.counts, rows["fold"].to_numpy()))
+            yield rows.drop_columns("text").append_column("statistics", statistics).append_column("cues", strongest)
 
     schema = f"{docs.drop('text').schema.toDDL()}, statistics array<float>, cues array<float>"
-    return docs.withColumn("half", half_of_document()).mapInArrow(measure, schema)
+    return docs.mapInArrow(measure, schema)
 
 
 def fit_classifier(examples: pa.Table, features: str, width: int, label: str) -> TextClassifier:
