@@ -7,6 +7,7 @@ sparse, so neither the plan nor a row grows with the number of values.
 
 from __future__ import annotations
 
+import functools
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -72,6 +73,8 @@ class Preparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self, features: Sequence[Feature] = ()) -> None:
         super().__init__()
         self._set(learned=[asdict(feature) for feature in features])
+        # A recursive forecast applies one preparation many times, and building its expressions is slow.
+        self._value_of = functools.cache(Feature.value)
 
     @classmethod
     def plain(cls, columns: Sequence[str]) -> Preparation:
@@ -88,7 +91,7 @@ class Preparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features = self.features()
-        numbers = [feature.value() for feature in features if feature.level is None]
+        numbers = [self._value_of(feature) for feature in features if feature.level is None]
         placed, spans = _with_places(dataset, features)
         if not spans:
             return dataset.withColumn(FEATURES, array_to_vector(F.array(*numbers)))
