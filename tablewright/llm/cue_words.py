@@ -1,44 +1,67 @@
-"""Words that betray a label, such as the few insults that make a long and otherwise sound text toxic."""
+"""Words that betray a label, such as the few insults that make a long and otherwise sound text toxic.
+
+A word counts in several *forms*: whole, and cut to stems of fixed length. An inflection that no example
+holds, or a word with punctuation attached, is thus known by the words that begin like it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import owners_of
-from tablewright.llm.words import Words
+from tablewright.llm.arrays import in_slices, list_column, owners_of
+from tablewright.llm.words import SLICE_BYTES, Words
 from tablewright.operators.ranking import top_rows_per_group
 
-# A text is described by the strengths of so many of its cues, strongest first.
-CUES_PER_TEXT = 3
+STEM_BYTES = (5, 7)
 FOLDS = 10
 
-# A word is taken to occur in this many more documents without the label, plus this share of those with it.
+# A text is described by the strengths of its strongest cues, and by the density of all of them.
+_STRONGEST = 3
+CUE_FEATURES = _STRONGEST + 1
+# The density is a power mean over all words, in which one sure cue outweighs many doubtful ones.
+_DENSITY_POWER = 4
+
+# A form is taken to occur in this many more documents without the label, plus this share of those with it.
 _DOUBT, _DOUBT_SHARE = 2, 0.02
 
 
 class Cues(NamedTuple):
-    """Sorted word hashes and, per fold, a cautious estimate of the chance that a text with each has the label."""
+    """Sorted hashes of forms and, per fold, a cautious estimate of the chance that a text with each has the label."""
 
-    hashes: np.ndarray
+    forms: np.ndarray
     strengths: np.ndarray
 
-    def strongest(self, hashes: np.ndarray, counts: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        """The strongest distinct cues of each text, given all word hashes and the length and fold of each text."""
-        found = np.zeros((len(counts), CUES_PER_TEXT))
-        if len(self.hashes):
-            nearest = np.searchsorted(self.hashes[:-1], hashes)
-            pairs = (owners_of(counts) * len(self.hashes) + nearest)[self.hashes[nearest] == hashes]
-            texts, cues = np.divmod(np.unique(pairs), len(self.hashes))
-            strengths = self.strengths[folds[texts], cues]
-            strengths = strengths[np.lexsort((-strengths, texts))]
-            ranks = np.arange(len(texts)) - np.searchsorted(texts, texts)
-            best = ranks < CUES_PER_TEXT
-            found[texts[best], ranks[best]] = strengths[best]
-        return found
+    def describe(self, words: Words, hashes: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """For each text, given its fold, the strengths of its strongest distinct words and the density of its cues."""
+        texts = owners_of(words.counts)
+        strengths = self._of_words(_forms(words, hashes), folds[texts])
+        cues = np.flatnonzero(strengths)
+        cues = cues[np.lexsort((hashes[cues], -strengths[cues], texts[cues]))]
+        texts, hashes, strengths = texts[cues], hashes[cues], strengths[cues]
+        weights = np.bincount(texts, strengths**_DENSITY_POWER, minlength=len(folds))
+        density = (weights / np.maximum(words.counts, 1)) ** (1 / _DENSITY_POWER)
+
+        is_new = (np.diff(texts, prepend=-1) != 0) | (hashes != np.roll(hashes, 1))
+        texts, strengths = texts[is_new], strengths[is_new]
+        ranks = np.arange(len(texts)) - np.searchsorted(texts, texts)
+        best, strongest = ranks < _STRONGEST, np.zeros((len(folds), _STRONGEST))
+        strongest[texts[best], ranks[best]] = strengths[best]
+        return np.column_stack([strongest, density])
+
+    def _of_words(self, forms: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """The strength of each word: that of its strongest form, or 0 if none is a cue."""
+        strengths = np.zeros(len(forms))
+        if len(self.forms):
+            nearest = np.searchsorted(self.forms[:-1], forms)
+            word, form = np.nonzero(self.forms[nearest] == forms)
+            np.maximum.at(strengths, word, self.strengths[folds[word], nearest[word, form]])
+        return strengths
 
 
 def learn_cues(examples: DataFrame, label: str, size: int) -> Cues:
@@ -47,19 +70,33 @@ def learn_cues(examples: DataFrame, label: str, size: int) -> Cues:
     No document is thus described by cues that were learned from it, and a classifier that is fitted on
     the examples sees them as it will see the rest.
     """
-    doubt = _DOUBT + _DOUBT_SHARE * examples.where(label).count()
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)))
-    words = examples.dropna(subset=label).select("fold", label, word.alias("word"))
+    labelled = examples.select("fold", F.col(label).alias("label"), "text").dropna()
+    doubt = _DOUBT + _DOUBT_SHARE * labelled.where("label").count()
+    hashed = labelled.mapInArrow(_with_forms, f"{labelled.drop('text').schema.toDDL()}, forms array<long>")
+    forms = hashed.select("fold", "label", F.explode(F.array_distinct("forms")).alias("form"))
 
     def strength(fold: int) -> Column:
         elsewhere = F.col("fold") != fold
-        return F.count_if(elsewhere & F.col(label)) / (F.count_if(elsewhere) + doubt)
+        return F.count_if(elsewhere & F.col("label")) / (F.count_if(elsewhere) + doubt)
 
-    strengths = words.groupBy("word").agg(F.array(*map(strength, range(FOLDS))).alias("strengths"))
-    candidates = strengths.select("word", F.posexplode("strengths").alias("fold", "strength")).where("strength > 0")
-    best = top_rows_per_group(candidates, ["fold"], [F.desc("strength"), "word"], size).toArrow()
+    strengths = forms.groupBy("form").agg(F.array(*map(strength, range(FOLDS))).alias("strengths"))
+    candidates = strengths.select("form", F.posexplode("strengths").alias("fold", "strength")).where("strength > 0")
+    best = top_rows_per_group(candidates, ["fold"], [F.desc("strength"), "form"], size).toArrow()
 
-    hashes, numbers = np.unique(Words(best["word"].combine_chunks()).hashes(), return_inverse=True)
-    cues = Cues(hashes, np.zeros((FOLDS, len(hashes))))
+    distinct, numbers = np.unique(best["form"].to_numpy(), return_inverse=True)
+    cues = Cues(distinct, np.zeros((FOLDS, len(distinct))))
     cues.strengths[best["fold"].to_numpy(), numbers] = best["strength"].to_numpy()
     return cues
+
+
+def _forms(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A row for each word, with its own hash and those of its stems."""
+    return np.column_stack([hashes, *map(words.stem_hashes, STEM_BYTES)]).view(np.int64)
+
+
+def _with_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in in_slices(batches, "text", SLICE_BYTES):
+        words = Words(rows["text"], lower=True)
+        forms = _forms(words, words.hashes())
+        per_text = list_column(forms.ravel(), words.offsets * forms.shape[1])
+        yield rows.drop_columns("text").append_column("forms", per_text)

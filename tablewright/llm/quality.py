@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnLike, as_column
 from tablewright.llm.corpus import one_row_per_id, read_corpus_table, without
-from tablewright.llm.cue_words import CUES_PER_TEXT, FOLDS, learn_cues
+from tablewright.llm.cue_words import CUE_FEATURES, FOLDS, learn_cues
 from tablewright.llm.expressions import sliding
 from tablewright.llm.text_classifier import STATISTICS, fit_classifier, with_features
 from tablewright.operators.joins import join_lookup
@@ -80,7 +80,7 @@ def score_quality(
 
     examples = measured.join(sample, "doc_id").toArrow().sort_by("doc_id")
     form = fit_classifier(examples, "statistics", len(STATISTICS), "quality")
-    tone = fit_classifier(examples, "cues", CUES_PER_TEXT, "toxic")
+    tone = fit_classifier(examples, "cues", CUE_FEATURES, "toxic")
     evidence = {"quality_score": form.log_odds("statistics"), "toxic_score": tone.log_odds("cues")}
     scored = checkpoint(measured.withColumns(evidence).drop("statistics", "cues"))
     scored = _weighed_with_sites(scored, "toxic_score", tone.base_log_odds, list(sites))

@@ -67,15 +67,15 @@ class TextClassifier(NamedTuple):
 
 
 def with_features(docs: DataFrame, cues: Cues) -> DataFrame:
-    """Replace ``text``, which is never null, by its ``statistics`` and the strongest ``cues`` of its ``fold``."""
+    """Replace ``text``, which is never null, by its ``statistics`` and the figures of its ``fold``'s ``cues``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches, "text", SLICE_BYTES):
             words = Words(rows["text"], lower=True)
             hashes = words.hashes()
             statistics = _column(_statistics(rows["text"], words, hashes))
-            strongest = _column(cues.strongest(hashes, words.counts, rows["fold"].to_numpy()))
-            yield rows.drop_columns("text").append_column("statistics", statistics).append_column("cues", strongest)
+            found = _column(cues.describe(words, hashes, rows["fold"].to_numpy()))
+            yield rows.drop_columns("text").append_column("statistics", statistics).append_column("cues", found)
 
     schema = f"{docs.drop('text').schema.toDDL()}, statistics array<float>, cues array<float>"
     return docs.mapInArrow(measure, schema)

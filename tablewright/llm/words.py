@@ -34,8 +34,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word, read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(_LIMB, np.uint8)])
-        limbs = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        limbs = self._limbs()
 
         def limb_hashes(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
             return mix(mix(limbs[starts] & _LIMB_MASKS.take(remaining, mode="clip")) + remaining.view(np.uint64))
@@ -49,6 +48,16 @@ class Words:
         hashes[long] += np.add.reduceat(tails, offsets_of(more)[:-1])
         return hashes
 
+    def stem_hashes(self, size: int) -> np.ndarray:
+        """A 64-bit hash of the first ``size`` bytes of every word, which may be up to eight."""
+        stems = self._limbs()[self.starts] & _LIMB_MASKS[np.minimum(self.ends - self.starts, size)]
+        return mix(stems) + np.uint64(size)
+
+    def _limbs(self) -> np.ndarray:
+        """The eight bytes from each position on, as one number."""
+        padded = np.concatenate([self.data, np.zeros(_LIMB, np.uint8)])
+        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+
 
 def rabin_karp(values: np.ndarray, starts: np.ndarray, widths: np.ndarray | int, base: int) -> np.ndarray:
     """The polynomial hash, modulo 2**64 and to an odd ``base``, of each window of ``values``.

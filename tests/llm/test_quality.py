@@ -39,7 +39,6 @@ def test_held_out_toxic_documents_are_caught_in_the_best_labelled_language(large
     assert larger_scores.query("toxic == 1 and lang == 'en'").kept.mean() < 0.03
 
 
-@pytest.mark.xfail(strict=True, reason="6% are kept, most of them in the language with the fewest labels")
 def test_held_out_toxic_documents_are_caught_in_all_languages(larger_scores):
     assert larger_scores.query("toxic == 1").kept.mean() < 0.03
 
@@ -62,6 +61,15 @@ def test_a_much_copied_toxic_text_does_not_make_its_other_words_cues(spark):
     assert_rows(unseen.select("doc_id", "kept"), [(600, False), (601, True)])
 
 
+def test_an_inflection_that_no_example_holds_is_known_by_its_stem(spark):
+    # The insult, its endings and the texts are made up for the test.
+    texts = [f"{prose(n, 80)} dunderhead{prose(n, 1)}" for n in range(60)] + [prose(n, 80) for n in range(100, 340)]
+    texts += [f"{prose(1000, 80)} Dunderheadedly!", f"{prose(1001, 80)} dune"]
+    labels = small_table(spark, [(n, 1, int(n < 60)) for n in range(300)], f"{LABELS}, toxic int")
+    unseen = score_quality(corpus(spark, texts), labels, levels=[]).where("doc_id >= 300")
+    assert_rows(unseen.select("doc_id", "kept"), [(300, False), (301, True)])
+
+
 def test_sites_decide_where_the_text_cannot(spark):
     draw, rows = random.Random(0), []
     for doc_id in range(3000):
