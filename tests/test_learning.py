@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.learning import estimators, search
 from tablewright.operators.learning.depth_curve import tree_depth_curve
 from tablewright.operators.learning.descriptors import compare_descriptor_models
-from tablewright.operators.learning.ensembles import fit_adaboost, fit_stacked
+from tablewright.operators.learning.ensembles import fit_adaboost, fit_boosted_early_stop, fit_stacked
 from tablewright.operators.learning.examples import held_out_part, lay_out, training_part
 from tablewright.operators.learning.preparation import Preparation, Prepared, fit_preparation
 from tablewright.operators.learning.spaces import Continuous, LogNormal
@@ -38,6 +38,21 @@ def predictions(model, rows):
     return local(model.transform(rows).select("id", "prediction"), "id").prediction
 
 
+def test_boosting_reports_the_errors_after_each_tree(examples):
+    model, history = fit_boosted_early_stop(examples, "id", max_depth=3, rate=0.3, most_trees=7, patience=7)
+    rows = local(examples.select("id", "split", "label"), "id")
+    residuals, is_train = rows.label - model.offset, rows.split == "train"
+    for tree, errors in zip(model.trees, history, strict=True):
+        residuals -= 0.3 * predictions(tree, examples)
+        assert errors == pytest.approx([np.sqrt(np.mean(residuals[part] ** 2)) for part in (is_train, ~is_train)])
+
+
+def test_boosting_copes_with_empty_draws_and_stops_when_patience_ends(examples):
+    constant = examples.withColumn("label", F.lit(1.0))
+    model, history = fit_boosted_early_stop(constant, "id", max_depth=2, rate=0.1, most_trees=50, patience=6, share=0)
+    assert (len(model.trees), history) == (1, [(0, 0)] * 7)
+
+
 def test_preparation_is_learned_on_training_rows_and_survives_saving(spark, tmp_path):
     schema = "`x.1` double, twin double, noise double, kind string, label double"
     train = [
