@@ -6,6 +6,10 @@ pass puts them side by side. Only ids and short signatures are sorted; vectors v
 
 A window cannot see all links of a vector with more neighbours than it holds. Such vectors and those
 around them form *crowds*, whose links are then counted exactly, without listing them.
+
+Nor can a window span a longer *run* of vectors that share the prefix, as unrelated ones do when they
+lean in one direction. Such runs are compared in full, in tiles. A pair that shares the prefix in any
+pass is thus found however dense its surroundings are.
 """
 
 from __future__ import annotations
@@ -36,11 +40,12 @@ _KEY_BITS = 64
 _SIGNATURE_BITS = 256
 # A link's signatures differ in this many standard deviations more bits than expected less than once in 10**8.
 _SIGNATURE_SIGMAS = 7
-# Passes are planned for vectors that lie this many times denser than evenly spread ones.
+# A window holds this many runs of evenly spread vectors. This divides the work between windows and tiles.
 _DENSITY_ALLOWANCE = 4
 _STRETCH_ROWS = 8192
 _ROUNDING = 1e-9
 _KEYS = "pass int, peers long, key long, vec_id long, signature binary"
+_FINDINGS = "vec_id long, links long, joins long"
 
 
 def embedding_duplicate_report(spark: SparkSession, data_dir: str, *, threshold: float = 0.98) -> DataFrame:
@@ -61,6 +66,7 @@ def embedding_duplicate_groups(
     Each ``vec_id`` comes with its ``n_links`` and its ``component_id``, the smallest id that links lead
     to, which is the one that is ``kept``. No link is false. There are as many passes as it takes to miss
     a pair at the threshold with about the chance ``miss_rate``, so their number grows slowly with the table.
+    That chance holds however the vectors are spread; those that lie densely only take more work.
 
     A row is linked with nothing if its label or vector is null, or the vector is empty, zero or holds a
     null or non-finite value. Vectors of different lengths are not compared. Equal vectors are linked.
@@ -74,12 +80,18 @@ def embedding_duplicate_groups(
     distinct = checkpoint(_distinct_vectors(rows))
 
     angle = math.acos(threshold)
-    candidates = _window_pairs(distinct, angle, window, _passes_needed(distinct, angle, window, miss_rate), seed)
+    prefix_bits = _prefix_bits(distinct, window)
+    ordered = _sorted_passes(distinct, _passes_needed(prefix_bits, angle, miss_rate), seed)
+    candidates = _window_pairs(ordered, angle, window)
     near = checkpoint(_with_cosines(candidates, distinct).where(F.col("cosine") >= math.cos(2 * angle)))
     near = near.unionByName(near.withColumns({"a": F.col("b"), "b": F.col("a")}))
     crowds = _crowds(near, window)
+    in_windows = near.where(F.col("cosine") >= threshold).select(
+        "a.vec_id", F.col("b.copies").alias("links"), F.col("b.vec_id").alias("joins")
+    )
+    in_runs = _links_within_runs(_long_runs(ordered, prefix_bits, window), distinct, crowds, threshold, tile_vectors)
     findings = checkpoint(
-        _links_outside_crowds(near.where(F.col("cosine") >= threshold), crowds)
+        _links_outside_crowds(in_windows.unionByName(in_runs).distinct(), crowds)
         .unionByName(_links_within_crowds(distinct.join(crowds, "vec_id"), threshold, tile_vectors))
     )
 
@@ -114,21 +126,29 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _passes_needed(distinct: DataFrame, angle: float, window: int, miss_rate: float) -> int:
-    """A pass finds a pair if it shares a prefix so long that few others do. Each bit agrees by the pair's angle."""
+def _prefix_bits(distinct: DataFrame, window: int) -> int:
+    """The length of a prefix that few evenly spread vectors share."""
     largest = distinct.groupBy("peers").count().agg(or_zero(F.max("count"))).first()[0]
-    prefix_bits = math.log2(max(_DENSITY_ALLOWANCE * largest / window, 2))
+    return math.ceil(math.log2(max(_DENSITY_ALLOWANCE * largest / window, 2)))
+
+
+def _passes_needed(prefix_bits: int, angle: float, miss_rate: float) -> int:
+    """A pass finds every pair that shares the prefix. Each bit agrees by the pair's angle."""
     return math.ceil(math.log(miss_rate) / math.log1p(-((1 - angle / math.pi) ** prefix_bits)))
 
 
-def _window_pairs(distinct: DataFrame, angle: float, window: int, passes: int, seed: int) -> DataFrame:
-    """The pairs of ids that some pass puts within a window of each other, and whose signatures are close."""
+def _sorted_passes(distinct: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each vector's ``key`` in each ``pass``, with its ``position`` in the order of them all."""
     keys = distinct.select("vec_id", "peers", "embedding").mapInArrow(partial(_sort_keys, passes, seed), _KEYS)
-    ordered = with_position(keys, ["pass", "peers", "key", "vec_id"]).drop("key")
+    return with_position(keys, ["pass", "peers", "key", "vec_id"])
+
+
+def _window_pairs(ordered: DataFrame, angle: float, window: int) -> DataFrame:
+    """The pairs of ids that some pass puts within a window of each other, and whose signatures are close."""
     # Stretches of the order overlap by a window, so that no pair is lost between two tasks.
     length = max(_STRETCH_ROWS, window)
     first, last = (F.floor(place / length) for place in (F.col("position") - window, F.col("position")))
-    stretches = ordered.withColumn("stretch", F.explode(F.sequence(first, last))).groupBy("stretch")
+    stretches = ordered.drop("key").withColumn("stretch", F.explode(F.sequence(first, last))).groupBy("stretch")
     expected = _SIGNATURE_BITS * angle / math.pi
     most_differing = expected + _SIGNATURE_SIGMAS * math.sqrt(expected + 1)
 
@@ -152,9 +172,34 @@ def _crowds(near: DataFrame, window: int) -> DataFrame:
     return connected_components(edges.join(broadcast_if_small(crowded), "vec_id", "left_semi")).toDF("vec_id", "group")
 
 
-def _links_outside_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
+def _long_runs(ordered: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """Each ``vec_id`` in a run whose ends lie more than a window apart, with the run's first position as ``group``."""
+    run = ["pass", "peers", "prefix"]
+    rows = ordered.withColumn("prefix", F.shiftright("key", _KEY_BITS - prefix_bits)).select(*run, "vec_id", "position")
+    runs = rows.groupBy(*run).agg(F.min("position").alias("group"), F.max("position").alias("last"))
+    long_runs = runs.where(F.col("last") - F.col("group") > window).drop("last")
+    return join_lookup(rows, long_runs, run, "inner").select("group", "vec_id")
+
+
+def _links_within_runs(
+    runs: DataFrame, distinct: DataFrame, crowds: DataFrame, threshold: float, tile_vectors: int
+) -> DataFrame:
+    """A finding, perhaps repeated, for both ends of each link that lies within a run but not within a crowd.
+
+    The members of a run's largest crowd need not meet each other, so only the rest are probes.
+    """
+    placed = runs.join(crowds.toDF("vec_id", "crowd"), "vec_id", "left")
+    members = checkpoint(placed.withColumn("crowd", F.coalesce("crowd", "vec_id")))
+    sizes = members.groupBy("group", "crowd").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "crowd"))["crowd"].alias("largest"))
+    marked = join_lookup(members, largest, ["group"]).withColumn("probe", F.col("crowd") != F.col("largest"))
+    tiles = deal_into_tiles(marked.drop("largest"), "vec_id", F.lit(1), tile_vectors)
+    filled = tiles.join(distinct.select("vec_id", "copies", "embedding"), "vec_id")
+    return map_tiles(filled, partial(_tile_links_between_crowds, threshold), _FINDINGS)
+
+
+def _links_outside_crowds(found: DataFrame, crowds: DataFrame) -> DataFrame:
     """Findings: a ``vec_id``, a number of ``links`` to add to its count, and an id whose component it ``joins``."""
-    found = links.select("a.vec_id", F.col("b.copies").alias("links"), F.col("b.vec_id").alias("joins"))
     placed = found.join(crowds, "vec_id", "left").join(crowds.toDF("joins", "other_group"), "joins", "left")
     return placed.where(~holds(F.col("group") == F.col("other_group"))).select(*found.columns)
 
@@ -175,7 +220,7 @@ def _links_within_crowds(members: DataFrame, threshold: float, tile_vectors: int
     cores = core.groupBy("group").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("joins"))
     in_core = join_lookup(core, cores, ["group"]).select("vec_id", F.expr("size - copies").alias("links"), "joins")
     tiles = deal_into_tiles(marked, "vec_id", F.lit(1), tile_vectors)
-    return in_core.unionByName(map_tiles(tiles, partial(_tile_links, threshold), "vec_id long, links long, joins long"))
+    return in_core.unionByName(map_tiles(tiles, partial(_tile_links, threshold), _FINDINGS))
 
 
 def _cosine(first: str, second: str) -> Column:
@@ -228,6 +273,17 @@ def _close_in_order(stretch: pa.Table, window: int, most_differing: float) -> pa
     return pa.table(list(np.sort(np.hstack(pairs), axis=0)), ["low", "high"])
 
 
+def _tile_links_between_crowds(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
+    ids, copies, crowds = (tile[name].to_numpy() for name in ("vec_id", "copies", "crowd"))
+    probes, targets = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("as_probe", "as_target"))
+    units = _unit_rows(tile["embedding"])
+    linked = (units[probes] @ units[targets].T >= threshold) & (crowds[probes, None] != crowds[targets])
+    first, second = np.nonzero(linked)
+    ends = np.stack([probes[first], targets[second]])
+    own, other = ends.ravel(), ends[::-1].ravel()
+    return pa.record_batch({"vec_id": ids[own], "links": copies[other], "joins": ids[other]})
+
+
 def _tile_links(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     ids, copies, units = tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), _unit_rows(tile["embedding"])
     probes, targets = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("as_probe", "as_target"))

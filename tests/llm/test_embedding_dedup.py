@@ -45,6 +45,36 @@ def test_groups_equal_brute_force(spark, as_if_large):
     assert_rows(embedding_duplicate_groups(rows, tile_vectors=64), plain_groups(ids, vectors, labels))
 
 
+def leaning_pairs(count):
+    """Pairs at cosines just above 0.98, in 64 dimensions. Vectors of different pairs lie at about 0.8."""
+    random = np.random.default_rng(0)
+
+    def turned(units, cosines):
+        aside = random.standard_normal(units.shape)
+        aside -= (aside * units).sum(axis=1, keepdims=True) * units
+        return cosines * units + np.sqrt(1 - cosines**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    firsts = turned(np.full((count, 64), 1 / 8), math.sqrt(0.8))
+    return np.vstack([firsts, turned(firsts, random.uniform(0.9801, 0.985, (count, 1)))])
+
+
+def assert_one_label_equals_brute_force(spark, vectors, **options):
+    rows = small_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    expected = plain_groups(range(len(vectors)), vectors, np.zeros(len(vectors)))
+    assert_rows(embedding_duplicate_groups(rows, **options), expected)
+
+
+def test_no_link_is_lost_in_a_large_label_that_leans_in_one_direction(spark):
+    assert_one_label_equals_brute_force(spark, leaning_pairs(4000))
+
+
+def test_runs_that_span_many_tiles_count_copies_and_crowds_once(spark):
+    pairs, random = leaning_pairs(500), np.random.default_rng(1)
+    crowd = pairs[0] + random.uniform(0.002, 0.03, (200, 1)) * random.standard_normal((200, 64))
+    vectors = np.vstack([pairs, pairs[:100], crowd, crowd[:20]])
+    assert_one_label_equals_brute_force(spark, vectors, window=2, tile_vectors=32)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [*[(vector, 1) for vector in unusable * 2], ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0], 2)]
