@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.numbers import ratio
 from tablewright.llm.arrays import in_slices, list_column, owners_of
 from tablewright.llm.words import SLICE_BYTES, Words
-from tablewright.operators.ranking import top_rows_per_group
 
 STEM_BYTES = (5, 7)
 FOLDS = 10
@@ -27,8 +27,8 @@ CUE_FEATURES = _STRONGEST + 1
 # The density is a power mean over all words, in which one sure cue outweighs many doubtful ones.
 _DENSITY_POWER = 4
 
-# A form is taken to occur in this many more documents without the label, plus this share of those with it.
-_DOUBT, _DOUBT_SHARE = 2, 0.02
+# A form's rate of the label is taken to lie this many standard errors below what its examples show.
+_DOUBT_SIGMAS = 3
 
 
 class Cues(NamedTuple):
@@ -64,31 +64,39 @@ class Cues(NamedTuple):
         return strengths
 
 
-def learn_cues(examples: DataFrame, label: str, size: int) -> Cues:
-    """For each ``fold`` of the documents, the ``size`` strongest cues in the ``text`` of the *other* folds' examples.
+def learn_cues(examples: DataFrame, label: str) -> Cues:
+    """For each ``fold`` of the documents, all the cues in the ``text`` of the *other* folds' examples.
 
     No document is thus described by cues that were learned from it, and a classifier that is fitted on
     the examples sees them as it will see the rest.
+
+    A form's strength is Wilson's lower bound on the rate of the label among the examples that hold it, and it
+    is a cue if that exceeds the rate among all. So the examples of one language do not weaken another's cues.
     """
     labelled = examples.select("fold", F.col(label).alias("label"), "text").dropna()
-    doubt = _DOUBT + _DOUBT_SHARE * labelled.where("label").count()
     hashed = labelled.mapInArrow(_with_forms, f"{labelled.drop('text').schema.toDDL()}, forms array<long>")
     forms = hashed.select("fold", "label", F.explode(F.array_distinct("forms")).alias("form"))
 
-    def strength(fold: int) -> Column:
-        elsewhere = F.col("fold") != fold
-        return F.count_if(elsewhere & F.col("label")) / (F.count_if(elsewhere) + doubt)
-
-    strengths = forms.groupBy("form").agg(F.array(*map(strength, range(FOLDS))).alias("strengths"))
-    candidates = strengths.select("form", F.posexplode("strengths").alias("fold", "strength")).where("strength > 0")
-    best = top_rows_per_group(candidates, ["fold"], [F.desc("strength"), "form"], size).toArrow()
+    elsewhere = [F.col("fold") != fold for fold in range(FOLDS)]
+    counts = [(F.count_if(others & F.col("label")), F.count_if(others)) for others in elsewhere]
+    base_rates = labelled.agg(*[ratio(hits, n) for hits, n in counts]).first()
+    strengths = forms.groupBy("form").agg(F.array(*[_lowest_rate(hits, n) for hits, n in counts]).alias("strengths"))
+    candidates = strengths.select("form", F.posexplode("strengths").alias("fold", "strength"))
+    base_rate = F.array(*map(F.lit, base_rates)).cast("array<double>")[F.col("fold")]
+    found = candidates.where(F.col("strength") > base_rate).toArrow()
 
-    distinct, numbers = np.unique(best["form"].to_numpy(), return_inverse=True)
+    distinct, numbers = np.unique(found["form"].to_numpy(), return_inverse=True)
     cues = Cues(distinct, np.zeros((FOLDS, len(distinct))))
-    cues.strengths[best["fold"].to_numpy(), numbers] = best["strength"].to_numpy()
+    cues.strengths[found["fold"].to_numpy(), numbers] = found["strength"].to_numpy()
     return cues
 
 
+def _lowest_rate(hits: Column, n: Column) -> Column:
+    """The lower end of Wilson's interval for a rate of ``hits`` in ``n``; null if ``n`` is 0."""
+    doubt = _DOUBT_SIGMAS**2
+    return (hits + doubt / 2 - _DOUBT_SIGMAS * F.sqrt(hits * ratio(n - hits, n) + doubt / 4)) / (n + doubt)
+
+
 def _forms(words: Words, hashes: np.ndarray) -> np.ndarray:
     """A row for each word, with its own hash and those of its stems."""
     return np.column_stack([hashes, *map(words.stem_hashes, STEM_BYTES)]).view(np.int64)

@@ -56,14 +56,13 @@ def score_quality(
     levels: Sequence[ColumnLike] = SITE_LEVELS,
     threshold: float = 0.5,
     most_examples: int = 30_000,
-    cue_words: int = 256,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``quality_score`` and ``toxic_score``, and whether it is ``kept``.
 
     It is kept if its chances of being well formed and of being harmless both reach ``threshold``. The
     quality score joins the ``text_score`` with the ``site_prior``; ``levels`` name the site from the widest
     inward. ``labels`` give some documents a ``quality`` and, optionally, a ``toxic`` flag, both 0 or 1. The
-    classifiers and their ``cue_words`` are fitted on at most ``most_examples`` of those documents; the site
+    classifiers and their cue words are fitted on at most ``most_examples`` of those documents; the site
     figures cover all documents.
 
     A text that is null or has no words is never kept. Null is a site like any other. Null labels are
@@ -76,7 +75,7 @@ def score_quality(
     marks = {"has_words": F.col("text").rlike(r"\S"), "fold": random_fold("doc_id", FOLDS)}
     rows = spread(rows.fillna({"text": ""}), "doc_id").withColumns(marks)
     sample = F.broadcast(_training_sample(rows, labels, most_examples))
-    measured = checkpoint(with_features(rows, learn_cues(rows.join(sample, "doc_id"), "toxic", cue_words)))
+    measured = checkpoint(with_features(rows, learn_cues(rows.join(sample, "doc_id"), "toxic")))
 
     examples = measured.join(sample, "doc_id").toArrow().sort_by("doc_id")
     form = fit_classifier(examples, "statistics", len(STATISTICS), "quality")

@@ -70,6 +70,21 @@ def test_an_inflection_that_no_example_holds_is_known_by_its_stem(spark):
     assert_rows(unseen.select("doc_id", "kept"), [(300, False), (301, True)])
 
 
+def test_a_language_with_few_labels_keeps_its_cues_beside_one_with_many(spark):
+    # Both languages, their insults and the texts are made up for the test.
+    def texts_of(letters, insults, seeds):
+        return [f"{prose(n, 20, letters)} {insults[n % len(insults)]}" for n in seeds]
+
+    common, rare = prose(0, 150, "abcdef").split(), ["zuzzwort", "yaxxquat", "wuvvrust"]
+    toxic = texts_of("ghijklmnop", common, range(4500)) + texts_of("qrstuvwxyz", rare, range(5000, 5039))
+    clean = texts_of("ghijklmnop", [""], range(10_000, 28_000)) + texts_of("qrstuvwxyz", [""], range(30_000, 30_160))
+    texts = toxic + clean + texts_of("qrstuvwxyz", [*rare, "", "", ""], range(60_000, 60_030))
+    known = len(toxic) + len(clean)
+    labels = small_table(spark, [(n, 1, int(n < len(toxic))) for n in range(known)], f"{LABELS}, toxic int")
+    unseen = score_quality(corpus(spark, texts), labels, levels=[]).where(F.col("doc_id") >= known)
+    assert_rows(unseen.select("doc_id", "kept"), [(known + n, n % 6 >= 3) for n in range(30)])
+
+
 def test_sites_decide_where_the_text_cannot(spark):
     draw, rows = random.Random(0), []
     for doc_id in range(3000):
