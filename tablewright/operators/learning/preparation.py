@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_column, flag, map_values
-from tablewright.functions.numbers import finite
+from tablewright.functions.numbers import finite, or_zero, ratio
 from tablewright.operators.cleaning import level_counts
-from tablewright.operators.joins import join_listed
+from tablewright.operators.joins import join_listed, join_lookup
 from tablewright.operators.learning.examples import FEATURES, LABEL
-from tablewright.operators.matrices import column_ranges, moments_of, nonzero
+from tablewright.operators.matrices import Moments, column_ranges, moments_of, nonzero
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles, long_values
-from tablewright.runtime import together
+from tablewright.runtime import checkpoint, together
 from tablewright.shortage import require_rows
 
 # Features this alike are one and the same, such as the two indicators of a yes/no column.
@@ -142,23 +142,30 @@ def fit_preparation(
     ``collinear_above`` drops the later of two features that are correlated more strongly than that.
     ``keep_best`` keeps that many by their univariate F against ``label``. The ``scaling`` of numeric
     features is ``standard``, ``minmax`` or ``robust``; unless ``centred``, they are only divided.
+
+    Category values are scored and selected in Spark tables. Beside the few commonest of each column, only
+    those that become features are collected: at most ``keep_best``, if that is given.
     """
-    _, quartiles, levels = together(
+    selects, limit = keep_best or collinear_above, collinear_above or _SAME_FEATURE_ABOVE
+    _, quartiles, indicators = together(
         train.sparkSession,
         lambda: require_rows(train),
         lambda: _quartiles(train, numeric) if fill == "median" or scaling == "robust" else {},
-        lambda: level_counts(train, categorical).collect() if categorical else [],
+        lambda: _indicators(train, categorical, limit / (1 + limit) if selects else 0) if categorical else [],
     )
-    levels.sort(key=lambda row: (categorical.index(row.column_name), row.level))
     medians = {column: middle for column, (_, middle, _) in quartiles.items() if fill == "median"}
     features = [Feature(column, fill=medians.get(column, 0.0)) for column in numeric]
     if scaling and features:
         features = _scaled(train, features, scaling, centred, quartiles)
-    features += [Feature(row.column_name, row.level) for row in levels]
-    if keep_best or collinear_above:
-        counts = np.array([np.inf] * len(numeric) + [row.n for row in levels])
-        features = _selected(train, features, counts, keep_best, collinear_above or _SAME_FEATURE_ABOVE)
-    return Preparation(features)
+    features += indicators
+    return Preparation(_selected(train, features, categorical, keep_best, limit) if selects else features)
+
+
+def _indicators(train: DataFrame, categorical: Sequence[str], share: float) -> list[Feature]:
+    """The indicators of the values that more than this share of the rows hold, in the order of the vector."""
+    levels = level_counts(train, categorical).where(F.col("n") > (share * train.count() if share else 0)).collect()
+    levels.sort(key=lambda row: (categorical.index(row.column_name), row.level))
+    return [Feature(row.column_name, row.level) for row in levels]
 
 
 def _with_places(df: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, dict[str, range]]:
@@ -199,48 +206,84 @@ def _scaled(
 
 
 def _selected(
-    train: DataFrame, features: list[Feature], counts: np.ndarray, keep_best: int | None, limit: float
+    train: DataFrame, broad: list[Feature], categorical: Sequence[str], keep_best: int | None, limit: float
 ) -> list[Feature]:
-    """Select by correlations, of which only those with a few *broad* features are kept as a matrix.
+    """Select among the numeric features and all category values, by their correlations with a few *broad* features.
 
-    Broad are the numeric features, whose ``counts`` are infinite, and the values whose odds exceed the
-    limit. Two other values can exceed it only by occurring together, and such pairs are counted apart.
+    Broad are the numeric features and the values whose odds exceed the limit. Two other values can exceed
+    it only by occurring together, and such pairs are counted apart.
     """
-    shares = counts / train.count()
-    broad = np.flatnonzero(shares > limit / (1 + limit))
-    columns = [*[features[place].value() for place in broad], F.col(LABEL) if keep_best else F.lit(0)]
+    columns = [*[feature.value() for feature in broad], F.col(LABEL) if keep_best else F.lit(0)]
     moments = moments_of(train, columns)
-    strength = np.zeros((len(features), len(columns)))
-    placed, spans = _with_places(train, features)
-    rivals = []
-    if spans:
-        # An indicator's correlation with a column follows from the column's mean where it is set.
-        per_value = placed.withColumn("_place", F.explode(F.array_compact(F.array(*spans)))).groupBy("_place")
-        for place, *means in per_value.agg(*map(F.avg, columns)).collect():
-            odds = shares[place] / nonzero(1 - shares[place])
-            strength[place] = np.sqrt(odds) * (means - moments.mean) * (moments.std > 0) / nonzero(moments.std)
-        rivals = _alike_values(placed.select(*spans), shares, limit)
-    strength[broad] = moments.correlation[:-1]
-    strength = np.abs(strength).round(_TIE_PLACES)
-    rivals += [(place, broad[column]) for place, column in np.argwhere(strength[:, :-1] > limit)]
-
-    kept = set(range(len(features)))
-    for earlier, later in sorted(map(sorted, rivals)):
-        if earlier in kept and earlier != later:
-            kept.discard(later)
+    strength = np.abs(moments.correlation).round(_TIE_PLACES)
+    numbers = []
+    for place, feature in enumerate(broad):
+        if feature.level is None and not (strength[place, numbers] > limit).any():
+            numbers.append(place)
+    scores = {broad[place]: strength[place, -1] for place in numbers}
+
+    if categorical:
+        values = [_category_value(source, as_column(name)) for source, name in enumerate(categorical)]
+        levels = checkpoint(_value_strengths(train, values, columns, moments))
+        for place in numbers:
+            levels = levels.where(F.col("strengths")[place] <= limit)
+        rivals = _alike_values(train, values, levels, moments.n, limit)
+        for place, feature in enumerate(broad):
+            if feature.level is not None:
+                pair = F.col("value"), _category_value(categorical.index(feature.column), F.lit(feature.level))
+                alike = levels.where(F.col("strengths")[place] > limit)
+                rivals = rivals.union(alike.select(F.least(*pair), F.greatest(*pair)))
+        kept = _without_later_rivals(levels, rivals).select("value", F.element_at("strengths", -1).alias("strength"))
+        best = kept.orderBy(F.desc("strength"), "value").limit(keep_best) if keep_best else kept
+        scores |= {Feature(categorical[source], level): score for (source, level), score in sorted(best.collect())}
+
     # F rises with the absolute correlation with the label, so both rank the features alike.
-    ranked = sorted(kept, key=lambda place: (-strength[place, -1], place))
-    return [features[place] for place in sorted(ranked[:keep_best])]
-
-
-def _alike_values(places: DataFrame, shares: np.ndarray, limit: float) -> list[tuple[int, int]]:
-    """The pairs of values of different categories whose indicators are correlated above the limit."""
-    if len(places.columns) < 2:
-        return []
-    together_in_row = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in combinations(places.columns, 2)]
-    pairs = places.select(F.inline(F.array(*together_in_row))).groupBy("a", "b").count()
-    for side in "ab":
-        pairs = join_listed(pairs, list(enumerate(shares.tolist())), f"{side} int, share_{side} double")
-    p, q = F.col("share_a"), F.col("share_b")
-    r = F.try_divide(F.col("count") / places.count() - p * q, F.sqrt(p * (1 - p) * q * (1 - q)))
-    return pairs.where(F.round(r, _TIE_PLACES) > limit).select("a", "b").collect()
+    chosen = set(sorted(scores, key=lambda feature: -scores[feature])[:keep_best])
+    return [feature for feature in scores if feature in chosen]
+
+
+def _category_value(source: int, level: Column) -> Column:
+    """A value of the category with this number, as a key that sorts in the order of the vector."""
+    return F.struct(F.lit(source).alias("source"), level.cast("string").alias("level"))
+
+
+def _value_strengths(train: DataFrame, values: list[Column], columns: list[Column], moments: Moments) -> DataFrame:
+    """Each category ``value`` with its ``share`` of the rows and its indicator's ``strengths`` against the columns."""
+    names = [f"column{place}" for place in range(len(columns))]
+    cells = train.select(F.explode(F.array(*values)), *columns).toDF("value", *names)
+    share = F.count("*") / moments.n
+    odds = or_zero(ratio(share, 1 - share))
+    # An indicator's correlation with a column follows from the column's mean where it is set.
+    strengths = [
+        F.round(F.abs(F.sqrt(odds) * (F.avg(name) - mean) / std), _TIE_PLACES) if std > 0 else F.lit(0.0)
+        for name, mean, std in zip(names, moments.mean.tolist(), moments.std.tolist(), strict=True)
+    ]
+    per_value = cells.where(F.col("value.level").isNotNull()).groupBy("value")
+    return per_value.agg(share.alias("share"), F.array(*strengths).alias("strengths"))
+
+
+def _alike_values(train: DataFrame, values: list[Column], levels: DataFrame, n_rows: int, limit: float) -> DataFrame:
+    """The pairs of ``levels`` of different categories whose indicators are correlated above the limit."""
+    if len(values) < 2:
+        return levels.select(F.col("value").alias("earlier"), F.col("value").alias("later")).limit(0)
+    together_in_row = [F.struct(a.alias("earlier"), b.alias("later")) for a, b in combinations(values, 2)]
+    pairs = train.select(F.inline(F.array(*together_in_row))).groupBy("earlier", "later").count()
+    for side in ("earlier", "later"):
+        pairs = join_lookup(pairs, levels.select("value", "share").toDF(side, f"share_{side}"), [side], "inner")
+    p, q = F.col("share_earlier"), F.col("share_later")
+    r = F.try_divide(F.col("count") / n_rows - p * q, F.sqrt(p * (1 - p) * q * (1 - q)))
+    return pairs.where(F.round(r, _TIE_PLACES) > limit).select("earlier", "later")
+
+
+def _without_later_rivals(levels: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The levels that are left if each in turn, unless it was dropped itself, drops its ``later`` rivals."""
+    rivals = rivals.where(F.col("earlier") != F.col("later"))
+    rivals = checkpoint(rivals.join(levels.select(F.col("value").alias("earlier")), "earlier", "left_semi"))
+    while not rivals.isEmpty():
+        # A value that has no earlier rival left is sure to stay.
+        decided = rivals.join(rivals.select(F.col("later").alias("earlier")), "earlier", "left_anti")
+        dropped = checkpoint(decided.select("later").distinct())
+        levels = levels.join(dropped.toDF("value"), "value", "left_anti")
+        undecided = rivals.join(dropped, "later", "left_anti").join(dropped.toDF("earlier"), "earlier", "left_anti")
+        rivals = checkpoint(undecided)
+    return levels

@@ -95,6 +95,27 @@ def test_selection_from_counts_equals_selection_from_the_full_matrix(spark):
         assert chosen.names() == expected
 
 
+def test_selection_does_not_collect_the_values_it_drops(spark, monkeypatch, as_if_large):
+    key = F.when(F.col("id") >= 4970, 9999).otherwise(F.col("id"))
+    rows = spark.range(5000).select(key.alias("key"), (-key).alias("twin"), (key == 9999).cast("double").alias("label"))
+    collect, sizes = type(rows).collect, []
+
+    def counting(df):
+        found = collect(df)
+        sizes.append(len(found))
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", counting)
+    assert fit_preparation(rows, [], ["key", "twin"], keep_best=3).names() == ["key_0", "key_1", "key_9999"]
+    assert max(sizes) <= 3
+
+
+def test_a_dropped_value_does_not_drop_its_own_rivals(spark):
+    spans = {name: F.when(F.col("id").between(15 * n, 15 * n + 99), "x") for n, name in enumerate("abcd")}
+    rows = spark.range(1000).withColumns(spans)
+    assert fit_preparation(rows, [], list(spans), collinear_above=0.75).names() == ["a_x", "c_x"]
+
+
 def test_descriptor_models_find_a_signal_in_the_last_of_1776_columns(spark, tmp_path):
     values = (np.random.default_rng(0).random((300, 1776)) < 0.01) * 1.0
     values[:100, -40:] = 1
