@@ -52,6 +52,11 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def as_rows(df: DataFrame, columns: Sequence[ColumnLike]) -> DataFrame:
     """The columns as one array of doubles, named ``row``."""
     return df.select(F.array(*map(as_column, columns)).cast("array<double>").alias("row"))

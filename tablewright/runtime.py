@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,8 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        _require_one_machine(spark)
         folder = tempfile.mkdtemp(prefix="tablewright-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
@@ -55,8 +54,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def lasting_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that later sessions find again: in the shared folder if one is set, else in Spark's warehouse."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    """A path that later sessions find again: in the shared folder if one is set, else in Spark's warehouse.
+
+    A cluster refuses a warehouse on the local disk.
+    """
+    if not (root := spark.conf.get(CHECKPOINT_SETTING, None)):
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:"):
+            _require_one_machine(spark)
     return f"{root.rstrip('/')}/{purpose}"
 
 
@@ -87,6 +92,16 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
+def dealt_groups(df: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a column of numbers from 0, dealt to the tasks in turn.
+
+    This suits a few groups with heavy work, which hashing would load unevenly and Spark would merge as too small.
+    """
+    tasks = min(shuffle_partitions(df.sparkSession), n_groups)
+    dealt = df.withColumn("_task", (F.col(number) % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "_task").groupBy("_task", number)
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark work side by side and return the results in the order of ``items``."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -113,3 +128,8 @@ def collect_bounded(df: DataFrame, most: int, what: str) -> list[Row]:
     if len(rows) > most:
         raise ValueError(f"Expected at most {most} {what}, but there are more.")
     return rows
+
+
+def _require_one_machine(spark: SparkSession) -> None:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.catalog import Job
 from tablewright.operators.joins import BROADCAST_SETTING
+from tablewright.runtime import small_table
 from tablewright.sources.tables import SCHEMAS
 
 # Make small tables take the paths of large ones: many slices, short batches and no broadcast lookups.
@@ -51,6 +52,13 @@ def write_table(folder: Path, table: str, rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def point_table(spark: SparkSession, points: Iterable[Sequence[float]]) -> tuple[DataFrame, list[str]]:
+    """Points as rows with an ``id`` from 0, and the names of their coordinates."""
+    rows = [(key, *point) for key, point in enumerate(np.asarray(points, dtype=float).tolist())]
+    names = [f"x{axis}" for axis in range(len(rows[0]) - 1)]
+    return small_table(spark, rows, ", ".join(["id int", *[f"{name} double" for name in names]])), names
+
+
 def rows_of(data_dir: str, table: str) -> list[dict]:
     """A table as plain Python rows."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()

@@ -79,8 +79,12 @@ def test_sql_leaves_the_views_of_the_session_alone(spark):
 
 
 def test_a_lasting_folder_is_never_the_temporary_one():
-    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+    context = SimpleNamespace(master="local[2]")
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
     assert lasting_folder(session, "copies") == "file:/warehouse/copies"
+    context.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        lasting_folder(session, "copies")
     session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert lasting_folder(session, "copies") == "hdfs:///shared/copies"
 
