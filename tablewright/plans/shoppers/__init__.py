@@ -23,6 +23,7 @@ from tablewright.plans.shoppers.segments import (
     shopper_silhouette,
     shopper_spectral_clusters,
     shopper_ward_clusters,
+    shopper_wide_clusters,
 )
 from tablewright.plans.shoppers.spending import (
     shopper_adaboost,
@@ -63,4 +64,5 @@ __all__ = [
     "shopper_trend_lines",
     "shopper_ward_clusters",
     "shopper_weighted_cross_validation",
+    "shopper_wide_clusters",
 ]

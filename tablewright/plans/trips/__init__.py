@@ -32,6 +32,7 @@ from tablewright.plans.trips.zones import (
     pickup_density_clusters,
     pickup_gaussian_mixture,
     pickup_hulls,
+    pickup_merge_tree,
     trip_geo_clusters,
 )
 
@@ -42,6 +43,7 @@ __all__ = [
     "pickup_density_clusters",
     "pickup_gaussian_mixture",
     "pickup_hulls",
+    "pickup_merge_tree",
     "route_estimate_errors",
     "score_pending_trips",
     "train_duration_model",

@@ -154,6 +154,49 @@ def agglomerate(points: np.ndarray, clusters: int, linkage: str) -> list[list[in
     return sorted(groups)
 
 
+def single_linkage(keys: list, points: np.ndarray) -> list[tuple]:
+    """The merge table that comes of going through all pairs, by distance and then by their keys."""
+    order = sorted(range(len(keys)), key=keys.__getitem__)
+    first, second = np.triu_indices(len(keys), 1)
+    gaps = distances(points[order], points[order])[first, second]
+    clusters, merges = np.arange(len(keys)), []
+    for pair in np.argsort(gaps, kind="stable"):
+        left, right = sorted((clusters[first[pair]], clusters[second[pair]]))
+        if left != right:
+            clusters[clusters == right] = left
+            size = int((clusters == left).sum())
+            merges.append((len(merges) + 1, keys[order[left]], keys[order[right]], float(gaps[pair]), size))
+    return merges
+
+
+def ward_costs(points: np.ndarray) -> np.ndarray:
+    """The squares that each of Ward's merges adds, ascending, by following a chain of nearest neighbours."""
+    centres, sizes, chain, costs = np.array(points, dtype=float), np.ones(len(points)), [0], []
+    while len(costs) < len(points) - 1:
+        last = chain[-1]
+        cost = ((centres - centres[last]) ** 2).sum(axis=1) / (1 / sizes + 1 / sizes[last])
+        cost[last] = np.inf
+        if len(chain) == 1 or cost.min() < cost[chain[-2]]:
+            chain.append(cost.argmin())
+            continue
+        pair = chain[-2:]
+        costs.append(cost.min())
+        centres[pair[0]], sizes[pair[0]] = np.average(centres[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
+        centres[last], chain = np.inf, chain[:-2] or pair[:1]
+    return np.sort(costs)
+
+
+def normalised_cuts(points: np.ndarray, *labellings: np.ndarray) -> list[float]:
+    """The cut of each labelling on the full graph of ``exp(-distance²)``, a strip of rows at a time."""
+    members = [np.equal.outer(labels, np.unique(labels)).astype(float) for labels in map(np.asarray, labellings)]
+    links, lengths = [0] * len(members), (points**2).sum(axis=1)
+    for strip in np.array_split(np.arange(len(points)), len(points) // 20 + 1):
+        affinity = np.exp(2 * points[strip] @ points.T - lengths[strip, None] - lengths)
+        affinity[np.arange(len(strip)), strip] = 0
+        links = [total + own[strip].T @ (affinity @ own) for total, own in zip(links, members, strict=True)]
+    return [float((1 - np.diag(total) / total.sum(axis=1)).sum()) for total in links]
+
+
 def dbscan(keys: list, points: np.ndarray, eps: float, min_samples: int) -> list[tuple]:
     """Each key, whether it is core, and its label, from the full neighbour matrix."""
     near = distances(points, points) <= eps

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.clustering import hierarchy, quality
+from tablewright.operators.clustering import quality
 from tablewright.operators.clustering.components import connected_components
 from tablewright.operators.clustering.density import cluster_dbscan
 from tablewright.operators.clustering.hulls import convex_hulls
@@ -13,7 +13,7 @@ from tablewright.operators.clustering.mixture import fit_gaussian_mixture
 from tablewright.operators.clustering.projection import principal_components
 from tablewright.operators.clustering.quality import cluster_agreement, silhouettes
 from tablewright.operators.clustering.spanning import minimum_spanning_tree, number_sites
-from tablewright.operators.clustering.summary import summarize_points
+from tablewright.operators.clustering.summary import finer_summaries, summarize_points
 from tablewright.operators.neighbours import nearest_neighbours, neighbour_vote
 from tablewright.runtime import small_table
 from tests import brute
@@ -54,30 +54,9 @@ def test_a_mixture_of_single_points_keeps_positive_variances(spark):
     assert np.allclose(mixture.covariances, 1e-6 * np.eye(2), atol=1e-12)
 
 
-@pytest.mark.parametrize("linkage", hierarchy.LINKAGES)
-def test_hierarchy_is_exact_while_the_points_fit_the_summary(spark, linkage):
-    points = np.random.default_rng(6).normal(size=(30, 2))[[*range(30), 0, 0, 7]]
-    labelled, _ = hierarchy.cluster_hierarchical(plane(spark, points), PLANE, {"cluster": 4}, linkage)
-    assert sorted(local(labelled).groupby("cluster").id.agg(sorted)) == brute.agglomerate(points, 4, linkage)
-
-
-def test_ward_on_cells_is_nearly_as_compact_as_on_points(spark, monkeypatch):
-    points = np.random.default_rng(8).gamma(3, size=(2000, 2))
-
-    def compactness():
-        labelled, _ = hierarchy.cluster_hierarchical(plane(spark, points), PLANE, {"cluster": 6})
-        return brute.within_squares(points, local(labelled, "id").cluster)
-
-    exact = compactness()
-    monkeypatch.setattr(hierarchy, "HIERARCHY_CELLS", 300)
-    assert compactness() <= 1.2 * exact
-
-
-def test_single_linkage_separates_three_large_sheets(spark):
-    points = spark.range(30_000).selectExpr("id % 100 AS x", "id DIV 100 % 100 AS y", "2 * (id DIV 10000) AS z")
-    labelled, merges = hierarchy.cluster_hierarchical(points, ["x", "y", "z"], {"sheet": 3}, "single")
-    assert [row["count"] for row in labelled.groupBy("sheet", "z").count().collect()] == [10_000] * 3
-    assert [(merge.distance, merge.size) for merge in merges.tail(3)] == [(1, 10_000), (2, 20_000), (2, 30_000)]
+def test_kmeans_lets_heavy_rows_pull_their_centre(spark):
+    rows = plane(spark, [[0, 0], [1, 0], [100, 0]]).withColumn("weight", F.lit([0.003, 0.001, 1e-6])[F.col("id")])
+    assert np.allclose(fit_kmeans(rows, PLANE, [2], weight="weight")[2].centres, [[0.25, 0], [100, 0]])
 
 
 def test_spanning_tree_equals_prims(spark):
@@ -92,20 +71,11 @@ def test_spanning_tree_equals_prims(spark):
     assert sorted(local(minimum_spanning_tree(sites, 2, block_rows=6)).distance) == pytest.approx(sorted(lengths))
 
 
-def test_a_grid_that_is_too_coarse_is_refined_or_refused(spark, monkeypatch):
-    rows = plane(spark, np.random.default_rng(8).uniform(size=(2000, 2)))
-    monkeypatch.setattr(hierarchy, "HIERARCHY_CELLS", 40)
-    assert hierarchy.cluster_hierarchical(rows, PLANE, {"cluster": 6})[1].count() > 55
-    monkeypatch.setattr(hierarchy, "MOST_CELLS", 40)
+def test_a_grid_that_is_too_coarse_is_refined_or_refused(spark):
+    grids = finer_summaries(plane(spark, np.random.default_rng(8).uniform(size=(2000, 2))), PLANE, 40, 80)
+    assert len(next(grids).ids) < 55 < len(next(grids).ids)
     with pytest.raises(ValueError, match="do not meet the allowed error"):
-        hierarchy.cluster_hierarchical(rows, PLANE, {"cluster": 6})
-
-
-def test_spectral_clusters_follow_shapes_that_kmeans_would_cut(spark):
-    angles = np.linspace(0, 2 * np.pi, 1500, endpoint=False)
-    circle = np.column_stack([np.cos(angles), np.sin(angles)])
-    found = local(hierarchy.cluster_spectral(plane(spark, np.vstack([2 * circle, 7 * circle])), PLANE, 2, "ring"), "id")
-    assert found.groupby("ring").indices[found.ring[0]].tolist() == list(range(1500))
+        next(grids)
 
 
 def test_components_of_long_paths_and_a_large_star(spark, as_if_large):
