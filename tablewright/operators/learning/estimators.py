@@ -11,12 +11,14 @@ from pyspark.ml.feature import PolynomialExpansion, SQLTransformer, VarianceThre
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import DEFAULT_SEED
 from tablewright.operators.learning.examples import FEATURES, LABEL
+from tablewright.operators.matrices import nonzero
 from tablewright.runtime import small_table
 from tablewright.shortage import TooFewRows
 
@@ -28,6 +30,9 @@ IMPORTANCES_SCHEMA = "importance_rank int, feature string, importance double"
 _ONE_PASS_SETTINGS = {"solver": "normal", "standardization": False, "tol": 0.0, "maxIter": 10_000}
 _MANY_PASS_SETTINGS = {**_ONE_PASS_SETTINGS, "solver": "l-bfgs", "tol": 1e-9}
 _WIDEST_NORMAL_EQUATIONS = 4096
+_PENALTY_SHARES = {"none": (0.0, 0.0), "l1": (1.0, 0.0), "l2": (0.0, 1.0)}
+_STOPPING_RULES = (100.0, 0.1, 0.0)
+_LEAST_ERROR = 1e-100
 _TREE_SETTINGS = {"seed": DEFAULT_SEED}
 # Remembering each row's node spares a forest from sending all its trees along with every pass.
 _FOREST_SETTINGS = {**_TREE_SETTINGS, "cacheNodeIds": True}
@@ -66,13 +71,19 @@ class Ridge(Estimator):
         return (Pipeline(stages=[*steps, linear]) if steps else linear).fit(dataset)
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit ended short of its tolerance."""
+
+
 class Logistic(Estimator):
     """Minimises ``c`` times the summed log loss plus a penalty on the weights; the intercept is free.
 
-    The penalty is ``l1`` (their absolute sum), ``l2`` (half their squared sum) or ``none``.
+    The penalty is ``l1`` (their absolute sum), ``l2`` (half their squared sum) or ``none``. A fit is accepted only
+    if its :meth:`steepest_slope` is within ``tolerance``. One that MLlib ends too soon is made again with a stricter
+    rule, and one that takes more than ``iterations`` raises :class:`NotConverged`.
     """
 
-    def __init__(self, penalty: str = "l2", c: float = 1.0, tolerance: float = 1e-6, iterations: int = 200) -> None:
+    def __init__(self, penalty: str = "l2", c: float = 1.0, tolerance: float = 1e-4, iterations: int = 10_000) -> None:
         super().__init__()
         self.penalty, self.c, self.tolerance, self.iterations = penalty, c, tolerance, iterations
 
@@ -80,16 +91,48 @@ class Logistic(Estimator):
         """The penalty that the given weights incur."""
         return float({"none": 0.0, "l1": np.abs(weights).sum(), "l2": weights @ weights / 2}[self.penalty])
 
+    def steepest_slope(self, model: Transformer, dataset: DataFrame) -> float:
+        """The most that the objective per row falls along any one weight or the intercept; 0 at the minimum.
+
+        Features count as centred, and in units of the root of their variance plus the squared penalty's curvature,
+        so that their scales do not matter. It takes one pass, in which sparse vectors stay sparse.
+        """
+        label, features = F.col(LABEL).cast("int"), F.col(FEATURES)
+        # MLlib sums with positive weights only, so each class sums the sizes of its errors.
+        error = F.greatest(vector_to_array(F.col("probability"))[1 - label], F.lit(_LEAST_ERROR))
+        sums = [F.count("*"), Summarizer.sum(features), Summarizer.normL2(features)]
+        sums += [F.sum(error), Summarizer.sum(features, error)]
+        classes = model.transform(dataset).groupBy(1 - 2 * label).agg(*sums).collect()
+        signs, counts, totals, norms, errors, pulls = map(np.array, zip(*classes, strict=True))
+
+        n = counts.sum()
+        means, weights = totals.sum(axis=0) / n, model.coefficients.toArray()
+        l1, l2 = (share / (self.c * n) for share in _PENALTY_SHARES[self.penalty])
+        by_intercept = signs @ errors / n
+        slopes = signs @ pulls / n - means * by_intercept + l2 * weights + l1 * np.sign(weights)
+        falls = np.maximum(np.abs(slopes) - l1 * (weights == 0), 0)
+        variances = np.maximum(np.square(norms).sum(axis=0) / n - means**2, 0)
+        return float((falls / nonzero(np.sqrt(variances + l2))).max(initial=abs(by_intercept)))
+
     def _fit(self, dataset: DataFrame) -> Transformer:
-        strength, l1_share = {"none": (0.0, 0.0), "l1": (1.0, 1.0), "l2": (1.0, 0.0)}[self.penalty]
-        return LogisticRegression(
-            regParam=strength / (self.c * max(dataset.count(), 1)),
-            elasticNetParam=l1_share,
+        (l1, l2), n = _PENALTY_SHARES[self.penalty], dataset.count()
+        if not n:
+            raise TooFewRows("no rows to fit a logistic model to")
+        estimator = LogisticRegression(
+            regParam=(l1 + l2) / (self.c * n),
+            elasticNetParam=l1,
             standardization=False,
             family="binomial",
-            tol=self.tolerance,
             maxIter=self.iterations,
-        ).fit(dataset)
+        )
+        # MLlib stops on small gains in the objective, which go with the square of the slope.
+        for strictness in _STOPPING_RULES:
+            model = estimator.setTol(strictness * self.tolerance**2).fit(dataset)
+            if (slope := self.steepest_slope(model, dataset)) <= self.tolerance:
+                return model
+            if model.summary.totalIterations >= self.iterations:
+                break
+        raise NotConverged(f"A logistic fit ended at a slope of {slope:.2g}, above its tolerance of {self.tolerance}.")
 
 
 class LogTarget(Estimator):
@@ -174,9 +217,18 @@ def boosted_classifier(n_trees: int, max_depth: int, rate: float, **settings: ob
     return GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=rate, **_TREE_SETTINGS | settings)
 
 
-def feature_importances(spark: SparkSession, model: Transformer, names: Sequence[str]) -> DataFrame:
-    """A tree model's importances or a linear model's absolute weights by ``feature``, ranked from the largest."""
+def feature_importances(spark: SparkSession, model: Transformer, names: Sequence[str] | DataFrame) -> DataFrame:
+    """A tree model's importances or a linear model's absolute weights by ``feature``, ranked from the largest.
+
+    The ``names`` are a list in the order of the vector, or a table of ``place`` and ``feature``.
+    """
     values = model.featureImportances if hasattr(model, "featureImportances") else model.coefficients
-    pairs = sorted(zip(names, np.abs(values.toArray()).tolist(), strict=True), key=lambda pair: -pair[1])
-    rows = [(rank, name, importance) for rank, (name, importance) in enumerate(pairs, start=1)]
-    return small_table(spark, rows, IMPORTANCES_SCHEMA)
+    sizes = np.abs(values.toArray())
+    places = np.argsort(-sizes, kind="stable").tolist()
+    ranks, importances = range(1, len(places) + 1), sizes[places].tolist()
+    if not isinstance(names, DataFrame):
+        rows = zip(ranks, [names[place] for place in places], importances, strict=True)
+        return small_table(spark, rows, IMPORTANCES_SCHEMA)
+    rows = zip(ranks, places, importances, strict=True)
+    ranked = small_table(spark, rows, "importance_rank int, place int, importance double")
+    return ranked.join(names, "place").select("importance_rank", "feature", "importance")
