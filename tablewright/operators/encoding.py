@@ -12,19 +12,27 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnLike, as_column, label_position
+from tablewright.functions.columns import ColumnLike, as_column, label_position, numeric_columns
 from tablewright.operators.cleaning import level_counts
 from tablewright.operators.joins import fits_broadcast, join_lookup
 from tablewright.operators.ranking import top_rows_per_group, with_position
 from tablewright.runtime import checkpoint
+from tablewright.sources.outputs import Outputs
 
 INDICATORS_PER_TABLE = 1000
 
 
 def learn_levels(df: DataFrame, columns: Sequence[str], null_is_level: bool = False) -> DataFrame:
-    """Number each column's distinct values from 0 in code-point order, with null last if it counts."""
-    levels = level_counts(df, columns, null_is_level)
-    numbered = with_position(levels, [F.asc_nulls_last("level")], ["column_name"])
+    """Number each column's distinct values from 0 in ascending order, with null last if it counts."""
+    return number_levels(level_counts(df, columns, null_is_level), df)
+
+
+def number_levels(levels: DataFrame, origin: DataFrame) -> DataFrame:
+    """Give each ``column_name`` and ``level`` its code: by value for numbers of ``origin``, else by code point."""
+    number = F.when(F.col("column_name").isin(numeric_columns(origin)), F.col("level"))
+    # Large integers that are equal as doubles are told apart as integers.
+    order = [key.asc_nulls_last() for key in (number.try_cast("double"), number.try_cast("long"), F.col("level"))]
+    numbered = with_position(levels, order, ["column_name"])
     return checkpoint(numbered.select("column_name", "level", (F.col("position") - 1).cast("int").alias("code")))
 
 
@@ -41,6 +49,23 @@ def label_encode(df: DataFrame, levels: DataFrame, codes: Mapping[str, str]) ->
     return df
 
 
+def write_with_indicators(
+    outputs: Outputs, name: str, coded: DataFrame, kept: Sequence[str], levels: DataFrame | None, columns: Sequence[str]
+) -> None:
+    """Write the ``kept`` columns, the first of which is the key, and a 0/1 column per level of ``columns``.
+
+    Indicators beyond the first thousand go on in ``<name>_1``, ``<name>_2`` and so on, each with the key. The rows are
+    computed once, into ``<name>_codes``, with a code in place of each column's indicators. The wide tables are read
+    off that narrow one without a join, and it is the better one to use when there are very many levels.
+    """
+    codes = [as_column(f"{column}_code") for column in columns]
+    key, *others = map(as_column, kept)
+    narrow = outputs.write(f"{name}_codes", coded.select(key, *others, *codes))
+    for number, indicators in enumerate(indicator_groups(levels, columns, kept) if columns else [[]]):
+        table, leading = (f"{name}_{number}", [key]) if number else (name, [key, *others])
+        outputs.write(table, narrow.select(*leading, *indicators))
+
+
 def indicator_groups(levels: DataFrame, columns: Sequence[str], taken: Sequence[str] = ()) -> Iterator[list[Column]]:
     """One 0/1 column, named ``column_level``, per level of the columns, in groups that a table can hold.
 
@@ -74,5 +99,5 @@ def _indicators(levels: Iterable[Row], taken: Sequence[str]) -> list[Column]:
         while name.lower() in taken:
             name = f"{name}_{code}"
         taken.add(name.lower())
-        indicators.append(F.expr(f"int(`{column}_code` <=> {code})").alias(name))
+        indicators.append(F.expr(f"int(`{column.replace('`', '``')}_code` <=> {code})").alias(name))
     return indicators

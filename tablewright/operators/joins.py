@@ -36,15 +36,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_salted(rows, lookup, keys, how)
 
 
-def join_listed(rows: DataFrame, listed: Sequence[tuple], schema: str) -> DataFrame:
-    """Like :func:`join_lookup`, for figures that a fitted model holds in memory, keyed by their first column."""
-    lookup = small_table(rows.sparkSession, listed, schema)
-    size = sum(_FIELD_BYTES + len(str(value).encode()) for row in listed for value in row)
-    if size <= _broadcast_bytes(rows):
-        return rows.join(F.broadcast(lookup), lookup.columns[:1], "left")
-    return join_salted(rows, lookup, lookup.columns[:1])
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute one side of a join on a key without hot values, and mark it for broadcast if it is measured to fit."""
     lookup = checkpoint(lookup)

@@ -1,78 +1,83 @@
-"""From raw columns to a feature vector: filling, encoding, selection and scaling as one fitted step.
+"""From raw columns to a feature vector, each column by a step of its own, as one fitted pipeline stage.
 
-All of it is learned on training rows. It is a pipeline stage, so it is saved and loaded with its model.
-Every value of a category gets an indicator. Their codes are joined from a table and their vectors are
-sparse, so neither the plan nor a row grows with the number of values.
+All of it is learned on training rows, and is saved and loaded with its model. The levels of the categories are
+a table from fitting to scoring, and indicators are sparse. So neither a plan, a row nor the fitted object grows
+with the number of levels.
 """
 
 from __future__ import annotations
 
 import functools
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import combinations
+from itertools import accumulate
 
-import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import as_column, flag, map_values
-from tablewright.functions.numbers import finite, or_zero, ratio
+from tablewright.functions.numbers import finite
 from tablewright.operators.cleaning import level_counts
-from tablewright.operators.joins import join_listed, join_lookup
-from tablewright.operators.learning.examples import FEATURES, LABEL
-from tablewright.operators.matrices import Moments, column_ranges, moments_of, nonzero
+from tablewright.operators.encoding import label_encode, number_levels, write_with_indicators
+from tablewright.operators.learning.examples import FEATURES
+from tablewright.operators.learning.selection import select_features
+from tablewright.operators.learning.steps import Indicators, Number, Ordinal, Step, Steps, steps_of
+from tablewright.operators.matrices import column_ranges
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles, long_values
-from tablewright.runtime import checkpoint, together
+from tablewright.runtime import collect_bounded, small_table, together
 from tablewright.shortage import require_rows
+from tablewright.sources.outputs import Outputs
 
-# Features this alike are one and the same, such as the two indicators of a yes/no column.
-_SAME_FEATURE_ABOVE = 0.999999
-# Strengths that agree to this many places are a tie.
-_TIE_PLACES = 12
-# So few values are quicker to look up in the plan than to join.
-_LEVELS_IN_PLAN = 16
+UNSEEN = -1
 
-Quartiles = dict[str, tuple[float, float, float]]
+# So few levels are quicker to look up in the plan than to join.
+_LEVELS_IN_PLAN = 16
+_MOST_LISTED_NAMES = 10_000
 
 
 @dataclass(frozen=True)
 class Feature:
-    """One entry of the vector: a numeric column or, with ``level``, the indicator of one category value."""
+    """What was learned of one column, whose ``kind`` is ``number``, ``ordinal`` or ``indicators``.
+
+    A category has ``n_levels``, which are also ``listed`` if they are very few.
+    """
 
     column: str
-    level: str | None = None
+    kind: str = "number"
     fill: float = 0.0
     centre: float = 0.0
     spread: float = 1.0
+    n_levels: int = 0
+    listed: tuple[str, ...] = ()
+
+    @property
+    def width(self) -> int:
+        """The number of entries that it takes in the vector."""
+        return self.n_levels if self.kind == "indicators" else 1
 
     @property
-    def name(self) -> str:
-        """The column's name, followed by the level for an indicator."""
-        return self.column if self.level is None else f"{self.column}_{self.level}"
+    def output(self) -> str:
+        """The name of the column that holds its scaled value or its code."""
+        return f"{self.column}_{'scaled' if self.kind == 'number' else 'code'}"
 
     def value(self) -> Column:
-        """The filled and scaled value. It is never null."""
-        if self.level is not None:
-            return flag(as_column(self.column).cast("string") == self.level).cast("double")
+        """A number's filled and scaled value. It is never null."""
         plain = F.coalesce(finite(self.column), F.lit(self.fill))
         return plain if (self.centre, self.spread) == (0, 1) else (plain - self.centre) / self.spread
 
 
-class Preparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Sets the ``features`` column from fitted features: the numeric ones, then the indicators column by column."""
+class Preparation(Transformer, MLReadable, MLWritable):
+    """Sets the vector column ``features`` from the fitted ``features``, in their order, and the table of ``levels``."""
 
-    learned = Param(Params._dummy(), "learned", "each feature's column, level, fill value, centre and spread")
-
-    def __init__(self, features: Sequence[Feature] = ()) -> None:
+    def __init__(self, features: Sequence[Feature], levels: DataFrame | None = None) -> None:
         super().__init__()
-        self._set(learned=[asdict(feature) for feature in features])
+        self.features, self.levels = list(features), levels
+        *self._starts, self.width = accumulate((feature.width for feature in features), initial=0)
         # A recursive forecast applies one preparation many times, and building its expressions is slow.
         self._value_of = functools.cache(Feature.value)
 
@@ -81,35 +86,99 @@ class Preparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         """Numeric columns as they are, with 0 for a missing value."""
         return cls([Feature(column) for column in columns])
 
-    def features(self) -> list[Feature]:
-        """The features in the order of the vector."""
-        return [Feature(**fields) for fields in self.getOrDefault(self.learned)]
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """Each ``place`` of the vector with the name of its ``feature``: the column, or ``<column>_<level>``."""
+        starts = {feature.column: start for feature, start in zip(self.features, self._starts, strict=True)}
+        indicated = {column: starts.pop(column) for column in self._indicated()}
+        single = small_table(spark, zip(starts.values(), starts, strict=True), "place int, feature string")
+        if not indicated:
+            return single
+        place = map_values("column_name", indicated) + F.col("code")
+        levels = self.levels.where(F.col("column_name").isin(*indicated))
+        return single.union(levels.select(place, F.concat_ws("_", "column_name", "level")))
 
     def names(self) -> list[str]:
-        """Their names."""
-        return [feature.name for feature in self.features()]
+        """Those names as a list, for a vector that is short enough to have one."""
+        entries = collect_bounded(self.entries(SparkSession.active()), _MOST_LISTED_NAMES, "features")
+        return [name for _, name in sorted(entries)]
+
+    def as_columns(self, dataset: DataFrame) -> DataFrame:
+        """Add the prepared values under names: ``<column>_scaled`` for a number, ``<column>_code`` for a category.
+
+        ``indicators`` lists the names of the row's indicators that are set.
+        """
+        coded = self._with_outputs(dataset, [feature.output for feature in self.features])
+        names = [
+            F.when(as_column(f"{column}_code") != UNSEEN, F.concat(F.lit(f"{column}_"), as_column(column)))
+            for column in self._indicated()
+        ]
+        return coded.withColumn("indicators", F.array_compact(F.array(*names).cast("array<string>")))
+
+    def write_columns(self, dataset: DataFrame, key: str, outputs: Outputs, name: str) -> None:
+        """Write the prepared rows with a column per entry of the vector, as :func:`write_with_indicators` does."""
+        single = [feature.output for feature in self.features if feature.kind != "indicators"]
+        write_with_indicators(outputs, name, self.as_columns(dataset), [key, *single], self.levels, self._indicated())
+
+    def write(self) -> MLWriter:
+        return _PreparationWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _PreparationReader()
+
+    def _indicated(self) -> list[str]:
+        return [feature.column for feature in self.features if feature.kind == "indicators"]
+
+    def _with_outputs(self, dataset: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add each feature's scaled value or code, under these names."""
+        joined, values = {}, {}
+        for feature, name in zip(self.features, names, strict=True):
+            if feature.kind == "number":
+                values[name] = self._value_of(feature)
+                continue
+            if len(feature.listed) < feature.n_levels:
+                joined[feature.column] = code = f"_code{len(joined)}"
+            else:
+                codes = {level: code for code, level in enumerate(feature.listed)}
+                code = map_values(as_column(feature.column).cast("string"), codes)
+            values[name] = F.coalesce(code, F.lit(UNSEEN)).cast("long")
+        coded = label_encode(dataset, self.levels, joined) if joined else dataset
+        return coded.withColumns(values).drop(*joined.values())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = self.features()
-        numbers = [self._value_of(feature) for feature in features if feature.level is None]
-        placed, spans = _with_places(dataset, features)
-        if not spans:
-            return dataset.withColumn(FEATURES, array_to_vector(F.array(*numbers)))
-
-        # The last code stands for null and unseen values, and the encoder gives it no indicator.
-        parts = {f"_number{place}": number for place, number in enumerate(numbers)}
-        codes = [
-            F.coalesce(F.col(name) - span.start, F.lit(len(span))).alias(
-                name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(span) + 1}}
-            )
-            for name, span in spans.items()
-        ]
-        kept = [as_column(name) for name in dataset.columns if name != FEATURES]
-        coded = placed.select(*kept, *codes).withColumns(parts)
-        encoder = OneHotEncoder(inputCols=list(spans), outputCols=[f"{name}_set" for name in spans]).fit(coded)
-        assembler = VectorAssembler(inputCols=[*parts, *encoder.getOutputCols()], outputCol=FEATURES)
-        width = {"ml_attr": {"num_attrs": len(features)}}
-        return assembler.transform(encoder.transform(coded)).select(*kept, FEATURES).withMetadata(FEATURES, width)
+        if all(feature.kind == "number" for feature in self.features):
+            return dataset.withColumn(FEATURES, array_to_vector(F.array(*map(self._value_of, self.features))))
+        names = [f"_entry{place}" for place in range(len(self.features))]
+
+        def entry(feature: Feature, name: str, start: int) -> Column:
+            if feature.kind == "indicators":
+                return F.when(F.col(name) != UNSEEN, _vector_entry(start + F.col(name), F.lit(1)))
+            return _vector_entry(F.lit(start), F.col(name))
+
+        vector = _sparse_vector(list(map(entry, self.features, names, self._starts)), self.width)
+        prepared = self._with_outputs(dataset, names).withColumn(FEATURES, vector).drop(*names)
+        return prepared.withMetadata(FEATURES, {"ml_attr": {"num_attrs": self.width}})
+
+
+class _PreparationWriter(MLWriter):
+    def __init__(self, preparation: Preparation) -> None:
+        super().__init__()
+        self.preparation = preparation
+
+    def saveImpl(self, path: str) -> None:
+        levels = self.preparation.levels
+        if levels is not None:
+            levels.write.parquet(f"{path}/levels")
+        learned = {"features": list(map(asdict, self.preparation.features)), "has_levels": levels is not None}
+        DefaultParamsWriter.saveMetadata(self.preparation, path, self.sparkSession, extraMetadata=learned)
+
+
+class _PreparationReader(MLReader):
+    def load(self, path: str) -> Preparation:
+        learned = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        features = [Feature(**fields | {"listed": tuple(fields["listed"])}) for fields in learned["features"]]
+        levels = self.sparkSession.read.parquet(f"{path}/levels") if learned["has_levels"] else None
+        return Preparation(features, levels)
 
 
 class Prepared(Estimator):
@@ -129,161 +198,100 @@ class Prepared(Estimator):
 
 def fit_preparation(
     train: DataFrame,
-    numeric: Sequence[str],
+    numeric: Sequence[str] = (),
     categorical: Sequence[str] = (),
     scaling: str | None = None,
     keep_best: int | None = None,
     collinear_above: float | None = None,
     fill: str = "median",
     centred: bool = True,
+    steps: Steps | None = None,
 ) -> Preparation:
-    """Learn a preparation: numeric gaps take the ``median`` or ``zero``, and categories become 0/1 indicators.
+    """Learn a preparation. ``steps`` gives columns a step of their own, such as ``{"region": "ordinal"}``.
 
-    ``collinear_above`` drops the later of two features that are correlated more strongly than that.
-    ``keep_best`` keeps that many by their univariate F against ``label``. The ``scaling`` of numeric
-    features is ``standard``, ``minmax`` or ``robust``; unless ``centred``, they are only divided.
+    Other ``numeric`` columns share one :class:`Number` step of ``scaling``, ``fill`` and ``centred``, and other
+    ``categorical`` ones become indicators. The vector has the columns in the order in which they are first named.
 
-    Category values are scored and selected in Spark tables. Beside the few commonest of each column, only
-    those that become features are collected: at most ``keep_best``, if that is given.
+    ``collinear_above`` drops the later of two numbers or indicators that are correlated more strongly than that,
+    and ``keep_best`` keeps that many of them by their univariate F against ``label``. Ordinal codes always stay.
     """
-    selects, limit = keep_best or collinear_above, collinear_above or _SAME_FEATURE_ABOVE
-    _, quartiles, indicators = together(
+    shared = dict.fromkeys(numeric, Number(scaling, fill, centred)) | dict.fromkeys(categorical, Indicators())
+    steps = steps_of({**shared, **(steps or {})})
+    numbers = {column: step for column, step in steps.items() if isinstance(step, Number)}
+    categories = {column: step for column, step in steps.items() if column not in numbers}
+    selects = keep_best or collinear_above
+    _, fitted, (coded, levels) = together(
         train.sparkSession,
         lambda: require_rows(train),
-        lambda: _quartiles(train, numeric) if fill == "median" or scaling == "robust" else {},
-        lambda: _indicators(train, categorical, limit / (1 + limit) if selects else 0) if categorical else [],
+        lambda: _fit_numbers(train, numbers),
+        lambda: _fit_categories(train, {} if selects else categories),
     )
-    medians = {column: middle for column, (_, middle, _) in quartiles.items() if fill == "median"}
-    features = [Feature(column, fill=medians.get(column, 0.0)) for column in numeric]
-    if scaling and features:
-        features = _scaled(train, features, scaling, centred, quartiles)
-    features += indicators
-    return Preparation(_selected(train, features, categorical, keep_best, limit) if selects else features)
-
-
-def _indicators(train: DataFrame, categorical: Sequence[str], share: float) -> list[Feature]:
-    """The indicators of the values that more than this share of the rows hold, in the order of the vector."""
-    levels = level_counts(train, categorical).where(F.col("n") > (share * train.count() if share else 0)).collect()
-    levels.sort(key=lambda row: (categorical.index(row.column_name), row.level))
-    return [Feature(row.column_name, row.level) for row in levels]
-
-
-def _with_places(df: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, dict[str, range]]:
-    """Add a column per category with the place in ``features`` of the row's value; also the places each may hold."""
-    listed = defaultdict(list)
-    for place, feature in enumerate(features):
-        if feature.level is not None:
-            listed[feature.column].append((feature.level, place))
-    spans = {}
-    for column, levels in listed.items():
-        name = f"_place{len(spans)}"
-        spans[name] = range(levels[0][1], levels[-1][1] + 1)
-        value = as_column(column).cast("string")
-        if len(levels) <= _LEVELS_IN_PLAN:
-            df = df.withColumn(name, map_values(value, dict(levels)))
-        else:
-            df = join_listed(df.withColumn("_level", value), levels, f"_level string, {name} int").drop("_level")
-    return df, spans
-
-
-def _quartiles(train: DataFrame, numeric: Sequence[str]) -> Quartiles:
-    found = exact_quantiles(long_values(train, numeric), "value", QUARTILES, ["feature"]).collect() if numeric else []
-    return {row.feature: tuple(row[1:]) for row in found}
-
-
-def _scaled(
-    train: DataFrame, features: list[Feature], scaling: str, centred: bool, quartiles: Quartiles
-) -> list[Feature]:
-    if scaling == "robust":
-        q1, centres, q3 = np.array([quartiles.get(feature.name, (0.0, 0.0, 1.0)) for feature in features]).T
-        spreads = q3 - q1
+    if selects:
+        indicated = [column for column, step in categories.items() if isinstance(step, Indicators)]
+        values = {column: feature.value() for column, feature in fitted.items()}
+        kept, chosen = select_features(train, values, indicated, keep_best, collinear_above)
+        fitted = {column: fitted[column] for column in kept}
+        coded, levels = _fit_categories(train, categories, chosen)
+    fitted |= coded
+    return Preparation([fitted[column] for column in steps if column in fitted and fitted[column].width], levels)
+
+
+def _fit_numbers(train: DataFrame, steps: Mapping[str, Number]) -> dict[str, Feature]:
+    """Fit all numeric steps from one table of quartiles and one of ranges."""
+    quartiles = dict.fromkeys(steps, (0.0, 0.0, 0.0))
+    if ranked := [column for column, step in steps.items() if step.fill == "median" or step.scaling == "robust"]:
+        found = exact_quantiles(long_values(train, ranked), "value", QUARTILES, ["feature"])
+        quartiles |= {row.feature: row[1:] for row in found.collect()}
+    features = {
+        column: Feature(column, fill=quartiles[column][1] if step.fill == "median" else 0.0)
+        for column, step in steps.items()
+    }
+
+    scales = {(column, "robust"): (median, q3 - q1) for column, (q1, median, q3) in quartiles.items()}
+    if ranged := [column for column, step in steps.items() if step.scaling in ("standard", "minmax")]:
+        ranges = column_ranges(train, [features[column].value() for column in ranged])
+        for place, column in enumerate(ranged):
+            scales[column, "standard"] = ranges.mean[place], ranges.std[place]
+            scales[column, "minmax"] = ranges.lowest[place], ranges.highest[place] - ranges.lowest[place]
+    for column, step in steps.items():
+        centre, spread = map(float, scales.get((column, step.scaling), (0, 1)))
+        features[column] = replace(features[column], centre=centre if step.centred else 0.0, spread=spread or 1.0)
+    return features
+
+
+def _fit_categories(
+    train: DataFrame, steps: Mapping[str, Step], chosen: DataFrame | None = None
+) -> tuple[dict[str, Feature], DataFrame | None]:
+    """Number the levels of all categories in one table. Indicators get only the ``chosen`` levels, if any are given."""
+    if not steps:
+        return {}, None
+    ordinal = [column for column, step in steps.items() if isinstance(step, Ordinal)]
+    if chosen is None:
+        found = level_counts(train, list(steps))
     else:
-        ranges = column_ranges(train, [feature.value() for feature in features])
-        recipes = {"standard": (ranges.mean, ranges.std), "minmax": (ranges.lowest, ranges.highest - ranges.lowest)}
-        centres, spreads = recipes[scaling]
-    scales = zip(features, np.where(centred, centres, 0.0).tolist(), nonzero(spreads).tolist(), strict=True)
-    return [replace(feature, centre=centre, spread=spread) for feature, centre, spread in scales]
+        found = chosen.union(level_counts(train, ordinal).drop("n")) if ordinal else chosen
+    drops_first = F.col("column_name").isin([column for column, step in steps.items() if step == Indicators(True)])
+    levels = number_levels(found, train).withColumn("code", F.col("code") - flag(drops_first)).where("code >= 0")
+
+    firsts = F.sort_array(F.collect_list(F.when(F.col("code") < _LEVELS_IN_PLAN, F.struct("code", "level"))))
+    summary = levels.groupBy("column_name").agg(F.count("*"), F.when(F.count("*") <= _LEVELS_IN_PLAN, firsts["level"]))
+    features = {column: Feature(column, "ordinal" if column in ordinal else "indicators") for column in steps}
+    for column, n_levels, listed in summary.collect():
+        features[column] = replace(features[column], n_levels=n_levels, listed=tuple(listed or ()))
+    return features, levels
+
+
+def _vector_entry(place: Column, value: Column) -> Column:
+    return F.struct(place.cast("int").alias("place"), value.cast("double").alias("value"))
 
 
-def _selected(
-    train: DataFrame, broad: list[Feature], categorical: Sequence[str], keep_best: int | None, limit: float
-) -> list[Feature]:
-    """Select among the numeric features and all category values, by their correlations with a few *broad* features.
+def _sparse_vector(entries: Sequence[Column], width: int) -> Column:
+    """An MLlib vector of the entries that are not null.
 
-    Broad are the numeric features and the values whose odds exceed the limit. Two other values can exceed
-    it only by occurring together, and such pairs are counted apart.
+    MLlib's encoder and assembler would put a description of every place into the plan. JSON is the one way to make
+    a sparse vector in SQL, and it keeps every bit of a double.
     """
-    columns = [*[feature.value() for feature in broad], F.col(LABEL) if keep_best else F.lit(0)]
-    moments = moments_of(train, columns)
-    strength = np.abs(moments.correlation).round(_TIE_PLACES)
-    numbers = []
-    for place, feature in enumerate(broad):
-        if feature.level is None and not (strength[place, numbers] > limit).any():
-            numbers.append(place)
-    scores = {broad[place]: strength[place, -1] for place in numbers}
-
-    if categorical:
-        values = [_category_value(source, as_column(name)) for source, name in enumerate(categorical)]
-        levels = checkpoint(_value_strengths(train, values, columns, moments))
-        for place in numbers:
-            levels = levels.where(F.col("strengths")[place] <= limit)
-        rivals = _alike_values(train, values, levels, moments.n, limit)
-        for place, feature in enumerate(broad):
-            if feature.level is not None:
-                pair = F.col("value"), _category_value(categorical.index(feature.column), F.lit(feature.level))
-                alike = levels.where(F.col("strengths")[place] > limit)
-                rivals = rivals.union(alike.select(F.least(*pair), F.greatest(*pair)))
-        kept = _without_later_rivals(levels, rivals).select("value", F.element_at("strengths", -1).alias("strength"))
-        best = kept.orderBy(F.desc("strength"), "value").limit(keep_best) if keep_best else kept
-        scores |= {Feature(categorical[source], level): score for (source, level), score in sorted(best.collect())}
-
-    # F rises with the absolute correlation with the label, so both rank the features alike.
-    chosen = set(sorted(scores, key=lambda feature: -scores[feature])[:keep_best])
-    return [feature for feature in scores if feature in chosen]
-
-
-def _category_value(source: int, level: Column) -> Column:
-    """A value of the category with this number, as a key that sorts in the order of the vector."""
-    return F.struct(F.lit(source).alias("source"), level.cast("string").alias("level"))
-
-
-def _value_strengths(train: DataFrame, values: list[Column], columns: list[Column], moments: Moments) -> DataFrame:
-    """Each category ``value`` with its ``share`` of the rows and its indicator's ``strengths`` against the columns."""
-    names = [f"column{place}" for place in range(len(columns))]
-    cells = train.select(F.explode(F.array(*values)), *columns).toDF("value", *names)
-    share = F.count("*") / moments.n
-    odds = or_zero(ratio(share, 1 - share))
-    # An indicator's correlation with a column follows from the column's mean where it is set.
-    strengths = [
-        F.round(F.abs(F.sqrt(odds) * (F.avg(name) - mean) / std), _TIE_PLACES) if std > 0 else F.lit(0.0)
-        for name, mean, std in zip(names, moments.mean.tolist(), moments.std.tolist(), strict=True)
-    ]
-    per_value = cells.where(F.col("value.level").isNotNull()).groupBy("value")
-    return per_value.agg(share.alias("share"), F.array(*strengths).alias("strengths"))
-
-
-def _alike_values(train: DataFrame, values: list[Column], levels: DataFrame, n_rows: int, limit: float) -> DataFrame:
-    """The pairs of ``levels`` of different categories whose indicators are correlated above the limit."""
-    if len(values) < 2:
-        return levels.select(F.col("value").alias("earlier"), F.col("value").alias("later")).limit(0)
-    together_in_row = [F.struct(a.alias("earlier"), b.alias("later")) for a, b in combinations(values, 2)]
-    pairs = train.select(F.inline(F.array(*together_in_row))).groupBy("earlier", "later").count()
-    for side in ("earlier", "later"):
-        pairs = join_lookup(pairs, levels.select("value", "share").toDF(side, f"share_{side}"), [side], "inner")
-    p, q = F.col("share_earlier"), F.col("share_later")
-    r = F.try_divide(F.col("count") / n_rows - p * q, F.sqrt(p * (1 - p) * q * (1 - q)))
-    return pairs.where(F.round(r, _TIE_PLACES) > limit).select("earlier", "later")
-
-
-def _without_later_rivals(levels: DataFrame, rivals: DataFrame) -> DataFrame:
-    """The levels that are left if each in turn, unless it was dropped itself, drops its ``later`` rivals."""
-    rivals = rivals.where(F.col("earlier") != F.col("later"))
-    rivals = checkpoint(rivals.join(levels.select(F.col("value").alias("earlier")), "earlier", "left_semi"))
-    while not rivals.isEmpty():
-        # A value that has no earlier rival left is sure to stay.
-        decided = rivals.join(rivals.select(F.col("later").alias("earlier")), "earlier", "left_anti")
-        dropped = checkpoint(decided.select("later").distinct())
-        levels = levels.join(dropped.toDF("value"), "value", "left_anti")
-        undecided = rivals.join(dropped, "later", "left_anti").join(dropped.toDF("earlier"), "earlier", "left_anti")
-        rivals = checkpoint(undecided)
-    return levels
+    present = F.array_compact(F.array(*entries))
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": present["place"], "values": present["value"]}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]

@@ -85,7 +85,7 @@ def cross_validate(
         in_fold = F.col("fold") == fold
         return evaluate(candidates[name].copy(), rows.where(~in_fold), rows.where(in_fold), measures, on_train)
 
-    return _for_each_fold(rows, run, list(candidates), range(folds))
+    return for_each_fold(rows, run, list(candidates), range(folds))
 
 
 def learning_curve(
@@ -107,7 +107,7 @@ def learning_curve(
         train = rows.where(~in_fold & (draw <= F.lit(cut_of[fraction])))
         return evaluate(estimator.copy(), train, rows.where(in_fold), measures, on_train=True)
 
-    return _for_each_fold(rows, run, fractions, range(folds))
+    return for_each_fold(rows, run, fractions, range(folds))
 
 
 def predict_out_of_fold(
@@ -124,7 +124,7 @@ def predict_out_of_fold(
         return estimators[name].copy().fit(train)
 
     # No row is in the fold after the last, so leaving that one out is the fit on all rows.
-    models = _for_each_fold(rows, fit, list(estimators), range(folds + refit))
+    models = for_each_fold(rows, fit, list(estimators), range(folds + refit))
 
     def scored(fold: int) -> DataFrame:
         part = rows.where(F.col("fold") == fold)
@@ -136,6 +136,7 @@ def predict_out_of_fold(
     return unseen, {name: models[name][folds] for name in estimators if refit}
 
 
-def _for_each_fold(rows: DataFrame, work: Callable, names: Sequence[Hashable], folds: range) -> dict[Hashable, list]:
+def for_each_fold(rows: DataFrame, work: Callable, names: Sequence[Hashable], folds: range) -> dict[Hashable, list]:
+    """The results of ``work(name, fold)`` by name and then by fold, several of which run at a time."""
     results = iter(in_parallel(rows.sparkSession, lambda task: work(*task), product(names, folds)))
     return {name: [next(results) for _ in folds] for name in names}

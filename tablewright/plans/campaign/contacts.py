@@ -20,7 +20,7 @@ from tablewright.functions.numbers import DEFAULT_SEED
 from tablewright.functions.text import nullify, parse_money
 from tablewright.operators.cleaning import Expectation, Fences, check_expectations, fill_nulls, fill_values, iqr_fences
 from tablewright.operators.custom import value_rule
-from tablewright.operators.encoding import indicator_groups, label_encode, learn_levels
+from tablewright.operators.encoding import label_encode, learn_levels, write_with_indicators
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.splits import stratified_split
 from tablewright.runtime import checkpoint, small_table, together
@@ -161,18 +161,17 @@ def campaign_encoding(
     The levels are learned on the labelled rows. Writes ``encoded``, with a column per indicator, and
     ``levels``; pass that folder as ``levels_dir`` to give new data the same columns. Indicators beyond
     the first thousand go on in ``encoded_1``, ``encoded_2`` and so on, each keyed by ``contact_id``.
+    ``encoded_codes`` holds the same in one column per category.
     """
     contacts = read_contacts(spark, data_dir)
     categories = ["education", *NOMINAL_COLUMNS]
     levels = spark.read.parquet(levels_dir) if levels_dir else learn_levels(contacts.where(is_labelled()), categories)
-    coded = label_encode(contacts, levels, {name: f"{name}_code" for name in categories})
     flags = {name: flag(F.col(column) == "yes") for column, name in FLAG_COLUMNS.items()}
-    plain = ["contact_id", "education_code", *named(flags)]
+    coded = label_encode(contacts, levels, {name: f"{name}_code" for name in categories}).withColumns(flags)
+    plain = ["contact_id", "education_code", *flags]
     outputs = Outputs.of(spark, out_dir, "campaign_encoding")
     indicated = outputs.write("levels", levels).where(F.col("column_name").isin(*NOMINAL_COLUMNS) & (F.col("code") > 0))
-    for number, indicators in enumerate(indicator_groups(indicated, NOMINAL_COLUMNS, taken=["contact_id"])):
-        name, leading = (f"encoded_{number}", ["contact_id"]) if number else ("encoded", plain)
-        outputs.write(name, coded.select(*leading, *indicators))
+    write_with_indicators(outputs, "encoded", coded, plain, indicated, NOMINAL_COLUMNS)
 
     active = [F.when(F.col(f"{name}_code") > 0, F.concat(F.lit(f"{name}_"), name)) for name in NOMINAL_COLUMNS]
     summary = {"indicators": F.concat_ws("|", *active), "n_indicators": F.lit(indicated.count())}

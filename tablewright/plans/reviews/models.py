@@ -93,10 +93,11 @@ def review_score_model(
     (preparation, forest, errors), (_, _, baseline_errors) = in_parallel(spark, fit, recipes)
     predicted = clamp(F.col("prediction"), *train.agg(F.min(LABEL), F.max(LABEL)).first())
     scored = forest.transform(preparation.transform(examples))
+    importances = feature_importances(spark, forest, preparation.entries(spark))
     predictions = outputs.write_all(
         predictions=scored.select("review_id", "split", predicted.alias("predicted_score")),
         validation=small_table(spark, [errors, baseline_errors], "model string, n bigint, mae double, mape double"),
-        importances=feature_importances(spark, forest, preparation.names()).where(F.col("importance_rank") <= 15),
+        importances=importances.where(F.col("importance_rank") <= 15),
     )["predictions"]
     write_delimited(predictions.where(F.col("split") == "unlabelled").drop("split"), outputs.path("submission"))
     return predictions

@@ -152,11 +152,13 @@ def shopper_adaboost(spark: SparkSession, data_dir: str, *, most_trees: int = 10
 
 
 @empty_if_too_few_rows(STACKED_SCHEMA)
-def shopper_stacked_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def shopper_stacked_regression(
+    spark: SparkSession, data_dir: str, *, tree_depth: int = 8, forest_depth: int = 6, min_leaf: int = 1
+) -> DataFrame:
     """Predict wine spending with a small forest on top of a ridge model and a tree, and show all three."""
     rows = _wine_examples(spark, data_dir)
-    bases = {"ridge_prediction": Ridge(alpha=1.0), "tree_prediction": tree_regressor(max_depth=8, min_leaf=5)}
-    stack = fit_stacked(training_part(rows), bases, forest_regressor(10, max_depth=6, min_leaf=5))
+    bases = {"ridge_prediction": Ridge(alpha=1.0), "tree_prediction": tree_regressor(tree_depth, min_leaf)}
+    stack = fit_stacked(training_part(rows), bases, forest_regressor(10, forest_depth, min_leaf))
     test = held_out_part(rows)
     for name, model in stack.bases.items():
         test = with_score(test, model, name)
@@ -166,7 +168,7 @@ def shopper_stacked_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unit_scaled(rows: DataFrame) -> dict[str, Column]:
     preparation = fit_preparation(rows, WINE_FEATURES, scaling="minmax", fill="zero")
-    return {feature.name: feature.value() for feature in preparation.features()}
+    return {feature.column: feature.value() for feature in preparation.features}
 
 
 def _wine_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.learning.estimators import LogTarget, Ridge, forest_regressor, linear_weights
+from tablewright.operators.learning.estimators import LogTarget, Ridge, linear_weights
 from tablewright.operators.learning.examples import LABEL, held_out_part, lay_out, training_part
-from tablewright.operators.learning.preparation import Feature, Prepared, fit_preparation
-from tablewright.operators.learning.search import grid_candidates, search_candidates
+from tablewright.operators.learning.pipeline_search import search_prepared_forests
+from tablewright.operators.learning.preparation import Feature
+from tablewright.operators.learning.search import grid_candidates
 from tablewright.operators.learning.spaces import Space
 from tablewright.operators.learning.validation import Evaluation, compare, regressor_measures
 from tablewright.operators.splits import FOLDS, stratified_split
@@ -77,7 +76,7 @@ def shopper_preparation_search(
     examples = wine_rows(spark, data_dir).select("shopper_id", *WINE_FEATURES, LABEL)
     rows = lay_out(stratified_split(examples, "shopper_id", None, 0.25), ["shopper_id"], FOLDS)
     candidates = [defaults | options for options in grid_candidates(grid)]
-    search = search_candidates(_prepared_forest, candidates, rows, regressor_measures(), "r2")
+    search = search_prepared_forests(candidates, rows, regressor_measures(), "r2")
     Outputs.of(spark, out_dir, "shopper_preparation_search").save_model("model", search.refit.model)
 
     test, n_train = search.refit.valid, sum(fit.valid.n for fit in search.best.folds)
@@ -91,12 +90,7 @@ def shopper_preparation_search(
     return small_table(spark, outcomes, PIPELINE_SEARCH_SCHEMA)
 
 
-def _prepared_forest(**options: object) -> Estimator:
-    preparing = {name: options.pop(name) for name in inspect.signature(fit_preparation).parameters if name in options}
-    return Prepared(forest_regressor(**options), **preparing)
-
-
 def _income_scaling(fit: Evaluation) -> tuple[float, float]:
-    learned = {feature.name: feature for feature in fit.model.stages[0].features()}
+    learned = {feature.column: feature for feature in fit.model.stages[0].features}
     income = learned.get("income", Feature("income"))
     return income.centre, income.spread

@@ -1,6 +1,8 @@
 """Preparation, estimators, ensembles, validation and search, on small planted signals."""
 
+import functools
 import math
+import threading
 
 import numpy as np
 import pandas as pd
@@ -8,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tablewright.operators.learning import estimators, search
+from tablewright.operators.learning import estimators, pipeline_search, search
 from tablewright.operators.learning.depth_curve import tree_depth_curve
 from tablewright.operators.learning.descriptors import compare_descriptor_models
 from tablewright.operators.learning.ensembles import fit_adaboost, fit_boosted_early_stop, fit_stacked
@@ -20,7 +22,8 @@ from tablewright.operators.splits import stratified_split
 from tablewright.runtime import small_table
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
-from tests.support import assert_rows, local
+from tests import brute
+from tests.support import assert_rows, local, point_table
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +56,44 @@ def test_boosting_copes_with_empty_draws_and_stops_when_patience_ends(examples):
     assert (len(model.trees), history) == (1, [(0, 0)] * 7)
 
 
+def test_boosting_keeps_its_smallest_leaf(examples):
+    model, _ = fit_boosted_early_stop(examples, "id", max_depth=6, rate=0.1, most_trees=2, patience=2, min_leaf=40)
+    assert all(predictions(tree, training_part(examples)).value_counts().min() >= 40 for tree in model.trees)
+
+
+def correlated_classes(spark):
+    """Products of a few skewed numbers: features so alike that a fit needs many hundreds of steps."""
+    chance = np.random.default_rng(5)
+    plain = chance.random((500, 7)) ** chance.integers(1, 9, 7)
+    features = np.column_stack([plain, (plain[:, :, None] * plain[:, None]).reshape(500, -1), np.ones(500)])
+    labels = (chance.logistic(size=500) < 6 * plain[:, 0] - 5 * plain[:, 1]) * 1.0
+    table, names = point_table(spark, np.column_stack([features, labels]))
+    rows = Preparation.plain(names[:-1]).transform(table).select("features", F.col(names[-1]).alias("label"))
+    return rows.coalesce(1), brute.with_intercept(features), labels
+
+
+def test_a_logistic_fit_reaches_the_optimum_of_newtons_method_or_fails(spark):
+    rows, design, labels = correlated_classes(spark)
+    weights, penalty = np.zeros(design.shape[1]), np.diag([0] + [1 / 50] * (design.shape[1] - 1))
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        curvature = (design.T * chances * (1 - chances)) @ design + penalty
+        weights -= np.linalg.solve(curvature, design.T @ (chances - labels) + penalty @ weights)
+    model = estimators.Logistic(c=50, tolerance=1e-7).fit(rows)
+    assert np.abs(local(estimators.with_score(rows, model).select("score")).score - chances).max() < 1e-4
+    with pytest.raises(estimators.NotConverged, match="tolerance"):
+        estimators.Logistic(c=50, iterations=5).fit(rows)
+
+
+def test_a_sparse_logistic_fit_meets_the_conditions_of_its_optimum(spark):
+    rows, design, labels = correlated_classes(spark)
+    model = estimators.Logistic("l1", tolerance=1e-5).fit(rows)
+    weights = model.coefficients.toArray()
+    pulls = design[:, 1:].T @ (labels - 1 / (1 + np.exp(-design @ [model.intercept, *weights])))
+    assert 0 < np.count_nonzero(weights) < 30 and np.abs(pulls).max() < 1.01
+    assert pulls[weights != 0] == pytest.approx(np.sign(weights[weights != 0]), abs=0.01)
+
+
 def test_preparation_is_learned_on_training_rows_and_survives_saving(spark, tmp_path):
     schema = "`x.1` double, twin double, noise double, kind string, label double"
     train = [
@@ -213,6 +254,50 @@ def test_adaptive_search_closes_in_and_resumes_as_if_unbroken(spark, tmp_path):
     assert resumed.score.tail(12).mean() > resumed.score.head(4).mean()
 
 
+def test_a_slow_trial_does_not_hold_up_those_that_do_not_learn_from_it(spark, tmp_path):
+    space, n_trials = {"x": Continuous(0, 1)}, 2 * search.TRIALS_AT_ONCE - 1
+    unhurried = local(search.search_adaptive(lambda at: [at["x"]], space, n_trials, CommitLog(spark, f"{tmp_path}/a")))
+    slow, last, last_has_begun = unhurried.x[search.TRIALS_AT_ONCE - 1], unhurried.x.iloc[-1], threading.Event()
+
+    def objective(point):
+        if point["x"] == last:
+            last_has_begun.set()
+        assert point["x"] != slow or last_has_begun.wait(300)
+        return [point["x"]]
+
+    trials = search.search_adaptive(objective, space, n_trials, CommitLog(spark, f"{tmp_path}/b"))
+    assert local(trials).equals(unhurried)
+
+
+def test_candidates_share_their_preparations_and_their_trees(examples, monkeypatch):
+    preparations, trees = [], []
+
+    @functools.wraps(fit_preparation)
+    def prepare(*arguments, **options):
+        preparations.append(options["centred"])
+        return fit_preparation(*arguments, **options)
+
+    def forest(n_trees, **options):
+        trees.append(n_trees)
+        return estimators.forest_regressor(n_trees, **options)
+
+    monkeypatch.setattr(pipeline_search, "fit_preparation", prepare)
+    monkeypatch.setattr(pipeline_search, "forest_regressor", forest)
+    fixed = {"numeric": [["a", "b"]], "scaling": ["standard"], "fill": ["zero"], "max_depth": [2]}
+    candidates = search.grid_candidates({"n_trees": (5, 2), "centred": (True, False), **fixed})
+    found = pipeline_search.search_prepared_forests(candidates, examples, regressor_measures(), "r2", folds=2)
+    assert sorted(preparations) == [False, False, True, True]
+    assert sum(trees) == 2 * 2 * 5 + found.best.parameters["n_trees"]
+
+    larger, smaller = (found.candidates[place].folds[1] for place in (0, 2))
+    preparation, ensemble = larger.model.stages
+    assert set(smaller.model.stages[1].trees) < set(ensemble.trees)
+    rows = preparation.transform(examples.where("fold = 1"))
+    votes = [predictions(tree, rows) for instalment in ensemble.trees for tree in instalment.trees]
+    labels = local(rows.select("id", "label"), "id").label
+    assert len(votes) == 5 and larger.valid.r2 == pytest.approx(brute.r_squared(labels, sum(votes) / 5))
+
+
 def test_parameter_importance_splits_the_variance(spark):
     trials = [
         {**point, "score": 2.0 * point["a"] + point["b"]}
