@@ -9,6 +9,7 @@ from tablewright.plans.job_market.employers import (
     employers_by_industry,
     employers_with_four_industries,
 )
+from tablewright.plans.job_market.pay import score_vacancy_pay, vacancy_pay_estimates
 from tablewright.plans.job_market.vacancies import (
     best_paid_title_by_city,
     data_role_demand,
@@ -34,6 +35,8 @@ __all__ = [
     "job_market_overview",
     "job_market_sql",
     "load_job_market",
+    "score_vacancy_pay",
+    "vacancy_pay_estimates",
     "vacancy_schedule_mix",
     "vacancy_top_areas",
     "vacancy_top_titles",
