@@ -11,7 +11,8 @@ from tablewright.functions.numbers import or_zero
 from tablewright.functions.text import first_word, marked_pieces, utf8_text
 from tablewright.operators.custom import rows_rule
 from tablewright.runtime import spread
-from tablewright.sources.landing import GUESSED_ENCODINGS, encoding_of, list_files, read_files
+from tablewright.sources.folders import list_files, read_files
+from tablewright.sources.landing import GUESSED_ENCODINGS, encoding_of
 from tablewright.sources.tables import read_table
 
 # What separates the entries of a note. Its letter is Cyrillic.
@@ -20,7 +21,13 @@ NOTE_MARKER = "//А//"
 
 def read_uploads(spark: SparkSession, data_dir: str, raw_folder: bool = False) -> DataFrame:
     """The ``landing_files`` table of a data folder or, with ``raw_folder``, the files in the folder itself."""
-    return read_files(spark, data_dir) if raw_folder else read_table(spark, data_dir, "landing_files")
+    return read_files(spark, data_dir).drop("n_bytes") if raw_folder else read_table(spark, data_dir, "landing_files")
+
+
+def folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The path, name and size of every file in the folder itself, at any depth, hidden and empty ones included."""
+    files = list_files(spark, data_dir).withColumnRenamed("file_path", "relative_path")
+    return files.select("relative_path", F.substring_index("relative_path", "/", -1).alias("file_name"), "n_bytes")
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str, *, raw_folder: bool = False) -> DataFrame:
@@ -28,13 +35,13 @@ def landing_file_audit(spark: SparkSession, data_dir: str, *, raw_folder: bool =
 
     In a ``raw_folder``, a file that cannot be read is listed with its size and the guess ``other``.
     """
-    files = read_files(spark, data_dir, skip_unreadable=True) if raw_folder else read_uploads(spark, data_dir)
-    size = or_zero(F.length("file_bytes")).cast("long").alias("n_bytes")
-    described = spread(files, "file_path").select("file_path", size, encoding_of("file_bytes").alias("encoding"))
     if raw_folder:
-        unread = F.when(F.col("n_bytes") == 0, "empty").otherwise("other")
-        listed = list_files(spark, data_dir).join(described.drop("n_bytes"), "file_path", "left")
-        described = listed.withColumn("encoding", F.coalesce("encoding", unread))
+        files = read_files(spark, data_dir, keep_unreadable=True)
+    else:
+        size = or_zero(F.length("file_bytes")).cast("long")
+        files = spread(read_uploads(spark, data_dir), "file_path").withColumn("n_bytes", size)
+    is_unread = F.col("file_bytes").isNull() & (F.col("n_bytes") > 0)
+    described = files.withColumn("encoding", F.when(is_unread, "other").otherwise(encoding_of("file_bytes")))
     folder = F.regexp_extract("file_path", r"\A([^/]*)/", 1).alias("folder")
     is_guess = F.col("encoding").isin(*GUESSED_ENCODINGS).alias("is_guess")
     return described.select("file_path", folder, "n_bytes", "encoding", is_guess)

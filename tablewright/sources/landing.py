@@ -1,4 +1,4 @@
-"""Raw uploaded files as a table: listing them, telling their character set and opening archives.
+"""Raw uploaded files as a table: telling their character set and opening archives.
 
 A files table has one row per file, with ``file_path``, ``arrived_at`` and ``file_bytes``.
 """
@@ -12,16 +12,13 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import IO
-from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnLike, as_column
 from tablewright.functions.numbers import or_zero
-from tablewright.runtime import small_table
-from tablewright.sources.commits import qualified_path
 
 GUESSED_ENCODINGS = ("windows-1251", "koi8-r", "other")
 
@@ -42,28 +39,6 @@ _PIECE_CHARACTERS = 1024 * 1024
 _BATCH_CHARACTERS = 16 * _PIECE_CHARACTERS
 
 
-def read_files(spark: SparkSession, root: str, skip_unreadable: bool = False) -> DataFrame:
-    """The non-empty files in a folder and all folders below it, as a files table with relative paths.
-
-    Like every reader of Spark's, it passes over names that begin with a dot or an underscore.
-    """
-    return _scan(spark, root, skip_unreadable).select(
-        _relative_path(spark, root),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` and ``n_bytes`` of those files and of the empty ones, without opening any."""
-    files = _scan(spark, root)
-    # A scan gives no row for an empty file, but the listing that Spark has made for it names them all.
-    folder = urlsplit(quote(qualified_path(spark, str(root)), safe=":/")).path
-    names = [(unquote(urlsplit(uri).path)[len(unquote(folder)) + 1 :],) for uri in files.inputFiles()]
-    sizes = files.select(_relative_path(spark, root), F.col("length").alias("n_bytes"))
-    return small_table(spark, names, "file_path string").join(sizes, "file_path", "left").fillna({"n_bytes": 0})
-
-
 def single_byte_text(content: ColumnLike) -> Column:
     """Bytes as one character each. It never fails, and ASCII reads rightly whatever surrounds it."""
     return F.decode(as_column(content), "ISO-8859-1")
@@ -130,15 +105,6 @@ def read_zipped_csv(files: DataFrame, schema: str, sep: str = ",") -> DataFrame:
     return lines.select(F.from_csv(line, schema, {"sep": sep, "escape": '"'}).alias("record")).select("record.*")
 
 
-def _scan(spark: SparkSession, root: str, skip_unreadable: bool = False) -> DataFrame:
-    skipping = {"ignoreCorruptFiles": skip_unreadable, "ignoreMissingFiles": skip_unreadable}
-    return spark.read.format("binaryFile").options(recursiveFileLookup=True, **skipping).load(str(root))
-
-
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    return F.substr("path", F.lit(len(qualified_path(spark, str(root))) + 2)).alias("file_path")
-
-
 def _piece_batches(files: pa.RecordBatch, encoding: str) -> Iterator[tuple[list[int], list[dict]]]:
     """Pieces with the rows they came from, in portions of limited size however well they compress."""
     sources, pieces, size = [], [], 0

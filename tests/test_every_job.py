@@ -19,13 +19,14 @@ def needs_only_a_data_folder(job):
 
 JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if needs_only_a_data_folder(job)]
 
-# The jobs whose rows do not come from the data: totals, or one row per column, check or season.
+# The jobs whose rows do not come from the data: totals, or one row per column, check, season or file.
 ROWS_WITHOUT_DATA = {
     "campaign_best_features": 6,
     "campaign_expectations": 7,
     "campaign_rule_report": 4,
     "data_role_demand": 1,
     "employers_by_industry": 1,
+    "folder_listing": len(SCHEMAS),
     "job_market_overview": 1,
     "product_grouping_agreement": 1,
     "retail_load_or_build": 1,

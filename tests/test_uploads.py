@@ -122,9 +122,9 @@ def test_a_raw_folder_with_empty_unreadable_and_wide_character_files(spark, tmp_
     readings = uploads.meter_file_ingest(spark, str(root), raw_folder=True)
     assert_rows(readings.select("meter", "cum_power"), [(meter, 3.0) for meter in ["plain", *codecs]])
 
-    # A checksum file that does not match makes every read of its file fail.
-    (root / "broken.txt").write_bytes(b"text")
-    (root / ".broken.txt.crc").write_bytes(b"crc\x00" + (512).to_bytes(4, "big") + bytes(4))
+    # A link to nothing can be listed, but not read.
+    (root / "broken.txt").symlink_to("gone")
+    (root / ".hidden.gz").write_bytes(b"plain")
     assert_rows(
         uploads.landing_file_audit(spark, str(root), raw_folder=True).select("file_path", "n_bytes", "encoding"),
         [
@@ -132,6 +132,7 @@ def test_a_raw_folder_with_empty_unreadable_and_wide_character_files(spark, tmp_
             ("meters/plain/a.csv", len(sheet.encode()), "utf-8"),
             ("meters/é #1/none%20.csv", 0, "empty"),
             ("broken.txt", 4, "other"),
+            (".hidden.gz", 5, "ascii"),
         ],
     )
 
