@@ -1,138 +1,134 @@
 """Exact searches among long vectors: the closest pair, the farthest pair and perpendicular pairs.
 
-Copies of a vector are searched as one. The vectors are sorted into blocks along their main directions,
-and a pair of blocks is skipped if its bounding boxes rule out an answer. That leaves few pairs on
-clustered data. Vectors spread evenly over many dimensions allow no skipping, and then the arithmetic
-is quadratic, as it is for any exact method.
+A pivot index rules out the runs of pairs that cannot hold an answer, which leaves few on clustered data. Vectors
+spread evenly over many dimensions allow no skipping, and then the arithmetic is quadratic, as for any exact method.
 """
 
 from __future__ import annotations
 
+import logging
+import math
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.geometry import vector_distance
-from tablewright.operators.blocks import (
-    block_pairs,
-    box_sum,
-    least_box_distance,
-    map_block_pairs,
-    most_box_distance,
-    points_in,
-    z_order_of,
-)
-from tablewright.operators.joins import join_lookup
-from tablewright.operators.matrices import moments_of
-from tablewright.operators.ranking import top_rows_per_group, with_position
-from tablewright.runtime import checkpoint, small_table, together
-
-BLOCK_ROWS = 2048
-
-_MAIN_DIRECTIONS = 3
+from tablewright.functions.columns import any_of
+from tablewright.operators.pivots import BLOCK_ROWS, Bounds, PivotIndex, Strip, Tile
+from tablewright.operators.ranking import top_rows_per_group
+from tablewright.runtime import checkpoint, small_table
+
+log = logging.getLogger(__name__)
+
+# Either search looks for the least of the distance times its sign, and then for the smallest keys.
+CLOSEST, FARTHEST = 1, -1
+
+Pair = tuple[float, int, int]
+
 _ROUNDING_SLACK = 1e-12
-_PAIRS = "key_a bigint, key_b bigint, value double"
+_WINNERS = "sign long, value double, key_a long, key_b long, compared long"
 
 
 def orthogonal_pairs(df: DataFrame, key: str, vector: str, tolerance: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every pair, with ``key_a`` < ``key_b``, whose ``dot_product`` is at most ``tolerance`` in size."""
-    vectors = _keyed_points(df, key, vector)
-    distinct = checkpoint(vectors.groupBy("point").agg(F.min("key").alias("key")))
-    if distinct.isEmpty():
-        return small_table(df.sparkSession, [], _PAIRS).withColumnRenamed("value", "dot_product")
-    points, centre = _in_blocks(distinct, block_rows)
-    least = box_sum(lambda a0, a1, b0, b1: F.least(a0 * b0, a0 * b1, a1 * b0, a1 * b1))
-    most = box_sum(lambda a0, a1, b0, b1: F.greatest(a0 * b0, a0 * b1, a1 * b0, a1 * b1))
-    margin = tolerance + _ROUNDING_SLACK * box_sum(lambda a0, a1, b0, b1: F.hypot(a0, a1) * F.hypot(b0, b1))
-    pairs = block_pairs(points, len(centre), (least <= margin) & (most >= -margin))
-    found = checkpoint(map_block_pairs(points, pairs, partial(_perpendicular, tolerance), _PAIRS))
-
-    # Each find stands for the pairs of its copies. A zero vector is found with itself, too.
-    copies = checkpoint(join_lookup(vectors, distinct.toDF("point", "first"), ["point"]).select("first", "key"))
-    for side in "ab":
-        found = found.join(copies.toDF(f"key_{side}", side), f"key_{side}")
-    once = found.where((F.col("key_a") < F.col("key_b")) | (F.col("a") < F.col("b")))
-    return once.select(F.least("a", "b"), F.greatest("a", "b"), "value").toDF("key_a", "key_b", "dot_product")
+    """Every pair, with ``key_a`` < ``key_b``, whose ``dot_product`` is at most ``tolerance`` in size.
+
+    The copies of a vector fill blocks like any others, so their pairs come from many tasks.
+    """
+
+    def may_matter(bounds: Bounds) -> Column | np.ndarray:
+        """Twice a dot product is the sum of the squared lengths less the squared distance."""
+        lowest, highest = bounds.least_squares - bounds.most**2, bounds.most_squares - bounds.least**2
+        return (lowest <= 2 * tolerance) & (highest >= -2 * tolerance)
+
+    def search(tile: Tile) -> Iterator[pa.RecordBatch]:
+        for left, right, counted in map(tile.strips, np.flatnonzero(may_matter(tile.bounds))):
+            products = left.points @ right.points.T
+            rows, columns = np.nonzero(counted & (np.abs(products) <= tolerance))
+            if len(rows):
+                keys = np.sort([left.keys[rows], right.keys[columns]], axis=0)
+                yield pa.record_batch([*keys, products[rows, columns]], ["key_a", "key_b", "dot_product"])
+
+    index = PivotIndex.of(keyed_points(df, key, vector), block_rows)
+    pairs = index.within_blocks().union(index.between_blocks(may_matter))
+    return index.map_tiles(pairs, search, "key_a long, key_b long, dot_product double")
 
 
 def distance_extremes(df: DataFrame, key: str, vector: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``min`` and ``max`` Euclidean ``distance`` and their pairs; ties go to the smallest keys.
 
-    The two smallest keys of a copied vector are a pair at distance 0, which ends the search for the closest.
+    Copies of a vector are searched as one. Their two smallest keys are a pair at distance 0, which ends the search
+    for the closest.
     """
-    spark = df.sparkSession
-    firsts = top_rows_per_group(_keyed_points(df, key, vector), ["point"], ["key"], 2)
+    firsts = top_rows_per_group(keyed_points(df, key, vector), ["point"], ["key"], 2)
     distinct = checkpoint(firsts.groupBy("point").agg(F.min("key").alias("key"), F.max("key").alias("twin")))
-    closest = farthest = distinct.where("key < twin").select("key", "twin", F.lit(0.0)).orderBy("key").first()
-    if distinct.count() > 1:
-        points, centre = _in_blocks(distinct.drop("twin"), block_rows)
-        closest, farthest = together(
-            spark, lambda: closest or _closest(points, len(centre)), lambda: _farthest(points, centre)
-        )
-    extremes = [("min", *closest), ("max", *farthest)] if closest else []
-    return small_table(spark, extremes, "extreme string, key_a bigint, key_b bigint, distance double")
+    copies = distinct.where("key < twin").select(F.lit(0.0), "key", "twin").orderBy("key").first()
+    index = PivotIndex.of(distinct, block_rows)
+    found, compared = extreme_pairs(index, [FARTHEST] if copies else [CLOSEST, FARTHEST])
+    log.info("Measured %d distances among %d distinct vectors", compared, index.n_vectors)
+    pairs = {"min": found.get(CLOSEST, copies), "max": found.get(FARTHEST, copies)}
+    extremes = [(name, *pair[1:], abs(pair[0])) for name, pair in pairs.items() if pair]
+    return small_table(df.sparkSession, extremes, "extreme string, key_a bigint, key_b bigint, distance double")
 
 
-def _keyed_points(df: DataFrame, key: str, vector: str) -> DataFrame:
-    return df.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("point"))
-
-
-def _in_blocks(points: DataFrame, block_rows: int) -> tuple[DataFrame, list[float]]:
-    """The points with their ``block``, and their mean."""
-    dimensions = points.select(F.size("point")).first()[0]
-    moments = moments_of(points, [F.col("point")[axis] for axis in range(dimensions)])
-    spreads, directions = np.linalg.eigh(moments.scatter / moments.n)
-    mean, main = moments.mean, directions[:, ::-1][:, :_MAIN_DIRECTIONS] / (2 * np.sqrt(spreads[-1]) or 1.0)
-    on_curve = points.withColumn("curve", z_order_of(F.col("point"), lambda x: (np.tanh((x - mean) @ main) + 1) / 2))
-    block = F.floor((F.col("position") - 1) / block_rows).alias("block")
-    return with_position(on_curve, ["curve", "key"]).select("key", "point", block), mean.tolist()
-
+def extreme_pairs(index: PivotIndex, signs: list[int]) -> tuple[dict[int, Pair], int]:
+    """The winning pair of each search, if there are two vectors, and how many distances all of them measured.
 
-def _closest(points: DataFrame, dimensions: int) -> tuple:
-    """The closest pair within neighbouring blocks bounds how far apart two blocks that beat it can be."""
-    neighbours = points.select(F.greatest(F.col("block") - 1, F.lit(0)), "block").toDF("a", "b").distinct()
-    bound = _winner(points, neighbours, 1)["value"] * (1 + _ROUNDING_SLACK)
-    return _winner(points, block_pairs(points, dimensions, least_box_distance() <= bound), 1)
+    Pivots are vectors, so the farthest two of them set a first mark. The winners within blocks then set the marks
+    that two different blocks must be able to reach.
+    """
+    span = np.linalg.norm(index.pivots[1:, None] - index.pivots[1:], axis=2).max(initial=0)
+    marks = {sign: math.inf if sign == CLOSEST else -float(span) for sign in signs}
+    winners, compared = {}, 0
 
+    def search(pairs: DataFrame) -> None:
+        nonlocal compared
+        by_sign = index.map_tiles(pairs, partial(_tile_winners, dict(marks)), _WINNERS).groupBy("sign")
+        for sign, pair, count in by_sign.agg(F.min(F.struct("value", "key_a", "key_b")), F.sum("compared")).collect():
+            winners[sign] = min(tuple(pair), winners.get(sign, (math.inf,)))
+            marks[sign], compared = min(marks[sign], pair.value), compared + count
 
-def _farthest(points: DataFrame, centre: list[float]) -> tuple:
-    """The point farthest from the centre, with the one farthest from it, is a pair that few points can beat."""
-    from_centre = vector_distance("point", F.lit(centre))
-    radius, outermost = points.agg(F.max(F.struct(from_centre, "point"))).first()[0]
-    bound = points.agg(F.max(vector_distance("point", F.lit(outermost)))).first()[0] * (1 - _ROUNDING_SLACK)
-    outer = points.where(from_centre + radius >= bound)
-    return _winner(outer, block_pairs(outer, len(centre), most_box_distance() >= bound), -1)
+    search(index.within_blocks())
+    if index.n_blocks > 1:
+        search(index.between_blocks(lambda bounds: any_of(_best_case(bounds, sign) <= marks[sign] for sign in signs)))
+    return winners, compared
 
 
-def _winner(points: DataFrame, pairs: DataFrame, sign: int) -> tuple:
-    winners = map_block_pairs(points, pairs, partial(_tile_winner, sign), _PAIRS)
-    return winners.orderBy(sign * F.col("value"), "key_a", "key_b").first()
+def keyed_points(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """The ``key`` and ``point`` that an index takes."""
+    return df.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("point"))
 
 
-def _tile_winner(sign: int, left: pa.Table, right: pa.Table) -> pa.Table:
-    """The one pair whose distance times ``sign`` is least: shortlisted by a matrix product, then measured directly."""
-    first, second = points_in(left), points_in(right)
-    near_first, near_second = first - first[0], second - first[0]
-    lengths = (near_first**2).sum(axis=1)[:, None] + (near_second**2).sum(axis=1)
-    rough = sign * (lengths - 2 * near_first @ near_second.T)
-    rough[left["key"].to_numpy()[:, None] == right["key"].to_numpy()] = np.inf
-    slack = lengths * _ROUNDING_SLACK
-    rows, columns = np.nonzero((rough - slack <= (rough + slack).min()) & (rough < np.inf))
-    distances = np.sqrt(sum((a[rows] - b[columns]) ** 2 for a, b in zip(first.T, second.T, strict=True)))
-    order = [("value", "ascending" if sign > 0 else "descending"), ("key_a", "ascending"), ("key_b", "ascending")]
-    return _pairs_of(left, right, rows, columns, distances).sort_by(order)[:1]
+def _best_case(bounds: Bounds, sign: int) -> Column | np.ndarray:
+    return bounds.least if sign == CLOSEST else -bounds.most
 
 
-def _perpendicular(tolerance: float, left: pa.Table, right: pa.Table) -> pa.Table:
-    products = points_in(left) @ points_in(right).T
-    counted = (left["key"].to_numpy()[:, None] <= right["key"].to_numpy()) | (left["block"][0] != right["block"][0])
-    found = np.nonzero(counted & (np.abs(products) <= tolerance))
-    return _pairs_of(left, right, *found, products[found])
+def _tile_winners(marks: Mapping[int, float], tile: Tile) -> Iterator[pa.RecordBatch]:
+    """Go through the pairs of strips from the most promising, until none is left that could reach the mark."""
+    for sign, mark in marks.items():
+        hopes, found, compared = _best_case(tile.bounds, sign), [], 0
+        for pair in np.argsort(hopes, kind="stable"):
+            if hopes[pair] > mark:
+                break
+            left, right, counted = tile.strips(pair)
+            if counted.any():
+                found.append(_winner(sign, left, right, counted))
+                mark, compared = min(mark, found[-1][0]), compared + np.count_nonzero(counted)
+        if found:
+            row = sign, *min(found), compared
+            yield pa.record_batch([[value] for value in row], ["sign", "value", "key_a", "key_b", "compared"])
 
 
-def _pairs_of(left: pa.Table, right: pa.Table, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.Table:
-    keys = np.sort([left["key"].to_numpy()[rows], right["key"].to_numpy()[columns]], axis=0)
-    return pa.table([*keys, values], ["key_a", "key_b", "value"])
+def _winner(sign: int, left: Strip, right: Strip, counted: np.ndarray) -> Pair:
+    """The best pair between two strips: shortlisted by a matrix product, then measured directly."""
+    near_left, near_right = left.points - left.points[0], right.points - left.points[0]
+    lengths = np.add.outer((near_left**2).sum(axis=1), (near_right**2).sum(axis=1))
+    rough = np.where(counted, sign * (lengths - 2 * near_left @ near_right.T), np.inf)
+    slack = lengths * _ROUNDING_SLACK
+    rows, columns = np.nonzero(rough - slack <= (rough + slack).min())
+    squares = sum((a[rows] - b[columns]) ** 2 for a, b in zip(left.points.T, right.points.T, strict=True))
+    values, (smaller, larger) = sign * np.sqrt(squares), np.sort([left.keys[rows], right.keys[columns]], axis=0)
+    best = np.lexsort((larger, smaller, values))[0]
+    return float(values[best]), int(smaller[best]), int(larger[best])

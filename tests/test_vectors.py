@@ -4,13 +4,20 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-
-from tablewright.operators import vector_pairs
-from tablewright.operators.vector_pairs import distance_extremes, orthogonal_pairs
+from pyspark.sql import functions as F
+
+from tablewright.operators.pivots import PivotIndex
+from tablewright.operators.vector_pairs import (
+    CLOSEST,
+    FARTHEST,
+    distance_extremes,
+    extreme_pairs,
+    keyed_points,
+    orthogonal_pairs,
+)
 from tablewright.plans import vectors
 from tablewright.runtime import small_table
-from tests import brute
-from tests.support import assert_rows, rows_of, write_table
+from tests.support import assert_rows, local, rows_of, write_table
 
 
 def vector_table(spark, values):
@@ -51,32 +58,39 @@ def test_extremes_of_very_few_vectors(spark):
     assert_rows(distance_extremes(vector_table(spark, [[1, 2]] * 3), "id", "v"), [("min", 0, 1, 0), ("max", 0, 1, 0)])
 
 
-@pytest.fixture
-def searches(monkeypatch):
-    """For each search of block pairs, the number of pairs and the number of rows that they gave."""
-    counts, search = [], vector_pairs.map_block_pairs
-
-    def counting(points, pairs, *rest):
-        found = search(points, pairs, *rest)
-        counts.append((pairs.count(), found.count()))
-        return found
+def index_of(spark, points, **options):
+    return PivotIndex.of(keyed_points(vector_table(spark, points), "id", "v"), **options)
 
-    monkeypatch.setattr(vector_pairs, "map_block_pairs", counting)
-    return counts
 
-
-def test_most_block_pairs_of_clustered_vectors_are_skipped(spark, searches):
+@pytest.mark.parametrize(("block_rows", "dimensions"), [(10, 16), (1000, 64)])
+def test_most_pairs_of_clustered_vectors_are_skipped(spark, block_rows, dimensions):
     chance = np.random.default_rng(1)
-    points = np.repeat(10 * chance.normal(size=(20, 16)), 50, axis=0) + chance.normal(size=(1000, 16))
+    points = np.repeat(10 * chance.normal(size=(20, dimensions)), 50, axis=0) + chance.normal(size=(1000, dimensions))
     first, second = np.triu_indices(len(points), 1)
-    gaps = brute.distances(points, points)[first, second]
-    ends = {"min": gaps.argmin(), "max": gaps.argmax()}
-    found = distance_extremes(vector_table(spark, points), "id", "v", block_rows=10)
-    assert_rows(found, [(name, first[at], second[at], gaps[at]) for name, at in ends.items()])
-    assert sum(pairs for pairs, _ in searches) < 100 * 101 / 2 / 4
+    gaps = np.concatenate([np.linalg.norm(points[row + 1 :] - points[row], axis=1) for row in range(len(points))])
+    ends = {CLOSEST: gaps.argmin(), FARTHEST: gaps.argmax()}
+    index = index_of(spark, points, block_rows=block_rows)
+    found, compared = extreme_pairs(index, list(ends))
+    assert_rows(found.values(), [(sign * gaps[at], first[at], second[at]) for sign, at in ends.items()])
+    assert compared < len(gaps) / 4
+    near = index.between_blocks(lambda bounds: (bounds.least <= float(gaps.min())) | (bounds.most >= float(gaps.max())))
+    assert near.count() < index.n_blocks**2 / 2 / 4
 
 
-def test_tied_distances_give_one_row_per_block_pair(spark, searches):
+def test_tied_distances_go_to_the_smallest_keys(spark):
     found = distance_extremes(vector_table(spark, np.eye(24)), "id", "v", block_rows=8)
     assert_rows(found, [("min", 0, 1, 2**0.5), ("max", 0, 1, 2**0.5)])
-    assert all(rows == pairs for pairs, rows in searches)
+
+
+def test_copies_per_vector_follow_the_tasks_and_not_the_rows(spark):
+    def blocks(n_rows):
+        return PivotIndex.of(spark.range(n_rows).selectExpr("id AS key", "array(sin(id), cos(id)) AS point")).n_blocks
+
+    assert blocks(20_000) == blocks(80_000) == 4
+
+
+def test_the_pairs_of_a_much_copied_vector_come_from_all_tasks(spark):
+    values = np.vstack([np.zeros((300, 3)), np.random.default_rng(2).uniform(1, 2, (600, 3))])
+    found = orthogonal_pairs(vector_table(spark, values), "id", "v", 1e-4, block_rows=50)
+    per_task = local(found.groupBy(F.spark_partition_id()).count())["count"]
+    assert per_task.sum() == 300 * 600 + 300 * 299 / 2 and per_task.max() < per_task.sum() / 6
