@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnLike, as_column
 from tablewright.llm.corpus import one_row_per_id, read_corpus_table, without
 from tablewright.llm.cue_words import CUE_FEATURES, FOLDS, learn_cues
-from tablewright.llm.expressions import sliding
+from tablewright.llm.near_dedup import near_duplicate_groups
 from tablewright.llm.text_classifier import STATISTICS, fit_classifier, with_features
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.splits import bounded_sample, random_fold
@@ -67,14 +67,17 @@ def score_quality(
 
     A text that is null or has no words is never kept. Null is a site like any other. Null labels are
     ignored, and of conflicting ones the worst counts; without labels every other document is kept.
-    Ids follow :func:`one_row_per_id`; other columns are ignored.
+    A text of any length is scored whole, and an empty table gives no rows. Ids follow :func:`one_row_per_id`.
+    Of the default levels, only those that the table has are used; other columns are ignored.
     """
+    if levels is SITE_LEVELS:
+        levels = [level for level in levels if level in docs.columns]
     names = [as_column(level).cast("string") for level in levels]
     sites = {f"site_{depth}": F.xxhash64(F.to_json(F.array(*names[: depth + 1]))) for depth in range(len(names))}
     rows = one_row_per_id(docs.select("doc_id", "text", *[site.alias(name) for name, site in sites.items()]))
     marks = {"has_words": F.col("text").rlike(r"\S"), "fold": random_fold("doc_id", FOLDS)}
     rows = spread(rows.fillna({"text": ""}), "doc_id").withColumns(marks)
-    sample = F.broadcast(_training_sample(rows, labels, most_examples))
+    sample = F.broadcast(training_sample(rows, labels, most_examples))
     measured = checkpoint(with_features(rows, learn_cues(rows.join(sample, "doc_id"), "toxic")))
 
     examples = measured.join(sample, "doc_id").toArrow().sort_by("doc_id")
@@ -109,18 +112,19 @@ def with_site_priors(rows: DataFrame, evidence: str, sites: Sequence[str]) -> Da
     return rows
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The labels of at most ``size`` documents.
+def training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The ``doc_id``, ``quality`` and ``toxic`` label of at most ``size`` documents.
 
-    Of documents that share their smallest word-pair hash, as copies do, only one is taken. All the words
-    of a much-copied text would otherwise pass for cues.
+    Of verified near duplicates with equal labels only one is taken, since all the words of a much-copied text
+    would otherwise pass for cues. Every other document that is drawn is used.
     """
     toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(0)
     worst = [F.min(F.col("quality").cast("int") > 0).alias("quality"), F.max(toxic.cast("int") > 0).alias("toxic")]
     labelled = checkpoint(labels.groupBy("doc_id").agg(*worst).join(docs, "doc_id", "left_semi"))
-    drawn = docs.join(F.broadcast(bounded_sample(labelled, "doc_id", size)), "doc_id")
-    likeness = F.array_min(sliding(F.split("text", " "), 2, F.xxhash64)).alias("likeness")
-    return checkpoint(drawn.groupBy("quality", "toxic", likeness).agg(F.min("doc_id").alias("doc_id")).drop("likeness"))
+    drawn = F.broadcast(checkpoint(bounded_sample(labelled, "doc_id", size)))
+    groups = near_duplicate_groups(docs.join(drawn, "doc_id", "left_semi")).join(drawn, "doc_id")
+    firsts = groups.groupBy("quality", "toxic", "component_id").agg(F.min("doc_id").alias("doc_id"))
+    return checkpoint(firsts.drop("component_id"))
 
 
 def _weighed_with_sites(rows: DataFrame, score: str, base_log_odds: float, sites: Sequence[str]) -> DataFrame:

@@ -4,13 +4,14 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import read_corpus_table
-from tablewright.llm.quality import quality_report, score_quality, url_levels, with_site_priors
+from tablewright.llm.quality import quality_report, score_quality, training_sample, url_levels, with_site_priors
 from tablewright.runtime import small_table
-from tests.llm.support import ODD_TEXTS, corpus, prose, words_of
+from tests.llm.support import ODD_TEXTS, corpus, edited, prose, words_of
 from tests.support import assert_rows, frame_of, local
 
 LABELS = "doc_id long, quality int"
@@ -61,6 +62,25 @@ def test_a_much_copied_toxic_text_does_not_make_its_other_words_cues(spark):
     assert_rows(unseen.select("doc_id", "kept"), [(600, False), (601, True)])
 
 
+def test_only_verified_copies_are_left_out_of_training(spark):
+    footer = prose(9999, 25)
+    distinct = [prose(n, 60).replace(" ", separator) for n, separator in enumerate([" ", "\n", ""] * 800)]
+    distinct += [f"{prose(5000 + n, 60)} {footer}" for n in range(800)] + [prose(9000, 300)]
+    copies = [distinct[2]] * 20 + [edited(distinct[-1], n, 2) for n in range(20)]
+    labels = small_table(spark, [(n, 1) for n in range(len(distinct + copies))], LABELS)
+    used = training_sample(corpus(spark, distinct + copies), labels, 30_000)
+    assert sorted(local(used).doc_id) == list(range(len(distinct)))
+
+
+def test_toxic_texts_are_caught_with_line_breaks_a_shared_footer_and_no_sites(spark):
+    # The insult and the texts are made up for the test.
+    sizes = [60] * 1198 + [150_000] * 2
+    texts = [f"{prose(n, size)} {'dunderhead' * (n % 4 == 0)} {prose(9999, 25)}" for n, size in enumerate(sizes)]
+    labels = small_table(spark, [(n, 1, int(n % 4 == 0)) for n in range(800)], f"{LABELS}, toxic int")
+    unseen = score_quality(corpus(spark, [text.replace(" ", "\n") for text in texts]), labels).where("doc_id >= 800")
+    assert_rows(unseen.select("doc_id", "kept"), [(n, n % 4 > 0) for n in range(800, 1200)])
+
+
 def test_an_inflection_that_no_example_holds_is_known_by_its_stem(spark):
     # The insult, its endings and the texts are made up for the test.
     texts = [f"{prose(n, 80)} dunderhead{prose(n, 1)}" for n in range(60)] + [prose(n, 80) for n in range(100, 340)]
@@ -115,6 +135,22 @@ def test_sparse_sites_shrink_by_the_moment_estimate(spark):
     assert_rows(with_site_priors(rows, "chance", ["site"]), expected)
 
 
+def test_paths_shrink_toward_their_host_and_hosts_toward_all(spark):
+    chance = np.random.default_rng(1)
+    rows = pd.DataFrame({"path": chance.zipf(1.3, 400) % 24}).assign(host=lambda rows: rows.path // 4, everywhere=0)
+    rows["chance"] = (chance.random(6)[rows.host] + chance.random(24)[rows.path] + chance.random(400)) / 3
+    prior = rows.chance.mean()
+    for parent, site in (("everywhere", "host"), ("host", "path")):
+        own, above = rows.groupby(site).chance, rows.groupby(parent).chance
+        noise = ((rows.chance - own.transform("mean")) ** 2).sum() / (len(rows) - own.ngroups)
+        between = ((own.transform("mean") - above.transform("mean")) ** 2).sum()
+        weight = (1 - own.transform("size") / above.transform("size")).sum()
+        strength = max(noise * weight / (between - (own.ngroups - above.ngroups) * noise), 1)
+        prior = (own.transform("sum") - rows.chance + strength * prior) / (own.transform("size") - 1 + strength)
+    found = with_site_priors(spark.createDataFrame(rows), "chance", ["host", "path"])
+    assert_rows(found.select("chance", "site_prior"), zip(rows.chance, prior, strict=True))
+
+
 def test_sites_that_do_not_differ_have_no_effect(spark):
     rows = spark.range(400).select((F.col("id") % 5).alias("site"), (F.col("id") % 2 * 0.8).alias("chance"))
     assert local(with_site_priors(rows, "chance", ["site"])).site_prior.tolist() == pytest.approx([0.4] * 400)
