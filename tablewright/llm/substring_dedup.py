@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import binary_column, list_column, offsets_of, ranges
 from tablewright.llm.corpus import read_corpus_table, texts_of
 from tablewright.llm.counting import BLOCK_BYTES, CorpusCounter, Tally
-from tablewright.llm.words import Words, rabin_karp
+from tablewright.llm.words import Words, rabin_karp_modulo
 
-# Two arbitrary odd bases: one hash names a window, the other chooses where it is counted.
-_KEY_BASE = 0x9E3779B97F4A7C15
-_ROUTE_BASE = 0xD1342543DE82EF95
+# Arbitrary bases, with the three largest 32-bit primes. Two hashes name a window, and one chooses where it is counted.
+_HASHES = ((0x9E3779B9, 2**32 - 5), (0x7F4A7C15, 2**32 - 17), (0xD1342543, 2**32 - 65))
 
 _CLEANED = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -40,7 +39,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
 
     Words are compared exactly. A null text is empty, and a text shorter than a window stays whole.
     Ids follow :func:`one_row_per_id`, so a repeated row is not a repeated passage; other columns are
-    ignored. Windows are told apart by their hashes, which confuses about one in 10**13 at any corpus size.
+    ignored. A text of any length is read whole, and an empty table gives no rows. Windows are told apart by
+    their hashes, which confuses about one in 10**13 at any corpus size and any width.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -56,8 +56,8 @@ class _WindowBlock:
 
     def tally(self) -> Tally:
         hashes = self.words.hashes()
-        keys, routes = (rabin_karp(hashes, self.starts, self.window, base) for base in (_KEY_BASE, _ROUTE_BASE))
-        return Tally(keys, routes, np.ones(len(keys), np.int64))
+        high, low, routes = (rabin_karp_modulo(hashes, self.starts, self.window, *kind) for kind in _HASHES)
+        return Tally(high << np.uint64(32) | low, routes, np.ones(len(routes), np.int64))
 
     def finish(self, totals: np.ndarray) -> pa.Table:
         docs, starts, ends = self._merged(self.starts[totals > 1])

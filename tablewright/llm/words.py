@@ -62,12 +62,31 @@ class Words:
 def rabin_karp(values: np.ndarray, starts: np.ndarray, widths: np.ndarray | int, base: int) -> np.ndarray:
     """The polynomial hash, modulo 2**64 and to an odd ``base``, of each window of ``values``.
 
-    A window's hash is the difference of two prefix sums, so its cost does not depend on its width.
+    A window's hash is the difference of two prefix sums, so its cost does not depend on its width. This modulus
+    is quick, but suits only short windows: some patterns of a thousand values collide under every base.
     """
     prefixes = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(base, len(values)), out=prefixes[1:])
     return mix((prefixes[starts + widths] - prefixes[starts]) * _powers(pow(base, -1, 2**64), len(values))[starts])
 
 
+def rabin_karp_modulo(values: np.ndarray, starts: np.ndarray, width: int, base: int, prime: int) -> np.ndarray:
+    """The same modulo a ``prime`` below 2**32, under which no pattern is likelier to collide than another."""
+
+    def reduced(numbers: np.ndarray) -> np.ndarray:
+        return numbers - numbers // np.uint64(prime) * np.uint64(prime)
+
+    def powers(factor: int) -> np.ndarray:
+        found = np.ones(1, np.uint64)
+        while len(found) < len(values):
+            further = found[: len(values) - len(found)] * np.uint64(pow(factor, len(found), prime))
+            found = np.concatenate([found, reduced(further)])
+        return found[: len(values)]
+
+    prefixes = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(reduced(reduced(values) * powers(base)), out=prefixes[1:])
+    return reduced(reduced(prefixes[starts + width] - prefixes[starts]) * powers(pow(base, -1, prime))[starts])
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.broadcast_to(np.uint64(base), count))

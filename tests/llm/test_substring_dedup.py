@@ -63,3 +63,9 @@ def test_report_on_the_sample_tables(spark, tiny_dir):
         n_words, digest = len(words_of(doc["text"])), hashlib.sha256(" ".join(kept).encode()).hexdigest()
         expected.append((doc["doc_id"], n_words, n_words - len(kept), digest))
     assert_rows(repeated_passage_report(spark, tiny_dir), expected)
+
+
+def test_long_windows_that_collide_modulo_a_power_of_two_are_told_apart(spark):
+    # The Thue-Morse sequence and its complement.
+    texts = [" ".join(words[place.bit_count() % 2] for place in range(1024)) for words in ("ab", "ba")]
+    assert [row.n_removed for row in remove_repeated_passages(corpus(spark, texts), window=1024).collect()] == [0, 0]
