@@ -18,27 +18,47 @@ from tablewright.sources.outputs import Outputs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably junk or toxic, and those without words."""
+    """Drop the documents that are probably junk or toxic, and those without words.
+
+    A null text has no words. A null or absent source or language is one site, and null labels are ignored. Long texts
+    are scored whole, a repeated row counts once, other columns pass through, and no rows give no rows.
+    """
     return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are linked by a similarity of 0.8 or more."""
+    """Keep the smallest id of each group whose five-word shingles are linked by a similarity of 0.8 or more.
+
+    Null and empty texts are linked with nothing, and stay. Long texts are compared whole, a repeated row counts once,
+    other columns pass through, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, or contain a shorter item."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or contain a shorter item.
+
+    Null and empty texts stay, and such items match nothing. Long texts are searched whole, a repeated row counts once,
+    other columns pass through, and no rows give no rows.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every document stays."""
+    """Replace credentials by a placeholder. Every document stays.
+
+    Null and empty texts are left as they are. Long texts are scanned whole, a repeated row counts once, other columns
+    pass through, and no rows give no rows.
+    """
     return redact_credentials(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of 2,048-token sequences, each with its token ids."""
+    """Cut the documents into the pieces of 2,048-token sequences, each with its token ids.
+
+    A null or empty text is its end id alone. A long text spans many sequences, a repeated row counts once, other
+    columns are ignored, and no rows give no rows.
+    """
     return with_checksums(pack_documents(docs))
 
 
