@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_lookup
-from tablewright.runtime import checkpoint
+from tablewright.runtime import checkpoint, stored
 
 EDGES_PER_TASK = 500_000
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         tasks = math.ceil(edges.count() / edges_per_task)
         if tasks <= 1:
             return checkpoint(edges.coalesce(1).mapInPandas(_stars_of, schema))
-        stars = checkpoint(edges.repartition(tasks, "node", "component").mapInPandas(_stars_of, schema).distinct())
+        stars = stored(edges.repartition(tasks, "node", "component").mapInPandas(_stars_of, schema).distinct())
         centres = stars.groupBy("node").agg(F.min("component").alias("smallest"), F.count("*").alias("centres"))
         if centres.where(F.col("centres") > 1).isEmpty():
             return stars

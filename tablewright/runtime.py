@@ -76,6 +76,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, as a Parquet table, for the state that a loop joins with itself.
+
+    A checkpoint inherits Spark's estimate of its size, which for a join is the product of both sides. In a loop that
+    number soon has millions of digits, and planning takes longer than the work. A table has its true size.
+    """
+    folder = new_folder(df.sparkSession, "state")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a large shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

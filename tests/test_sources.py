@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from tablewright.__main__ import main
 from tablewright.catalog import all_jobs
-from tablewright.runtime import checkpoint, collect_bounded, lasting_folder, shared_folder, small_table
+from tablewright.runtime import checkpoint, collect_bounded, lasting_folder, shared_folder, small_table, stored
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.database import run_sql
 from tablewright.sources.delimited import load_or_build, read_delimited, write_exact_copy
@@ -101,6 +101,13 @@ def test_checkpoints_are_reliable_files(spark):
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_the_size_estimate_of_stored_state_does_not_grow_in_a_loop(spark):
+    state = spark.range(5)
+    for _ in range(3):
+        state = stored(state.join(state, "id").join(state, "id"))
+    assert state.count() == 5 and state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
     def session(master, configured):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
