@@ -26,7 +26,7 @@ from tablewright.operators.cleaning import level_counts
 from tablewright.operators.encoding import label_encode, number_levels, write_with_indicators
 from tablewright.operators.learning.examples import FEATURES
 from tablewright.operators.learning.selection import select_features
-from tablewright.operators.learning.steps import Indicators, Number, Ordinal, Step, Steps, steps_of
+from tablewright.operators.learning.steps import Binned, Indicators, Number, Ordinal, Step, Steps, steps_of
 from tablewright.operators.matrices import column_ranges
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles, long_values
 from tablewright.runtime import collect_bounded, small_table, together
@@ -44,7 +44,8 @@ _MOST_LISTED_NAMES = 10_000
 class Feature:
     """What was learned of one column, whose ``kind`` is ``number``, ``ordinal`` or ``indicators``.
 
-    A category has ``n_levels``, which are also ``listed`` if they are very few.
+    A category has ``n_levels``, which are also ``listed`` if they are very few. A binned number has the upper
+    ``edges`` of all its bins but the last.
     """
 
     column: str
@@ -52,6 +53,7 @@ class Feature:
     fill: float = 0.0
     centre: float = 0.0
     spread: float = 1.0
+    edges: tuple[float, ...] = ()
     n_levels: int = 0
     listed: tuple[str, ...] = ()
 
@@ -66,8 +68,10 @@ class Feature:
         return f"{self.column}_{'scaled' if self.kind == 'number' else 'code'}"
 
     def value(self) -> Column:
-        """A number's filled and scaled value. It is never null."""
+        """A number's filled and scaled value, or its bin. It is never null."""
         plain = F.coalesce(finite(self.column), F.lit(self.fill))
+        if self.edges:
+            return F.size(F.filter(F.lit(list(self.edges)), lambda edge: edge < plain)).cast("double")
         return plain if (self.centre, self.spread) == (0, 1) else (plain - self.centre) / self.spread
 
 
@@ -176,7 +180,10 @@ class _PreparationWriter(MLWriter):
 class _PreparationReader(MLReader):
     def load(self, path: str) -> Preparation:
         learned = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        features = [Feature(**fields | {"listed": tuple(fields["listed"])}) for fields in learned["features"]]
+        features = [
+            Feature(**fields | {name: tuple(fields[name]) for name in ("edges", "listed")})
+            for fields in learned["features"]
+        ]
         levels = self.sparkSession.read.parquet(f"{path}/levels") if learned["has_levels"] else None
         return Preparation(features, levels)
 
@@ -218,12 +225,13 @@ def fit_preparation(
     shared = dict.fromkeys(numeric, Number(scaling, fill, centred)) | dict.fromkeys(categorical, Indicators())
     steps = steps_of({**shared, **(steps or {})})
     numbers = {column: step for column, step in steps.items() if isinstance(step, Number)}
-    categories = {column: step for column, step in steps.items() if column not in numbers}
+    bins = {column: step.bins for column, step in steps.items() if isinstance(step, Binned)}
+    categories = {column: step for column, step in steps.items() if isinstance(step, Ordinal | Indicators)}
     selects = keep_best or collinear_above
     _, fitted, (coded, levels) = together(
         train.sparkSession,
         lambda: require_rows(train),
-        lambda: _fit_numbers(train, numbers),
+        lambda: _fit_numbers(train, numbers) | _fit_bins(train, bins),
         lambda: _fit_categories(train, {} if selects else categories),
     )
     if selects:
@@ -259,6 +267,17 @@ def _fit_numbers(train: DataFrame, steps: Mapping[str, Number]) -> dict[str, Fea
     return features
 
 
+def _fit_bins(train: DataFrame, bins: Mapping[str, int]) -> dict[str, Feature]:
+    """Cut each column at its exact quantiles. Those that coincide make one edge."""
+    features = {column: Feature(column, edges=(0.0,)) for column in bins}
+    for count in set(bins.values()):
+        values = long_values(train, [column for column in bins if bins[column] == count])
+        shares = {"median": 0.5} | {f"edge{place}": place / count for place in range(1, count)}
+        for column, median, *edges in exact_quantiles(values, "value", shares, ["feature"]).collect():
+            features[column] = Feature(column, fill=median, edges=tuple(sorted(set(edges))))
+    return features
+
+
 def _fit_categories(
     train: DataFrame, steps: Mapping[str, Step], chosen: DataFrame | None = None
 ) -> tuple[dict[str, Feature], DataFrame | None]:

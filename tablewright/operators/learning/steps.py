@@ -1,4 +1,4 @@
-"""What a preparation may do with a column: scale it as a number, or turn its values into a code or indicators."""
+"""What a preparation may do with a column: scale or bin its numbers, or turn its values into a code or indicators."""
 
 from __future__ import annotations
 
@@ -26,6 +26,20 @@ class Number:
             raise ValueError(f"A number takes a scaling among {METHODS} or none, and a fill among {FILLS}.")
 
 
+@dataclass(frozen=True)
+class Binned:
+    """The number, from 0, of the value's bin among ``bins`` equally full ones. A gap takes the bin of the median.
+
+    A tree looks for such bins anew in every fit, so many trees on the same rows are quicker after this step.
+    """
+
+    bins: int = 32
+
+    def __post_init__(self) -> None:
+        if self.bins < 2:
+            raise ValueError("There must be two bins or more.")
+
+
 @dataclass(frozen=True)
 class Ordinal:
     """One feature: the value's place, from 0, among the levels in ascending order; -1 if it is null or unseen."""
@@ -38,12 +52,13 @@ class Indicators:
     drop_first: bool = False
 
 
-Step = Number | Ordinal | Indicators
+Step = Number | Binned | Ordinal | Indicators
 Steps = Mapping[str, Step | str]
 
 NAMED_STEPS = {
     "plain": Number(),
     **{method: Number(method) for method in METHODS},
+    "binned": Binned(),
     "ordinal": Ordinal(),
     "indicators": Indicators(),
 }

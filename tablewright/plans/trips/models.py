@@ -182,18 +182,24 @@ def trip_tree_depth_curve(spark: SparkSession, data_dir: str, *, depths: Sequenc
 
 @empty_if_too_few_rows(BOOSTING_CURVE_SCHEMA)
 def trip_boosting_early_stop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, most_trees: int = 300, patience: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    most_trees: int = 300,
+    patience: int = 20,
+    min_leaf: int = 1,
 ) -> DataFrame:
     """Boost a duration model until the validation error stops improving, and give the error after each tree.
 
-    Writes the ``model`` as of its best tree, and its ``importances``.
+    The features are binned once for all trees. Writes the ``model`` as of its best tree, and its ``importances``.
     """
     outputs = Outputs.of(spark, out_dir, "trip_boosting_early_stop")
     trips = _basic_trips(spark, data_dir)
-    preparation = fit_preparation(training_part(trips), BASIC_FEATURES)
+    preparation = fit_preparation(training_part(trips), steps=dict.fromkeys(BASIC_FEATURES, "binned"))
     rows = lay_out(preparation.transform(trips).select("trip_id", "split", FEATURES, LABEL), ["trip_id"])
     trees, history = fit_boosted_early_stop(
-        rows, "trip_id", max_depth=6, rate=0.1, most_trees=most_trees, patience=patience, share=0.9
+        rows, "trip_id", max_depth=6, rate=0.1, most_trees=most_trees, patience=patience, share=0.9, min_leaf=min_leaf
     )
     outputs.save_model("model", PipelineModel([preparation, trees]))
     outputs.write("importances", feature_importances(spark, trees, BASIC_FEATURES))

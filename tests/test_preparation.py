@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.learning.estimators import Ridge, feature_importances
 from tablewright.operators.learning.preparation import Prepared, fit_preparation
-from tablewright.operators.learning.steps import Indicators, Number, steps_of
+from tablewright.operators.learning.steps import Binned, Indicators, Number, steps_of
 from tablewright.plans import job_market
 from tablewright.runtime import small_table
 from tablewright.sources.outputs import Outputs
@@ -71,6 +71,14 @@ def test_a_hundred_thousand_levels_are_fitted_saved_and_loaded_as_a_table(spark,
     assert sum(file.stat().st_size for file in Path(tmp_path).glob("model/**/metadata/part-*")) < 2000
 
 
+def test_bins_are_equally_full_and_survive_saving(spark, tmp_path):
+    train = spark.range(100).selectExpr("pow(id, 3) AS skewed", "int(id > 89) AS rare", "double(null) AS blank")
+    PipelineModel([fit_preparation(train, steps=dict.fromkeys(train.columns, Binned(4)))]).save(f"{tmp_path}/model")
+    rows = train.union(small_table(spark, [(None, 7, None), (-1e9, -1, None)], "a double, b int, c double"))
+    found = [row.features for row in PipelineModel.load(f"{tmp_path}/model").transform(rows).collect()]
+    assert_rows(found, [*[(n // 25, int(n > 89), 0) for n in range(100)], (1, 1, 0), (0, 0, 0)])
+
+
 def test_selection_leaves_ordinal_codes_alone(spark):
     rows = spark.range(60).selectExpr("id % 7 AS rank", "id % 3 AS kind", "id % 2 AS noise", "int(id % 3 = 1) AS label")
     chosen = fit_preparation(rows, ["noise"], ["kind"], keep_best=1, steps={"rank": "ordinal"})
