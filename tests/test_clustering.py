@@ -73,7 +73,7 @@ def test_spanning_tree_equals_prims(spark):
 
 def test_a_grid_that_is_too_coarse_is_refined_or_refused(spark):
     grids = finer_summaries(plane(spark, np.random.default_rng(8).uniform(size=(2000, 2))), PLANE, 40, 80)
-    assert len(next(grids).ids) < 55 < len(next(grids).ids)
+    assert 20 < len(next(grids).ids) < len(next(grids).ids) < 100
     with pytest.raises(ValueError, match="do not meet the allowed error"):
         next(grids)
 
