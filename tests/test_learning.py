@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.learning import estimators, pipeline_search, search
 from tablewright.operators.learning.depth_curve import tree_depth_curve
 from tablewright.operators.learning.descriptors import compare_descriptor_models
-from tablewright.operators.learning.ensembles import fit_adaboost, fit_boosted_early_stop, fit_stacked
+from tablewright.operators.learning.ensembles import ForestInParts, fit_adaboost, fit_boosted_early_stop, fit_stacked
 from tablewright.operators.learning.examples import held_out_part, lay_out, training_part
 from tablewright.operators.learning.preparation import Preparation, Prepared, fit_preparation
 from tablewright.operators.learning.spaces import Continuous, LogNormal
@@ -211,6 +211,16 @@ def test_adaboost_follows_its_weight_rule_and_takes_the_weighted_median(examples
     assert np.array_equal(predictions(model, examples), np.sort(votes)[np.arange(len(votes)), passed.argmax(axis=1)])
 
 
+def test_a_forest_in_parts_averages_all_its_different_trees(examples):
+    rows = examples.withColumn("label", (F.col("label") > 1).cast("double"))
+    model = ForestInParts(15, max_depth=3).fit(rows)
+    trees = [tree for part in model.stages[:-1:2] for tree in part.trees]
+    votes = [local(estimators.with_score(rows, tree).select("id", "score"), "id").score for tree in trees]
+    found = local(model.transform(rows).select("id", "score", "prediction"), "id")
+    assert len(set(map(tuple, votes))) == 15 and np.allclose(found.score, sum(votes) / 15)
+    assert (found.prediction == (found.score > 0.5)).all()
+
+
 def test_out_of_fold_scores_never_saw_their_own_fold(examples):
     train = training_part(examples)
     scored, models = predict_out_of_fold({"mean": estimators.tree_regressor(0)}, train)
