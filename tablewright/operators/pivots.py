@@ -141,8 +141,8 @@ class PivotIndex:
 
         tile = F.shiftright(F.col("b") * (F.col("b") + 1), 1) + F.col("a")
         needed = pairs.select(tile.alias("tile"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-        tiles = dealt_groups(self.vectors.join(needed, "block"), "tile", math.comb(self.n_blocks + 1, 2))
-        return tiles.applyInArrow(search_tile, schema)
+        copied = self.vectors.join(needed, "block") if self.n_blocks > 1 else self.vectors.withColumn("tile", F.lit(0))
+        return dealt_groups(copied, "tile", math.comb(self.n_blocks + 1, 2)).applyInArrow(search_tile, schema)
 
 
 def _choose_pivots(vectors: DataFrame) -> np.ndarray:
