@@ -21,7 +21,7 @@ from tablewright.runtime import checkpoint, spread, together
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.landing import csv_lines
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.parts import BUCKETS, PartedTables, parts_in
+from tablewright.sources.parts import BUCKETS, Layout, PartedTables, parts_in
 
 # What a meter writes in place of a reading that it lost.
 LOST_READING = -1
@@ -31,6 +31,7 @@ READINGS_SCHEMA = """
     arrived_at timestamp_ntz"""
 STATUS_SCHEMA = "meter string, n_dates bigint, n_lost bigint, last_date date, last_cum_power double"
 
+_MONTHS_SCHEMA = f"{STATUS_SCHEMA}, origin string"
 _UPLOAD_PATH = r"(?s)\Ameters/([^/]+)/.*\.(csv|zip)\z"
 _UPLOAD_KEY = ["file_path", "arrived_at"]
 
@@ -120,8 +121,10 @@ class ReadingsTable:
         arrived = readings_in(parsed)
         touched = parts_in(arrived.withColumn("part", part))
         merged = winning_readings(arrived.unionByName(state.read("readings", READINGS_SCHEMA, touched)))
-        summaries = state.read("months", f"{STATUS_SCHEMA}, origin string", buckets)
-        other_months = summaries.where(~F.col("origin").isin(touched))
+        summaries = state.read("months", _MONTHS_SCHEMA, buckets)
+        # A summary's bucket may have been split since it was written, so only the month of its origin still holds.
+        present_part = F.concat_ws("_", F.substring_index("origin", "_", 1), state.bucket_of("meter"))
+        other_months = summaries.where(~present_part.isin(touched))
 
         def write_readings() -> None:
             state.replace(commit, "readings", merged.withColumn("part", part))
@@ -129,6 +132,11 @@ class ReadingsTable:
             months = days.groupBy("meter", part.alias("origin")).agg(*_combined_status()).unionByName(other_months)
             state.replace(commit, "months", months.withColumn("part", state.bucket_of("meter")))
 
+        layouts = {
+            "readings": Layout(READINGS_SCHEMA, ["meter"]),
+            "months": Layout(_MONTHS_SCHEMA, ["meter"]),
+            "uploads": Layout(uploads.drop("part").schema, [_meter()]),
+        }
         with self.log.commit() as commit:
             together(
                 self.log.spark,
@@ -136,7 +144,7 @@ class ReadingsTable:
                 lambda: state.append(commit, "uploads", uploads, buckets),
                 lambda: commit.write("quarantine", parsed.dropna(subset="problem").drop("reading_date", "cum_power")),
             )
-            state.publish(commit)
+            state.publish(commit, layouts)
 
 
 def daily_output(readings: DataFrame) -> DataFrame:
@@ -156,7 +164,7 @@ def meter_file_ingest(
     """Merge new meter uploads into the readings table in the output folder, and return that table.
 
     Bad lines and damaged archives are quarantined. Running it again merges only what has arrived since.
-    The first run fixes the number of ``buckets`` that the meters are kept in.
+    The meters start out in so many ``buckets``, which split as the table grows.
     """
     table = ReadingsTable(CommitLog(spark, Outputs.of(spark, out_dir, "meter_file_ingest").path("meters")), buckets)
     table.merge(read_uploads(spark, data_dir, raw_folder))

@@ -1,9 +1,15 @@
-"""State that is kept in parts, so that an update reads and writes only the parts it touches."""
+"""State that is kept in parts, so that an update reads and writes only the parts it touches.
+
+Keys fall into buckets by linear hashing (Litwin, 1980). As the state grows, one bucket after the other
+is split, so buckets keep their size, and a batch costs what its keys cost, whatever the state holds.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,39 +17,54 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import ColumnLike
 from tablewright.runtime import small_table
-from tablewright.sources.commits import CommitLog, names_in, read_text, write_text
+from tablewright.sources.commits import CommitLog, bytes_in, names_in, read_text, write_text
 from tablewright.sources.outputs import Outputs
 
 BUCKETS = 8
+BUCKET_BYTES = 32 << 20
+BUCKET_BYTES_SETTING = "spark.tablewright.bucketBytes"
 
-# A part that has been added to this often is rewritten in one piece.
+# A part that has been added to this often has its newer pieces merged.
 MOST_PIECES = 16
 
+# A merge takes in an older piece only if that is at most this many times as large as all newer ones.
+_TIER_RATIO = 2
 _MANIFEST = "manifest.json"
 
 
+class Layout(NamedTuple):
+    """All columns of a table, and the ``keys`` that choose a row's bucket."""
+
+    schema: str | StructType
+    keys: Sequence[ColumnLike]
+
+
 class PartedTables:
     """The tables of a commit log as of its latest commit, whose manifest names the folders of every part.
 
-    Rows to be written name their ``part``. The number of ``buckets`` is fixed by the first commit.
+    Rows to be written name their ``part``: their bucket, perhaps after a prefix that ends in ``_``. The first
+    commit starts with so many ``buckets``. More are added to keep their mean size within the session's
+    ``spark.tablewright.bucketBytes``.
     """
 
     def __init__(self, log: CommitLog, buckets: int = BUCKETS) -> None:
         latest = log.latest()
         manifest = json.loads(read_text(log.spark, latest.path(_MANIFEST))) if latest else {}
         self.log, self.buckets = log, manifest.get("buckets", buckets)
+        self.first_buckets: int = manifest.get("first_buckets", self.buckets)
         self.folders: dict[str, dict[str, list[str]]] = manifest.get("folders", {})
+        self._sizes: dict[str, int] = manifest.get("sizes", {})
 
     def bucket_of(self, *keys: ColumnLike) -> Column:
         """The name of the bucket that a key falls in."""
-        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("string")
+        finer = F.pmod(F.xxhash64(*keys), F.lit(2 * self._round))
+        return F.when(finer < self.buckets, finer).otherwise(finer - self._round).cast("string")
 
     def read(self, table: str, schema: str | StructType, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its parts."""
-        spark, pieces = self.log.spark, self.folders.get(table, {})
+        pieces = self.folders.get(table, {})
         wanted = [part for part in pieces if parts is None or part in parts]
-        paths = [f"{self.log.folder}/{piece}" for part in wanted for piece in pieces[part]]
-        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+        return self._read([piece for part in wanted for piece in pieces[part]], schema)
 
     def replace(self, commit: Outputs, table: str, rows: DataFrame) -> None:
         """Make these rows the whole content of their parts."""
@@ -52,18 +73,61 @@ class PartedTables:
     def append(self, commit: Outputs, table: str, rows: DataFrame, parts: Collection[str]) -> None:
         """Add rows to the given parts."""
         pieces = self.folders.setdefault(table, {})
-        full = [part for part in parts if len(pieces.get(part, [])) >= MOST_PIECES]
-        if full:
-            own_part = F.regexp_extract("_metadata.file_path", r"part=([^/]*)/[^/]*$", 1)
-            rows = rows.unionByName(self.read(table, rows.drop("part").schema, full).withColumn("part", own_part))
+        merged = {piece for part in parts for piece in self._to_merge(pieces.get(part, []))}
+        if merged:
+            rows = rows.unionByName(self._read(merged, rows.drop("part").schema).withColumn("part", _own_part()))
         for part, written in self._write(commit, table, rows).items():
-            pieces[part] = written if part in full else pieces.get(part, []) + written
-
-    def publish(self, commit: Outputs) -> None:
-        """Write the manifest, as the last step of a commit."""
-        manifest = {"buckets": self.buckets, "folders": self.folders}
+            pieces[part] = [piece for piece in pieces.get(part, []) if piece not in merged] + written
+
+    def publish(self, commit: Outputs, layouts: Mapping[str, Layout]) -> None:
+        """End a commit: split buckets if the state has outgrown them, and write the manifest."""
+        allowed = int(self.log.spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+        needed = math.ceil(sum(self._current_sizes().values()) / allowed)
+        if needed > self.buckets:
+            self._grow(commit, needed, layouts)
+        counts = {"buckets": self.buckets, "first_buckets": self.first_buckets}
+        manifest = {**counts, "folders": self.folders, "sizes": self._current_sizes()}
         write_text(self.log.spark, commit.path(_MANIFEST), json.dumps(manifest))
 
+    @property
+    def _round(self) -> int:
+        """How many buckets there were when all of them had last been split equally often."""
+        return self.first_buckets << ((self.buckets // self.first_buckets).bit_length() - 1)
+
+    def _grow(self, commit: Outputs, buckets: int, layouts: Mapping[str, Layout]) -> None:
+        """Go on to so many buckets, rewriting only those that give up keys to a new one."""
+        finer = {new % (2 * self._round) for new in range(self.buckets, buckets)}
+        givers = {str(bucket if bucket < self.buckets else bucket - self._round) for bucket in finer}
+        self.buckets = buckets
+        for table, pieces in self.folders.items():
+            split = [part for part in pieces if part.rpartition("_")[2] in givers]
+            if split:
+                schema, keys = layouts[table]
+                rows = self._read([piece for part in split for piece in pieces.pop(part)], schema)
+                new_part = F.concat(F.regexp_extract(_own_part(), r"^.*_", 0), self.bucket_of(*keys))
+                pieces.update(self._write(commit, f"{table}-split", rows.withColumn("part", new_part)))
+
+    def _to_merge(self, pieces: Sequence[str]) -> Sequence[str]:
+        """The newest pieces of a full part, back to the first that is of a larger tier."""
+        if len(pieces) < MOST_PIECES:
+            return []
+        sizes, first = list(map(self._size, pieces)), len(pieces) - 1
+        while first and sizes[first - 1] <= _TIER_RATIO * sum(sizes[first:]):
+            first -= 1
+        return pieces[first:]
+
+    def _current_sizes(self) -> dict[str, int]:
+        return {piece: self._size(piece) for table in self.folders.values() for own in table.values() for piece in own}
+
+    def _size(self, piece: str) -> int:
+        if piece not in self._sizes:
+            self._sizes[piece] = bytes_in(self.log.spark, f"{self.log.folder}/{piece}")
+        return self._sizes[piece]
+
+    def _read(self, pieces: Iterable[str], schema: str | StructType) -> DataFrame:
+        spark, paths = self.log.spark, [f"{self.log.folder}/{piece}" for piece in pieces]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+
     def _write(self, commit: Outputs, table: str, rows: DataFrame) -> dict[str, list[str]]:
         # Sorted by their first column, so that a filter on it can skip most of a file.
         commit.write(table, rows.hint("rebalance", "part").sortWithinPartitions("part", rows.columns[0]), ["part"])
@@ -75,3 +139,7 @@ class PartedTables:
 def parts_in(rows: DataFrame) -> set[str]:
     """The parts that some rows name."""
     return {row.part for row in rows.select("part").distinct().collect()}
+
+
+def _own_part() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"part=([^/]*)/[^/]*$", 1)

@@ -17,7 +17,7 @@ from tablewright.plans.experiments.visits import DAY, TOTALS, USER, assigned_vis
 from tablewright.runtime import checkpoint
 from tablewright.sources.commits import CommitLog
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.parts import BUCKETS, PartedTables, parts_in
+from tablewright.sources.parts import BUCKETS, Layout, PartedTables, parts_in
 from tablewright.sources.tables import stream_table
 from tablewright.streaming.batches import FILES_PER_BATCH, once_per_batch, run_streams
 
@@ -59,7 +59,7 @@ def ab_monitor_stream(
     """Keep each experiment's daily conversion current as visit files arrive, and return the latest table.
 
     Each batch commits ``daily`` and its part of the ``ledger`` under ``batches``. Run it again on the
-    same folder to go on where it stopped. The first run fixes the number of the ledger's ``buckets``.
+    same folder to go on where it stopped. The ledger starts with so many ``buckets``, which split as it grows.
     """
     outputs = Outputs.of(spark, out_dir, "ab_monitor_stream")
     log = CommitLog(spark, outputs.path("batches"))
@@ -73,7 +73,7 @@ def ab_monitor_stream(
         days = before.unionByName(changes).groupBy(*DAY).agg(*summed_totals()).where(F.col("visits") > 0)
         commit.write("daily", days.withColumn("conversion", rates()["conversion"]))
         state.append(commit, "ledger", arrived, touched)
-        state.publish(commit)
+        state.publish(commit, {"ledger": Layout(LEDGER_SCHEMA, USER)})
 
     visits = assigned_visits(stream_table(spark, data_dir, "ab_visits", files_per_batch))
     run_streams(outputs, every, daily=visits.writeStream.foreachBatch(once_per_batch(log, update)))

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -11,8 +12,8 @@ from pyspark.errors import StreamingQueryException
 from tablewright import streaming
 from tablewright.catalog import plain_sql
 from tablewright.sources.commits import CommitLog
-from tablewright.sources.parts import PartedTables
-from tests.support import assert_rows, rows_of, run_plain_sql, write_table
+from tablewright.sources.parts import BUCKET_BYTES_SETTING, PartedTables
+from tests.support import assert_rows, rows_of, run_plain_sql, settings, write_table
 from tests.uploads import read_line_by_line, upload
 
 
@@ -91,14 +92,34 @@ def test_hourly_trips(spark, data_dir, tmp_path, monkeypatch):
     assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("trip_id"), impossible)
 
 
-def test_meter_upserts(spark, data_dir, tmp_path, monkeypatch):
+def plain_meter_status(data_dir):
     expected = []
     for meter, rows in pd.DataFrame(read_line_by_line(data_dir)).groupby(0):
         good = rows[rows[2] != -1]
         expected.append((meter, len(rows), len(rows) - len(good), good[1].iloc[-1], good[2].iloc[-1]))
+    return expected
+
+
+def test_meter_upserts(spark, data_dir, tmp_path, monkeypatch):
     files = rows_of(data_dir, "landing_files")
     result = run_with_a_stop(spark, streaming.meter_upsert_stream, "landing_files", files, tmp_path, monkeypatch)
-    assert_rows(result, expected)
+    assert_rows(result, plain_meter_status(data_dir))
+
+
+def test_experiment_monitor_while_its_buckets_split(spark, tiny_dir, tmp_path, monkeypatch):
+    job, visits = streaming.ab_monitor_stream, rows_of(tiny_dir, "ab_visits")
+    with settings(spark, {BUCKET_BYTES_SETTING: "4000"}):
+        result = run_with_a_stop(spark, partial(job, buckets=1), "ab_visits", visits, tmp_path, monkeypatch)
+    assert_rows(result, run_plain_sql(plain_sql(job), tiny_dir)[1])
+    assert len(list(tmp_path.glob("out/batches/*/ledger-split"))) > 1
+
+
+def test_meter_upserts_while_their_buckets_split(spark, tiny_dir, tmp_path, monkeypatch):
+    job, files = partial(streaming.meter_upsert_stream, buckets=1), rows_of(tiny_dir, "landing_files")
+    with settings(spark, {BUCKET_BYTES_SETTING: "15000"}):
+        result = run_with_a_stop(spark, job, "landing_files", files, tmp_path, monkeypatch)
+    assert_rows(result, plain_meter_status(tiny_dir))
+    assert len(list(tmp_path.glob("out/meters/*/readings-split"))) > 1
 
 
 @pytest.fixture
