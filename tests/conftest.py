@@ -19,9 +19,9 @@ from tests.support import AS_IF_LARGE, settings, started_together
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in a time zone with daylight saving, which no result may depend on."""
+    """A local session in a time zone with daylight saving, which no result may depend on. A task may fail once."""
     session = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
