@@ -7,15 +7,16 @@ pass puts them side by side. Only ids and short signatures are sorted; vectors v
 A window cannot see all links of a vector with more neighbours than it holds. Such vectors and those
 around them form *crowds*, whose links are then counted exactly, without listing them.
 
-Nor can a window span a longer *run* of vectors that share the prefix, as unrelated ones do when they
-lean in one direction. Such runs are compared in full, in tiles. A pair that shares the prefix in any
-pass is thus found however dense its surroundings are.
+Nor can a window span a longer *run* of vectors that share the prefix. Each label gets a prefix that
+keeps its runs short, also where its vectors lean in one direction, and the passes that this prefix
+needs. The runs that still exceed a window are compared in full, in tiles. A pair that shares the
+prefix in any pass is thus found however dense its surroundings are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,9 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import holds
-from tablewright.functions.numbers import or_zero
+from tablewright.functions.numbers import or_zero, random_fraction
 from tablewright.llm.arrays import binary_column
 from tablewright.llm.corpus import one_row_per_id, read_corpus_table
+from tablewright.llm.pass_plan import KEY_BITS, PassPlan, most_differing, plan_passes
 from tablewright.llm.tiles import deal_into_tiles, map_tiles
 from tablewright.operators.clustering.components import connected_components, lowest_reachable
 from tablewright.operators.joins import broadcast_if_small, join_lookup
@@ -35,16 +37,12 @@ from tablewright.operators.ranking import with_position
 from tablewright.runtime import checkpoint
 
 TILE_VECTORS = 1024
+SAMPLE_VECTORS = 128
 
-_KEY_BITS = 64
-_SIGNATURE_BITS = 256
-# A link's signatures differ in this many standard deviations more bits than expected less than once in 10**8.
-_SIGNATURE_SIGMAS = 7
-# A window holds this many runs of evenly spread vectors. This divides the work between windows and tiles.
-_DENSITY_ALLOWANCE = 4
 _STRETCH_ROWS = 8192
 _ROUNDING = 1e-9
-_KEYS = "pass int, peers long, key long, vec_id long, signature binary"
+_KEYS = "pass int, key long, signature binary, peers long, vec_id long, prefix_bits long"
+_PLANS = "peers long, prefix_bits long, passes long, signature_bits long"
 _FINDINGS = "vec_id long, links long, joins long"
 
 
@@ -60,17 +58,20 @@ def embedding_duplicate_groups(
     miss_rate: float = 1e-5,
     seed: int = 0,
     tile_vectors: int = TILE_VECTORS,
+    sample_vectors: int = SAMPLE_VECTORS,
 ) -> DataFrame:
     """Link the rows of one ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
     Each ``vec_id`` comes with its ``n_links`` and its ``component_id``, the smallest id that links lead
-    to, which is the one that is ``kept``. No link is false. There are as many passes as it takes to miss
-    a pair at the threshold with about the chance ``miss_rate``, so their number grows slowly with the table.
-    That chance holds however the vectors are spread; those that lie densely only take more work.
+    to, which is the one that is ``kept``. No link is false. A label has as many passes as it takes to miss
+    a pair at the threshold with about the chance ``miss_rate``, so their number grows slowly with its size.
+    That chance holds however the vectors are spread. About ``sample_vectors`` of each label are measured
+    to plan its passes for the least work.
 
     A row is linked with nothing if its label or vector is null, or the vector is empty, zero or holds a
-    null or non-finite value. Vectors of different lengths are not compared. Equal vectors are linked.
-    Ids follow :func:`one_row_per_id`; other columns are ignored.
+    null or non-finite value. Vectors of different lengths are not compared. Equal vectors are linked, and
+    so is a pair exactly at the threshold. Ids follow :func:`one_row_per_id`, other columns are ignored,
+    and no rows give no rows.
     """
     if not 0 < threshold < 1 or window < 1:
         raise ValueError("The threshold must lie between 0 and 1, and a window must hold a vector.")
@@ -80,8 +81,8 @@ def embedding_duplicate_groups(
     distinct = checkpoint(_distinct_vectors(rows))
 
     angle = math.acos(threshold)
-    prefix_bits = _prefix_bits(distinct, window)
-    ordered = _sorted_passes(distinct, _passes_needed(prefix_bits, angle, miss_rate), seed)
+    planner = partial(plan_passes, angle=angle, window=window, miss_rate=miss_rate)
+    ordered = _sorted_passes(distinct, checkpoint(_plans(distinct, planner, sample_vectors, seed)), seed)
     candidates = _window_pairs(ordered, angle, window)
     near = checkpoint(_with_cosines(candidates, distinct).where(F.col("cosine") >= math.cos(2 * angle)))
     near = near.unionByName(near.withColumns({"a": F.col("b"), "b": F.col("a")}))
@@ -89,7 +90,7 @@ def embedding_duplicate_groups(
     in_windows = near.where(F.col("cosine") >= threshold).select(
         "a.vec_id", F.col("b.copies").alias("links"), F.col("b.vec_id").alias("joins")
     )
-    in_runs = _links_within_runs(_long_runs(ordered, prefix_bits, window), distinct, crowds, threshold, tile_vectors)
+    in_runs = _links_within_runs(_long_runs(ordered, window), distinct, crowds, threshold, tile_vectors)
     findings = checkpoint(
         _links_outside_crowds(in_windows.unionByName(in_runs).distinct(), crowds)
         .unionByName(_links_within_crowds(distinct.join(crowds, "vec_id"), threshold, tile_vectors))
@@ -126,21 +127,27 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_bits(distinct: DataFrame, window: int) -> int:
-    """The length of a prefix that few evenly spread vectors share."""
-    largest = distinct.groupBy("peers").count().agg(or_zero(F.max("count"))).first()[0]
-    return math.ceil(math.log2(max(_DENSITY_ALLOWANCE * largest / window, 2)))
+def _plans(
+    distinct: DataFrame, planner: Callable[[np.ndarray, int], PassPlan], sample_vectors: int, seed: int
+) -> DataFrame:
+    """The :class:`PassPlan` of each set of ``peers``, from its size and a sample of its vectors."""
+    sized = join_lookup(distinct, distinct.groupBy("peers").count(), ["peers"])
+    sample = sized.where(random_fraction("vec_id", "pass plan", seed) * F.col("count") < sample_vectors)
+    # Each set also gives its first vector, so that none is left without a sample.
+    firsts = distinct.groupBy("peers").agg(F.count("*").alias("count"), F.min_by("embedding", "vec_id"))
+    drawn = sample.select("peers", "count", "embedding").union(firsts)
 
+    def plan(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = planner(_unit_rows(rows["embedding"]), rows["count"][0].as_py())
+        return pa.RecordBatch.from_pylist([{"peers": rows["group"][0].as_py(), **found._asdict()}])
 
-def _passes_needed(prefix_bits: int, angle: float, miss_rate: float) -> int:
-    """A pass finds every pair that shares the prefix. Each bit agrees by the pair's angle."""
-    return math.ceil(math.log(miss_rate) / math.log1p(-((1 - angle / math.pi) ** prefix_bits)))
+    return map_tiles(drawn.withColumnRenamed("peers", "group").withColumn("tile", F.lit(0)), plan, _PLANS)
 
 
-def _sorted_passes(distinct: DataFrame, passes: int, seed: int) -> DataFrame:
+def _sorted_passes(distinct: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
     """Each vector's ``key`` in each ``pass``, with its ``position`` in the order of them all."""
-    keys = distinct.select("vec_id", "peers", "embedding").mapInArrow(partial(_sort_keys, passes, seed), _KEYS)
-    return with_position(keys, ["pass", "peers", "key", "vec_id"])
+    planned = join_lookup(distinct.select("vec_id", "peers", "embedding"), plans, ["peers"])
+    return with_position(planned.mapInArrow(partial(_sort_keys, seed), _KEYS), ["pass", "peers", "key", "vec_id"])
 
 
 def _window_pairs(ordered: DataFrame, angle: float, window: int) -> DataFrame:
@@ -148,14 +155,12 @@ def _window_pairs(ordered: DataFrame, angle: float, window: int) -> DataFrame:
     # Stretches of the order overlap by a window, so that no pair is lost between two tasks.
     length = max(_STRETCH_ROWS, window)
     first, last = (F.floor(place / length) for place in (F.col("position") - window, F.col("position")))
-    stretches = ordered.drop("key").withColumn("stretch", F.explode(F.sequence(first, last))).groupBy("stretch")
-    expected = _SIGNATURE_BITS * angle / math.pi
-    most_differing = expected + _SIGNATURE_SIGMAS * math.sqrt(expected + 1)
+    stretches = ordered.drop("key", "prefix_bits").withColumn("stretch", F.explode(F.sequence(first, last)))
 
     def neighbours(stretch: pa.Table) -> pa.Table:
-        return _close_in_order(stretch.sort_by("position"), window, most_differing)
+        return _close_in_order(stretch.sort_by("position"), window, angle)
 
-    return stretches.applyInArrow(neighbours, "low long, high long").distinct()
+    return stretches.groupBy("stretch").applyInArrow(neighbours, "low long, high long").distinct()
 
 
 def _with_cosines(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -172,10 +177,11 @@ def _crowds(near: DataFrame, window: int) -> DataFrame:
     return connected_components(edges.join(broadcast_if_small(crowded), "vec_id", "left_semi")).toDF("vec_id", "group")
 
 
-def _long_runs(ordered: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+def _long_runs(ordered: DataFrame, window: int) -> DataFrame:
     """Each ``vec_id`` in a run whose ends lie more than a window apart, with the run's first position as ``group``."""
     run = ["pass", "peers", "prefix"]
-    rows = ordered.withColumn("prefix", F.shiftright("key", _KEY_BITS - prefix_bits)).select(*run, "vec_id", "position")
+    prefix = F.call_function("shiftright", F.col("key"), (KEY_BITS - F.col("prefix_bits")).cast("int"))
+    rows = ordered.withColumn("prefix", prefix).select(*run, "vec_id", "position")
     runs = rows.groupBy(*run).agg(F.min("position").alias("group"), F.max("position").alias("last"))
     long_runs = runs.where(F.col("last") - F.col("group") > window).drop("last")
     return join_lookup(rows, long_runs, run, "inner").select("group", "vec_id")
@@ -235,8 +241,12 @@ def _cosine(first: str, second: str) -> Column:
 
 
 def _by_length(vectors: pa.Array) -> list[np.ndarray]:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    return [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+    return _by_value(pc.list_value_length(vectors))
+
+
+def _by_value(column: pa.Array) -> list[np.ndarray]:
+    values = column.to_numpy()
+    return [np.flatnonzero(values == value) for value in np.unique(values)]
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -247,27 +257,31 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), tiny)
 
 
-def _sort_keys(passes: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch.take(same) for batch in batches for same in _by_length(batch["embedding"])):
-        units, random = _unit_rows(rows["embedding"]), np.random.default_rng(seed)
-        bits = _sign_bits(units, random, _SIGNATURE_BITS)
+def _sort_keys(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    of_one_length = (batch.take(same) for batch in batches for same in _by_length(batch["embedding"]))
+    for rows in (batch.take(same) for batch in of_one_length for same in _by_value(batch["signature_bits"])):
+        units, random, passes = _unit_rows(rows["embedding"]), np.random.default_rng(seed), rows["passes"].to_numpy()
+        bits = _sign_bits(units, random, rows["signature_bits"][0].as_py())
+        carried = {name: rows[name] for name in ("peers", "vec_id", "prefix_bits")}
         signatures = binary_column(bits.ravel(), np.arange(len(rows) + 1) * bits.shape[1])
-        for number in range(passes):
-            keys = _sign_bits(units, random, _KEY_BITS).view(np.int64).ravel()
-            columns = [np.full(len(rows), number, np.int32), rows["peers"], keys, rows["vec_id"], signatures]
-            yield pa.record_batch(columns, ["pass", "peers", "key", "vec_id", "signature"])
+        for number in range(passes.max()):
+            keys = _sign_bits(units, random, KEY_BITS).view(np.int64).ravel()
+            columns = {"pass": np.full(len(rows), number, np.int32), "key": keys, "signature": signatures, **carried}
+            yield pa.record_batch(columns).filter(number < passes)
 
 
 def _sign_bits(units: np.ndarray, random: np.random.Generator, count: int) -> np.ndarray:
     return np.packbits(units @ random.standard_normal((units.shape[1], count)) > 0, axis=1)
 
 
-def _close_in_order(stretch: pa.Table, window: int, most_differing: float) -> pa.Table:
+def _close_in_order(stretch: pa.Table, window: int, angle: float) -> pa.Table:
     ids, peers, passes = (stretch[name].to_numpy() for name in ("vec_id", "peers", "pass"))
-    signatures = np.frombuffer(b"".join(stretch["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
+    # Labels differ in the length of their signatures, and NumPy pads the shorter ones with zeros.
+    signatures = np.array(stretch["signature"].to_pylist()).view(np.uint64).reshape(len(ids), -1)
+    limits = most_differing(8 * pc.binary_length(stretch["signature"]).to_numpy(), angle)
     pairs = []
     for step in range(1, window + 1):
-        close = np.bitwise_count(signatures[step:] ^ signatures[:-step]).sum(axis=1) <= most_differing
+        close = np.bitwise_count(signatures[step:] ^ signatures[:-step]).sum(axis=1) <= limits[step:]
         close &= (peers[step:] == peers[:-step]) & (passes[step:] == passes[:-step])
         pairs.append([ids[step:][close], ids[:-step][close]])
     return pa.table(list(np.sort(np.hstack(pairs), axis=0)), ["low", "high"])

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from tablewright.llm.embedding_dedup import embedding_duplicate_groups, embedding_duplicate_report
+from tablewright.llm.pass_plan import plan_passes
 from tablewright.runtime import small_table
 from tests.llm.support import smallest_reachable
 from tests.support import assert_rows, rows_of
@@ -75,6 +77,49 @@ def test_runs_that_span_many_tiles_count_copies_and_crowds_once(spark):
     assert_one_label_equals_brute_force(spark, vectors, window=2, tile_vectors=32)
 
 
+def plan_for(units, n_vectors):
+    return plan_passes(units[:128], n_vectors, math.acos(0.98), window=16, miss_rate=1e-5)
+
+
+def test_ten_times_the_leaning_vectors_take_about_twenty_times_the_comparisons():
+    def comparisons(n_vectors):
+        units, random = leaning_pairs(n_vectors // 2), np.random.default_rng(2)
+        plan, total = plan_for(units, n_vectors), 0
+        for _ in range(plan.passes):
+            signs = units @ random.standard_normal((64, plan.prefix_bits)) > 0
+            _, runs = np.unique(signs @ (1 << np.arange(plan.prefix_bits)), return_counts=True)
+            total += 16 * n_vectors + (runs[runs > 17] ** 2).sum()
+        return total
+
+    assert comparisons(50_000) < 25 * comparisons(5_000)
+
+
+@pytest.mark.parametrize("n_vectors", [1, 1000, 10**9])
+@pytest.mark.parametrize("sample", [leaning_pairs(128), np.eye(64), np.eye(64)[:1]])
+def test_every_plan_keeps_the_miss_rate(sample, n_vectors):
+    plan = plan_for(sample, n_vectors)
+    assert (1 - (1 - math.acos(0.98) / math.pi) ** plan.prefix_bits) ** plan.passes <= 1e-5
+
+
+def test_a_crowd_does_not_lengthen_the_prefix():
+    spread = np.eye(64)
+    assert plan_for(np.vstack([spread, np.tile(spread[0], (32, 1))]), 10**6) == plan_for(spread, 10**6)
+
+
+def test_labels_with_different_plans_share_a_table(spark):
+    spread = np.random.default_rng(3).standard_normal((150, 64))
+    vectors = np.vstack([leaning_pairs(1500), spread, spread + 0.2 * spread[::-1], spread[:1]])
+    labels = np.repeat([0, 1, 2], [3000, 300, 1])
+    rows = small_table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True), SCHEMA)
+    assert_rows(embedding_duplicate_groups(rows), plain_groups(range(len(vectors)), vectors, labels))
+
+
+def test_a_cosine_exactly_at_the_threshold_is_a_link(spark):
+    rows = small_table(spark, [(0, [1.0, 0.0], 1), (1, [4.0, 3.0], 1), (2, [4.0, -3.0001], 1)], SCHEMA)
+    found = embedding_duplicate_groups(rows, threshold=0.8, sample_vectors=0)
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [*[(vector, 1) for vector in unusable * 2], ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0], 2)]
