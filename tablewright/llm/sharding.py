@@ -21,6 +21,7 @@ RECORD_BYTES = 16
 # The first sample draws this many splitters per largest allowed range, and each later one this many times more.
 _OVERSAMPLING = 4
 _KEY = ("text_hash", "doc_id")
+_ID_LIMITS = (-(2**63), 2**63 - 1)
 
 
 class _Ranges(NamedTuple):
@@ -54,12 +55,13 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.01, seed: i
     """Add each document's ``size`` in bytes, its ``shard`` and its ``slot`` there, both counted from 0.
 
     Documents are ordered by a hash of their text and then by id. That mixes the sources and keeps equal
-    texts side by side, yet lets a splitter fall within a large group of them. A shard differs from the
-    mean by at most ``tolerance`` of it plus the largest document. Rows come sorted by shard and slot,
-    and any number of tasks can write one shard.
+    texts in one shard, unless they alone exceed ``tolerance`` of a shard. A shard differs from the mean
+    by at most ``tolerance`` of it plus the largest document. Rows come sorted by shard and slot, and any
+    number of tasks can write one shard.
 
-    A null text counts as empty. With few documents some shards stay empty. Ids follow
-    :func:`one_row_per_id`. Other columns are kept, except any that have the three new names.
+    A null text counts as empty, and a text of any length stays whole. With few documents some shards stay
+    empty, and no rows give no rows. Ids follow :func:`one_row_per_id`. Other columns are kept, except that
+    those with the three new names are replaced, so a sharded table can be sharded again.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("Sharding needs at least one shard and a positive tolerance.")
@@ -84,23 +86,27 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.01, seed: i
 def _even_ranges(keys: DataFrame, share: float) -> _Ranges:
     """Ranges of which none holds more than ``share`` of all bytes beside its largest record.
 
-    A key becomes a splitter with a chance in proportion to its size. The ranges are then measured on
-    all rows, and the overfull ones are sampled again, more densely, until none is left.
+    A key is drawn with a chance in proportion to its size. The ranges are then measured on all rows, and
+    the overfull ones are sampled again, more densely, until none is left. A drawn key gives a splitter on
+    either side of its text's copies, and is a splitter itself only in a range of nothing but such copies.
     """
     allowed = max(keys.agg(or_zero(F.sum("size"))).first()[0] * share, 1)
-    splitters, to_split = np.empty(0, "S16"), keys
+    splitters, to_split = np.empty(0, "S16"), keys.withColumn("mixed", F.lit(True))
+    cuts = F.when(F.col("mixed"), F.lit(list(_ID_LIMITS))).otherwise(F.array("doc_id"))
+    measures = [F.sum("size"), F.count("*"), F.max("size"), (F.min("text_hash") < F.max("text_hash")).cast("long")]
     for attempt in itertools.count(1):
         draw = F.xxhash64(*_KEY, F.lit(attempt)) / 2.0**64 + 0.5
-        sample = to_split.where(draw < F.col("size") * (_OVERSAMPLING**attempt / allowed)).select(*_KEY)
-        splitters = np.union1d(splitters, _comparable(*sample.toArrow().columns))
+        sample = to_split.where(draw < F.col("size") * (_OVERSAMPLING**attempt / allowed))
+        splitters = np.union1d(splitters, _comparable(*sample.select("text_hash", F.explode(cuts)).toArrow().columns))
         ranged = keys.withColumn("range", _range_of(splitters))
-        measured = ranged.groupBy("range").agg(F.sum("size"), F.count("*"), F.max("size")).toArrow()
-        sizes, rows, largest = figures = np.zeros((3, len(splitters) + 1), np.int64)
+        measured = ranged.groupBy("range").agg(*measures).toArrow()
+        sizes, rows, largest, mixed = figures = np.zeros((len(measures), len(splitters) + 1), np.int64)
         figures[:, measured["range"].to_numpy()] = [column.to_numpy() for column in measured.columns[1:]]
         overfull = np.flatnonzero(sizes - largest > allowed)
         if not len(overfull):
             return _Ranges(splitters, sizes, rows)
-        to_split = ranged.join(F.broadcast(keys.sparkSession.createDataFrame(pa.table({"range": overfull}))), "range")
+        again = keys.sparkSession.createDataFrame(pa.table({"range": overfull, "mixed": mixed[overfull] > 0}))
+        to_split = ranged.join(F.broadcast(again), "range")
 
 
 def _deal(ranges: _Ranges, shards: int, tasks: int) -> pa.Table:

@@ -3,6 +3,7 @@
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.llm import sharding
 from tablewright.llm.sharding import assign_shards, shard_manifest
@@ -33,6 +34,30 @@ def test_a_hot_text_is_split_and_other_copies_stay_together(docs, as_if_large):
     assert assigned.equals(local(assign_shards(docs.repartition(5), 10), "doc_id"))
 
 
+def test_shards_are_the_exact_cut_of_the_sorted_documents_within_the_tolerance(docs):
+    hashed = docs.withColumn("hashed", F.xxhash64(F.lit(0), F.coalesce("text", F.lit(""))))
+    rows = local(assign_shards(hashed, 10)).sort_values(["hashed", "doc_id"])
+    assert rows.shard.is_monotonic_increasing and (rows.slot == rows.groupby("shard").cumcount()).all()
+    sizes = rows.text.fillna("").map(lambda text: len(text.encode()) + 16)
+    middles, shard_bytes = sizes.cumsum() - sizes / 2, sizes.sum() / 10
+    slack = (0.01 * shard_bytes + sizes.max()) / 2
+    assert rows.shard.between((middles - slack) // shard_bytes, (middles + slack) // shard_bytes).all()
+
+
+def test_copies_that_fit_the_tolerance_share_a_shard(spark):
+    assigned = local(assign_shards(corpus(spark, [prose(n % 500, 10) for n in range(4000)]), 20, tolerance=0.1))
+    assert_even(assigned, 20, 0.1)
+    assert (assigned.groupby("text").shard.nunique() == 1).all()
+
+
+def test_a_sharded_table_with_a_very_long_text_can_be_sharded_again(spark):
+    docs = corpus(spark, ["é" * 2_000_000, *[prose(n, 5) for n in range(20)]])
+    again = assign_shards(assign_shards(docs, 2), 3)
+    assert again.columns == ["doc_id", "text", "size", "shard", "slot"]
+    assert_rows(again.drop("text"), assign_shards(docs, 3).drop("text").collect())
+    assert again.where("doc_id = 0").select(F.length("text"), "size").first() == (2_000_000, 4_000_016)
+
+
 def test_overfull_ranges_are_subdivided(docs, monkeypatch):
     monkeypatch.setattr(sharding, "_OVERSAMPLING", 1.3)
     assert_even(local(assign_shards(docs, 30, tolerance=0.1)), 30, 0.1)
