@@ -60,6 +60,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     A text that is null or has no words matches nothing, on either side. An item without an id causes
     hits but is not listed. Document ids follow :func:`one_row_per_id`; other columns are ignored.
+    A text of any length is searched whole. An empty benchmark hits nothing, and no documents give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -71,7 +71,8 @@ def score_documents(
 
     A null or empty text is one end mark. Without training documents every token is the unknown word,
     which then has probability one. Ids follow :func:`one_row_per_id`; other columns are ignored. About
-    one n-gram in ten million shares its fingerprint, and so its count, with another.
+    one n-gram in ten million shares its fingerprint, and so its count, with another. A text of any
+    length is scored whole, and no rows give no rows.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")

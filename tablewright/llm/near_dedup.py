@@ -91,6 +91,7 @@ def near_duplicate_groups(
     That document is the one that is ``kept``. Shingles ignore spacing and the case of A to Z, and are
     compared by 63-bit hashes. A text shorter than a shingle is one shingle. A text that is null or has no
     words has none and is linked with nothing. Ids follow :func:`one_row_per_id`; other columns are ignored.
+    A text of any length is compared whole, a pair exactly at the threshold is linked, and no rows give no rows.
     """
     if not 0 < similarity.threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

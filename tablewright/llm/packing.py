@@ -52,7 +52,8 @@ def pack_documents(
     as little-endian unsigned 32-bit integers, and ``doc_tokens`` counts all of the document's.
 
     Every document ends with ``end_id``, which is all that a null or empty text has. Documents at one
-    point follow each other by id. Ids follow :func:`one_row_per_id`; other columns are ignored.
+    point follow each other by id. Ids follow :func:`one_row_per_id`; other columns are ignored. A long
+    text spans as many sequences as it needs, and no rows give no rows.
     """
     if sequence_length < 1:
         raise ValueError("A sequence needs room for at least one token.")

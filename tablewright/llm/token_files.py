@@ -58,7 +58,8 @@ def write_token_files(
     """Tokenize the documents, end each with ``end_id``, and write them with codes of at most ``max_bits``.
 
     A null or empty text is the end id alone, and an empty table gives a folder without blocks. Ids follow
-    :func:`one_row_per_id`; other columns are ignored. The folder must not hold token files yet.
+    :func:`one_row_per_id`; other columns are ignored. A text of any length is written whole. The folder
+    must not hold token files yet.
     """
     spark = docs.sparkSession
     out, encoder = Outputs(spark, folder), Encoder(spark, end_id, tokenizer_file)

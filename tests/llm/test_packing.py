@@ -2,14 +2,15 @@
 
 import itertools
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tablewright.llm import tokens
+from tablewright.llm.arrays import mix
 from tablewright.llm.hilbert import hilbert_keys
-from tablewright.llm.packing import assemble_sequences, pack_documents, packed_pieces
+from tablewright.llm.packing import HASHED_FEATURES, assemble_sequences, pack_documents, packed_pieces
 from tests.llm.support import ODD_TEXTS, corpus, prose, token_ids, vocabulary_file
 from tests.support import rows_of
 
@@ -53,6 +54,21 @@ def test_neighbours_share_a_topic_however_the_input_is_split(spark):
     assert np.mean(np.diff(first) % 5 == 0) > 0.8
 
 
+def test_documents_follow_the_order_of_a_plain_sort_along_the_curve(spark):
+    texts = [None, "", *["same text"] * 3, *[prose(seed, 5 + seed) for seed in range(80)]]
+    directions = np.random.default_rng(0).standard_normal((HASHED_FEATURES, 4))
+
+    def point_of(text):
+        features = Counter((mix(np.array(token_ids(text, 1), np.uint64)) % HASHED_FEATURES).tolist())
+        return sum((count / features.total()) ** 0.5 * directions[feature] for feature, count in features.items())
+
+    points = np.array(list(map(point_of, texts)))
+    squashed = np.tanh((points - points.mean(axis=0)) / points.std(axis=0))
+    keys = hilbert_keys(np.rint((squashed + 1) / 2 * (2**15 - 1)), 15)
+    firsts = pack_documents(corpus(spark, texts), 64).where("start = 0").orderBy("sequence_id", "offset")
+    assert [row.doc_id for row in firsts.collect()] == np.argsort(keys, kind="stable").tolist()
+
+
 def test_job_on_the_sample_tables(spark, tiny_dir):
     ids = {doc["doc_id"]: token_ids(doc["text"], 1) for doc in rows_of(tiny_dir, "documents")}
     place, seen = 0, defaultdict(int)
