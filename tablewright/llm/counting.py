@@ -8,7 +8,12 @@ into as many *buckets*:
 2. Each bucket adds up all it received, and answers every row with the totals, in the order asked.
 3. Each block is grouped with its answers. It derives its keys again, so no position is ever shuffled.
 
-A key costs one entry per block however often it occurs, and no task holds more than one block or
+With millions of buckets a share would be a single key. So no node sends to more than ``MOST_FAN_OUT``
+others: beyond that, shares travel in *hops*, each of which settles one digit of the bucket's number.
+The nodes on the way add up what they pass on, and hand the answers back along the same path. One hop
+serves 32 GB of text, and two serve 128 TB.
+
+A key costs one entry per sender however often it occurs, and no task holds more than one block or
 bucket at a time. Blocks depend only on document ids, so a task that is run again asks the same.
 """
 
@@ -16,11 +21,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -29,12 +35,14 @@ from tablewright.llm.arrays import in_slices, offsets_of
 from tablewright.runtime import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
+TASK_BYTES = 128 << 20
+MOST_FAN_OUT = 4096
 
 # To keep all cores busy on a small corpus, blocks may be this many times smaller.
 _MOST_SHRINKAGE = 16
 _ROW_BYTES = 16
-_REQUESTS = "block int, bucket int, size long, keys binary, counts binary"
-_ANSWERS = "block int, bucket int, size long, counts binary"
+_REQUESTS = "sender int, receiver int, size long, keys binary, routes binary, counts binary"
+_ANSWERS = "sender int, receiver int, size long, counts binary"
 
 
 class Tally(NamedTuple):
@@ -63,75 +71,112 @@ class CorpusCounter:
     """Counts keys over a table that has a unique ``doc_id`` and a ``text`` that is never null."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        size = docs.agg(or_zero(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES))).first()[0] / block_bytes
+        size = docs.agg(or_zero(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES))).first()[0]
+        busy = min(shuffle_partitions(docs.sparkSession), math.ceil(size / block_bytes * _MOST_SHRINKAGE))
         self.docs = docs
-        self.tasks = max(min(shuffle_partitions(docs.sparkSession), math.ceil(size * _MOST_SHRINKAGE)), 1)
-        self.parts = max(math.ceil(size), self.tasks)
+        self.tasks = max(busy, math.ceil(size / TASK_BYTES), 1)
+        self.hops = plan_hops(max(math.ceil(size / block_bytes), self.tasks))
 
     def apply(self, block_of: Callable[[pa.RecordBatch], Block], schema: str) -> DataFrame:
         """Count the keys of all blocks, and return what each block makes of its totals."""
-        parts = self.parts
+        first = self.hops[0]
 
         def opened(docs: pa.Table) -> Block:
             return block_of(docs.sort_by("doc_id").combine_chunks().to_batches()[0])
 
         def ask(docs: pa.Table) -> pa.Table:
-            return _Request(opened(docs).tally(), parts).rows(docs["block"][0].as_py())
+            return first.send(opened(docs).tally(), docs["block"][0].as_py())
 
         def finish(docs: pa.Table, answers: pa.Table) -> pa.Table:
             block = opened(docs)
-            return block.finish(_Request(block.tally(), parts).totals(answers))
+            return block.finish(_Request(block.tally(), first).totals(answers))
 
-        dealt = self.docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
-        requests = self._grouped(dealt, "block").applyInArrow(ask, _REQUESTS)
-        answers = self._grouped(requests, "bucket").applyInArrow(_answer, _ANSWERS)
-        return self._grouped(dealt, "block").cogroup(self._grouped(answers, "block")).applyInArrow(finish, schema)
+        dealt = self.docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(first.reach)).cast("int"))
+        *relayed, delivered = self._routed(self._grouped(dealt, "block").applyInArrow(ask, _REQUESTS))
+        answers = delivered.applyInArrow(_answer, _ANSWERS)
+        for hop, requests in reversed(list(zip(self.hops[1:], relayed, strict=True))):
+            answers = requests.cogroup(self._grouped(answers, "sender")).applyInArrow(_handing_back(hop), _ANSWERS)
+        return self._grouped(dealt, "block").cogroup(self._grouped(answers, "sender")).applyInArrow(finish, schema)
 
     def distinct_and_total(self, tally_of: Callable[[pa.RecordBatch], Tally]) -> tuple[int, int]:
         """The number of distinct keys in the corpus, and the sum of their counts."""
-        parts = self.parts
+        first = self.hops[0]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # The whole task is one sender, so a key takes the same path however a rerun cuts its batches.
+            sender = TaskContext.get().partitionId() % first.reach
             for batch in batches:
                 tallies = map(tally_of, in_slices([batch], "text", BLOCK_BYTES))
-                yield from _Request(Tally(*map(np.concatenate, zip(*tallies, strict=True))), parts).rows(0).to_batches()
+                yield from first.send(Tally(*map(np.concatenate, zip(*tallies, strict=True))), sender).to_batches()
 
         def add_up(requests: pa.Table) -> pa.Table:
             keys = np.sort(_unpack(requests, "keys", running=True))
             total = int(_unpack(requests, "counts").sum())
             return pa.table({"keys": [1 + np.count_nonzero(np.diff(keys))], "total": [total]})
 
-        buckets = self._grouped(self.docs.mapInArrow(send, _REQUESTS), "bucket")
-        sums = buckets.applyInArrow(add_up, "keys long, total long")
+        *_, delivered = self._routed(self.docs.mapInArrow(send, _REQUESTS))
+        sums = delivered.applyInArrow(add_up, "keys long, total long")
         return tuple(sums.agg(or_zero(F.sum("keys")), or_zero(F.sum("total"))).first())
 
+    def _routed(self, requests: DataFrame) -> list[GroupedData]:
+        """The requests of every hop, grouped by their receivers. Those of the last hop are the buckets."""
+        received = [self._grouped(requests, "receiver")]
+        for hop in self.hops[1:]:
+            received.append(self._grouped(received[-1].applyInArrow(_passing_on(hop), _REQUESTS), "receiver"))
+        return received
+
     def _grouped(self, rows: DataFrame, part: str) -> GroupedData:
         """Deal numbered parts to the tasks in turn; hashing so few large groups would load them unevenly."""
         return rows.repartitionById(self.tasks, part).groupBy(part)
 
 
+class Hop(NamedTuple):
+    """A step from each node to the ``fan_out`` nodes whose numbers differ only in the digit worth ``stride``."""
+
+    fan_out: int
+    stride: int
+
+    @property
+    def reach(self) -> int:
+        """The number of buckets that a node can reach by this hop and the later ones."""
+        return self.fan_out * self.stride
+
+    def send(self, tally: Tally, sender: int) -> pa.Table:
+        """One request for each node that the sender has keys for."""
+        return _Request(tally, self).rows(sender)
+
+
+def plan_hops(n_buckets: int) -> list[Hop]:
+    """The fewest hops of equal fan-out that reach at least so many buckets."""
+    n_hops = next(n for n in count(1) if MOST_FAN_OUT**n >= n_buckets)
+    fan_out = next(width for width in count(1) if width**n_hops >= n_buckets)
+    return [Hop(fan_out, fan_out**later) for later in reversed(range(n_hops))]
+
+
 class _Request:
     """A tally in the order in which it travels: by bucket, then by key, each key once."""
 
-    def __init__(self, tally: Tally, n_buckets: int) -> None:
-        buckets = (tally.routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    def __init__(self, tally: Tally, hop: Hop) -> None:
+        buckets = (tally.routes % np.uint64(hop.reach)).astype(np.min_scalar_type(hop.reach))
         by_key = np.argsort(tally.keys)
-        self.order = by_key[np.argsort(buckets[by_key], kind="stable")]
+        self.hop, self.order = hop, by_key[np.argsort(buckets[by_key], kind="stable")]
         self.keys, self.buckets, self.counts = tally.keys[self.order], buckets[self.order], tally.counts
         self.is_new = np.ones(len(self.order), bool)
         self.is_new[1:] = (self.keys[1:] != self.keys[:-1]) | (self.buckets[1:] != self.buckets[:-1])
 
-    def rows(self, block: int) -> pa.Table:
-        """One row for each bucket that the block has keys for."""
-        firsts = np.flatnonzero(self.is_new)
+    def rows(self, sender: int) -> pa.Table:
+        """One row for each receiver. Its ``routes`` are the digits of the buckets that later hops settle."""
+        firsts, (fan_out, stride) = np.flatnonzero(self.is_new), self.hop
         keys, counts = self.keys[firsts], np.add.reduceat(self.counts[self.order], firsts)
-        buckets, sizes = np.unique(self.buckets[firsts], return_counts=True)
+        digits, routes = np.divmod(self.buckets[firsts], stride)
+        digits, sizes = np.unique(digits, return_counts=True)
         return pa.table(
             {
-                "block": np.full(len(buckets), block, np.int32),
-                "bucket": buckets.astype(np.int32),
+                "sender": np.full(len(digits), sender, np.int32),
+                "receiver": sender + (digits.astype(np.int32) - sender // stride % fan_out) * stride,
                 "size": sizes,
                 "keys": _pack(keys, sizes, running=True),
+                "routes": _pack(routes, sizes, running=True) if stride > 1 else pa.nulls(len(sizes), pa.binary()),
                 "counts": _pack(counts, sizes),
             }
         )
@@ -139,19 +184,45 @@ class _Request:
     def totals(self, answers: pa.Table) -> np.ndarray:
         """The answers in the order of the tally."""
         totals = np.empty(len(self.order), np.int64)
-        totals[self.order] = _unpack(answers.sort_by("bucket"), "counts")[np.cumsum(self.is_new) - 1]
+        totals[self.order] = _unpack(answers.sort_by("receiver"), "counts")[np.cumsum(self.is_new) - 1]
         return totals
 
 
+def _passing_on(hop: Hop) -> Callable[[pa.Table], pa.Table]:
+    """A node's step that adds up what it received in the hop before, and sends it on."""
+
+    def pass_on(requests: pa.Table) -> pa.Table:
+        return hop.send(_tally_of(requests), requests["receiver"][0].as_py())
+
+    return pass_on
+
+
+def _handing_back(hop: Hop) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A node's step that answers what it received in the hop before, given the answers to what it passed on."""
+
+    def hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answered(requests, _Request(_tally_of(requests), hop).totals(answers))
+
+    return hand_back
+
+
+def _tally_of(requests: pa.Table) -> Tally:
+    keys, routes = (_unpack(requests, column, running=True) for column in ("keys", "routes"))
+    return Tally(keys, routes, _unpack(requests, "counts"))
+
+
 def _answer(requests: pa.Table) -> pa.Table:
     _, key_numbers = np.unique(_unpack(requests, "keys", running=True), return_inverse=True)
-    totals = np.bincount(key_numbers, _unpack(requests, "counts"))[key_numbers]
+    return _answered(requests, np.bincount(key_numbers, _unpack(requests, "counts"))[key_numbers])
+
+
+def _answered(requests: pa.Table, totals: np.ndarray) -> pa.Table:
     packed = _pack(totals, requests["size"].to_numpy())
-    return requests.select(["block", "bucket", "size"]).append_column("counts", packed)
+    return requests.select(["sender", "receiver", "size"]).append_column("counts", packed)
 
 
 def _pack(values: np.ndarray, sizes: np.ndarray, running: bool = False) -> pa.Array:
-    """Compress runs of integers byte plane by byte plane; ``running`` ones ascend, and only their steps are kept."""
+    """Compress runs of integers byte plane by byte plane. Of ``running`` ones, only the steps are kept."""
     codec, values, packed = pa.Codec("zstd"), values.astype("<u8", copy=False), []
     for start, end in pairwise(offsets_of(sizes)):
         run = values[start:end].copy()
