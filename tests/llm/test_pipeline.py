@@ -11,7 +11,7 @@ from tests.llm.support import corpus, edited, prose, token_ids
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    clean = {n: prose(n, 200) for n in range(60)}
+    clean = {n: prose(n, 200) for n in range(60)} | {60: prose(60, 100_000)}
     # Junk, copies, a leaked question and a password, all made up for the test.
     junk = {100 + n: prose(100 + n, 200).replace(" ", "$$$ ") for n in range(20)}
     copies = {200: clean[0], 201: edited(clean[1], 0, 3), 202: junk[100]}
