@@ -71,11 +71,10 @@ def test_spanning_tree_equals_prims(spark):
     assert sorted(local(minimum_spanning_tree(sites, 2, block_rows=6)).distance) == pytest.approx(sorted(lengths))
 
 
-def test_a_grid_that_is_too_coarse_is_refined_or_refused(spark):
+def test_grids_get_finer_up_to_the_most_cells(spark):
     grids = finer_summaries(plane(spark, np.random.default_rng(8).uniform(size=(2000, 2))), PLANE, 40, 80)
     assert 20 < len(next(grids).ids) < len(next(grids).ids) < 100
-    with pytest.raises(ValueError, match="do not meet the allowed error"):
-        next(grids)
+    assert next(grids, None) is None
 
 
 def test_components_of_long_paths_and_a_large_star(spark, as_if_large):
@@ -158,6 +157,22 @@ def test_silhouette_holds_its_error_with_eight_features(spark, monkeypatch):
     assert_rows(silhouettes(rows, names, ["g"])["g"], expected, tolerance=0.02)
 
 
+def test_silhouette_is_exact_where_no_grid_is_fine_enough(spark, monkeypatch):
+    for name, value in {"SILHOUETTE_CELLS": 32, "MOST_SILHOUETTE_CELLS": 32, "_ALLOWED_BLUR": 2}.items():
+        monkeypatch.setattr(quality, name, value)
+    chance, names = np.random.default_rng(15), [f"x{axis}" for axis in range(24)]
+    labels = {"g": np.append(chance.integers(3, size=899), 3), "h": chance.integers(2, size=900)}
+    points = chance.normal(size=(900, 24)) + labels["g"][:, None]
+    points[:300] = points[0]
+    table = np.column_stack([points, *labels.values()]).tolist()
+    rows = small_table(spark, table, ", ".join(f"{name} double" for name in [*names, *labels]))
+    found = silhouettes(rows, names, list(labels), allowed_error=1e-9)
+    for label, groups in labels.items():
+        exact = brute.silhouette_of_each(points, groups)
+        expected = [(group, (groups == group).sum(), exact[groups == group].mean()) for group in np.unique(groups)]
+        assert_rows(found[label], expected, tolerance=1e-9)
+
+
 def test_agreement_of_a_grouping_that_splits_one_class(spark):
     rows = small_table(spark, zip("aabb", [0, 0, 1, 2], strict=True), "truth string, cluster int")
     assert_rows(cluster_agreement(rows, "truth", "cluster"), [(4, 1.0, 2 / 3, 0.8, 5 / 6)])
