@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tablewright.operators.joins import broadcast_if_small, join_lookup
 from tablewright.runtime import spread
 from tablewright.sources.tables import require_schema, table_path
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string",
     "benchmark": "text string",
@@ -28,7 +32,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     """Give every row an id of its own, as all operators of this package do with their input.
 
     A row without an id gets a negative one derived from its content. Rows that share an id count as
-    one, the one with the greatest content. A table whose ids are in order costs one pass over the ids.
+    one, the one with the greatest content; a warning says how many other contents are lost that way.
+    A table whose ids are in order costs one pass over the ids.
     """
     rows = rows.withColumn(key, F.col(key).cast("long"))
     if rows.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).isEmpty():
@@ -37,7 +42,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     repeated = named.groupBy(key).count().where(F.col("count") > 1)
     marked = join_lookup(as_records(named, key), repeated, [key])
     greatest = F.max_by("record", F.struct(F.col("record")[content], F.to_json("record")))
-    chosen = marked.where(F.col("count").isNotNull()).groupBy(key).agg(greatest.alias("record"))
+    sharing = marked.where(F.col("count").isNotNull())
+    contents = sharing.groupBy(key).agg(F.count_distinct(F.xxhash64(F.col("record")[content])).alias("n"))
+    if lost := contents.agg(F.sum(F.col("n") - 1)).first()[0]:
+        log.warning("Left out %d distinct values of %s that share their %s with another.", lost, content, key)
+    chosen = sharing.groupBy(key).agg(greatest.alias("record"))
     return marked.where(F.col("count").isNull()).select("record.*").unionByName(chosen.select("record.*"))
 
 

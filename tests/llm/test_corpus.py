@@ -24,6 +24,14 @@ def test_rows_become_documents(spark):
     assert Counter(text for doc_id, text in found.items() if doc_id < 0) == {"c": 1, None: 1}
 
 
+def test_texts_lost_to_a_shared_id_are_counted_in_a_warning(spark, caplog):
+    repeats = [(2, "c"), (2, "c"), (None, "d"), (None, "e")]
+    one_row_per_id(small_table(spark, repeats, "doc_id int, text string"))
+    assert not caplog.messages
+    one_row_per_id(small_table(spark, [*repeats, (1, "a"), (1, "a"), (1, "b"), (1, None)], "doc_id int, text string"))
+    assert caplog.messages == ["Left out 2 distinct values of text that share their doc_id with another."]
+
+
 def test_dropping_documents_keeps_columns_and_their_order(spark):
     docs = with_clashing_columns(corpus(spark, ["a", "b"]).select("text", "doc_id"))
     rest = without(docs, docs.where("doc_id = 0"))
