@@ -130,7 +130,8 @@ class PivotIndex:
             (high_a[0] ** 2 + high_b[0] ** 2) * looser,
         )
         by_reach = self.vectors.select("block", F.col("reaches").alias("point"))
-        return block_pairs(by_reach, len(self.pivots), may_matter(bounds)).where(F.col("a") < F.col("b"))
+        pairs = block_pairs(by_reach, len(self.pivots), may_matter(bounds))
+        return pairs.select("a", "b").where(F.col("a") < F.col("b"))
 
     def map_tiles(self, pairs: DataFrame, search: Callable[[Tile], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Run ``search`` on the tile of every pair of blocks. What it finds is passed on batch by batch."""
