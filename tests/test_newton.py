@@ -6,6 +6,7 @@ import pytest
 from tablewright.operators.learning import estimators, newton
 from tablewright.operators.learning.estimators import Logistic, SharedLosses, with_score
 from tablewright.operators.learning.preparation import Preparation
+from tablewright.plans import campaign
 from tablewright.runtime import checkpoint
 from tests.support import local, point_table
 
@@ -45,3 +46,11 @@ def test_a_shared_fit_copes_with_one_class_and_fails_short_of_its_tolerance(redu
     assert Logistic(shared=SharedLosses()).fit(alike).transform(alike).where("prediction = 0").isEmpty()
     with pytest.raises(estimators.NotConverged):
         Logistic(c=0.001, tolerance=1e-9, iterations=1, shared=SharedLosses()).fit(rows)
+
+
+def test_the_trials_of_a_continuous_search_measure_each_fold_once(spark, tiny_dir, monkeypatch):
+    tables = []
+    monkeypatch.setattr(estimators, "_FEWEST_ROWS_TO_SHARE", 1)
+    monkeypatch.setattr(estimators, "LogLoss", lambda rows, width: tables.append(rows) or newton.LogLoss(rows, width))
+    monkeypatch.delattr(estimators, "LogisticRegression")
+    assert campaign.deposit_continuous_search(spark, tiny_dir, n_trials=2).count() == 10 and len(tables) == 6
