@@ -19,6 +19,7 @@ from types import SimpleNamespace
 import numpy as np
 from pyspark import RDD, StorageLevel
 
+from tablewright.operators.learning.binned import BinnedRows
 from tablewright.operators.learning.routes import Answers, Route, Tree, pick
 
 Block = SimpleNamespace
@@ -50,10 +51,10 @@ def seedling(
 
 
 def grow(
-    blocks: RDD, bins: np.ndarray, trees: Sequence[Tree], draw: Draw, max_depth: int, min_leaf: int, impurity: str
+    blocks: RDD, rows: BinnedRows, trees: Sequence[Tree], draw: Draw, max_depth: int, min_leaf: int, impurity: str
 ) -> list[Tree]:
     """Grow seedlings by ``variance``, ``gini`` or ``entropy``. Each gets node ``value``s and feature ``gains``."""
-    context, shards = blocks.context, blocks.getNumPartitions()
+    context, shards, bins = blocks.context, blocks.getNumPartitions(), rows.bins
     growing, parents, sent = dict(enumerate(trees)), [], []
     values, gains = [np.zeros(1) for _ in trees], [np.zeros(1) for _ in trees]
     for depth in range(max_depth):
@@ -63,12 +64,12 @@ def grow(
         groups = max(context.defaultParallelism // math.gcd(context.defaultParallelism, shards), 1)
         groups = 1 if blocks.is_cached else min(len(growing), max(groups, math.ceil(cells / _CELLS_PER_TASK)))
         if cells * shards <= _MOST_CELLS_TO_COLLECT and not sent:
-            counts = _histograms(blocks, groups, SimpleNamespace(value=growing), bins, draw).collect()
+            counts = _histograms(blocks, groups, SimpleNamespace(value=growing), rows, draw).collect()
             decided = list(_decide([*counts, *parents], growing, *rule))
             parents, splits = [kept for _, kept in decided if kept], [split for split, _ in decided]
         else:
             sent.append(context.broadcast(growing))
-            counts = _histograms(blocks, groups, sent[-1], bins, draw)
+            counts = _histograms(blocks, groups, sent[-1], rows, draw)
             if parents:
                 counts = counts.union(parents if isinstance(parents, RDD) else context.parallelize(parents, 1))
             tasks = min(len(growing), math.ceil(cells / _MOST_CELLS_TO_COLLECT))
@@ -85,14 +86,18 @@ def grow(
     return [_finished(*parts, len(bins), impurity != "variance") for parts in zip(trees, values, gains, strict=True)]
 
 
-def _histograms(blocks: RDD, groups: int, growing: object, bins: np.ndarray, draw: Draw) -> RDD:
+def _histograms(blocks: RDD, groups: int, growing: object, rows: BinnedRows, draw: Draw) -> RDD:
     """For each shard and each tree of ``growing.value``, the histograms of the nodes that have to be counted."""
     shards = blocks.getNumPartitions()
+    bins, n_rows = rows.bins, rows.n // shards
 
     def count(task: int, own: Iterator[Block]) -> Iterator[tuple]:
-        own = [(block, Answers(block.codes)) for block in own]
-        for family in _families(growing.value)[task // shards :: groups]:
-            for number, sums in zip(family, _of_family(list(family.values()), own, bins, draw), strict=True):
+        families = _families(growing.value)[task // shards :: groups]
+        own = ((block, Answers(block.codes)) for block in own)
+        # A single family is counted as the blocks arrive, so the task holds only one of them at a time.
+        own = own if len(families) == 1 else list(own)
+        for family in families:
+            for number, sums in zip(family, _of_family(list(family.values()), own, n_rows, bins, draw), strict=True):
                 yield number, (task % shards, _packed(sums))
 
     return (blocks.context.union([blocks] * groups) if groups > 1 else blocks).mapPartitionsWithIndex(count)
@@ -149,12 +154,12 @@ def _families(trees: dict[int, Tree]) -> list[dict[int, Tree]]:
     return sorted(families.values(), key=len, reverse=True)
 
 
-def _of_family(family: Sequence[Tree], blocks: Sequence[tuple], bins: np.ndarray, draw: Draw) -> list[np.ndarray]:
+def _of_family(family: Sequence[Tree], blocks: Iterable, n_rows: int, bins: np.ndarray, draw: Draw) -> list[np.ndarray]:
     """Each tree's histogram. It is a sum of the other folds', so not even its rounding depends on the fold left out."""
     tree, folds = family[0], sorted({member.fold for member in family})
     members, n_parts = _members(tree, folds, blocks, draw), len(folds) + (len(folds) > 1)
     if _subtracts(tree):
-        sums = _of_common_features(tree, members, n_parts, bins, sum(answers.size for _, answers in blocks))
+        sums = _of_common_features(tree, members, n_parts, bins, n_rows)
     else:
         sums = _of_drawn_features(tree, members, n_parts, bins)
     if n_parts == 1:

@@ -105,8 +105,13 @@ def _alike_values(train: DataFrame, values: list[Column], levels: DataFrame, n_r
     """The pairs of ``levels`` of different categories whose indicators are correlated above the limit."""
     if len(values) < 2:
         return levels.select(F.col("value").alias("earlier"), F.col("value").alias("later")).limit(0)
-    together_in_row = [F.struct(a.alias("earlier"), b.alias("later")) for a, b in combinations(values, 2)]
-    pairs = train.select(F.inline(F.array(*together_in_row))).groupBy("earlier", "later").count()
+    # Rows that agree in all categories have the same pairs, which are listed once for all of them.
+    names = [f"value{source}" for source in range(len(values))]
+    kinds = train.select(*[value["level"] for value in values]).toDF(*names).groupBy(*names).count()
+    own = [_category_value(source, F.col(name)) for source, name in enumerate(names)]
+    together_in_row = [F.struct(a.alias("earlier"), b.alias("later")) for a, b in combinations(own, 2)]
+    listed = kinds.select(F.inline(F.array(*together_in_row)), "count")
+    pairs = listed.groupBy("earlier", "later").agg(F.sum("count").alias("count"))
     for side in ("earlier", "later"):
         pairs = join_lookup(pairs, levels.select("value", "share").toDF(side, f"share_{side}"), [side], "inner")
     p, q = F.col("share_earlier"), F.col("share_later")

@@ -90,7 +90,7 @@ class _Averaged(BinnedTrees):
 
         seedlings = [self._seedling(rows, number, fold=fold) for fold in folds for number in range(n_trees)]
         fewest_tasks = max(2, math.ceil(rows.blocks.context.defaultParallelism / len(seedlings)))
-        trees = grow(rows.in_tasks_of(_FOREST_ROWS_PER_TASK, fewest_tasks), rows.bins, seedlings, draw, *self.limits())
+        trees = grow(rows.in_tasks_of(_FOREST_ROWS_PER_TASK, fewest_tasks), rows, seedlings, draw, *self.limits())
         meaning = "chance" if self.hasParam("probabilityCol") else "number"
         return [
             TreeSum(trees[first : first + n_trees], [1 / n_trees] * n_trees, rows.edges, meaning, equal_say=True)
@@ -158,7 +158,7 @@ class Boosting:
         def begin(block: Block) -> Block:
             return Block(**vars(block), scores=np.full((n_models, len(block.label)), float(start)), measured=[])
 
-        self._bins, self._measure, self._rounds, self._earlier = rows.bins, measure, 0, None
+        self._rows, self._measure, self._rounds, self._earlier = rows, measure, 0, None
         self._stretch = int(np.clip(rows.n // _ROWS_PER_ROUND_OF_LINEAGE, *_ROUNDS_PER_CHECKPOINT))
         tasks = rows.in_tasks_of(math.ceil(_BOOSTING_ROWS_PER_TASK / n_models))
         self.blocks = tasks.map(begin).persist(StorageLevel.MEMORY_AND_DISK)
@@ -172,7 +172,7 @@ class Boosting:
 
     def add(self, seedlings: Sequence[Tree], draw: Draw, limits: tuple, weight: float) -> list[Tree]:
         """Grow a tree for each model. The next pass over the blocks adds them to the scores."""
-        trees, measure = grow(self.blocks, self._bins, seedlings, draw, *limits), self._measure
+        trees, measure = grow(self.blocks, self._rows, seedlings, draw, *limits), self._measure
 
         def advance(block: Block) -> Block:
             answers = Answers(block.codes)
