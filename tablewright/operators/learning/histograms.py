@@ -51,9 +51,13 @@ def seedling(
 
 
 def grow(
-    blocks: RDD, rows: BinnedRows, trees: Sequence[Tree], draw: Draw, max_depth: int, min_leaf: int, impurity: str
+    blocks: RDD, rows: BinnedRows, trees: Sequence[Tree], draw: Draw, max_depth: int, min_leaf: int, impurity: str,
+    read_once: bool = False,
 ) -> list[Tree]:
-    """Grow seedlings by ``variance``, ``gini`` or ``entropy``. Each gets node ``value``s and feature ``gains``."""
+    """Grow seedlings by ``variance``, ``gini`` or ``entropy``. Each gets node ``value``s and feature ``gains``.
+
+    With ``read_once``, each shard of the blocks is read by one task per level, however many cores there are.
+    """
     context, shards, bins = blocks.context, blocks.getNumPartitions(), rows.bins
     growing, parents, sent = dict(enumerate(trees)), [], []
     values, gains = [np.zeros(1) for _ in trees], [np.zeros(1) for _ in trees]
@@ -62,7 +66,7 @@ def grow(
         rule = (bins, min_leaf, impurity, depth + 1 < max_depth)
         # Where there are fewer shards than cores, each is read by several tasks that divide the trees among them.
         groups = max(context.defaultParallelism // math.gcd(context.defaultParallelism, shards), 1)
-        groups = 1 if blocks.is_cached else min(len(growing), max(groups, math.ceil(cells / _CELLS_PER_TASK)))
+        groups = 1 if read_once else min(len(growing), max(groups, math.ceil(cells / _CELLS_PER_TASK)))
         if cells * shards <= _MOST_CELLS_TO_COLLECT and not sent:
             counts = _histograms(blocks, groups, SimpleNamespace(value=growing), rows, draw).collect()
             decided = list(_decide([*counts, *parents], growing, *rule))

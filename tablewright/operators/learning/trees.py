@@ -8,7 +8,7 @@ random draws are seeded, but are not MLlib's. Small tables, wide vectors and rar
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark import StorageLevel
@@ -36,6 +36,8 @@ _FEATURES_PER_NODE = {"all": lambda width: width, "sqrt": lambda width: math.cei
 # Every task sends a histogram per node, so forests do best with large tasks. Boosting waits for each of its passes.
 _FOREST_ROWS_PER_TASK = 1_500_000
 _BOOSTING_ROWS_PER_TASK = 100_000
+# Storing the scores rewrites all blocks, which costs more than sending their rows down a tree or two in every pass.
+_ROUNDS_PER_STORE = 3
 # A checkpoint copies all rows, whereas a long lineage only slows the start of a pass. So larger tables get fewer.
 _ROUNDS_PER_CHECKPOINT = (20, 50)
 _ROWS_PER_ROUND_OF_LINEAGE = 200_000
@@ -151,7 +153,8 @@ class BoostedClassifier(_Boosted, GBTClassifier):
 class Boosting:
     """Cached ``blocks`` that carry the running ``scores`` of several boosted models, a line for each.
 
-    After every round, what ``measure`` makes of a block is appended to the block's ``measured``.
+    After every round, what ``measure`` makes of a block is appended to the block's ``measured``. Without a ``measure``,
+    the cached scores are brought up to date only every few rounds.
     """
 
     def __init__(self, rows: BinnedRows, n_models: int, start: float = 0.0, measure: Callable | None = None) -> None:
@@ -160,6 +163,7 @@ class Boosting:
 
         self._rows, self._measure, self._rounds, self._earlier = rows, measure, 0, None
         self._stretch = int(np.clip(rows.n // _ROWS_PER_ROUND_OF_LINEAGE, *_ROUNDS_PER_CHECKPOINT))
+        self._pending = []
         tasks = rows.in_tasks_of(math.ceil(_BOOSTING_ROWS_PER_TASK / n_models))
         self.blocks = tasks.map(begin).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -172,23 +176,33 @@ class Boosting:
 
     def add(self, seedlings: Sequence[Tree], draw: Draw, limits: tuple, weight: float) -> list[Tree]:
         """Grow a tree for each model. The next pass over the blocks adds them to the scores."""
-        trees, measure = grow(self.blocks, self._rows, seedlings, draw, *limits), self._measure
-
-        def advance(block: Block) -> Block:
-            answers = Answers(block.codes)
-            steps = np.array([pick(tree.value, Route(tree).leaves(answers)) for tree in trees])
-            block.scores = block.scores + weight * steps
-            block.measured = [*block.measured, measure(block)] if measure else []
-            return block
-
-        if self._earlier:
-            self._earlier.unpersist()
-        self._earlier, self.blocks = self.blocks, self.blocks.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
+        trees = grow(self._advanced(), self._rows, seedlings, draw, *limits, read_once=True)
+        self._pending.append([(Route(tree), weight * tree.value) for tree in trees])
         self._rounds += 1
-        if self._rounds % self._stretch == 0:
-            self.blocks.checkpoint()
+        if self._measure or len(self._pending) == _ROUNDS_PER_STORE:
+            if self._earlier:
+                self._earlier.unpersist()
+            self._earlier, self.blocks = self.blocks, self._advanced().persist(StorageLevel.MEMORY_AND_DISK)
+            if self._rounds % self._stretch < len(self._pending):
+                self.blocks.checkpoint()
+            self._pending = []
         return trees
 
+    def _advanced(self) -> RDD:
+        """The blocks with the scores of all rounds so far."""
+        pending, measure = list(self._pending), self._measure
+
+        def advance(_: int, blocks: Iterator[Block]) -> Iterator[Block]:
+            for block in blocks:
+                answers, block.scores = Answers(block.codes), np.require(block.scores, requirements="W")
+                for steps in pending:
+                    for scores, (route, values) in zip(block.scores, steps, strict=True):
+                        scores += pick(values, route.leaves(answers))
+                block.measured = [*block.measured, measure(block)] if measure else []
+                yield block
+
+        return self.blocks.mapPartitionsWithIndex(advance) if pending else self.blocks
+
 
 def can_use_bins(estimator: Estimator) -> bool:
     """Whether an estimator can be fitted to :class:`BinnedRows`."""

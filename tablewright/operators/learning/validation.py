@@ -126,9 +126,15 @@ def predict_out_of_fold(
         require_rows(train)
         return estimators[name].copy().fit(train)
 
-    # No row is in the fold after the last, so leaving that one out is the fit on all rows.
-    models = fit_trees_by_fold(estimators, rows, range(folds + refit))
-    models |= for_each_fold(rows, fit, [name for name in estimators if name not in models], range(folds + refit))
+    def fit_all(names: Sequence[str]) -> dict[str, list[Transformer]]:
+        # No row is in the fold after the last, so leaving that one out is the fit on all rows.
+        shared = fit_trees_by_fold({name: estimators[name] for name in names}, rows, range(folds + refit))
+        return shared | for_each_fold(rows, fit, [name for name in names if name not in shared], range(folds + refit))
+
+    # Trees mostly wait for their many short passes, and the other fits fill those gaps.
+    kinds = [[name for name in estimators if can_use_bins(estimators[name]) == is_tree] for is_tree in (True, False)]
+    of_trees, others = in_parallel(rows.sparkSession, fit_all, kinds)
+    models = of_trees | others
 
     def scored(fold: int) -> DataFrame:
         part = rows.where(F.col("fold") == fold)
