@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.numbers import DEFAULT_SEED, random_fraction
+from tablewright.operators.learning.binned import BinnedRows
 from tablewright.operators.learning.estimators import with_score
 from tablewright.operators.learning.examples import LABEL
+from tablewright.operators.learning.histograms import NO_FOLD
 from tablewright.operators.learning.trees import binned_for, can_use_bins
 from tablewright.operators.metrics import binary_measures, regression_measures
 from tablewright.operators.quantiles import exact_quantiles
@@ -64,9 +66,15 @@ def compare(
     measures: Measures,
     on_train: bool = False,
 ) -> dict[Hashable, Evaluation]:
-    """Evaluate several estimators on one split. Keyed by a parameter's values, this is a validation curve."""
+    """Evaluate several estimators on one split. Keyed by a parameter's values, this is a validation curve.
+
+    On a large table, trees that agree in their bins share one binned copy of the training rows.
+    """
+    binned = _shared_bins(candidates, train)
 
     def run(name: Hashable) -> Evaluation:
+        if name in binned:
+            return _judged(candidates[name].fit_without(binned[name], [NO_FOLD])[0], train, valid, measures, on_train)
         return evaluate(candidates[name], train, valid, measures, on_train)
 
     return dict(zip(candidates, in_parallel(train.sparkSession, run, candidates), strict=True))
@@ -153,13 +161,7 @@ def fit_trees_by_fold(
 
     The rows are binned once, by their features alone, and all folds of an estimator share its passes.
     """
-    spark, folded, alike, binned = rows.sparkSession, rows.where(F.col("fold").isNotNull()), {}, {}
-    for name, estimator in estimators.items():
-        if can_use_bins(estimator):
-            alike.setdefault((estimator.getMaxBins(), estimator.getSeed()), []).append(name)
-    for names in alike.values():
-        if blocks := binned_for([estimators[name] for name in names], folded, F.col("fold")):
-            binned |= dict.fromkeys(names, blocks)
+    spark, binned = rows.sparkSession, _shared_bins(estimators, rows.where(F.col("fold").isNotNull()), F.col("fold"))
     if binned:
         in_parallel(spark, require_rows, [rows.where(F.col("fold") != fold) for fold in folds])
     models = in_parallel(spark, lambda name: estimators[name].fit_without(binned[name], folds), binned)
@@ -172,5 +174,17 @@ def for_each_fold(rows: DataFrame, work: Callable, names: Sequence[Hashable], fo
     return {name: [next(results) for _ in folds] for name in names}
 
 
+def _shared_bins(
+    estimators: Mapping[Hashable, Estimator], rows: DataFrame, fold: Column | None = None
+) -> dict[Hashable, BinnedRows]:
+    """The binned rows for each estimator that gains from them. Those with the same bins and seed get the same."""
+    alike = {}
+    for name, estimator in estimators.items():
+        if can_use_bins(estimator):
+            alike.setdefault((estimator.getMaxBins(), estimator.getSeed()), {})[name] = estimator
+    found = in_parallel(rows.sparkSession, lambda own: binned_for(list(own.values()), rows, fold), alike.values())
+    return {name: blocks for names, blocks in zip(alike.values(), found, strict=True) if blocks for name in names}
+
+
 def _judged(model: Transformer, train: DataFrame, valid: DataFrame, measures: Measures, on_train: bool) -> Evaluation:
     return Evaluation(model, measure(model, valid, measures), measure(model, train, measures) if on_train else None)
