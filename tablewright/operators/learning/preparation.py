@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
@@ -37,6 +38,8 @@ UNSEEN = -1
 
 # So few levels are quicker to look up in the plan than to join.
 _LEVELS_IN_PLAN = 16
+# So few entries are quicker to compute one by one than to pass through the text that a sparse vector is made from.
+_ENTRIES_IN_PLAN = 64
 _MOST_LISTED_NAMES = 10_000
 
 
@@ -153,15 +156,28 @@ class Preparation(Transformer, MLReadable, MLWritable):
         if all(feature.kind == "number" for feature in self.features):
             return dataset.withColumn(FEATURES, array_to_vector(F.array(*map(self._value_of, self.features))))
         names = [f"_entry{place}" for place in range(len(self.features))]
+        with_vector = self._with_short_vector if self.width <= _ENTRIES_IN_PLAN else self._with_long_vector
+        prepared = with_vector(self._with_outputs(dataset, names), names).drop(*names)
+        return prepared.withMetadata(FEATURES, {"ml_attr": {"num_attrs": self.width}})
 
+    def _with_short_vector(self, coded: DataFrame, names: Sequence[str]) -> DataFrame:
+        entries = {
+            f"_at{start + code}": f"double({name} = {code})" if feature.kind == "indicators" else f"double({name})"
+            for feature, name, start in zip(self.features, names, self._starts, strict=True)
+            for code in range(feature.width)
+        }
+        assembler = VectorAssembler(inputCols=list(entries), outputCol="_vector", handleInvalid="keep")
+        assembled = assembler.transform(coded.selectExpr("*", *[f"{entries[name]} AS {name}" for name in entries]))
+        return assembled.withColumn(FEATURES, F.col("_vector")).drop("_vector", *entries)
+
+    def _with_long_vector(self, coded: DataFrame, names: Sequence[str]) -> DataFrame:
         def entry(feature: Feature, name: str, start: int) -> Column:
             if feature.kind == "indicators":
                 return F.when(F.col(name) != UNSEEN, _vector_entry(start + F.col(name), F.lit(1)))
             return _vector_entry(F.lit(start), F.col(name))
 
-        vector = _sparse_vector(list(map(entry, self.features, names, self._starts)), self.width)
-        prepared = self._with_outputs(dataset, names).withColumn(FEATURES, vector).drop(*names)
-        return prepared.withMetadata(FEATURES, {"ml_attr": {"num_attrs": self.width}})
+        entries = list(map(entry, self.features, names, self._starts))
+        return coded.withColumn(FEATURES, _sparse_vector(entries, self.width))
 
 
 class _PreparationWriter(MLWriter):
