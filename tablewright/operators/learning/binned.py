@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import pickle
 from collections.abc import Iterator, Sequence
@@ -38,17 +39,19 @@ class BinnedRows:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, n: int, bins: int, seed: int, fold: Column | None = None, edges_from: Column | None = None
+        cls, rows: DataFrame, n: int, bins: int, seed: int, fold: Column | None = None,
+        edges_from: Column | None = None, lean: float = 0.0,
     ) -> BinnedRows:
         """Bin every row. As in MLlib, the edges are quantiles of about ``bins`` squared rows, and at least 10,000.
 
-        Those are drawn from the rows for which ``edges_from`` holds, or from all.
+        Those are drawn from the rows for which ``edges_from`` holds, or from all. An edge lies above the middle
+        between two values by the share ``lean`` of their gap.
         """
         values = vector_to_array(F.col(FEATURES)).alias(FEATURES)
         known = rows if edges_from is None else rows.where(edges_from)
         share = max(bins**2, _FEWEST_ROWS_FOR_EDGES) / (n if known is rows else known.count())
         sample = known.sample(min(1.0, share), seed).select(values).toArrow()
-        edges = [_edges_of(column, bins) for column in as_matrix(sample[FEATURES].combine_chunks()).T]
+        edges = [_edges_of(column, bins, lean) for column in as_matrix(sample[FEATURES].combine_chunks()).T]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, parts in enumerate(_coded_runs(batches, edges)):
@@ -69,6 +72,15 @@ class BinnedRows:
         """The number of bins of each feature."""
         return np.array([len(edges) + 1 for edges in self.edges])
 
+    def digest(self) -> bytes:
+        """A hash of all blocks. Tables that agree in it grow the same trees, whatever their edges are."""
+
+        def of_block(block: SimpleNamespace) -> bytes:
+            parts = (np.array(block.name), block.codes, block.label, block.fold)
+            return hashlib.sha256(b"".join(part.tobytes() for part in parts)).digest()
+
+        return hashlib.sha256(b"".join([self.bins.tobytes(), *self.blocks.map(of_block).collect()])).digest()
+
     def in_tasks_of(self, rows: int, fewest_tasks: int = 2) -> RDD:
         """The blocks, merged into tasks of up to about that many rows."""
         return self.blocks.coalesce(max(fewest_tasks, math.ceil(self.n / rows)))
@@ -104,10 +116,10 @@ def _coded_runs(batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray])
         yield run
 
 
-def _edges_of(values: np.ndarray, bins: int) -> np.ndarray:
+def _edges_of(values: np.ndarray, bins: int, lean: float) -> np.ndarray:
     """Midpoints between neighbouring values: all of them, or those that come nearest to equally full bins."""
     distinct, counts = np.unique(values, return_counts=True)
-    midpoints = (distinct[:-1] + distinct[1:]) / 2
+    midpoints = (distinct[:-1] + distinct[1:]) / 2 + np.diff(lean * distinct)
     if len(distinct) <= bins:
         return midpoints
     steps = np.arange(bins - 1)

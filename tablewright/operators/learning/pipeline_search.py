@@ -3,6 +3,9 @@
 Candidates with the same options of preparation share its fit in each fold. Those that also differ in nothing but
 their number of trees share a forest: trees are independent, so it is grown in instalments, and each candidate is
 the instalments that make up its first so many trees.
+
+A large table is binned once per forest and fold. Where two preparations turn out to put every row into the same bins,
+they would grow the same trees, so those are grown once and each gets them with its own edges.
 """
 
 from __future__ import annotations
@@ -17,14 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import DEFAULT_SEED
+from tablewright.operators.learning.binned import BinnedRows
 from tablewright.operators.learning.ensembles import TreeEnsemble
 from tablewright.operators.learning.estimators import forest_regressor
 from tablewright.operators.learning.examples import held_out_part, training_part
+from tablewright.operators.learning.histograms import NO_FOLD
 from tablewright.operators.learning.preparation import Prepared, fit_preparation
 from tablewright.operators.learning.search import Candidate, Parameters, SearchResult
+from tablewright.operators.learning.trees import binned_for
 from tablewright.operators.learning.validation import Evaluation, Measures, evaluate, for_each_fold, measure
 from tablewright.operators.splits import FOLDS
 
+# A value halfway between two others would otherwise fall to either side of their edge, by the rounding of its scale.
+_EDGE_LEAN = 1e-6
+
 
 def search_prepared_forests(
     candidates: Sequence[Parameters], rows: DataFrame, measures: Measures, score: str, folds: int = FOLDS
@@ -48,20 +57,41 @@ def search_prepared_forests(
     def prepare(place: int, fold: int) -> Transformer:
         return fit_preparation(train.where(F.col("fold") != fold), **parts[place][0])
 
-    def grow(instalment: tuple[int, range], fold: int) -> Transformer:
+    def prepared(place: int, fold: int) -> DataFrame:
+        return preparations[preparation_of[place]][fold].transform(train.where(F.col("fold") != fold))
+
+    def bin_rows(place: int, fold: int) -> BinnedRows | None:
+        return binned_for([forest_regressor(1, **parts[place][1])], prepared(place, fold), lean=_EDGE_LEAN)
+
+    def recipe(place: int, fold: int) -> tuple:
+        return parts[place][1], sizes[place], binned[place][fold].digest() if binned[place][fold] else place
+
+    def first_alike(place: int, fold: int) -> int:
+        return next(other for other in sizes if recipes[other][fold] == recipes[place][fold])
+
+    def grow(instalment: tuple[int, range], fold: int) -> Transformer | None:
         place, trees = instalment
+        if first_alike(place, fold) != place:
+            return None
         options = parts[place][1] | {"seed": parts[place][1].get("seed", DEFAULT_SEED) + trees.start}
-        prepared = preparations[preparation_of[place]][fold].transform(train.where(F.col("fold") != fold))
-        return forest_regressor(len(trees), **options).fit(prepared)
+        forest, blocks = forest_regressor(len(trees), **options), binned[place][fold]
+        return forest.fit_without(blocks, [NO_FOLD])[0] if blocks else forest.fit(prepared(place, fold))
+
+    def part_of(place: int, trees: range, fold: int) -> Transformer:
+        if (source := first_alike(place, fold)) == place:
+            return grown[place, trees][fold]
+        return grown[source, trees][fold].with_edges(binned[place][fold].edges)
 
     def judge(place: int, fold: int) -> Evaluation:
         n_trees = candidates[place]["n_trees"]
         own = [(forest, trees) for forest, trees in instalments if forest == forest_of[place] and trees.stop <= n_trees]
-        forest = TreeEnsemble([grown[key][fold] for key in own], [len(trees) / n_trees for _, trees in own], "sum")
+        forest = TreeEnsemble([part_of(*key, fold) for key in own], [len(trees) / n_trees for _, trees in own], "sum")
         model = PipelineModel([preparations[preparation_of[place]][fold], forest])
         return Evaluation(model, measure(model, train.where(F.col("fold") == fold), measures), None)
 
     preparations = for_each_fold(train, prepare, sorted(set(preparation_of)), range(folds))
+    binned = for_each_fold(train, bin_rows, list(sizes), range(folds))
+    recipes = for_each_fold(train, recipe, list(sizes), range(folds))
     grown = for_each_fold(train, grow, instalments, range(folds))
     judged = for_each_fold(train, judge, range(len(candidates)), range(folds))
     scored = [Candidate.of(parameters, judged[place], score) for place, parameters in enumerate(candidates)]

@@ -46,6 +46,10 @@ class TreeSum(Transformer, HasPredictionCol, MLReadable, MLWritable):
         shares = (gains / nonzero(gains.sum(axis=1, keepdims=True)) if self.equal_say else gains).sum(axis=0)
         return Vectors.dense(shares / (shares.sum() or 1.0))
 
+    def with_edges(self, edges: Sequence) -> TreeSum:
+        """The same trees for features on another scale, on which the same bins have these edges."""
+        return TreeSum(self.trees, self.weights, edges, self.meaning, self.equal_say, self.offset)
+
     def write(self) -> MLWriter:
         return _TreeSumWriter(self)
 

@@ -210,7 +210,8 @@ def can_use_bins(estimator: Estimator) -> bool:
 
 
 def binned_for(
-    estimators: Sequence[Estimator], rows: DataFrame, fold: Column | None = None, edges_from: Column | None = None
+    estimators: Sequence[Estimator], rows: DataFrame, fold: Column | None = None, edges_from: Column | None = None,
+    lean: float = 0.0,
 ) -> BinnedRows | None:
     """The rows binned for estimators that agree in bins and seed; None if they are better left to MLlib."""
     # MLlib splits features that are declared as categories by sets of values, not by order.
@@ -222,7 +223,7 @@ def binned_for(
         return None
     if n_binary < n and any(estimator.hasParam("probabilityCol") for estimator in estimators):
         return None
-    return BinnedRows.of(rows, n, estimators[0].getMaxBins(), estimators[0].getSeed(), fold, edges_from)
+    return BinnedRows.of(rows, n, estimators[0].getMaxBins(), estimators[0].getSeed(), fold, edges_from, lean)
 
 
 def random_bits(tree: Tree, block: Block) -> np.ndarray:
