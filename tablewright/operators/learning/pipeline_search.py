@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +60,14 @@ def search_prepared_forests(
     def prepared(place: int, fold: int) -> DataFrame:
         return preparations[preparation_of[place]][fold].transform(train.where(F.col("fold") != fold))
 
+    def learner(instalment: tuple[int, range], _: int) -> Estimator:
+        place, trees = instalment
+        options = parts[place][1] | {"seed": parts[place][1].get("seed", DEFAULT_SEED) + trees.start}
+        return forest_regressor(len(trees), **options)
+
     def bin_rows(place: int, fold: int) -> BinnedRows | None:
-        return binned_for([forest_regressor(1, **parts[place][1])], prepared(place, fold), lean=_EDGE_LEAN)
+        own = [learners[place, range(*ends)][fold] for ends in pairwise(sorted(sizes[place]))]
+        return binned_for(own, prepared(place, fold), lean=_EDGE_LEAN)
 
     def recipe(place: int, fold: int) -> tuple:
         return parts[place][1], sizes[place], binned[place][fold].digest() if binned[place][fold] else place
@@ -73,8 +79,7 @@ def search_prepared_forests(
         place, trees = instalment
         if first_alike(place, fold) != place:
             return None
-        options = parts[place][1] | {"seed": parts[place][1].get("seed", DEFAULT_SEED) + trees.start}
-        forest, blocks = forest_regressor(len(trees), **options), binned[place][fold]
+        forest, blocks = learners[place, trees][fold], binned[place][fold]
         return forest.fit_without(blocks, [NO_FOLD])[0] if blocks else forest.fit(prepared(place, fold))
 
     def part_of(place: int, trees: range, fold: int) -> Transformer:
@@ -90,6 +95,7 @@ def search_prepared_forests(
         return Evaluation(model, measure(model, train.where(F.col("fold") == fold), measures), None)
 
     preparations = for_each_fold(train, prepare, sorted(set(preparation_of)), range(folds))
+    learners = for_each_fold(train, learner, instalments, range(folds))
     binned = for_each_fold(train, bin_rows, list(sizes), range(folds))
     recipes = for_each_fold(train, recipe, list(sizes), range(folds))
     grown = for_each_fold(train, grow, instalments, range(folds))
